@@ -1,0 +1,49 @@
+"""A folder of input tables, each stored as NAME.parquet."""
+
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stopclock import schemas
+from stopclock.schemas import TableSpec
+
+
+def text_spec(file: TableSpec) -> TableSpec:
+    """The table that holds a timetable file's records as untyped text."""
+    return replace(file, name=f"{file.name}_txt", columns=dict.fromkeys(file.columns, "string"))
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """Input tables, read with declared schemas so that opening one costs no Spark job."""
+
+    spark: SparkSession
+    folder: str
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        """Any table of the folder."""
+        return self.spark.read.schema(spec.ddl).parquet(f"{self.folder}/{spec.name}.parquet")
+
+    def facts(self) -> DataFrame:
+        """The delay history: one row per stop visit."""
+        return self.read(schemas.FACTS)
+
+    def poll_log(self) -> DataFrame:
+        """The health history: one row per poll."""
+        return self.read(schemas.POLL_LOG)
+
+    def snapshots(self) -> DataFrame:
+        """Raw polls, some of them delivered more than once."""
+        return self.read(schemas.SNAPSHOTS)
+
+    def feeds(self) -> DataFrame:
+        """Decoded polls, some of them delivered more than once."""
+        return self.read(schemas.FEEDS)
+
+    def schedule_archives(self) -> DataFrame:
+        """Downloaded timetable zips."""
+        return self.read(schemas.SCHEDULE_ARCHIVES)
+
+    def schedule_text(self, file: TableSpec) -> DataFrame:
+        """The records of one timetable file, as text."""
+        return self.read(text_spec(file))
