@@ -1,5 +1,7 @@
 """What was observed, held against what the timetable says."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,9 @@ def running_times(facts: DataFrame, stop_times: DataFrame, overrun: int = 300) -
         stop_times.groupBy("trip_id")
         .agg(first.alias("first"), last.alias("last"))
         .where(F.col("first.stop_sequence") < F.col("last.stop_sequence"))
-        .withColumns({"start_hour": F.floor(leaves / 3600).cast("int"), "scheduled": arrives - leaves})
+        .withColumns(
+            {"start_hour": F.floor(leaves / 3600).cast("int"), "scheduled": arrives - leaves}
+        )
         .where(F.col("scheduled").isNotNull())
         .unpivot(["trip_id", "start_hour", "scheduled"], ["first", "last"], "end", "stop")
         .select("*", "stop.stop_sequence", "stop.stop_id")
@@ -63,8 +67,10 @@ def coverage(facts: DataFrame, timetable: Timetable) -> DataFrame:
 
     A missed trip leaves no facts, so on-time figures alone never show it.
     """
-    trips = timetable.routed_trips().groupBy("route_id", "service_id").agg(F.count("*").alias("scheduled"))
-    planned = trips.join(service_dates_spanning(facts, timetable), "service_id")
+    trips = timetable.routed_trips().groupBy("route_id", "service_id").agg(
+        F.count("*").alias("scheduled")
+    )
+    planned = trips.join(service_dates(timetable, *dates_spanned(facts)), "service_id")
     runs = (
         run_visits(facts)
         .groupBy(*RUN_KEY)
@@ -73,7 +79,9 @@ def coverage(facts: DataFrame, timetable: Timetable) -> DataFrame:
     is_scheduled = F.col("is_running") & F.col("scheduled_route_id").isNotNull()
     seen = with_schedule(runs, timetable).select(
         "service_date",
-        F.when(is_scheduled, F.col("scheduled_route_id")).otherwise(F.col("route_id")).alias("route_id"),
+        F.when(
+            is_scheduled, F.col("scheduled_route_id")
+        ).otherwise(F.col("route_id")).alias("route_id"),
         is_scheduled.alias("is_scheduled"),
     )
     scheduled, observed = F.zeroifnull(F.sum("scheduled")), F.count_if("is_scheduled")
@@ -90,10 +98,10 @@ def coverage(facts: DataFrame, timetable: Timetable) -> DataFrame:
     )
 
 
-def service_dates_spanning(facts: DataFrame, timetable: Timetable) -> DataFrame:
-    """The rows of ``service_dates`` from the facts' first service date to their last."""
+def dates_spanned(facts: DataFrame) -> tuple[date, date]:
+    """The first and last service date of the facts; a reversed range if there are no facts."""
     first, last = facts.agg(F.min("service_date"), F.max("service_date")).first()
-    return service_dates(timetable, first, last) if first else service_dates(timetable).limit(0)
+    return first or date.max, last or date.min
 
 
 def audit_delays(
@@ -181,5 +189,12 @@ def stop_patterns(facts: DataFrame, timetable: Timetable) -> DataFrame:
             F.zeroifnull(F.sum("visits")).alias("total_observations"),
             percentage(F.sum("on_time"), F.sum("visits")).alias("on_time_percentage"),
         )
-        .select("route_id", "first_trip_id", *outline, "trips", "total_observations", "on_time_percentage")
+        .select(
+            "route_id",
+            "first_trip_id",
+            *outline,
+            "trips",
+            "total_observations",
+            "on_time_percentage",
+        )
     )

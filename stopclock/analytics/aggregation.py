@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.analytics.summaries import measured_on, summarize_days, summarize_hours
+from stopclock.functions.times import date_literals
 from stopclock.settings import DEFAULT_WINDOW, OnTimeWindow
 from stopclock.sources.warehouse import Warehouse
 from stopclock.workspace import checkpoint, run_together
 
 logger = logging.getLogger(__name__)
 
+ROW_COUNTS = ("daily_route_summaries", "hourly_route_summaries")
+
 
 def dates_to_aggregate(
     today: date, target: date | None = None, start: date | None = None, end: date | None = None
@@ -55,27 +58,21 @@ def aggregate(
     service_dates: Sequence[date],
     window: OnTimeWindow = DEFAULT_WINDOW,
 ) -> DataFrame:
-    """Replace the summaries of some dates and report the rows that each table then holds for each."""
+    """Replace the summaries of some dates and report the rows then stored for each date."""
     replace_summaries(warehouse, facts, service_dates, window)
-    listed = F.explode(F.lit(list(service_dates)).cast("array<date>"))
-    entries = warehouse.spark.range(1).select(listed.alias("date"), F.lit(None).alias("table"))
-    for table in (warehouse.daily_summary, warehouse.hourly_summary):
-        stored = table.read_partitions(service_dates)
-        entries = entries.union(stored.select("service_date", F.lit(table.spec.name)))
-    report = checkpoint(
-        entries.groupBy("date").agg(
-            F.count_if(F.col("table") == warehouse.daily_summary.spec.name).alias("daily_route_summaries"),
-            F.count_if(F.col("table") == warehouse.hourly_summary.spec.name).alias("hourly_route_summaries"),
-        )
+    daily, hourly = (
+        table.read_partitions(service_dates).groupBy("service_date").count().toDF("date", name)
+        for table, name in zip((warehouse.daily_summary, warehouse.hourly_summary), ROW_COUNTS)
     )
-    logger.info("Aggregated %d days into %d daily and %d hourly rows", *report_totals(report).first())
+    listed = F.explode(F.array(*date_literals(service_dates)).cast("array<date>"))
+    dates = warehouse.spark.range(1).select(listed.alias("date"))
+    report = checkpoint(dates.join(daily, "date", "left").join(hourly, "date", "left").fillna(0))
+    totals = report_totals(report).first()
+    logger.info("Aggregated %d days into %d daily and %d hourly rows", *totals)
     return report.orderBy("date")
 
 
 def report_totals(report: DataFrame) -> DataFrame:
     """One row with the days, daily rows and hourly rows in a report of ``aggregate``."""
-    return report.agg(
-        F.count("*").alias("days_processed"),
-        F.zeroifnull(F.sum("daily_route_summaries")).alias("daily_route_summaries"),
-        F.zeroifnull(F.sum("hourly_route_summaries")).alias("hourly_route_summaries"),
-    )
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ROW_COUNTS)
+    return report.agg(F.count("*").alias("days_processed"), *totals)

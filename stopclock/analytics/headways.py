@@ -33,7 +33,9 @@ def waiting_times(facts: DataFrame, max_gap: int = 3600) -> DataFrame:
         .rows.withColumn("gap", (F.col("time") - F.col("previous.time")) / MICROS)
         .where(F.col("gap") <= max_gap)
     )
-    actual, planned = (F.when(F.col("basis") == basis, F.col("gap")) for basis in ("actual", "planned"))
+    actual, planned = (
+        F.when(F.col("basis") == basis, F.col("gap")) for basis in ("actual", "planned")
+    )
     return (
         gaps.groupBy(*LINE_AT_STOP)
         .agg(
@@ -47,7 +49,7 @@ def waiting_times(facts: DataFrame, max_gap: int = 3600) -> DataFrame:
 
 
 def bunched_visits(facts: DataFrame, max_planned_gap: int = 1800, share: float = 0.25) -> DataFrame:
-    """Visits at which the gap to the bus planned just ahead had shrunk below ``share`` of the plan."""
+    """Visits where the gap to the bus planned just ahead shrank below ``share`` of the plan."""
 
     def gap(time: str) -> Column:
         return floor_div(F.col(time), MICROS) - floor_div(F.col(f"leader.{time}"), MICROS)
@@ -55,7 +57,9 @@ def bunched_visits(facts: DataFrame, max_planned_gap: int = 1800, share: float =
     arrivals = _timed(run_visits(facts), "arrival")
     planned_gap, actual_gap = F.col("planned_gap_seconds"), F.col("actual_gap_seconds")
     return (
-        ordered_groups(arrivals, [*LINE_AT_STOP, "service_date"], ["planned", "trip_id", "stop_sequence"])
+        ordered_groups(
+            arrivals, [*LINE_AT_STOP, "service_date"], ["planned", "trip_id", "stop_sequence"]
+        )
         .with_previous("leader", "trip_id", "planned", "actual")
         .rows.select(
             *VISIT_KEY,

@@ -2,17 +2,19 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.analytics.adherence import service_dates_spanning
+from stopclock.analytics.adherence import dates_spanned
 from stopclock.analytics.routing import Router, hops_of
 from stopclock.analytics.stops import as_places
 from stopclock.functions.parsing import parse_clock
 from stopclock.functions.punctuality import effective_time, percentage
 from stopclock.functions.times import (
     MICROS,
+    date_literals,
     floor_div,
     from_micros,
     from_seconds,
@@ -20,6 +22,8 @@ from stopclock.functions.times import (
     to_micros,
 )
 from stopclock.operators.proximity import nearby_pairs
+from stopclock.operators.ranking import top_per_group
+from stopclock.schedule.service import service_dates
 from stopclock.schedule.timetable import Timetable
 from stopclock.schemas import RUN_KEY, RUN_ORDER, VISIT_KEY
 from stopclock.workspace import checkpoint, run_together, stage
@@ -32,7 +36,7 @@ JOURNEY = [*DEPARTURE, "origin_stop_id", "stop_id"]
 class JourneySettings:
     """Which journeys are compared, and what a rider can do and will accept."""
 
-    start_hours: Sequence[int] = (7, 10, 13, 16, 19)
+    start_hours: Sequence[int] = (7, 12, 17)
     max_planned_minutes: int = 60
     give_up_minutes: int = 90
     walk_m: float = 150
@@ -44,7 +48,7 @@ DEFAULT_JOURNEYS = JourneySettings()
 
 
 def reach_from_route(facts: DataFrame, route_id: str, start_hour: int = 7) -> DataFrame:
-    """For each service date, the earliest time at each stop for a rider who starts anywhere on a route.
+    """For each service date, the earliest time at each stop from anywhere on a route.
 
     The rider takes the buses as they really ran, changes in no time and doesn't walk.
     """
@@ -59,50 +63,77 @@ def reach_from_route(facts: DataFrame, route_id: str, start_hour: int = 7) -> Da
     )
 
 
+def main_terminals(timetable: Timetable) -> DataFrame:
+    """The ``stop_id`` at which most of each route's trips begin."""
+    first_stop = F.min_by("stop_id", "stop_sequence").alias("stop_id")
+    beginnings = (
+        timetable.stop_times()
+        .groupBy("trip_id")
+        .agg(first_stop)
+        .join(timetable.routed_trips(), "trip_id")
+        .groupBy("route_id", "stop_id")
+        .count()
+    )
+    busiest = top_per_group(beginnings, ["route_id"], [F.desc("count"), "stop_id"], 1, "rank")
+    return busiest.select("stop_id").distinct()
+
+
 def planned_against_achieved(
-    facts: DataFrame, timetable: Timetable, settings: JourneySettings = DEFAULT_JOURNEYS
+    facts: DataFrame,
+    timetable: Timetable,
+    origins: DataFrame,
+    settings: JourneySettings = DEFAULT_JOURNEYS,
 ) -> DataFrame:
     """How reliably the timetable's journeys could be made, by origin, destination and start hour.
 
-    On every date, from every stop and at each start hour, the quickest journey to each stop is
-    found twice: over the timetable, and over the buses as the feed saw them. Both include the
-    first wait and short walks. ``days`` counts the dates on which the timetable offered a journey
-    with a ride. Of those, ``completed_days`` could be made before giving up, ``change_days`` planned
-    a change of bus, and on ``missed_connection_days`` such a change failed or a bus of it is missing.
+    On every date, from each ``stop_id`` in ``origins`` and at each start hour, the quickest
+    journey to every stop is found twice: over the timetable, and over the buses as the feed saw
+    them. Both include the first wait and short walks. ``days`` counts the dates on which the
+    timetable offered a journey with a ride. Of those, ``completed_days`` could be made before
+    giving up, ``change_days`` planned a change of bus, and on ``missed_connection_days`` such a
+    change failed or one of its buses was never seen.
     """
-    spark = facts.sparkSession
-    observed = _with_both_times(facts)
-    planned_hops, actual_hops, walks = run_together(
-        spark,
-        lambda: _hops_in_reach(_scheduled_visits(facts, timetable), settings.start_hours, settings.max_planned_minutes),
-        lambda: _hops_in_reach(observed, settings.start_hours, settings.give_up_minutes),
+    observed, hours = _with_both_times(facts), settings.start_hours
+    walks, starts = run_together(
+        facts.sparkSession,
         lambda: _walks(timetable, settings),
+        lambda: _starts(origins, dates_spanned(facts), hours),
     )
-    starts = checkpoint(_starts(planned_hops, walks))
+
+    def search(visits: DataFrame, minutes: int, keep_legs: bool) -> DataFrame:
+        router = Router(_hops_in_reach(visits, hours, minutes), DEPARTURE, walks, keep_legs)
+        return router.earliest_arrivals(starts, ["origin_stop_id"])
+
     planned, achieved = run_together(
-        spark,
-        lambda: Router(planned_hops, DEPARTURE, walks, keep_legs=True).earliest_arrivals(starts, ["origin_stop_id"]),
-        lambda: Router(actual_hops, DEPARTURE, walks).earliest_arrivals(starts, ["origin_stop_id"]),
+        facts.sparkSession,
+        lambda: search(_scheduled_visits(facts, timetable), settings.max_planned_minutes, True),
+        lambda: search(observed, settings.give_up_minutes, False),
     )
+    return _compare(checkpoint(planned), achieved, observed, settings.tolerance_seconds)
+
 
+def _compare(
+    planned: DataFrame, achieved: DataFrame, observed: DataFrame, tolerance: int
+) -> DataFrame:
     seconds = floor_div(F.col("arrival") - _start_time(F.col("start_hour")), MICROS)
-    journeys = (
+    on_time = F.count_if(F.col("achieved") <= F.col("planned") + tolerance)
+    achieved_percentiles = F.percentile("achieved", [0.5, 0.95])
+    return (
         planned.select(*JOURNEY, seconds.alias("planned"), F.size("legs").alias("rides"))
         .where(F.col("rides") > 0)
         .join(achieved.select(*JOURNEY, seconds.alias("achieved")), JOURNEY, "left")
         .join(_missed_connections(planned, observed), JOURNEY, "left")
-    )
-    on_time = F.count_if(F.col("achieved") <= F.col("planned") + settings.tolerance_seconds)
-    achieved_percentiles = F.percentile("achieved", [0.5, 0.95])
-    return journeys.groupBy("origin_stop_id", F.col("stop_id").alias("destination_stop_id"), "start_hour").agg(
-        F.count("*").alias("days"),
-        F.count("achieved").alias("completed_days"),
-        F.count_if(F.col("rides") > 1).alias("change_days"),
-        F.count_if("missed").alias("missed_connection_days"),
-        F.median("planned").alias("median_planned_seconds"),
-        achieved_percentiles[0].alias("median_achieved_seconds"),
-        achieved_percentiles[1].alias("p95_achieved_seconds"),
-        percentage(on_time, F.count("*")).alias("on_time_percentage"),
+        .groupBy("origin_stop_id", F.col("stop_id").alias("destination_stop_id"), "start_hour")
+        .agg(
+            F.count("*").alias("days"),
+            F.count("achieved").alias("completed_days"),
+            F.count_if(F.col("rides") > 1).alias("change_days"),
+            F.count_if("missed").alias("missed_connection_days"),
+            F.median("planned").alias("median_planned_seconds"),
+            achieved_percentiles[0].alias("median_achieved_seconds"),
+            achieved_percentiles[1].alias("p95_achieved_seconds"),
+            percentage(on_time, F.count("*")).alias("on_time_percentage"),
+        )
     )
 
 
@@ -120,7 +151,7 @@ def _with_both_times(visits: DataFrame) -> DataFrame:
 
 
 def _scheduled_visits(facts: DataFrame, timetable: Timetable) -> DataFrame:
-    runs = timetable.trips().join(service_dates_spanning(facts, timetable), "service_id")
+    runs = timetable.trips().join(service_dates(timetable, *dates_spanned(facts)), "service_id")
     times = {
         f"predicted_{event}": from_seconds(midnight_seconds("service_date") + F.col(event))
         for event in ("arrival", "departure")
@@ -140,17 +171,17 @@ def _hops_in_reach(visits: DataFrame, start_hours: Sequence[int], minutes: int)
 def _walks(timetable: Timetable, settings: JourneySettings) -> DataFrame:
     pairs = nearby_pairs(as_places(timetable.placed_stops()), settings.walk_m)
     walk = F.ceil(F.col("distance_m") / settings.walk_m_per_second) * MICROS
-    return stage(pairs.select("source", "target", walk).toDF("stop_id", "to_stop_id", "walk"), "walks")
+    walks = pairs.select("source", "target", walk).toDF("stop_id", "to_stop_id", "walk")
+    return stage(walks, "walks")
 
 
-def _starts(planned_hops: DataFrame, walks: DataFrame) -> DataFrame:
-    """Every stop at or near which the timetable has a departure; no other has a journey."""
-    served = planned_hops.select(*DEPARTURE, "boards.stop_id").distinct()
-    origin = F.coalesce("to_stop_id", "stop_id")
-    return (
-        served.join(walks, "stop_id", "left")
-        .select(*DEPARTURE, origin.alias("origin_stop_id"), origin.alias("stop_id"))
-        .distinct()
+def _starts(origins: DataFrame, dates: tuple[date, date], hours: Sequence[int]) -> DataFrame:
+    first, last = (F.unix_date(day) for day in date_literals(dates))
+    return checkpoint(
+        origins.select("stop_id", F.col("stop_id").alias("origin_stop_id"))
+        .withColumn("day", F.explode(F.when(first <= last, F.sequence(first, last))))
+        .withColumn("start_hour", F.explode(F.lit(list(hours))))
+        .withColumn("service_date", F.date_from_unix_date("day"))
         .withColumn("arrival", _start_time(F.col("start_hour")))
     )
 

@@ -79,12 +79,16 @@ def arrival_boards(predictions: DataFrame, every_minutes: int = 15, lines: int =
     period = every_minutes * 60 * MICROS
     board_time = from_micros(floor_div(to_micros("observed_at") + period - 1, period) * period)
     known = latest_per_key(
-        predictions.withColumn("board_time", board_time), ["board_time", *VISIT_KEY], PREDICTION_ORDER
+        predictions.withColumn("board_time", board_time), [
+            "board_time",
+            *VISIT_KEY,
+        ], PREDICTION_ORDER
     )
     coming = known.where(F.col("predicted_arrival") >= F.col("board_time"))
     board = ["board_time", "stop_id"]
     visit = ["trip_id", "service_date", "stop_sequence"]
-    return top_per_group(coming, board, ["predicted_arrival", *visit], lines, "board_position").select(
+    shown = top_per_group(coming, board, ["predicted_arrival", *visit], lines, "board_position")
+    return shown.select(
         *board, "board_position", *visit, "route_id", "predicted_arrival", "arrival_delay"
     )
 

@@ -1,6 +1,6 @@
 """How routes compare with each other and with their own past. All pool visits, not daily means."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.analytics.summaries import delay_statistics
@@ -41,7 +41,14 @@ def least_punctual(
     return (
         top_per_group(weeks, ["week_start"], order, count, rank="week_rank")
         .join(routes, "route_id", "left")
-        .select("week_start", "week_rank", "route_id", "route_short_name", "route_long_name", *PUNCTUALITY)
+        .select(
+            "week_start",
+            "week_rank",
+            "route_id",
+            "route_short_name",
+            "route_long_name",
+            *PUNCTUALITY,
+        )
     )
 
 
@@ -96,7 +103,9 @@ def rolling_trend(facts: DataFrame, days: int = 7) -> DataFrame:
 
 def delay_distribution(facts: DataFrame, lowest: int = -10, highest: int = 30) -> DataFrame:
     """Each route's arrival delays in one-minute bins. The end bins hold everything beyond them."""
-    minute = F.least(F.greatest(F.floor(F.col("arrival_delay") / 60), F.lit(lowest)), F.lit(highest))
+    minute = F.least(
+        F.greatest(F.floor(F.col("arrival_delay") / 60), F.lit(lowest)), F.lit(highest)
+    )
     bins = (
         facts.where(has_arrival_delay())
         .groupBy("route_id", minute.cast("int").alias("delay_minute"))
@@ -111,10 +120,12 @@ def unusual_days(facts: DataFrame, min_days: int = 7, deviations: float = 4) ->
     """Flag days whose median delay is far from the route's norm, in median absolute deviations."""
     route = Window.partitionBy("route_id")
     days = delay_statistics(facts.where(has_arrival_delay()), ["route_id", "service_date"], {})
-    distance: Column = F.abs(F.col("day_median") - F.col("route_median"))
+    distance = F.abs(F.col("day_median") - F.col("route_median"))
     return (
         days.select("route_id", "service_date", F.col("median_delay_seconds").alias("day_median"))
-        .withColumns({"days": F.count("*").over(route), "route_median": F.median("day_median").over(route)})
+        .withColumns(
+            {"days": F.count("*").over(route), "route_median": F.median("day_median").over(route)}
+        )
         .where(F.col("days") >= min_days)
         .withColumn("route_deviation", F.median(distance).over(route))
         .withColumn("is_anomaly", distance > deviations * F.col("route_deviation"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stopclock.analytics.runs import in_run_order
 from stopclock.functions.times import to_micros
+from stopclock.operators.sizing import sized
 from stopclock.schemas import RUN_ORDER
 from stopclock.workspace import checkpoint
 
@@ -23,7 +24,7 @@ LEGS = f"array<struct<trip_id: string, boards: {CALL}, alights: {CALL}, walk: bi
 def hops_of(visits: DataFrame) -> DataFrame:
     """The moves between neighbouring visits of a run whose times are present and in order.
 
-    A ``line`` is a stretch of a run on which a rider can stay aboard: each of its hops leaves no
+    A line is a ``stretch`` of a run on which a rider can stay aboard: each of its hops leaves no
     earlier than the one before arrives. ``boards`` and ``alights`` are a hop's two calls.
     """
     arrives, departs = F.col("predicted_arrival"), F.col("earlier.predicted_departure")
@@ -34,10 +35,13 @@ def hops_of(visits: DataFrame) -> DataFrame:
         in_run_order(visits)
         .with_previous("earlier", call.alias("call"), "predicted_arrival", "predicted_departure")
         .with_running_sum("stretch", (~continues).cast("int"))
+        .with_rank("position")
         .rows.where(is_hop)
         .select(
             "service_date",
-            F.struct("trip_id", "stretch").alias("line"),
+            "trip_id",
+            "stretch",
+            "position",
             F.col("earlier.call").alias("boards"),
             call.alias("alights"),
             to_micros(departs).alias("departs"),
@@ -51,7 +55,7 @@ class Router:
     """Searches ``hops``, which the ``network`` columns divide into separate networks, such as days.
 
     ``walks`` (``stop_id``, ``to_stop_id``, ``walk``) allows one walk at the start and one after
-    each ride. With ``keep_legs`` the result also lists the rides of each journey.
+    each ride. With ``keep_legs`` the result also lists the rides of each journey as ``legs``.
     """
 
     hops: DataFrame
@@ -65,31 +69,38 @@ class Router:
         ``starts`` has the network and traveller columns, and where and when each one sets out.
         """
         journey = [*self.network, *traveller]
-        no_legs = F.array().cast(LEGS).alias("legs")
-        on_foot = self._walk(starts).select(*journey, "stop_id", "arrival", no_legs)
-        reached = _best(on_foot.withColumn("improved", F.lit(True)), journey)
-        while not (improved := reached.where("improved")).isEmpty():
-            offers = self._ride(improved, journey).withColumn("improved", F.lit(True))
-            reached = _best(reached.withColumn("improved", F.lit(False)).unionByName(offers), journey)
-        return reached.drop("improved")
+        place = [*journey, "stop_id"]
+        on_foot = self._walk(starts).withColumn("legs", F.array().cast(LEGS))
+        found = improved = checkpoint(self._least(on_foot, place, "arrival"))
+        while (waiting := sized(improved)).count:
+            known = found.groupBy(place).agg(F.min("arrival").alias("known"))
+            improved = checkpoint(
+                self._ride(waiting.rows, journey)
+                .join(known, place, "left")
+                .where(F.col("known").isNull() | (F.col("arrival") < F.col("known")))
+                .drop("known")
+            )
+            found = found.unionByName(improved)
+        return self._least(found, place, "arrival")
 
     def _ride(self, waiting: DataFrame, journey: list[str]) -> DataFrame:
+        """The earliest arrival at each stop after one more ride, and the walk after it."""
+        line, place = ["trip_id", "stretch"], [*journey, "stop_id"]
         departures = self.hops.withColumn("stop_id", F.col("boards.stop_id"))
-        aboard = (
-            waiting.join(departures, [*self.network, "stop_id"])
-            .where(F.col("departs") >= F.col("arrival"))
-            .groupBy(*journey, "line")
-            .agg(F.min(F.struct("boards", "legs")).alias("since"))
-        )
-        alighted = (
-            aboard.join(self.hops, [*self.network, "line"])
-            .where(F.col("boards") >= F.col("since.boards"))
+        catchable = waiting.join(departures, [*self.network, "stop_id"]).where("departs >= arrival")
+        aboard = self._least(catchable, [*journey, *line], "position", "boards")
+        aboard = checkpoint(aboard.withColumnRenamed("position", "boarded_at"))
+        passed = (
+            self.hops.drop("boards")
+            .join(sized(aboard).rows, [*self.network, *line])
+            .where("position >= boarded_at")
             .withColumns({"stop_id": F.col("alights.stop_id"), "arrival": F.col("arrives")})
         )
-        legs = F.col("since.legs")
+        offers = self._walk(self._least(passed, place, "arrival", "trip_id", "boards", "alights"))
         if self.keep_legs:
-            legs = F.concat(legs, F.array(F.struct("line.trip_id", "since.boards", "alights", "walk")))
-        return self._walk(alighted).select(*journey, "stop_id", "arrival", legs.alias("legs"))
+            leg = F.struct("trip_id", "boards", "alights", "walk")
+            offers = offers.withColumn("legs", F.concat("legs", F.array(leg)))
+        return self._least(offers, place, "arrival")
 
     def _walk(self, standing: DataFrame) -> DataFrame:
         if self.walks is None:
@@ -102,8 +113,9 @@ class Router:
             }
         )
 
-
-def _best(offers: DataFrame, journey: list[str]) -> DataFrame:
-    # Of equal arrivals the known one sorts first, so only an earlier one counts as an improvement.
-    best = F.min(F.struct("arrival", "improved", "legs")).alias("best")
-    return checkpoint(offers.groupBy(*journey, "stop_id").agg(best).select(*journey, "stop_id", "best.*"))
+    def _least(self, rows: DataFrame, keys: list[str], value: str, *leg_parts: str) -> DataFrame:
+        """Each key's least value and, if legs are kept, the way that led to it."""
+        if not self.keep_legs:
+            return rows.groupBy(keys).agg(F.min(value).alias(value))
+        best = F.min(F.struct(value, "legs", *leg_parts)).alias("best")
+        return rows.groupBy(keys).agg(best).select(*keys, "best.*")

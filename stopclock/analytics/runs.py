@@ -51,10 +51,12 @@ def summarize_runs(facts: DataFrame) -> DataFrame:
 def late_streaks(
     runs: DataFrame, min_runs: int = 3, window: OnTimeWindow = DEFAULT_WINDOW
 ) -> DataFrame:
-    """Stretches in which a trip ended late every time it ran. Days without a run don't break one."""
+    """Stretches in which a trip ended late whenever it ran. Days off don't break one."""
     ended_late = is_late(F.col("end_delay"), window)
     # A trip has at most one run a day, so this window stays small.
-    punctual_so_far = F.count_if(~ended_late).over(Window.partitionBy("trip_id").orderBy("service_date"))
+    punctual_so_far = F.count_if(~ended_late).over(
+        Window.partitionBy("trip_id").orderBy("service_date")
+    )
     return (
         runs.where(F.col("end_delay").isNotNull())
         .withColumn("streak", punctual_so_far)
@@ -97,7 +99,9 @@ def knock_on_chains(
         & layover.between(0, max_layover)
     ).eqNullSafe(True)
     return (
-        ordered_groups(checkpoint(duties), ["vehicle_id", "service_date"], ["start_time", "trip_id"])
+        ordered_groups(
+            checkpoint(duties), ["vehicle_id", "service_date"], ["start_time", "trip_id"]
+        )
         .with_previous("previous", "trip_id", "end_time", "end_delay")
         .with_rank("position")
         .with_last_known("root", F.when(~is_knock_on, F.struct("trip_id", "position")))

@@ -29,7 +29,9 @@ def segment_passes(facts: DataFrame, *earlier_columns: Column | str) -> DataFram
 
 def delay_gains(facts: DataFrame, *earlier_columns: Column | str) -> DataFrame:
     """The passes that have a delay at both ends, with the seconds lost on the way as ``gain``."""
-    passes = segment_passes(facts.withColumn("delay", effective_delay().cast("bigint")), "delay", *earlier_columns)
+    passes = segment_passes(
+        facts.withColumn("delay", effective_delay().cast("bigint")), "delay", *earlier_columns
+    )
     return passes.withColumn("gain", F.col("delay") - F.col("earlier.delay")).dropna(subset="gain")
 
 
@@ -46,12 +48,14 @@ def time_lost_by_segment(facts: DataFrame) -> DataFrame:
         )
         .withColumn("recovered", -F.col("total_gain_seconds"))
     )
-    ranked = ordered_groups(checkpoint(segments), ["route_id"], ["recovered"]).with_rank("route_rank")
+    ranked = ordered_groups(
+        checkpoint(segments), ["route_id"], ["recovered"]
+    ).with_rank("route_rank")
     return ranked.rows.withColumn("route_rank", F.col("route_rank").cast("int")).drop("recovered")
 
 
 def speeds_by_hour(facts: DataFrame, placed_stops: DataFrame) -> DataFrame:
-    """The median time from leaving one stop to reaching the next, and the speed as the crow flies."""
+    """The median time from leaving one stop to reaching the next, and the beeline speed."""
     seconds = seconds_between("earlier.predicted_departure", "predicted_arrival")
     segments = (
         segment_passes(facts, "predicted_departure")
@@ -90,8 +94,12 @@ def central_stops(facts: DataFrame, damping: float = 0.85) -> DataFrame:
         links.unpivot("weight", ["source", "target"], "end", "node")
         .groupBy("node")
         .agg(
-            F.sum(F.when(F.col("end") == "target", F.col("weight")).otherwise(0)).alias("in_weight"),
-            F.sum(F.when(F.col("end") == "source", F.col("weight")).otherwise(0)).alias("out_weight"),
+            F.sum(
+                F.when(F.col("end") == "target", F.col("weight")).otherwise(0)
+            ).alias("in_weight"),
+            F.sum(
+                F.when(F.col("end") == "source", F.col("weight")).otherwise(0)
+            ).alias("out_weight"),
         )
     )
     return page_rank(links, damping).join(flows, "node").withColumnRenamed("node", "stop_id")
@@ -99,4 +107,6 @@ def central_stops(facts: DataFrame, damping: float = 0.85) -> DataFrame:
 
 def _moves(facts: DataFrame, *earlier_columns: str) -> DataFrame:
     passes = segment_passes(facts, *earlier_columns)
-    return passes.withColumnsRenamed(dict(zip(SEGMENT, ("source", "target")))).where("source != target")
+    return passes.withColumnsRenamed(dict(zip(SEGMENT, ("source", "target")))).where(
+        "source != target"
+    )

@@ -70,7 +70,10 @@ def weekly_distinct_counts(sketches: DataFrame) -> DataFrame:
     weeks = sketches.withColumn("week_start", week_start("service_date"))
     return _by_route_and_network(weeks, ["week_start"]).agg(
         F.sum("observations").alias("observations"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"unique_{name}") for name in COUNTED_IDS),
+        *(
+            F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"unique_{name}")
+            for name in COUNTED_IDS
+        ),
     )
 
 

@@ -25,7 +25,15 @@ def stop_days(facts: DataFrame, stops: DataFrame) -> DataFrame:
     return (
         delay_statistics(facts.where(has_arrival_delay()), keys, {"unique_routes": "route_id"})
         .join(stops, "stop_id", "left")
-        .select(*keys, "stop_name", "stop_lat", "stop_lon", *PUNCTUALITY, "p95_delay_seconds", "unique_routes")
+        .select(
+            *keys,
+            "stop_name",
+            "stop_lat",
+            "stop_lon",
+            *PUNCTUALITY,
+            "p95_delay_seconds",
+            "unique_routes",
+        )
     )
 
 
@@ -43,14 +51,24 @@ def lateness_grid(
             grid_cell(F.col("stop_lat"), cells_per_degree).alias("y"),
             grid_cell(F.col("stop_lon"), cells_per_degree).alias("x"),
         )
-        .agg(*(F.sum(name).alias(name) for name in ("visits", "late", "delay")), F.count("*").alias("stops"))
+        .agg(
+            *(F.sum(name).alias(name) for name in ("visits", "late", "delay")),
+            F.count("*").alias("stops"),
+        )
+    )
+    steps = (
+        F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
+        for dy, dx in product((-1, 0, 1), repeat=2)
     )
-    steps = (F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy, dx in product((-1, 0, 1), repeat=2))
     is_own = (F.col("dy") == 0) & (F.col("dx") == 0)
-    own = {name: F.sum(F.when(is_own, F.col(name))) for name in ("visits", "late", "delay", "stops")}
+    own = {
+        name: F.sum(F.when(is_own, F.col(name))) for name in ("visits", "late", "delay", "stops")
+    }
     return (
         cells.select("*", F.inline(F.array(*steps)))
-        .groupBy((F.col("y") + F.col("dy")).alias("cell_y"), (F.col("x") + F.col("dx")).alias("cell_x"))
+        .groupBy(
+            (F.col("y") + F.col("dy")).alias("cell_y"), (F.col("x") + F.col("dx")).alias("cell_x")
+        )
         .agg(
             own["visits"].alias("observations"),
             own["late"].alias("late_count"),

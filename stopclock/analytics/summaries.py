@@ -68,13 +68,19 @@ def delay_statistics(
 
 def summarize_days(facts: DataFrame, window: OnTimeWindow = DEFAULT_WINDOW) -> DataFrame:
     """The rows of the daily summary table."""
-    distinct = {"unique_trips": "trip_id", "unique_vehicles": "vehicle_id", "unique_stops": "stop_id"}
+    distinct = {
+        "unique_trips": "trip_id",
+        "unique_vehicles": "vehicle_id",
+        "unique_stops": "stop_id",
+    }
     return delay_statistics(facts.where(has_arrival_delay()), DAILY_SUMMARY.key, distinct, window)
 
 
 def summarize_hours(facts: DataFrame) -> DataFrame:
     """The rows of the hourly summary table. An arrival after midnight keeps its service date."""
-    return facts.where(has_arrival_delay()).groupBy(*HOURLY_SUMMARY.key).agg(*punctuality_measures())
+    return facts.where(has_arrival_delay()).groupBy(*HOURLY_SUMMARY.key).agg(
+        *punctuality_measures()
+    )
 
 
 def is_on(service_dates: Sequence[date]) -> Column:
@@ -92,7 +98,9 @@ def visits_in_range(
 ) -> DataFrame:
     """All visits from one service date to another, both included, of some routes or of all."""
     in_range = facts.where(F.col("service_date").between(start, end))
-    return in_range if route_ids is None else in_range.where(F.col("route_id").isin(list(route_ids)))
+    return in_range if route_ids is None else in_range.where(
+        F.col("route_id").isin(list(route_ids))
+    )
 
 
 def route_performance(
@@ -113,7 +121,9 @@ def route_performance(
         routes.select("route_id")
         .distinct()
         .join(delay_statistics(visits, ["route_id"], distinct={}), "route_id", "left")
-        .select("route_id", *counts, "avg_delay_seconds", "median_delay_seconds", "p95_delay_seconds")
+        .select(
+            "route_id", *counts, "avg_delay_seconds", "median_delay_seconds", "p95_delay_seconds"
+        )
         .fillna(0, counts)
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.ingest.flatten import flatten
-from stopclock.ingest.health import append_polls, feed_ages, poll_outcomes
+from stopclock.ingest.health import is_stale, new_log_rows, poll_outcomes
 from stopclock.ingest.upsert import upsert_predictions
 from stopclock.ingest.validation import distinct_polls
 from stopclock.settings import DEFAULT_INGEST, IngestSettings
@@ -23,7 +23,7 @@ logger = logging.getLogger(__name__)
 class IngestReport:
     """What one batch did. The summaries of ``service_dates`` are now out of date."""
 
-    polls_logged: int
+    polls: int
     stale_polls: int
     visits_written: int
     service_dates: Partitions
@@ -41,22 +41,16 @@ def ingest(
     facts are stored, and both writes can be repeated, so a failed batch is simply run again.
     ``keep_newer`` is that of ``upsert_predictions``.
     """
-    feeds = checkpoint(decode_snapshots(distinct_polls(snapshots)))
-    upserted, stale_polls = run_together(
+    feeds, log = checkpoint(decode_snapshots(distinct_polls(snapshots))), warehouse.poll_log
+    upserted, log_rows, (polls, stale_polls) = run_together(
         warehouse.spark,
         lambda: upsert_predictions(warehouse.facts, flatten(feeds, settings), keep_newer),
-        lambda: _warn_of_stale_feeds(feeds, settings),
+        lambda: new_log_rows(log, poll_outcomes(feeds, settings.time_zone)),
+        lambda: feeds.agg(F.count("*"), F.count_if(is_stale(settings.max_feed_age))).first(),
     )
-    polls_logged = append_polls(warehouse.poll_log, poll_outcomes(feeds, settings.time_zone))
-    logger.info("Logged %d polls and wrote %d stop visits", polls_logged, upserted.visits)
-    return IngestReport(polls_logged, stale_polls, upserted.visits, upserted.service_dates)
-
-
-def _warn_of_stale_feeds(feeds: DataFrame, settings: IngestSettings) -> int:
-    stale = feed_ages(feeds, settings).where("is_stale")
-    count, oldest = stale.agg(F.count("*"), F.max("age_seconds")).first()
-    if count:
-        logger.warning(
-            "%d stale feeds: over %d seconds old, up to %s", count, settings.max_feed_age, oldest
-        )
-    return count
+    if log_rows is not None:
+        log.append(log_rows)
+    if stale_polls:
+        logger.warning("%d feeds were over %d seconds old", stale_polls, settings.max_feed_age)
+    logger.info("Ingested %d polls, which wrote %d stop visits", polls, upserted.visits)
+    return IngestReport(polls, stale_polls, upserted.visits, upserted.service_dates)

@@ -56,20 +56,26 @@ def poll_outcomes(feeds: DataFrame, time_zone: str = "UTC") -> DataFrame:
     )
 
 
-def append_polls(log: Table, outcomes: DataFrame) -> int:
-    """Add the polls that the log doesn't hold yet and return their number.
+def new_log_rows(log: Table, outcomes: DataFrame) -> DataFrame | None:
+    """The polls that the log doesn't hold yet, numbered and checked; None if there are none.
 
     Ids continue from the highest stored one, in poll order, so a retry adds and changes nothing.
     """
-    stored = log.read()
-    unlogged = checkpoint(outcomes.join(stored.select("snapshot_id"), "snapshot_id", "left_anti"))
+    stored, outcomes = log.read(), checkpoint(outcomes)
+    lowest, highest = outcomes.agg(F.min("snapshot_id"), F.max("snapshot_id")).first()
+    # The range lets Parquet skip nearly all of a long log.
+    logged = stored.where(F.col("snapshot_id").between(lowest, highest))
+    unlogged = outcomes.join(logged, "snapshot_id", "left_anti")
     last_id = stored.agg(F.max("poll_id")).first()[0] or 0
     in_poll_order = ordered_groups(unlogged, [], POLL_ORDER).with_rank("poll_id").rows
     numbered = in_poll_order.withColumn("poll_id", F.col("poll_id") + last_id)
-    added = require_constraints(numbered, log.spec)
-    if added:
-        log.append(numbered)
-    return added
+    return numbered if require_constraints(numbered, log.spec) else None
+
+
+def append_polls(log: Table, outcomes: DataFrame) -> None:
+    """Add the polls that the log doesn't hold yet."""
+    if (rows := new_log_rows(log, outcomes)) is not None:
+        log.append(rows)
 
 
 def import_poll_log(log: Table, history: DataFrame) -> None:

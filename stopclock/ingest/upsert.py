@@ -10,7 +10,7 @@ from stopclock.operators.constraints import require_constraints
 from stopclock.operators.ranking import latest_per_key
 from stopclock.schemas import FACTS, POLL_ORDER, VISIT_KEY
 from stopclock.sources.tables import Partitions, Table
-from stopclock.workspace import checkpoint, run_together, stage
+from stopclock.workspace import checkpoint, run_together, staged
 
 
 @dataclass(frozen=True)
@@ -27,8 +27,8 @@ def upsert_predictions(facts: Table, predictions: DataFrame, keep_newer: bool =
     By default it replaces the stored row whatever that row's age, as a correction should. With
     ``keep_newer`` a row from a later poll stays, so the order of arrival doesn't matter.
     """
-    latest = latest_predictions(predictions).select(*facts.spec.columns)
-    return _merge(facts, stage(latest, "upsert"), keep_newer)
+    with staged(latest_predictions(predictions).select(*facts.spec.columns), "upsert") as latest:
+        return _merge(facts, latest, keep_newer)
 
 
 def import_facts(facts: Table, history: DataFrame) -> Upserted:

@@ -18,7 +18,16 @@ MAX_STEP = 150
 MAX_DELAY = 900
 MAX_ERROR = 600
 
-FEATURES = ("stretch_gain", "route_stretch_gain", "period_gain", "rush", "drift", "step", "jump", "dwell")
+FEATURES = (
+    "stretch_gain",
+    "route_stretch_gain",
+    "period_gain",
+    "rush",
+    "drift",
+    "step",
+    "jump",
+    "dwell",
+)
 
 
 def predict_delays_ahead(facts: DataFrame, train_until: date, stops_ahead: int = 3) -> DataFrame:
@@ -35,7 +44,9 @@ def predict_delays_ahead(facts: DataFrame, train_until: date, stops_ahead: int =
         examples = checkpoint(_with_features(examples, mean_gain))
         predicted += fit_linear(examples, FEATURES, "gain")
     return examples.where(~F.col("is_training")).select(
-        *VISIT_KEY, "target_stop_id", "current_delay", "actual_delay", predicted.alias("predicted_delay")
+        *VISIT_KEY, "target_stop_id", "current_delay", "actual_delay", predicted.alias(
+            "predicted_delay"
+        )
     )
 
 
@@ -45,7 +56,10 @@ def prediction_errors(predictions: DataFrame) -> DataFrame:
     return predictions.agg(
         *(
             F.avg(F.least(F.abs(actual - F.col(guess)), F.lit(MAX_ERROR))).alias(name)
-            for name, guess in (("model_error", "predicted_delay"), ("baseline_error", "current_delay"))
+            for name, guess in (
+                ("model_error", "predicted_delay"),
+                ("baseline_error", "current_delay"),
+            )
         )
     )
 

@@ -62,7 +62,9 @@ def find_incidents(
         .join(zones, "node")
         .groupBy(F.coalesce("component", "node").alias("incident"))
         .agg(
-            F.concat_ws("/", time_stamp(first_slot), first["cell_y"], first["cell_x"]).alias("incident_id"),
+            F.concat_ws(
+                "/", time_stamp(first_slot), first["cell_y"], first["cell_x"]
+            ).alias("incident_id"),
             F.min("time").alias("start_time"),
             F.max("time").alias("end_time"),
             F.round(F.avg("stop_lat"), 6).alias("centre_lat"),
@@ -79,7 +81,9 @@ def find_incidents(
     )
 
 
-def _judged_passes(facts: DataFrame, placed_stops: DataFrame, settings: DisruptionSettings) -> DataFrame:
+def _judged_passes(
+    facts: DataFrame, placed_stops: DataFrame, settings: DisruptionSettings
+) -> DataFrame:
     passes = checkpoint(
         delay_gains(facts)
         .where(F.abs("gain") <= settings.max_gain_seconds)
@@ -87,14 +91,18 @@ def _judged_passes(facts: DataFrame, placed_stops: DataFrame, settings: Disrupti
     )
     norms = (
         passes.groupBy(*SEGMENT, "stop_id")
-        .agg(F.count("*").alias("passes"), F.percentile("gain", [0.25, 0.5, 0.75]).alias("quartiles"))
+        .agg(
+            F.count("*").alias("passes"), F.percentile("gain", [0.25, 0.5, 0.75]).alias("quartiles")
+        )
         .where(F.col("passes") >= settings.min_norm_passes)
         .join(placed_stops, "stop_id")
         .drop("stop_id")
     )
     low, median, high = (F.col("quartiles")[position] for position in range(3))
     lost = F.col("gain") - median
-    unusual = F.greatest(F.lit(settings.min_lost_seconds), settings.deviations * (high - low) / QUARTILE_RANGE)
+    unusual = F.greatest(
+        F.lit(settings.min_lost_seconds), settings.deviations * (high - low) / QUARTILE_RANGE
+    )
     zone = (
         floor_div(to_seconds("time"), settings.slot_minutes * 60),
         grid_cell(F.col("stop_lat"), settings.cells_per_degree),
@@ -120,6 +128,8 @@ def _touching(zones: DataFrame) -> DataFrame:
     """Edges between zones that are at most one step apart in time, latitude and longitude."""
     forward = [step for step in product((-1, 0, 1), repeat=len(ZONE)) if step > (0, 0, 0)]
     steps = zones.withColumn("step", F.explode(F.lit([list(step) for step in forward])))
-    moved = ((F.col("node")[name] + F.col("step")[axis]).alias(name) for axis, name in enumerate(ZONE))
+    moved = (
+        (F.col("node")[name] + F.col("step")[axis]).alias(name) for axis, name in enumerate(ZONE)
+    )
     edges = steps.select(F.col("node").alias("source"), F.struct(*moved).alias("target"))
     return edges.join(zones.toDF("target"), "target", "left_semi")

@@ -13,7 +13,14 @@ from stopclock.settings import DEFAULT_WINDOW, OnTimeWindow
 from stopclock.workspace import checkpoint
 
 MAX_DELAY = 900
-FEATURES = ("route_share", "vehicle_share", "trip_share", "trip_day_share", "trip_minutes", "is_weekday")
+FEATURES = (
+    "route_share",
+    "vehicle_share",
+    "trip_share",
+    "trip_day_share",
+    "trip_minutes",
+    "is_weekday",
+)
 
 
 def predict_late_runs(

@@ -1,4 +1,4 @@
-"""Shared steps of the learned models. Examples have a ``service_date`` and an ``is_training`` flag."""
+"""Shared steps of the learned models. Examples have ``service_date`` and ``is_training``."""
 
 from collections.abc import Sequence
 
@@ -17,7 +17,9 @@ WEIGHT_DIGITS = 6
 
 
 def with_group_mean(
-    examples: DataFrame, source: DataFrame, name: str, keys: Sequence[str], value: str, prior: Column
+    examples: DataFrame, source: DataFrame, name: str, keys: Sequence[
+        str
+    ], value: str, prior: Column
 ) -> DataFrame:
     """Add the mean of an integer ``value`` over the training rows of ``source`` with equal keys.
 
@@ -45,7 +47,9 @@ def training_mean(examples: DataFrame, value: str) -> float | None:
 
 def fit_linear(examples: DataFrame, features: Sequence[str], label: str) -> Column:
     """Fit a ridge regression to the training examples and return it as an expression."""
-    return _fit(LinearRegression(regParam=REGULARIZATION, solver="normal"), examples, features, label)
+    return _fit(
+        LinearRegression(regParam=REGULARIZATION, solver="normal"), examples, features, label
+    )
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> Column:

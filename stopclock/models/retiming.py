@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.analytics.adherence import STOP_TIME_MATCH
@@ -15,6 +15,8 @@ from stopclock.schedule.timetable import Timetable
 from stopclock.settings import DEFAULT_WINDOW, OnTimeWindow
 from stopclock.workspace import checkpoint
 
+SCORES = ["observations", "on_time_count", "proposed_on_time_count"]
+
 
 @dataclass(frozen=True)
 class RetimingSettings:
@@ -24,6 +26,7 @@ class RetimingSettings:
     min_observations: int = 5
     min_layover_seconds: int = 120
     step_seconds: int = 30
+    soft_edge_seconds: int = 120
     max_offset_seconds: int = 1800
 
 
@@ -35,40 +38,24 @@ def propose_stop_times(
 ) -> DataFrame:
     """Every stop time of the timetable with a proposed arrival and departure clock.
 
-    A stop's time moves so that the middle 80% of the times at which the trip really got there is
-    centred in the on-time window. A trip still starts when it did, and its times never run
-    backwards. It ends at most ``spare_seconds`` later: the layover that could be given up before
-    every trip that its vehicle was ever seen to run next. Each observed vehicle day thus stays
-    possible, and no vehicle is added. ``spare_seconds`` is null for a trip that always ended its
-    vehicle's day, and 0 for one whose vehicle is unknown.
+    A stop's time moves to where most of the trip's observed arrivals there would be on time. A
+    trip still starts when it did, and its times never run backwards. It ends at most
+    ``spare_seconds`` later: the layover that could be given up before every trip that its vehicle
+    was seen to run next. Each observed vehicle day thus stays possible, and no vehicle is added.
+    ``spare_seconds`` is null for a trip that always ended its vehicle's day, and 0 for one whose
+    vehicle is unknown.
     """
-    arrives, leaves = parse_clock(F.col("arrival_time")), parse_clock(F.col("departure_time"))
-    stop_times = checkpoint(
-        timetable.stop_times().withColumns(
-            {"arrives": F.coalesce(arrives, leaves), "leaves": F.greatest(arrives, leaves)}
-        )
-    )
-    spans = stop_times.groupBy("trip_id").agg(
-        F.min(F.when(F.col("arrives").isNotNull(), F.col("stop_sequence"))).alias("first_sequence"),
-        F.min("arrives").alias("starts"),
-        F.max("leaves").alias("ends"),
-    )
-    trips = spans.join(_spare_layovers(facts, spans, settings), "trip_id", "left").withColumn(
-        "spare_seconds", F.when(F.col("has_vehicle"), F.col("spare_seconds")).otherwise(0)
-    )
-    shift = F.least(F.zeroifnull("wanted_shift"), "spare_seconds")
-    shifted = checkpoint(
-        stop_times.join(_wanted_shifts(facts, stop_times, settings), STOP_TIME_MATCH, "left")
-        .join(trips.join(timetable.trips(), "trip_id", "left"), "trip_id")
-        .withColumn("shift", F.when(F.col("stop_sequence") > F.col("first_sequence"), shift).otherwise(0))
-    )
+    stop_times = checkpoint(_stop_times_with_room(facts, timetable, settings))
+    shifts = _best_shifts(facts, stop_times, settings)
+    shifted = checkpoint(stop_times.join(shifts, STOP_TIME_MATCH, "left").fillna({"shift": 0}))
     is_timed = F.col("arrives").isNotNull()
     arrival = F.when(is_timed, F.greatest(F.col("arrives") + F.col("shift"), "previous.departure"))
     return (
         ordered_groups(shifted, ["trip_id"], ["stop_sequence"])
         .with_running_max("departure", F.col("leaves") + F.col("shift"))
         .with_previous("previous", "departure")
-        .rows.select(
+        .rows.join(timetable.trips(), "trip_id", "left")
+        .select(
             *STOP_TIME_MATCH,
             "route_id",
             "arrival_time",
@@ -81,57 +68,109 @@ def propose_stop_times(
     )
 
 
-def score_proposal(proposal: DataFrame, facts: DataFrame, window: OnTimeWindow = DEFAULT_WINDOW) -> DataFrame:
-    """Add how many arrivals each stop time saw, and how many were on time by the old and new clock."""
-    clocks = proposal.select(
-        *STOP_TIME_MATCH, "shift_seconds", parse_clock(F.col("proposed_arrival_time")).alias("arrives")
-    )
+def score_proposal(
+    proposal: DataFrame, facts: DataFrame, window: OnTimeWindow = DEFAULT_WINDOW
+) -> DataFrame:
+    """Add each stop time's observed arrivals, and those on time by the old and the new clock."""
+    proposed = proposal.withColumn("arrives", parse_clock(F.col("proposed_arrival_time")))
     offset = F.col("offset")
+    counts = (
+        F.count("*"),
+        F.count_if(is_on_time(offset + F.col("shift_seconds"), window)),
+        F.count_if(is_on_time(offset, window)),
+    )
     scores = (
-        _offsets(facts, clocks)
+        _offsets(facts, proposed)
         .groupBy(STOP_TIME_MATCH)
-        .agg(
-            F.count("*").alias("observations"),
-            F.count_if(is_on_time(offset + F.col("shift_seconds"), window)).alias("on_time_count"),
-            F.count_if(is_on_time(offset, window)).alias("proposed_on_time_count"),
-        )
+        .agg(*(count.alias(name) for count, name in zip(counts, SCORES)))
     )
-    return proposal.join(scores, STOP_TIME_MATCH, "left").fillna(0, scores.columns[len(STOP_TIME_MATCH) :])
+    return proposal.join(scores, STOP_TIME_MATCH, "left").fillna(0, SCORES)
 
 
-def _offsets(facts: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """Each observed arrival with its ``offset`` in seconds from the stop time's ``arrives``."""
-    observed = to_seconds("predicted_arrival") - midnight_seconds("service_date")
-    matched = facts.join(stop_times, STOP_TIME_MATCH)
-    return matched.withColumn("offset", observed - F.col("arrives")).dropna(subset="offset")
-
-
-def _wanted_shifts(facts: DataFrame, stop_times: DataFrame, settings: RetimingSettings) -> DataFrame:
-    bounds: Column = F.percentile("offset", [0.1, 0.9])
-    early, late = settings.window.early, settings.window.late
-    off_centre = (bounds[0] + bounds[1] - early - late) / 2
-    shift = F.round(off_centre / settings.step_seconds).cast("int") * settings.step_seconds
-    needs_change = (bounds[0] < early) | (bounds[1] > late)
-    return (
-        _offsets(facts, stop_times)
-        .where(F.abs("offset") <= settings.max_offset_seconds)
-        .groupBy(STOP_TIME_MATCH)
-        .agg(F.when(needs_change & (F.count("*") >= settings.min_observations), shift).alias("wanted_shift"))
+def _stop_times_with_room(
+    facts: DataFrame, timetable: Timetable, settings: RetimingSettings
+) -> DataFrame:
+    arrives, leaves = parse_clock(F.col("arrival_time")), parse_clock(F.col("departure_time"))
+    clocks = {"arrives": F.coalesce(arrives, leaves), "leaves": F.greatest(arrives, leaves)}
+    stop_times = checkpoint(timetable.stop_times().withColumns(clocks))
+    spans = stop_times.groupBy("trip_id").agg(
+        F.min(F.when(F.col("arrives").isNotNull(), F.col("stop_sequence"))).alias("first_sequence"),
+        F.min("arrives").alias("starts"),
+        F.max("leaves").alias("ends"),
+    )
+    spare = F.col("layover") - settings.min_layover_seconds
+    has_no_room = F.col("duties").isNull() | (spare < 0)
+    trips = spans.join(_shortest_layovers(facts, spans), "trip_id", "left").select(
+        "trip_id", "first_sequence", F.when(has_no_room, 0).otherwise(spare).alias("spare_seconds")
     )
+    return stop_times.join(trips, "trip_id")
 
 
-def _spare_layovers(facts: DataFrame, spans: DataFrame, settings: RetimingSettings) -> DataFrame:
+def _shortest_layovers(facts: DataFrame, spans: DataFrame) -> DataFrame:
+    """The least scheduled time between each trip and one that its vehicle ran next."""
     duties = (
         summarize_runs(facts)
         .where(has_text(F.col("vehicle_id")))
         .join(spans.dropna(subset="starts"), "trip_id")
         .select("vehicle_id", "service_date", "trip_id", "starts", "ends")
     )
-    shortest = F.min(F.col("next.starts") - F.col("ends")) - settings.min_layover_seconds
+    # Overlapping trips point to a wrong vehicle id, so they count only if nothing else is known.
+    gap = F.col("next.starts") - F.col("ends")
+    layover = F.coalesce(F.min(F.when(gap >= 0, gap)), F.min(gap))
     return (
         ordered_groups(checkpoint(duties), ["vehicle_id", "service_date"], ["starts", "trip_id"])
         .with_next("next", "starts")
         .rows.groupBy("trip_id")
-        .agg(F.when(shortest < 0, 0).otherwise(shortest).alias("spare_seconds"))
-        .withColumn("has_vehicle", F.lit(True))
+        .agg(layover.alias("layover"), F.count("*").alias("duties"))
+    )
+
+
+def _offsets(facts: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """Each observed arrival with its ``offset`` in seconds from the stop time's ``arrives``."""
+    observed = to_seconds("predicted_arrival") - midnight_seconds("service_date")
+    matched = facts.join(stop_times, STOP_TIME_MATCH)
+    return matched.withColumn("offset", observed - F.col("arrives")).dropna(subset="offset")
+
+
+def _best_shifts(facts: DataFrame, stop_times: DataFrame, settings: RetimingSettings) -> DataFrame:
+    """Each arrival votes for the shifts that would put it on time; the smallest best one wins."""
+    step = settings.step_seconds
+    arrivals = (
+        _offsets(facts, stop_times.where(F.col("stop_sequence") > F.col("first_sequence")))
+        .where(F.abs("offset") <= settings.max_offset_seconds)
+        .withColumn("offset", F.round(F.col("offset") / step).cast("int") * step)
+    )
+    # A stop time has one arrival per date at most, so this window stays small.
+    evidence = F.count("*").over(Window.partitionBy(STOP_TIME_MATCH))
+    shift = F.col("shift")
+    return (
+        arrivals.withColumn("evidence", evidence)
+        .where(F.col("evidence") >= settings.min_observations)
+        .select("*", F.inline(_votes(settings)))
+        .withColumn("shift", F.col("offset") - F.col("remaining"))
+        .where(shift <= F.coalesce("spare_seconds", shift))
+        .groupBy(*STOP_TIME_MATCH, shift)
+        .agg(F.sum("vote").alias("votes"))
+        .groupBy(STOP_TIME_MATCH)
+        .agg(F.max_by(shift, F.struct("votes", -F.abs(shift), shift)).alias("shift"))
+    )
+
+
+def _votes(settings: RetimingSettings) -> Column:
+    """The vote for each delay that could remain after a shift.
+
+    Votes fade across the ends of the on-time window. That favours shifts which leave a margin, and
+    so still hold on other days.
+    """
+    window, edge, step = settings.window, settings.soft_edge_seconds, settings.step_seconds
+    votes = {
+        remaining: min(remaining - window.early, window.late - remaining, edge) + edge
+        for remaining in range((window.early - edge) // step * step, window.late + edge, step)
+    }
+    return F.array(
+        *(
+            F.struct(F.lit(remaining).alias("remaining"), F.lit(vote).alias("vote"))
+            for remaining, vote in votes.items()
+            if vote > 0
+        )
     )

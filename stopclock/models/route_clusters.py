@@ -32,7 +32,9 @@ def delay_profiles(facts: DataFrame, min_observations: int = 100) -> DataFrame:
         (F.count_if(F.col("arrival_delay").between(*band)) / visits).alias(name)
         for name, band in DELAY_BANDS.items()
     )
-    routes = facts.where(has_arrival_delay()).groupBy("route_id").agg(visits.alias("visits"), *shares)
+    routes = facts.where(has_arrival_delay()).groupBy("route_id").agg(
+        visits.alias("visits"), *shares
+    )
     return routes.where(F.col("visits") >= min_observations).drop("visits")
 
 
@@ -45,11 +47,15 @@ def cluster_routes(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 
     # k-means draws its starts partition by partition, so a fixed layout gives fixed groups.
     partitions = max(MIN_PARTITIONS, math.ceil(routes / ROUTES_PER_PARTITION))
-    arranged = checkpoint(profiles.repartition(partitions, "route_id").sortWithinPartitions("route_id"))
+    arranged = checkpoint(
+        profiles.repartition(partitions, "route_id").sortWithinPartitions("route_id")
+    )
     points = VectorAssembler(inputCols=list(DELAY_BANDS), outputCol="features").transform(arranged)
     starts = (partial(KMeans(k=clusters, seed=seed, maxIter=50).fit, points) for seed in SEEDS)
     best = min(run_together(profiles.sparkSession, *starts), key=_badness)
-    centres = [[round(float(share), DIGITS) for share in centre] for centre in best.clusterCenters()]
+    centres = [
+        [round(float(share), DIGITS) for share in centre] for centre in best.clusterCenters()
+    ]
     return profiles.withColumn("cluster", _nearest(sorted(centres, key=_mean_band)))
 
 

@@ -10,9 +10,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopclock.operators.sizing import sized
 from stopclock.workspace import checkpoint
 
-MAX_BROADCAST_EDGES = 200_000
 PATH_STEPS_PER_CHECKPOINT = 6
 RANK_STEPS_PER_CHECKPOINT = 12
 
@@ -33,7 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge = checkpoint(neighbourhoods.groupBy("node").agg(first))
         merges.append(merge)
         for end in ("source", "target"):
-            edges = edges.join(merge.toDF(end, "merged"), end).drop(end).withColumnRenamed("merged", end)
+            edges = edges.join(
+                merge.toDF(end, "merged"), end
+            ).drop(end).withColumnRenamed("merged", end)
         edges = checkpoint(edges.where("source != target").distinct())
         if edges.isEmpty():
             break
@@ -112,12 +114,11 @@ def _with_stays(edges: DataFrame, value: str, more_nodes: DataFrame | None = Non
     """Edges from ``node``, plus a move of value 0 from every node to itself.
 
     A node's own state then passes through the same join as its messages, so a chain of steps
-    reads each state once. The result is broadcast only if it is counted and found small.
+    reads each state once.
     """
     edges = checkpoint(edges.select(F.col("source").alias("node"), "target", value))
     nodes = edges.select(F.explode(F.array("node", "target")).alias("node"))
     if more_nodes is not None:
         nodes = nodes.union(more_nodes.select("node"))
     stays = nodes.distinct().select("node", F.col("node").alias("target"), F.lit(0.0), F.lit(True))
-    moves = checkpoint(edges.withColumn("is_stay", F.lit(False)).union(stays))
-    return F.broadcast(moves) if moves.count() <= MAX_BROADCAST_EDGES else moves
+    return sized(checkpoint(edges.withColumn("is_stay", F.lit(False)).union(stays))).rows

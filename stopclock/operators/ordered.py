@@ -15,6 +15,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stopclock.operators.sizing import sized
 from stopclock.workspace import checkpoint
 
 GROUP_ROWS_SETTING = "spark.stopclock.maxGroupRows"
@@ -22,7 +23,6 @@ DEFAULT_GROUP_ROWS = 100_000
 SAMPLES_PER_FULL_GROUP = 32
 CUTS_PER_FULL_GROUP = 2
 MAX_CUTS = 32_768
-MAX_BROADCAST_PIECES = 4 * MAX_CUTS
 
 PIECE = "_piece"
 START, END = Window.unboundedPreceding, Window.unboundedFollowing
@@ -114,12 +114,10 @@ class OrderedGroups:
                 across_pieces(F.col("_summary"), pieces_in_group).alias("_carried"),
             )
         )
-        if carried.count() <= MAX_BROADCAST_PIECES:
-            carried = F.broadcast(carried)
         in_piece = Window.partitionBy(*piece_key).orderBy(*self.order)
         frame = (
             self.frame.withColumn(name, within_piece(value, in_piece))
-            .join(carried, _identity(piece_key) == F.col("_identity"), "left")
+            .join(sized(carried).rows, _identity(piece_key) == F.col("_identity"), "left")
             .withColumn(name, combine(F.col(name), F.col("_carried")))
             .drop("_identity", "_carried")
         )
@@ -138,7 +136,7 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """Sorted cut points for each large group, ``MAX_CUTS`` in all at most; None if none is large."""
+    """Sorted cut points for each large group, if there is any; at most ``MAX_CUTS`` in all."""
     group_rows = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
     rate = min(1.0, SAMPLES_PER_FULL_GROUP / group_rows)
     sample = rows.sample(rate, seed=0).select(

@@ -17,14 +17,20 @@ MAX_DIRECT_PAIRS = 1024
 
 
 def nearby_pairs(places: DataFrame, radius_m: float) -> DataFrame:
-    """``source``, ``target`` and ``distance_m`` for places within the radius, each with itself too."""
+    """``source``, ``target`` and ``distance_m`` of places within the radius, or the same."""
     spots = _in_space(places).select(
-        F.struct("id", "lat", "lon", *(F.col(a).alias(f"{e}_{a}") for a in AXES for e in ("min", "max"))).alias("box")
+        F.struct(
+            "id", "lat", "lon", *(F.col(a).alias(f"{e}_{a}") for a in AXES for e in ("min", "max"))
+        ).alias("box")
     )
     distance = distance_m(F.col("a.lat"), F.col("a.lon"), F.col("b.lat"), F.col("b.lon"))
     return (
         _candidate_pairs(spots, reach=radius_m)
-        .select(F.col("a.id").alias("source"), F.col("b.id").alias("target"), distance.alias("distance_m"))
+        .select(
+            F.col("a.id").alias("source"),
+            F.col("b.id").alias("target"),
+            distance.alias("distance_m"),
+        )
         .where(F.col("distance_m") <= radius_m)
     )
 
@@ -82,7 +88,11 @@ def _grid(side: float) -> Column:
 
 
 def _boxes(spots: DataFrame, parent: Column, box: Column) -> DataFrame:
-    bounds = [edge(a).alias(f"{name}_{a}") for a in AXES for name, edge in (("min", F.min), ("max", F.max))]
+    bounds = [
+        edge(a).alias(f"{name}_{a}")
+        for a in AXES
+        for name, edge in (("min", F.min), ("max", F.max))
+    ]
     boxes = spots.groupBy(parent.alias("parent"), box.alias("id")).agg(
         F.count("*").cast("double").alias("spots"), *bounds
     )
@@ -90,7 +100,7 @@ def _boxes(spots: DataFrame, parent: Column, box: Column) -> DataFrame:
 
 
 def _candidate_pairs(boxes: DataFrame, reach: float) -> DataFrame:
-    """Boxes ``a`` and ``b``, among them all whose low corners are within ``reach`` on every axis."""
+    """Boxes ``a`` and ``b``: at least all whose low corners are within ``reach`` on each axis."""
     side = 2 * reach
     looking, filed = boxes.select(F.col("box").alias("a")), boxes.select(F.col("box").alias("b"))
     for axis in AXES:

@@ -18,7 +18,18 @@ from stopclock.plans import (
     timetables,
 )
 
-MODULES = (feeds, summaries, timetables, quality, punctuality, operations, network, learned, streams, steps)
+MODULES = (
+    feeds,
+    summaries,
+    timetables,
+    quality,
+    punctuality,
+    operations,
+    network,
+    learned,
+    streams,
+    steps,
+)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

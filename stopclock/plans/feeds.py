@@ -71,7 +71,9 @@ def local_time_dimensions(
     """The local times, hour and weekday of each visit's last prediction, in any time zone."""
     local = flatten(Dataset(spark, data_dir).feeds(), IngestSettings(time_zone=time_zone))
     times = ("observed_at", "predicted_arrival", "predicted_departure", "feed_timestamp")
-    return latest_predictions(local).select(*VISIT_KEY, "snapshot_id", *times, "hour_of_day", "day_of_week")
+    return latest_predictions(local).select(
+        *VISIT_KEY, "snapshot_id", *times, "hour_of_day", "day_of_week"
+    )
 
 
 def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +95,9 @@ def feed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return _archive(spark, data_dir).manifest()
 
 
-def archive_expiry(spark: SparkSession, data_dir: str, *, today: date = date(2025, 1, 24)) -> DataFrame:
+def archive_expiry(
+    spark: SparkSession, data_dir: str, *, today: date = date(2025, 1, 24)
+) -> DataFrame:
     """Archive the payloads, remove the dates past retention, and report on each date."""
     return _archive(spark, data_dir).expire(today)
 

@@ -63,7 +63,7 @@ def disruption_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def timetable_retiming(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Proposed stop times that need no more vehicles, with the punctuality they would have given."""
+    """Proposed stop times that need no more vehicles, and the punctuality they would give."""
     data = Dataset(spark, data_dir)
     proposal = checkpoint(retiming.propose_stop_times(data.facts(), Timetable.from_text(data)))
     return retiming.score_proposal(proposal, data.facts())

@@ -33,7 +33,15 @@ def stop_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.central_stops(Dataset(spark, data_dir).facts())
 
 
-def journey_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Planned and achievable journey times between stops through the day, with walks and changes."""
+def journey_reliability(
+    spark: SparkSession, data_dir: str, *, from_all_stops: bool = False
+) -> DataFrame:
+    """Planned and achievable journey times through the day, with walks and missed connections.
+
+    Journeys lead from each route's main terminal to every stop in reach. Starting from all stops
+    multiplies the work and the result by the number of stops on a route.
+    """
     data = Dataset(spark, data_dir)
-    return journeys.planned_against_achieved(data.facts(), Timetable.from_text(data))
+    timetable = Timetable.from_text(data)
+    origins = timetable.stops() if from_all_stops else journeys.main_terminals(timetable)
+    return journeys.planned_against_achieved(data.facts(), timetable, origins)

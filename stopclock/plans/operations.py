@@ -67,6 +67,6 @@ def delay_fill_forward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's distinct stop sequences, such as branches and short turns, and their punctuality."""
+    """Each route's branches and short turns, told by their stops, and their punctuality."""
     data = Dataset(spark, data_dir)
     return adherence.stop_patterns(data.facts(), Timetable.from_text(data))

@@ -16,7 +16,9 @@ def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each table, its nulls in required columns, its repeated keys and whether it passes."""
     data = Dataset(spark, data_dir)
     specs = (schemas.FACTS, schemas.POLL_LOG, *map(text_spec, schemas.SCHEDULE_FILES))
-    return reduce(DataFrame.unionByName, (constraint_report(data.read(spec), spec) for spec in specs))
+    return reduce(
+        DataFrame.unionByName, (constraint_report(data.read(spec), spec) for spec in specs)
+    )
 
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ SELECT * EXCLUDE (is_missing),
        END AS problem
 FROM (
     SELECT nullif(trip_id, '') AS trip_id,
-           try_cast(regexp_extract(stop_sequence, '^ *([+-]?[0-9]+) *$', 1) AS INT) AS stop_sequence,
+           try_cast(regexp_extract(stop_sequence, '^ *([+-]?[0-9]+) *$', 1) AS INT)
+               AS stop_sequence,
            nullif(stop_id, '') AS stop_id,
            nullif(arrival_time, '') AS arrival_time,
            nullif(departure_time, '') AS departure_time,

@@ -7,7 +7,8 @@ WITH judged AS (
            coalesce(arrives, leaves) < lag(coalesce(leaves, arrives) IGNORE NULLS) OVER trip
                AS runs_backwards,
            coalesce(arrives, leaves) IS NULL
-               AND (lag(stop_id) OVER trip IS NULL OR lead(stop_id) OVER trip IS NULL) AS untimed_end
+               AND (lag(stop_id) OVER trip IS NULL OR lead(stop_id) OVER trip IS NULL)
+               AS untimed_end
     FROM timed_stops
     WINDOW trip AS (PARTITION BY trip_id ORDER BY stop_sequence)
 )

@@ -1,4 +1,4 @@
-"""Queries that show single steps of ingest, loading and aggregation, to trace a surprising figure."""
+"""Queries that show single steps of ingest, loading and aggregation, for tracing odd figures."""
 
 from datetime import date
 from functools import reduce
@@ -38,7 +38,9 @@ def service_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip updates that name a route and a real service date."""
-    return _trips(spark, data_dir).select(*ENTITY, "trip_id", "route_id", "direction_id", "service_date")
+    return _trips(spark, data_dir).select(
+        *ENTITY, "trip_id", "route_id", "direction_id", "service_date"
+    )
 
 
 def vehicle_identity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +69,9 @@ def on_time_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(spark, data_dir).select(*STOP_UPDATE, *DELAYS, "is_on_time")
 
 
-def local_timestamps(spark: SparkSession, data_dir: str, *, time_zone: str = "Europe/London") -> DataFrame:
+def local_timestamps(
+    spark: SparkSession, data_dir: str, *, time_zone: str = "Europe/London"
+) -> DataFrame:
     """The four times of each prediction as wall times in a time zone."""
     predictions = _predictions(spark, data_dir, time_zone)
     return predictions.select(*STOP_UPDATE, "observed_at", *PREDICTED, "feed_timestamp")
@@ -103,11 +107,16 @@ def archive_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
 def early_late_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each stored visit's arrival counts as early or as late."""
     delay = F.col("arrival_delay")
-    flags = (punctuality.is_early(delay).alias("is_early"), punctuality.is_late(delay).alias("is_late"))
+    flags = (
+        punctuality.is_early(delay).alias("is_early"),
+        punctuality.is_late(delay).alias("is_late"),
+    )
     return Dataset(spark, data_dir).facts().select(*VISIT_KEY, delay, *flags)
 
 
-def service_day_slice(spark: SparkSession, data_dir: str, *, day: date = date(2024, 10, 23)) -> DataFrame:
+def service_day_slice(
+    spark: SparkSession, data_dir: str, *, day: date = date(2024, 10, 23)
+) -> DataFrame:
     """The visits behind one service date's summaries."""
     return measured_on(Dataset(spark, data_dir).facts(), [day])
 

@@ -15,7 +15,9 @@ from stopclock.streaming.sessions import VehicleSessions
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table that the live poll cycle builds from the raw snapshots."""
-    return replay(LiveIngest(Warehouse.scratch(spark)), Dataset(spark, data_dir).snapshots(), SNAPSHOTS)
+    return replay(
+        LiveIngest(Warehouse.scratch(spark)), Dataset(spark, data_dir).snapshots(), SNAPSHOTS
+    )
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +27,9 @@ def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly summary, corrected after each batch as predictions are revised."""
-    return replay(LiveHourlySummary(Warehouse.scratch(spark)), Dataset(spark, data_dir).feeds(), FEEDS)
+    return replay(
+        LiveHourlySummary(Warehouse.scratch(spark)), Dataset(spark, data_dir).feeds(), FEEDS
+    )
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +44,9 @@ def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's spells in service."""
-    return replay(VehicleSessions(Warehouse.scratch(spark)), Dataset(spark, data_dir).feeds(), FEEDS)
+    return replay(
+        VehicleSessions(Warehouse.scratch(spark)), Dataset(spark, data_dir).feeds(), FEEDS
+    )
 
 
 def stream_unscheduled_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,9 +28,11 @@ def hourly_route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_aggregation(
-    spark: SparkSession, data_dir: str, *, today: date = date(2024, 10, 24), target: date | None = None
+    spark: SparkSession, data_dir: str, *, today: date = date(
+        2024, 10, 24
+    ), target: date | None = None
 ) -> DataFrame:
-    """The nightly job: rebuild one date's summaries, by default yesterday's, and count their rows."""
+    """The nightly job: rebuild and count one date's summaries, by default yesterday's."""
     dates = aggregation.dates_to_aggregate(today, target)
     return aggregation.aggregate(Warehouse.scratch(spark), Dataset(spark, data_dir).facts(), dates)
 
@@ -43,7 +45,7 @@ def backfill(
     start: date = date(2024, 9, 24),
     end: date | None = None,
 ) -> DataFrame:
-    """Rebuild the summaries of a range of dates, by default up to yesterday, and count their rows."""
+    """Rebuild and count the summaries of a range of dates, by default up to yesterday."""
     dates = aggregation.dates_to_aggregate(today, start=start, end=end)
     return aggregation.aggregate(Warehouse.scratch(spark), Dataset(spark, data_dir).facts(), dates)
 
@@ -71,7 +73,9 @@ def threshold_change_impact(
     spark: SparkSession, data_dir: str, *, early: int = -30, late: int = 180
 ) -> DataFrame:
     """What another on-time window would do to each route's daily figures."""
-    return summaries.restate_punctuality(Dataset(spark, data_dir).facts(), OnTimeWindow(early, late))
+    return summaries.restate_punctuality(
+        Dataset(spark, data_dir).facts(), OnTimeWindow(early, late)
+    )
 
 
 def summary_rebuild_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +101,7 @@ def approx_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly distinct trips, vehicles and stops, per route and overall, from stored daily sketches."""
+    """Weekly distinct trips, vehicles and stops, per route and overall, from stored sketches."""
     return sketches.weekly_distinct_counts(_stored_sketches(spark, data_dir))
 
 

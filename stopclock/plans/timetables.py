@@ -15,7 +15,7 @@ from stopclock.workspace import checkpoint, new_folder
 
 
 def schedule_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every downloaded timetable into the six typed tables, and report on each of its files."""
+    """Load every downloaded timetable into the six typed tables, and report on each file."""
     downloads = Downloads.from_archives(Dataset(spark, data_dir).schedule_archives())
     return refresh.refresh_schedule(Warehouse.scratch(spark), downloads)
 
@@ -42,7 +42,9 @@ def schedule_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schedule_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each edition of an agency's timetable added, removed or changed."""
-    return changes_between_editions(Downloads.from_archives(Dataset(spark, data_dir).schedule_archives()))
+    return changes_between_editions(
+        Downloads.from_archives(Dataset(spark, data_dir).schedule_archives())
+    )
 
 
 def load_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def typed_values(file: TableSpec, text: Mapping[str, Column]) -> dict[str, Colum
 
 
 def value_problem(file: TableSpec, text: Mapping[str, Column]) -> Column:
-    """What is wrong with a record on its own: a missing required value or one that doesn't parse."""
+    """What is wrong with a record on its own: a value that is missing or doesn't parse."""
     typed = typed_values(file, text)
     is_missing = any_of(text[name].isNull() for name in file.required)
     is_bad = any_of(

@@ -12,7 +12,7 @@ COMPARED_FILES = (ROUTES, STOPS, TRIPS, STOP_TIMES)
 
 
 def changes_between_editions(downloads: Downloads) -> DataFrame:
-    """The routes, stops, trips and trips' stop times that each loaded file added, removed or changed.
+    """The routes, stops, trips and trips' stop times that each file added, removed or changed.
 
     Rows are compared as typed values, so layout and quoting never make a change. They are matched
     one by one, which needs neither a hash nor a list of a trip's stop times.

@@ -52,17 +52,23 @@ class Downloads:
         return cls(archives.drop("payload"), stage(records, "timetables", "table_name"))
 
     @classmethod
-    def from_location(cls, spark: SparkSession, location: str, agency_id: str | None = None) -> Self:
+    def from_location(
+        cls, spark: SparkSession, location: str, agency_id: str | None = None
+    ) -> Self:
         """Parse a zip, a folder of zips or an unpacked timetable; fail if there is no such path."""
         Location(spark, location).require()
-        if not any(Location(spark, f"{location}/{file.name}.txt").exists() for file in SCHEDULE_FILES):
+        if not any(
+            Location(spark, f"{location}/{file.name}.txt").exists() for file in SCHEDULE_FILES
+        ):
             return cls.from_archives(schedule_files.read_zip_files(spark, location, agency_id))
         edition = spark.range(1).select(
             F.lit(UNPACKED_ARCHIVE_ID).cast("bigint").alias("archive_id"),
             F.lit(agency_id or DEFAULT_AGENCY).alias("agency_id"),
             F.lit(None).cast("timestamp").alias("downloaded_ts"),
         )
-        records = schedule_files.folder_records(spark, location, SCHEDULE_FILES, UNPACKED_ARCHIVE_ID)
+        records = schedule_files.folder_records(
+            spark, location, SCHEDULE_FILES, UNPACKED_ARCHIVE_ID
+        )
         return cls(edition, stage(records, "timetables", "table_name"))
 
     @cached_property
@@ -89,7 +95,9 @@ class Downloads:
         files = self._findings().withColumn("status", status).join(self.editions, "archive_id")
         row_count = F.when(F.col("status") == "loaded", F.col("records")).alias("row_count")
         return checkpoint(
-            files.select("archive_id", "table_name", "agency_id", "downloaded_ts", "status", row_count)
+            files.select(
+                "archive_id", "table_name", "agency_id", "downloaded_ts", "status", row_count
+            )
         )
 
     def loaded_files(self) -> DataFrame:

@@ -81,4 +81,6 @@ def missing_ids(facts: DataFrame, text_of: Callable[[TableSpec], DataFrame]) ->
 
 def _ids(rows: DataFrame, spec: TableSpec, columns: Sequence[str]) -> DataFrame:
     named = rows.select(F.lit(spec.name).alias("table_name"), *columns)
-    return named.unpivot("table_name", list(columns), "column_name", "id").where(has_text(F.col("id")))
+    return named.unpivot("table_name", list(columns), "column_name", "id").where(
+        has_text(F.col("id"))
+    )

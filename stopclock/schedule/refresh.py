@@ -40,9 +40,13 @@ def load_text_rows(
     """Replace one table of an agency if no row has a problem. Returns all rows as checked."""
     table = warehouse.schedule(file)
     checked = checkpoint(checked_rows(text_rows, file))
-    problems = dict(checked.where(F.col("problem").isNotNull()).groupBy("problem").count().collect())
+    problems = dict(
+        checked.where(F.col("problem").isNotNull()).groupBy("problem").count().collect()
+    )
     if problems:
-        logger.warning("Kept the stored %s, because the new rows have problems: %s", file.name, problems)
+        logger.warning(
+            "Kept the stored %s, because the new rows have problems: %s", file.name, problems
+        )
     else:
         agency = F.lit(agency_id).alias("agency_id")
         rows = checked.select(*file.columns, agency, F.lit(None).alias("archive_id"))
@@ -59,7 +63,9 @@ def stored_row_counts(warehouse: Warehouse, downloads: Downloads) -> DataFrame:
     stored = reduce(
         DataFrame.unionByName,
         (
-            warehouse.schedule(file).read().select("agency_id", F.lit(file.name).alias("table_name"))
+            warehouse.schedule(file).read().select(
+                "agency_id", F.lit(file.name).alias("table_name")
+            )
             for file in SCHEDULE_FILES
         ),
     )

@@ -18,7 +18,7 @@ SERVICE_REMOVED = 2
 def service_dates(timetable: Timetable, first: date = date.min, last: date = date.max) -> DataFrame:
     """One row per service and date on which it runs, from ``first`` to ``last``.
 
-    ``origin`` is calendar if the weekly pattern gives the date, and added if only an exception does.
+    ``origin`` is calendar if the weekly pattern gives the date, else added.
     """
     earliest, latest = date_literals([first, last])
     start, end = F.greatest("start_date", earliest), F.least("end_date", latest)
@@ -34,7 +34,10 @@ def service_dates(timetable: Timetable, first: date = date.min, last: date = dat
     return (
         weekly.unionByName(exceptions, allowMissingColumns=True)
         .groupBy("service_id", "service_date")
-        .agg(F.bool_or("is_weekly").alias("is_weekly"), F.max("exception_type").alias("exception_type"))
+        .agg(
+            F.bool_or("is_weekly").alias("is_weekly"),
+            F.max("exception_type").alias("exception_type"),
+        )
         .where(_runs(F.col("is_weekly")))
         .select(
             "service_id",
@@ -93,7 +96,10 @@ def service_levels(timetable: Timetable) -> DataFrame:
         }
     )
     totals = (
-        *(F.sum(name).alias(name) for name in ("scheduled_trips", "scheduled_visits", "service_seconds")),
+        *(
+            F.sum(name).alias(name)
+            for name in ("scheduled_trips", "scheduled_visits", "service_seconds")
+        ),
         F.min("first_seconds").alias("first_seconds"),
         F.max("last_seconds").alias("last_seconds"),
     )

@@ -103,7 +103,10 @@ def folder_records(
 def _file_records(spark: SparkSession, folder: str, file: TableSpec, archive_id: int) -> DataFrame:
     """Split a file among tasks if each line is one sound record; else parse it from its start."""
     path = f"{folder}/{file.name}.txt"
-    origin = (F.lit(archive_id).cast("bigint").alias("archive_id"), F.lit(file.name).alias("table_name"))
+    origin = (
+        F.lit(archive_id).cast("bigint").alias("archive_id"),
+        F.lit(file.name).alias("table_name"),
+    )
     this_file = spark.range(1, numPartitions=1).select(*origin)
     no_fields = F.lit(None).cast("array<string>").alias("fields")
     no_detail = F.lit(None).cast("string").alias("detail")

@@ -62,7 +62,7 @@ class Table:
             nothing.write.mode("overwrite").parquet(self.partition_path(value))
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
-        """Swap the stored rows that match ``groups``, which has the partition column, for ``rows``."""
+        """Put ``rows`` in place of those that match ``groups``, which has the partition column."""
         partitions = self.partitions_of(groups)
         others = self.read_partitions(partitions).join(groups, groups.columns, "left_anti")
         self.replace_partitions(others.unionByName(rows), partitions)

@@ -38,6 +38,11 @@ class Warehouse:
         """Any table of this warehouse."""
         return Table(self.spark, self.root, spec)
 
+    def core_tables(self) -> list[Table]:
+        """The facts, the poll log, both summaries and the six timetable tables."""
+        timetable = [self.schedule(file) for file in schemas.SCHEDULE_FILES]
+        return [self.facts, self.poll_log, self.daily_summary, self.hourly_summary, *timetable]
+
     @cached_property
     def facts(self) -> Table:
         """The last prediction for every stop visit."""

@@ -91,7 +91,9 @@ class DelayAlerts(StreamJob):
             .join(runs, list(RUN_KEY), "left_semi")
             .distinct()
         )
-        self.warehouse.table(ALERTS).replace_groups(alerts_from(history, self.settings.window), runs)
+        self.warehouse.table(ALERTS).replace_groups(
+            alerts_from(history, self.settings.window), runs
+        )
 
     def result(self) -> DataFrame:
         return self.warehouse.table(ALERTS).read()

@@ -69,8 +69,12 @@ class LiveHourlySummary(StreamJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         facts = self.warehouse.facts
-        dates = upsert_predictions(facts, flatten(batch, self.settings), keep_newer=True).service_dates
-        self.warehouse.hourly_summary.replace_partitions(summarize_hours(facts.read_partitions(dates)), dates)
+        dates = upsert_predictions(
+            facts, flatten(batch, self.settings), keep_newer=True
+        ).service_dates
+        self.warehouse.hourly_summary.replace_partitions(
+            summarize_hours(facts.read_partitions(dates)), dates
+        )
 
     def result(self) -> DataFrame:
         return self.warehouse.hourly_summary.read()

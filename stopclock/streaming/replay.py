@@ -13,7 +13,7 @@ from stopclock.workspace import new_folder
 
 
 def replay(job: StreamJob, polls: DataFrame, spec: TableSpec, batches: int = 3) -> DataFrame:
-    """Land all polls in their original landing order, stream them through a job and return its result.
+    """Land all polls again in their first order, stream them through a job and give its result.
 
     The job is stopped before the last batch lands and then resumes from its recorded progress,
     as it would after a deployment.

@@ -3,13 +3,16 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from stopclock.sources.files import OwnFolder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -40,9 +43,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: readers can prune it and Spark knows its true size."""
-    folder = new_folder(rows.sparkSession, label)
-    rows.write.parquet(folder, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _through_parquet(rows, new_folder(rows.sparkSession, label), partition_by)
+
+
+@contextmanager
+def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """``stage`` for the length of a block, for jobs that run again and again."""
+    path = new_folder(rows.sparkSession, label)
+    folder = OwnFolder(rows.sparkSession, path)
+    try:
+        yield _through_parquet(rows, f"{path}/rows")
+    finally:
+        folder.remove()
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -50,3 +62,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _through_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
+    rows.write.parquet(folder, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

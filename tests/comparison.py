@@ -30,7 +30,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def rows_of(result: DataFrame) -> list[tuple]:
-    """The rows of a result as plain tuples, fetched through Arrow so that times stay as they are."""
+    """A result as plain tuples, fetched through Arrow so that times stay as they are."""
     table: pa.Table = result.toArrow()
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
