@@ -11,10 +11,12 @@ from stopclock.functions.parsing import format_clock, has_text, parse_clock
 from stopclock.functions.punctuality import is_on_time
 from stopclock.functions.times import midnight_seconds, to_seconds
 from stopclock.operators.ordered import ordered_groups
+from stopclock.schedule.quality import clock_faults
 from stopclock.schedule.timetable import Timetable
 from stopclock.settings import DEFAULT_WINDOW, OnTimeWindow
 from stopclock.workspace import checkpoint
 
+ORDER_FAULTS = ("runs_backwards", "leaves_before_arrival")
 SCORES = ["observations", "on_time_count", "proposed_on_time_count"]
 
 
@@ -36,14 +38,15 @@ DEFAULT_RETIMING = RetimingSettings()
 def propose_stop_times(
     facts: DataFrame, timetable: Timetable, settings: RetimingSettings = DEFAULT_RETIMING
 ) -> DataFrame:
-    """Every stop time of the timetable with a proposed arrival and departure clock.
+    """The stop times of the timetable with a proposed arrival and departure clock.
 
     A stop's time moves to where most of the trip's observed arrivals there would be on time. A
     trip still starts when it did, and its times never run backwards. It ends at most
     ``spare_seconds`` later: the layover that could be given up before every trip that its vehicle
     was seen to run next. Each observed vehicle day thus stays possible, and no vehicle is added.
     ``spare_seconds`` is null for a trip that always ended its vehicle's day, and 0 for one whose
-    vehicle is unknown.
+    vehicle is unknown. A trip whose clocks are out of order has to be repaired first, and gets no
+    proposal.
     """
     stop_times = checkpoint(_stop_times_with_room(facts, timetable, settings))
     shifts = _best_shifts(facts, stop_times, settings)
@@ -91,8 +94,10 @@ def _stop_times_with_room(
     facts: DataFrame, timetable: Timetable, settings: RetimingSettings
 ) -> DataFrame:
     arrives, leaves = parse_clock(F.col("arrival_time")), parse_clock(F.col("departure_time"))
-    clocks = {"arrives": F.coalesce(arrives, leaves), "leaves": F.greatest(arrives, leaves)}
-    stop_times = checkpoint(timetable.stop_times().withColumns(clocks))
+    clocks = {"arrives": F.coalesce(arrives, leaves), "leaves": F.coalesce(leaves, arrives)}
+    loaded = checkpoint(timetable.stop_times())
+    disordered = clock_faults(loaded).where(F.col("fault").isin(*ORDER_FAULTS))
+    stop_times = checkpoint(loaded.join(disordered, "trip_id", "left_anti").withColumns(clocks))
     spans = stop_times.groupBy("trip_id").agg(
         F.min(F.when(F.col("arrives").isNotNull(), F.col("stop_sequence"))).alias("first_sequence"),
         F.min("arrives").alias("starts"),

@@ -8,10 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stopclock.functions.parsing import parse_clock
 from stopclock.models.retiming import propose_stop_times, score_proposal
 from stopclock.plans import learned
-from stopclock.schedule.quality import clock_faults
 from stopclock.schedule.timetable import Timetable
 from stopclock.schemas import FACTS, VISIT_KEY
 from stopclock.sources.dataset import Dataset
@@ -21,7 +19,6 @@ from tests.builders import EIGHT, MONDAY, fact, read_rows, run, timetable_text,
 from tests.comparison import assert_rows, rows_of
 
 LAST_TRAINING_DAY = date(2024, 10, 17)
-EVENTS = ("arrival", "departure")
 
 
 @pytest.fixture(scope="module")
@@ -239,19 +236,7 @@ def test_retiming_raises_punctuality_on_held_out_dates(spark, sample_dir):
     scored = score_proposal(proposal, data.facts().where(~is_training)).toPandas()
     gained = scored.proposed_on_time_count.sum() - scored.on_time_count.sum()
     assert gained > 0.05 * scored.observations.sum()
+    assert not (scored.shift_seconds > scored.spare_seconds).any()
     for _, trip in scored.sort_values("stop_sequence").groupby("trip_id"):
         clocks = trip[["proposed_arrival_time", "proposed_departure_time"]].dropna().to_numpy()
         assert all(earlier <= later for earlier, later in pairwise(clocks.ravel()))
-
-    # Only a clock that ran backwards may move further than the layover allows, to catch up.
-    backwards = clock_faults(Timetable.from_text(data).stop_times()).where(
-        "fault = 'runs_backwards'"
-    )
-    moved_further = proposal.where("shift_seconds > spare_seconds")
-    assert moved_further.join(backwards, ["trip_id", "stop_sequence"], "left_anti").isEmpty()
-    old_end, new_end = (
-        F.max(F.greatest(*(parse_clock(F.col(f"{kind}{event}_time")) for event in EVENTS)))
-        for kind in ("", "proposed_")
-    )
-    trips = proposal.groupBy("trip_id", "spare_seconds").agg((new_end - old_end).alias("longer"))
-    assert trips.where("longer > spare_seconds").isEmpty()
