@@ -33,9 +33,8 @@ def running_times(facts: DataFrame, stop_times: DataFrame, overrun: int = 300) -
         stop_times.groupBy("trip_id")
         .agg(first.alias("first"), last.alias("last"))
         .where(F.col("first.stop_sequence") < F.col("last.stop_sequence"))
-        .withColumns(
-            {"start_hour": F.floor(leaves / 3600).cast("int"), "scheduled": arrives - leaves}
-        )
+        .withColumn("start_hour", F.floor(leaves / 3600).cast("int"))
+        .withColumn("scheduled", arrives - leaves)
         .where(F.col("scheduled").isNotNull())
         .unpivot(["trip_id", "start_hour", "scheduled"], ["first", "last"], "end", "stop")
         .select("*", "stop.stop_sequence", "stop.stop_id")
@@ -67,9 +66,8 @@ def coverage(facts: DataFrame, timetable: Timetable) -> DataFrame:
 
     A missed trip leaves no facts, so on-time figures alone never show it.
     """
-    trips = timetable.routed_trips().groupBy("route_id", "service_id").agg(
-        F.count("*").alias("scheduled")
-    )
+    by_service = timetable.routed_trips().groupBy("route_id", "service_id")
+    trips = by_service.agg(F.count("*").alias("scheduled"))
     planned = trips.join(service_dates(timetable, *dates_spanned(facts)), "service_id")
     runs = (
         run_visits(facts)
@@ -77,12 +75,9 @@ def coverage(facts: DataFrame, timetable: Timetable) -> DataFrame:
         .agg(F.min_by("route_id", F.struct(*RUN_ORDER)).alias("route_id"))
     )
     is_scheduled = F.col("is_running") & F.col("scheduled_route_id").isNotNull()
+    route_id = F.when(is_scheduled, F.col("scheduled_route_id")).otherwise(F.col("route_id"))
     seen = with_schedule(runs, timetable).select(
-        "service_date",
-        F.when(
-            is_scheduled, F.col("scheduled_route_id")
-        ).otherwise(F.col("route_id")).alias("route_id"),
-        is_scheduled.alias("is_scheduled"),
+        "service_date", route_id.alias("route_id"), is_scheduled.alias("is_scheduled")
     )
     scheduled, observed = F.zeroifnull(F.sum("scheduled")), F.count_if("is_scheduled")
     return (

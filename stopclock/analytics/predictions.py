@@ -78,12 +78,8 @@ def arrival_boards(predictions: DataFrame, every_minutes: int = 15, lines: int =
     """What each stop's board showed at regular times, from the polls since the time before."""
     period = every_minutes * 60 * MICROS
     board_time = from_micros(floor_div(to_micros("observed_at") + period - 1, period) * period)
-    known = latest_per_key(
-        predictions.withColumn("board_time", board_time), [
-            "board_time",
-            *VISIT_KEY,
-        ], PREDICTION_ORDER
-    )
+    by_board_time = predictions.withColumn("board_time", board_time)
+    known = latest_per_key(by_board_time, ["board_time", *VISIT_KEY], PREDICTION_ORDER)
     coming = known.where(F.col("predicted_arrival") >= F.col("board_time"))
     board = ["board_time", "stop_id"]
     visit = ["trip_id", "service_date", "stop_sequence"]

@@ -1,4 +1,8 @@
-"""How routes compare with each other and with their own past. All pool visits, not daily means."""
+"""How routes compare with each other and with their own past.
+
+Figures pool visits and are never means of daily figures. Windows run over aggregates, with one row
+per date or bin at most, so a busy route makes them no larger.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,8 +25,7 @@ def route_days(facts: DataFrame) -> DataFrame:
 def weekly_profile(facts: DataFrame) -> DataFrame:
     """Each route's punctuality by the weekday and hour that were stored at ingest."""
     keys = ("route_id", "day_of_week", "hour_of_day")
-    measured = facts.where(has_arrival_delay())
-    return delay_statistics(measured, keys, {"service_days": "service_date"}).select(
+    return delay_statistics(facts, keys, {"service_days": "service_date"}).select(
         *keys, *PUNCTUALITY, "median_delay_seconds", "p95_delay_seconds", "service_days"
     )
 
@@ -119,13 +122,13 @@ def delay_distribution(facts: DataFrame, lowest: int = -10, highest: int = 30) -
 def unusual_days(facts: DataFrame, min_days: int = 7, deviations: float = 4) -> DataFrame:
     """Flag days whose median delay is far from the route's norm, in median absolute deviations."""
     route = Window.partitionBy("route_id")
-    days = delay_statistics(facts.where(has_arrival_delay()), ["route_id", "service_date"], {})
     distance = F.abs(F.col("day_median") - F.col("route_median"))
     return (
-        days.select("route_id", "service_date", F.col("median_delay_seconds").alias("day_median"))
-        .withColumns(
-            {"days": F.count("*").over(route), "route_median": F.median("day_median").over(route)}
-        )
+        facts.where(has_arrival_delay())
+        .groupBy("route_id", "service_date")
+        .agg(F.median("arrival_delay").alias("day_median"))
+        .withColumn("days", F.count("*").over(route))
+        .withColumn("route_median", F.median("day_median").over(route))
         .where(F.col("days") >= min_days)
         .withColumn("route_deviation", F.median(distance).over(route))
         .withColumn("is_anomaly", distance > deviations * F.col("route_deviation"))

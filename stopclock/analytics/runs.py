@@ -54,9 +54,8 @@ def late_streaks(
     """Stretches in which a trip ended late whenever it ran. Days off don't break one."""
     ended_late = is_late(F.col("end_delay"), window)
     # A trip has at most one run a day, so this window stays small.
-    punctual_so_far = F.count_if(~ended_late).over(
-        Window.partitionBy("trip_id").orderBy("service_date")
-    )
+    by_date = Window.partitionBy("trip_id").orderBy("service_date")
+    punctual_so_far = F.count_if(~ended_late).over(by_date)
     return (
         runs.where(F.col("end_delay").isNotNull())
         .withColumn("streak", punctual_so_far)

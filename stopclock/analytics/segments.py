@@ -67,9 +67,8 @@ def speeds_by_hour(facts: DataFrame, placed_stops: DataFrame) -> DataFrame:
     located = segments.join(positions.toDF("from_stop_id", "from_lat", "from_lon"), "from_stop_id")
     located = located.join(positions.toDF("to_stop_id", "to_lat", "to_lon"), "to_stop_id")
     distance = distance_m(F.col("from_lat"), F.col("from_lon"), F.col("to_lat"), F.col("to_lon"))
-    return located.select(*segments.columns, distance.alias("distance_m")).withColumn(
-        "speed_kmh", 3.6 * F.col("distance_m") / F.col("median_seconds")
-    )
+    measured = located.select(*segments.columns, distance.alias("distance_m"))
+    return measured.withColumn("speed_kmh", 3.6 * F.col("distance_m") / F.col("median_seconds"))
 
 
 def riding_times_from(facts: DataFrame, route_id: str, min_passes: int = 3) -> DataFrame:
@@ -90,23 +89,13 @@ def riding_times_from(facts: DataFrame, route_id: str, min_passes: int = 3) -> D
 def central_stops(facts: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each stop's PageRank over the observed movements, and the movements into and out of it."""
     links = checkpoint(_moves(facts).groupBy("source", "target").agg(F.count("*").alias("weight")))
-    flows = (
-        links.unpivot("weight", ["source", "target"], "end", "node")
-        .groupBy("node")
-        .agg(
-            F.sum(
-                F.when(F.col("end") == "target", F.col("weight")).otherwise(0)
-            ).alias("in_weight"),
-            F.sum(
-                F.when(F.col("end") == "source", F.col("weight")).otherwise(0)
-            ).alias("out_weight"),
-        )
-    )
+    ends = links.unpivot("weight", ["source", "target"], "end", "node")
+    by_end = ends.groupBy("node").pivot("end", ["target", "source"]).sum("weight")
+    flows = by_end.fillna(0).toDF("node", "in_weight", "out_weight")
     return page_rank(links, damping).join(flows, "node").withColumnRenamed("node", "stop_id")
 
 
 def _moves(facts: DataFrame, *earlier_columns: str) -> DataFrame:
     passes = segment_passes(facts, *earlier_columns)
-    return passes.withColumnsRenamed(dict(zip(SEGMENT, ("source", "target")))).where(
-        "source != target"
-    )
+    edges = passes.withColumnsRenamed({"from_stop_id": "source", "to_stop_id": "target"})
+    return edges.where("source != target")

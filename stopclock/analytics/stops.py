@@ -23,7 +23,7 @@ def stop_days(facts: DataFrame, stops: DataFrame) -> DataFrame:
     """Daily punctuality at each stop. A stop that the timetable lacks has no name or position."""
     keys = ("stop_id", "service_date")
     return (
-        delay_statistics(facts.where(has_arrival_delay()), keys, {"unique_routes": "route_id"})
+        delay_statistics(facts, keys, {"unique_routes": "route_id"})
         .join(stops, "stop_id", "left")
         .select(
             *keys,

@@ -30,57 +30,39 @@ def delay_statistics(
     distinct: Mapping[str, str],
     window: OnTimeWindow = DEFAULT_WINDOW,
 ) -> DataFrame:
-    """Counts, exact percentiles and exact distinct counts for each group, in one scan.
+    """Counts, exact percentiles and exact distinct counts of the visits with an arrival delay.
 
-    ``distinct`` maps a result column to the column whose values it counts. Rows are first tallied
-    by group and delay, and by group and each counted value. That spreads a hot group over the
-    cluster, and leaves it no more than a histogram of whole seconds to hold at the end.
+    ``distinct`` maps a result column to the column whose values it counts; no key may be null.
+
+    A hot group is never gathered. Each map task reduces its delays to a count for every whole
+    second, and only those histograms are merged. Distinct values are spread over the cluster by
+    group and value. The two are separate aggregations, because together Spark would ship a
+    histogram with every distinct value.
     """
-    tallied = ("arrival_delay", *distinct.values())
-    tallies = facts.groupingSets([[*keys, name] for name in tallied], *keys, *tallied).agg(
-        (F.grouping("arrival_delay") == 0).alias("is_delay_tally"),
-        F.count("*").alias("visits"),
-        F.count_if("is_on_time").alias("on_time"),
-    )
-    delay, visits = F.col("arrival_delay"), F.col("visits")
-
-    def total(count: Column, condition: Column) -> Column:
-        return F.sum(F.when(condition, count).otherwise(0))
-
-    observations = total(visits, F.col("is_delay_tally"))
-    on_time = total(F.col("on_time"), F.col("is_delay_tally"))
-    mean = F.try_divide(F.sum(delay.cast("double") * visits), total(visits, delay.isNotNull()))
-    percentiles = F.percentile(delay, [0.5, 0.95], visits)
-    return tallies.groupBy(*keys).agg(
-        observations.alias("total_observations"),
-        on_time.alias("on_time_count"),
-        total(visits, is_early(delay, window)).alias("early_count"),
-        total(visits, is_late(delay, window)).alias("late_count"),
-        mean.alias("avg_delay_seconds"),
-        percentiles[0].alias("median_delay_seconds"),
-        percentiles[1].alias("p95_delay_seconds"),
+    groups = facts.where(has_arrival_delay()).groupBy(*keys)
+    delay = F.col("arrival_delay")
+    delays = groups.agg(
+        *punctuality_measures(),
+        *_percentile_measures(),
+        F.count_if(is_early(delay, window)).alias("early_count"),
+        F.count_if(is_late(delay, window)).alias("late_count"),
         F.max(delay).alias("max_delay_seconds"),
         F.min(delay).alias("min_delay_seconds"),
-        percentage(on_time, observations).alias("on_time_percentage"),
-        *(F.count(column).alias(name) for name, column in distinct.items()),
     )
+    ids = groups.agg(*(F.count_distinct(column).alias(name) for name, column in distinct.items()))
+    return delays.join(ids, list(keys))
 
 
 def summarize_days(facts: DataFrame, window: OnTimeWindow = DEFAULT_WINDOW) -> DataFrame:
     """The rows of the daily summary table."""
-    distinct = {
-        "unique_trips": "trip_id",
-        "unique_vehicles": "vehicle_id",
-        "unique_stops": "stop_id",
-    }
-    return delay_statistics(facts.where(has_arrival_delay()), DAILY_SUMMARY.key, distinct, window)
+    ids = {"unique_trips": "trip_id", "unique_vehicles": "vehicle_id", "unique_stops": "stop_id"}
+    return delay_statistics(facts, DAILY_SUMMARY.key, ids, window).select(*DAILY_SUMMARY.columns)
 
 
 def summarize_hours(facts: DataFrame) -> DataFrame:
     """The rows of the hourly summary table. An arrival after midnight keeps its service date."""
-    return facts.where(has_arrival_delay()).groupBy(*HOURLY_SUMMARY.key).agg(
-        *punctuality_measures()
-    )
+    hours = facts.where(has_arrival_delay()).groupBy(*HOURLY_SUMMARY.key)
+    return hours.agg(*punctuality_measures())
 
 
 def is_on(service_dates: Sequence[date]) -> Column:
@@ -98,9 +80,7 @@ def visits_in_range(
 ) -> DataFrame:
     """All visits from one service date to another, both included, of some routes or of all."""
     in_range = facts.where(F.col("service_date").between(start, end))
-    return in_range if route_ids is None else in_range.where(
-        F.col("route_id").isin(list(route_ids))
-    )
+    return in_range if route_ids is None else in_range.where(F.col("route_id").isin(*route_ids))
 
 
 def route_performance(
@@ -116,15 +96,24 @@ def route_performance(
         visits = visits_in_range(facts, start, end, routes)
         listed = F.explode(F.lit(list(routes)).cast("array<string>"))
         routes = facts.sparkSession.range(1).select(listed.alias("route_id"))
-    counts = ["total_observations", "on_time_count", "on_time_percentage"]
+    # One route can hold much of a long history, so it is first spread out by delay.
+    tallies = visits.groupBy("route_id", "arrival_delay").agg(
+        F.count("*").alias("visits"), F.count_if("is_on_time").alias("on_time")
+    )
+    measured = F.when(has_arrival_delay(), F.col("visits"))
+    mean_delay = F.sum(F.col("arrival_delay").cast("double") * measured) / F.sum(measured)
+    figures = tallies.groupBy("route_id").agg(
+        F.sum("visits").alias("total_observations"),
+        F.sum("on_time").alias("on_time_count"),
+        percentage(F.sum("on_time"), F.sum("visits")).alias("on_time_percentage"),
+        mean_delay.alias("avg_delay_seconds"),
+        *_percentile_measures(F.col("visits")),
+    )
     return (
         routes.select("route_id")
         .distinct()
-        .join(delay_statistics(visits, ["route_id"], distinct={}), "route_id", "left")
-        .select(
-            "route_id", *counts, "avg_delay_seconds", "median_delay_seconds", "p95_delay_seconds"
-        )
-        .fillna(0, counts)
+        .join(figures, "route_id", "left")
+        .fillna(0, ["total_observations", "on_time_count", "on_time_percentage"])
     )
 
 
@@ -145,3 +134,8 @@ def restate_punctuality(facts: DataFrame, window: OnTimeWindow) -> DataFrame:
             percentage(restated, visits).alias("restated_percentage"),
         )
     )
+
+
+def _percentile_measures(frequency: Column | int = 1) -> list[Column]:
+    both = F.percentile("arrival_delay", [0.5, 0.95], frequency)
+    return [both[0].alias("median_delay_seconds"), both[1].alias("p95_delay_seconds")]

@@ -4,8 +4,8 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
-from functools import reduce
+from datetime import date, datetime, timedelta
+from functools import partial, reduce
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
@@ -25,6 +25,7 @@ from stopclock.schedule.timetable import Timetable
 from stopclock.schemas import SNAPSHOTS
 from stopclock.session import build_session
 from stopclock.settings import (
+    ARCHIVE_RETENTION_DAYS,
     DEFAULT_INGEST,
     DEFAULT_WINDOW,
     POLL_INTERVAL_SECONDS,
@@ -90,9 +91,10 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--keep-newer", action="store_true", help="keep rows written by later polls")
     sub.add_argument("--aggregate", action="store_true", help="refresh touched dates' summaries")
 
-    command(
+    sub = command(
         "stream", run_stream, _warehouse_option, _poll_options, _archive_option, _trigger_options
     )
+    sub.add_argument("--merge-every", type=int, default=1, help="batches per rewrite of the facts")
 
     sub = command(
         "watch", run_watch, _warehouse_option, _poll_options, _trigger_options, _output_options
@@ -127,9 +129,13 @@ def build_parser() -> ArgumentParser:
 
     command("check", run_check, _warehouse_option, _output_options)
 
+    sub = command("maintain", run_maintain, _warehouse_option, _zone_option, _output_options)
+    sub.add_argument("--retention-days", type=int, default=ARCHIVE_RETENTION_DAYS)
+    _date_option(sub, "--today", "default: today in the time zone")
+
     sub = command("query", run_query, _output_options)
     sub.add_argument("name", choices=named_queries(), metavar="NAME")
-    sub.add_argument("data_dir", help="the folder of the input tables")
+    sub.add_argument("data_dir", help="a warehouse, or a folder of input tables")
 
     command("list", run_list)
     return parser
@@ -149,33 +155,33 @@ def run_ingest(args: Namespace) -> None:
 
 def run_stream(args: Namespace) -> None:
     """Keep ingesting snapshots as they land."""
-    job = LiveIngest(_warehouse(args), _settings(args), _archive(args))
+    job = LiveIngest(_warehouse(args), _settings(args), _archive(args), args.merge_every)
     _run_job(job, _snapshots(args, streaming=True), args)
+    job.flush()
 
 
 def run_watch(args: Namespace) -> None:
     """Keep a live view of the feed up to date as snapshots land."""
     warehouse, job_type = _warehouse(args), WATCHERS[args.job]
-    needs = {
-        "timetable": Timetable.stored(warehouse, args.agency)
-    } if job_type is UnscheduledTrips else {}
-    job = job_type(warehouse, _settings(args), **needs)
+    if job_type is UnscheduledTrips:
+        job_type = partial(job_type, timetable=Timetable.stored(warehouse, args.agency))
+    job = job_type(warehouse, _settings(args))
     _run_job(job, decode_snapshots(_snapshots(args, streaming=True)), args)
     _emit(job.result(), args)
 
 
 def run_aggregate(args: Namespace) -> None:
     """Rebuild the daily and hourly summaries of one date or of a range."""
-    warehouse = _warehouse(args)
-    today = args.today or datetime.now(ZoneInfo(args.time_zone)).date()
-    dates = aggregation.dates_to_aggregate(today, args.date, args.start, args.end)
+    warehouse = _existing_warehouse(args)
+    dates = aggregation.dates_to_aggregate(_today(args), args.date, args.start, args.end)
     facts = warehouse.facts.read_partitions(dates)
     _emit(aggregation.aggregate(warehouse, facts, dates, _window(args)), args)
 
 
 def run_route_otp(args: Namespace) -> None:
     """Report the on-time performance of routes over a range of dates."""
-    _emit(route_performance(_warehouse(args).facts.read(), args.routes, args.start, args.end), args)
+    facts = _existing_warehouse(args).facts.read()
+    _emit(route_performance(facts, args.routes, args.start, args.end), args)
 
 
 def run_load_schedule(args: Namespace) -> None:
@@ -211,8 +217,17 @@ def run_check(args: Namespace) -> None:
         raise JobFailed(f"{failing} tables break their constraints")
 
 
+def run_maintain(args: Namespace) -> None:
+    """Compact last week's poll log and yesterday's archive, and list overdue archive dates."""
+    warehouse, today = _existing_warehouse(args), _today(args)
+    warehouse.poll_log.compact([today - timedelta(days=today.weekday(), weeks=1)])
+    archive = FeedArchive(warehouse.spark, warehouse.root, args.time_zone)
+    archive.compact(today - timedelta(days=1))
+    _emit(archive.expire(today, args.retention_days).orderBy("archive_date"), args)
+
+
 def run_query(args: Namespace) -> None:
-    """Run a ready-made query on a folder of input tables."""
+    """Run a ready-made query on a warehouse or a folder of input tables."""
     _emit(named_queries()[args.name](build_session(), args.data_dir), args)
 
 
@@ -233,9 +248,12 @@ def _archive_option(parser: ArgumentParser) -> None:
 def _punctuality_options(parser: ArgumentParser) -> None:
     _seconds_option(parser, "--early", DEFAULT_WINDOW.early, "the least delay that is on time")
     _seconds_option(parser, "--late", DEFAULT_WINDOW.late, "the greatest delay that is on time")
-    parser.add_argument(
-        "--time-zone", default=DEFAULT_INGEST.time_zone, help="default: %(default)s"
-    )
+    _zone_option(parser)
+
+
+def _zone_option(parser: ArgumentParser) -> None:
+    zone = DEFAULT_INGEST.time_zone
+    parser.add_argument("--time-zone", default=zone, help=f"the network's clock; default: {zone}")
 
 
 def _poll_options(parser: ArgumentParser) -> None:
@@ -276,6 +294,15 @@ def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(build_session(), args.warehouse)
 
 
+def _existing_warehouse(args: Namespace) -> Warehouse:
+    Location(build_session(), args.warehouse).require()
+    return _warehouse(args)
+
+
+def _today(args: Namespace) -> date:
+    return args.today or datetime.now(ZoneInfo(args.time_zone)).date()
+
+
 def _archive(args: Namespace) -> FeedArchive | None:
     return FeedArchive(build_session(), args.warehouse, args.time_zone) if args.archive else None
 

@@ -38,15 +38,18 @@ class FeedArchive:
     def add(self, snapshots: DataFrame) -> None:
         """Keep each payload that isn't archived yet, corrupt and empty ones too."""
         table = self._table
-        fetched = snapshots.where(F.col("payload").isNotNull()).withColumn(
-            "archive_date", wall_time("observed_ts", self._time_zone).cast("date")
-        )
+        poll_date = wall_time("observed_ts", self._time_zone).cast("date")
+        fetched = snapshots.dropna(subset="payload").withColumn("archive_date", poll_date)
         dates = table.partitions_of(fetched)
         archived = table.read_partitions(dates).select("snapshot_id")
         for day in set(dates).difference(table.stored_among(dates)):
             self._own_folders[day] = OwnFolder(table.spark, table.partition_path(day))
         table.append(distinct_polls(fetched).join(archived, "snapshot_id", "left_anti"))
 
+    def compact(self, day: date) -> None:
+        """Merge the many small files that a stream left for one date."""
+        self._table.compact([day])
+
     def snapshots(self) -> DataFrame:
         """The archived snapshots, ready to be ingested again."""
         return self._table.read().select(*SNAPSHOTS.columns)

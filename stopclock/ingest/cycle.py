@@ -1,18 +1,20 @@
 """The poll cycle for a batch of snapshots: decode, flatten, upsert and log."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stopclock.ingest.flatten import flatten
-from stopclock.ingest.health import is_stale, new_log_rows, poll_outcomes
+from stopclock.ingest.health import new_log_rows, poll_outcomes
 from stopclock.ingest.upsert import upsert_predictions
 from stopclock.ingest.validation import distinct_polls
 from stopclock.settings import DEFAULT_INGEST, IngestSettings
 from stopclock.sources.feed_codec import decode_snapshots
-from stopclock.sources.tables import Partitions
+from stopclock.sources.tables import Partitions, Table
 from stopclock.sources.warehouse import Warehouse
 from stopclock.workspace import checkpoint, run_together
 
@@ -21,11 +23,12 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class IngestReport:
-    """What one batch did. The summaries of ``service_dates`` are now out of date."""
+    """What one batch held. The summaries of ``service_dates`` are now out of date."""
 
     polls: int
+    failed_polls: int
     stale_polls: int
-    visits_written: int
+    stop_rows: int
     service_dates: Partitions
 
 
@@ -37,20 +40,52 @@ def ingest(
 ) -> IngestReport:
     """Merge raw snapshots into the fact table and give each a row in the poll log.
 
+    ``keep_newer`` is that of ``upsert_predictions``.
+    """
+    upsert = partial(upsert_predictions, warehouse.facts, keep_newer=keep_newer)
+    return run_cycle(snapshots, upsert, warehouse.poll_log, settings)
+
+
+def run_cycle(
+    snapshots: DataFrame,
+    store: Callable[[DataFrame], Partitions],
+    log: Table,
+    settings: IngestSettings,
+) -> IngestReport:
+    """Decode snapshots once, hand their predictions to ``store`` and then log them.
+
     A bad payload becomes a health row and never fails the job. Polls are logged only once their
     facts are stored, and both writes can be repeated, so a failed batch is simply run again.
-    ``keep_newer`` is that of ``upsert_predictions``.
     """
-    feeds, log = checkpoint(decode_snapshots(distinct_polls(snapshots))), warehouse.poll_log
-    upserted, log_rows, (polls, stale_polls) = run_together(
-        warehouse.spark,
-        lambda: upsert_predictions(warehouse.facts, flatten(feeds, settings), keep_newer),
-        lambda: new_log_rows(log, poll_outcomes(feeds, settings.time_zone)),
-        lambda: feeds.agg(F.count("*"), F.count_if(is_stale(settings.max_feed_age))).first(),
+    feeds = checkpoint(decode_snapshots(distinct_polls(snapshots)))
+
+    def prepare_log() -> tuple[Row, DataFrame | None]:
+        outcomes = checkpoint(poll_outcomes(feeds, settings))
+        return _totals(outcomes), new_log_rows(log, outcomes)
+
+    service_dates, (totals, log_rows) = run_together(
+        log.spark, lambda: store(flatten(feeds, settings)), prepare_log
     )
     if log_rows is not None:
         log.append(log_rows)
-    if stale_polls:
-        logger.warning("%d feeds were over %d seconds old", stale_polls, settings.max_feed_age)
-    logger.info("Ingested %d polls, which wrote %d stop visits", polls, upserted.visits)
-    return IngestReport(polls, stale_polls, upserted.visits, upserted.service_dates)
+
+    report = IngestReport(**totals.asDict(), service_dates=service_dates)
+    if report.stale_polls:
+        logger.warning(
+            "%d feeds were over %d seconds old", report.stale_polls, settings.max_feed_age
+        )
+    logger.info(
+        "Ingested %(polls)d polls with %(stop_rows)d stop rows; %(failed_polls)d failed",
+        totals.asDict(),
+    )
+    return report
+
+
+def _totals(outcomes: DataFrame) -> Row:
+    is_ok = F.col("outcome") == "ok"
+    return outcomes.agg(
+        F.count("*").alias("polls"),
+        F.count_if(~is_ok).alias("failed_polls"),
+        F.count_if("is_stale").alias("stale_polls"),
+        F.zeroifnull(F.sum(F.when(is_ok, F.col("trip_updates_count")))).alias("stop_rows"),
+    ).first()

@@ -72,9 +72,8 @@ def valid_stop_updates(trips: DataFrame) -> DataFrame:
         trips.select("*", F.posexplode("stops").alias("update_pos", "stop"))
         .drop("stops")
         .where(stop_fault(stop).isNull())
-        .withColumns(
-            {"stop_id": stop["stop_id"], "stop_sequence": stop["stop_sequence"].try_cast("int")}
-        )
+        .withColumn("stop_id", stop["stop_id"])
+        .withColumn("stop_sequence", stop["stop_sequence"].try_cast("int"))
     )
 
 

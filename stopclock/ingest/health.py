@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.functions.times import from_seconds, wall_time
+from stopclock.functions.times import from_seconds, wall_time, week_start
 from stopclock.ingest.validation import has_unfit_time, kept_stop_count, poll_fault
 from stopclock.operators.constraints import require_constraints
 from stopclock.operators.ordered import ordered_groups
@@ -33,7 +33,7 @@ def feed_ages(feeds: DataFrame, settings: IngestSettings = DEFAULT_INGEST) -> Da
     )
 
 
-def poll_outcomes(feeds: DataFrame, time_zone: str = "UTC") -> DataFrame:
+def poll_outcomes(feeds: DataFrame, settings: IngestSettings = DEFAULT_INGEST) -> DataFrame:
     """One health row for each row of ``decode_snapshots``, failed and empty polls included.
 
     ``trip_updates_count`` is the number of stop rows before repeated visits are merged. It is
@@ -42,17 +42,18 @@ def poll_outcomes(feeds: DataFrame, time_zone: str = "UTC") -> DataFrame:
     fault = F.col("fault")
     is_ok, is_undecoded = fault.isNull(), fault.eqNullSafe("decode_error")
     is_counted = is_ok | (~is_undecoded & ~has_unfit_time())
-    header_time = from_seconds(F.coalesce("header.timestamp", F.lit(0)), time_zone)
+    header_time = from_seconds(F.coalesce("header.timestamp", F.lit(0)), settings.time_zone)
     return feeds.withColumn("fault", poll_fault()).select(
         "observed_ts",
         "snapshot_id",
-        wall_time("observed_ts", time_zone).alias("polled_at"),
+        wall_time("observed_ts", settings.time_zone).alias("polled_at"),
         F.when(is_ok, "ok").when(is_undecoded, "fetch_failed").otherwise(fault).alias("outcome"),
         F.when(is_counted, kept_stop_count()).alias("trip_updates_count"),
         F.when(is_ok, F.col("fetch_duration_ms")).alias("fetch_duration_ms"),
         F.when(is_ok, F.col("process_duration_ms")).alias("process_duration_ms"),
         F.when(is_undecoded, FETCH_FAILED).when(~is_ok, OUT_OF_RANGE).alias("error_message"),
         F.when(~is_undecoded, header_time).alias("trip_feed_timestamp"),
+        is_stale(settings.max_feed_age).alias("is_stale"),
     )
 
 
@@ -60,26 +61,31 @@ def new_log_rows(log: Table, outcomes: DataFrame) -> DataFrame | None:
     """The polls that the log doesn't hold yet, numbered and checked; None if there are none.
 
     Ids continue from the highest stored one, in poll order, so a retry adds and changes nothing.
+    ``outcomes`` is read several times, so checkpoint it first.
     """
-    stored, outcomes = log.read(), checkpoint(outcomes)
+    stored = log.read()
     lowest, highest = outcomes.agg(F.min("snapshot_id"), F.max("snapshot_id")).first()
     # The range lets Parquet skip nearly all of a long log.
     logged = stored.where(F.col("snapshot_id").between(lowest, highest))
     unlogged = outcomes.join(logged, "snapshot_id", "left_anti")
     last_id = stored.agg(F.max("poll_id")).first()[0] or 0
     in_poll_order = ordered_groups(unlogged, [], POLL_ORDER).with_rank("poll_id").rows
-    numbered = in_poll_order.withColumn("poll_id", F.col("poll_id") + last_id)
+    numbered = _with_week(in_poll_order.withColumn("poll_id", F.col("poll_id") + last_id))
     return numbered if require_constraints(numbered, log.spec) else None
 
 
 def append_polls(log: Table, outcomes: DataFrame) -> None:
     """Add the polls that the log doesn't hold yet."""
-    if (rows := new_log_rows(log, outcomes)) is not None:
+    if (rows := new_log_rows(log, checkpoint(outcomes))) is not None:
         log.append(rows)
 
 
 def import_poll_log(log: Table, history: DataFrame) -> None:
     """Add health rows that were logged elsewhere, under their own ids, which must be free."""
-    rows = history.select(*POLL_LOG.columns, F.lit(None).alias("snapshot_id"))
+    rows = _with_week(history.select(*POLL_LOG.columns, F.lit(None).alias("snapshot_id")))
     require_constraints(log.read().unionByName(rows), log.spec)
     log.append(rows)
+
+
+def _with_week(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("poll_week", week_start("polled_at"))

@@ -1,6 +1,6 @@
 """Merging predictions into the stored facts. Only service dates with new rows are rewritten."""
 
-from dataclasses import dataclass
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,69 +8,110 @@ from pyspark.sql import functions as F
 from stopclock.ingest.flatten import latest_predictions
 from stopclock.operators.constraints import require_constraints
 from stopclock.operators.ranking import latest_per_key
-from stopclock.schemas import FACTS, POLL_ORDER, VISIT_KEY
+from stopclock.schemas import FACTS, POLL_ORDER, STORED_FACTS, VISIT_KEY
 from stopclock.sources.tables import Partitions, Table
+from stopclock.sources.warehouse import Warehouse
 from stopclock.workspace import checkpoint, run_together, staged
 
+RECENT_FACTS = replace(
+    STORED_FACTS,
+    name="recent_stop_delay_events",
+    columns={**STORED_FACTS.columns, "slot": "int"},
+    partition_by="slot",
+)
 
-@dataclass(frozen=True)
-class Upserted:
-    """How many visits an upsert wrote, and on which service dates."""
 
-    visits: int
-    service_dates: Partitions
+def upsert_predictions(
+    facts: Table, predictions: DataFrame, keep_newer: bool = False
+) -> Partitions:
+    """Store each visit's last prediction, and return the service dates that were touched.
 
-
-def upsert_predictions(facts: Table, predictions: DataFrame, keep_newer: bool = False) -> Upserted:
-    """Store each visit's last prediction, whole: nulls replace values and the route may change.
-
-    By default it replaces the stored row whatever that row's age, as a correction should. With
-    ``keep_newer`` a row from a later poll stays, so the order of arrival doesn't matter.
+    A row is replaced whole: nulls replace values and the route may change. By default that happens
+    whatever the stored row's age, as a correction needs. With ``keep_newer`` a row from a later
+    poll stays, so the order of arrival doesn't matter.
     """
     with staged(latest_predictions(predictions).select(*facts.spec.columns), "upsert") as latest:
-        return _merge(facts, latest, keep_newer)
+        return _store(facts, latest, keep_newer)
 
 
-def import_facts(facts: Table, history: DataFrame) -> Upserted:
+def import_facts(facts: Table, history: DataFrame) -> Partitions:
     """Store facts that were collected elsewhere. Any poll counts as newer than these."""
     no_poll = (F.lit(None).cast(facts.spec.columns[name]).alias(name) for name in POLL_ORDER)
-    return _merge(facts, history.select(*FACTS.columns, *no_poll), keep_newer=False)
+    return _store(facts, history.select(*FACTS.columns, *no_poll), keep_newer=False)
 
 
 def upsert_with_changes(facts: Table, predictions: DataFrame) -> DataFrame:
     """Upsert, then return each incoming visit as stored, with what the upsert did to it."""
     visit_key = list(VISIT_KEY)
-    predictions = checkpoint(predictions)
-    before = facts.read_partitions(facts.partitions_of(predictions)).select(
+    incoming = checkpoint(predictions.groupBy(visit_key).agg(F.count("*").alias("incoming_rows")))
+    before = facts.read_partitions(facts.partitions_of(incoming)).select(
         *visit_key,
         F.lit("replaced").alias("action"),
         F.col("arrival_delay").alias("old_arrival_delay"),
     )
-    changes = checkpoint(
-        predictions.groupBy(visit_key)
-        .agg(F.count("*").alias("incoming_rows"))
-        .join(before, visit_key, "left")
-        .fillna({"action": "inserted"})
-    )
-    after = facts.read_partitions(upsert_predictions(facts, predictions).service_dates)
+    changes = checkpoint(incoming.join(before, visit_key, "left").fillna({"action": "inserted"}))
+    after = facts.read_partitions(upsert_predictions(facts, predictions))
     return after.join(changes, visit_key).select(
         *FACTS.columns, "action", "incoming_rows", "old_arrival_delay"
     )
 
 
-def _merge(facts: Table, incoming: DataFrame, keep_newer: bool) -> Upserted:
+class DeferredUpserts:
+    """Lets several batches share one rewrite of the fact table.
+
+    Batches take turns in a ring of partitions, which is merged into the facts whenever its last
+    slot is filled. The merge keeps the newer row, so it does no harm that merged slots linger
+    until they are overwritten.
+    """
+
+    def __init__(self, warehouse: Warehouse, slots: int) -> None:
+        self._facts = warehouse.facts
+        self._ring = warehouse.table(RECENT_FACTS)
+        self._slots = slots
+
+    def add(self, predictions: DataFrame, batch_id: int) -> Partitions:
+        """Take one batch, and return the service dates of the fact table that were touched."""
+        slot = batch_id % self._slots
+        latest = latest_predictions(predictions)
+        self._ring.overwrite_partitions(latest.withColumn("slot", F.lit(slot)))
+        return self.flush() if slot == self._slots - 1 else []
+
+    def flush(self) -> Partitions:
+        """Merge everything in the ring into the fact table now."""
+        if self._is_unused():
+            return []
+        with staged(self._recent(), "upsert") as recent:
+            return _store(self._facts, recent, keep_newer=True)
+
+    def current_facts(self) -> DataFrame:
+        """The facts as they will be after the next merge."""
+        stored = self._facts.read()
+        return stored if self._is_unused() else _merged(stored, self._recent(), keep_newer=True)
+
+    def _is_unused(self) -> bool:
+        return not self._ring.read().inputFiles()
+
+    def _recent(self) -> DataFrame:
+        return latest_per_key(self._ring.read(), VISIT_KEY, POLL_ORDER).drop("slot")
+
+
+def _store(facts: Table, incoming: DataFrame, keep_newer: bool) -> Partitions:
     # Stored rows passed this check when they came, and each key is taken from one side only.
-    visits, service_dates = run_together(
+    _, service_dates = run_together(
         facts.spark,
         lambda: require_constraints(incoming, facts.spec),
         lambda: facts.partitions_of(incoming),
     )
-    if visits:
+    if service_dates:
         stored = facts.read_partitions(service_dates)
-        keys = incoming.select(*VISIT_KEY)
-        if keep_newer:
-            rivals = stored.join(keys, list(VISIT_KEY), "left_semi")
-            incoming = latest_per_key(incoming.unionByName(rivals), VISIT_KEY, POLL_ORDER)
-        untouched = stored.join(keys, list(VISIT_KEY), "left_anti")
-        facts.overwrite_partitions(incoming.unionByName(untouched))
-    return Upserted(visits, service_dates)
+        facts.overwrite_partitions(_merged(stored, incoming, keep_newer))
+    return service_dates
+
+
+def _merged(stored: DataFrame, incoming: DataFrame, keep_newer: bool) -> DataFrame:
+    """Joins, unlike a window over both, let a small batch meet the stored rows where they lie."""
+    keys = incoming.select(*VISIT_KEY)
+    if keep_newer:
+        rivals = stored.join(keys, list(VISIT_KEY), "left_semi")
+        incoming = latest_per_key(incoming.unionByName(rivals), VISIT_KEY, POLL_ORDER)
+    return incoming.unionByName(stored.join(keys, list(VISIT_KEY), "left_anti"))

@@ -38,9 +38,8 @@ def stop_fault(stop: Column) -> Column:
 def poll_fault() -> Column:
     """Why a poll is dropped whole; null if it is kept."""
     unfit_stop = _any_kept_stop(lambda trip, stop: _unfit_time(stop) | _unfit_number(trip, stop))
-    return F.when(F.col("decode_error").isNotNull(), "decode_error").when(
-        _unfit_header() | unfit_stop, "out_of_range"
-    )
+    is_undecoded = F.col("decode_error").isNotNull()
+    return F.when(is_undecoded, "decode_error").when(_unfit_header() | unfit_stop, "out_of_range")
 
 
 def has_unfit_time() -> Column:

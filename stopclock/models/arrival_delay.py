@@ -44,9 +44,11 @@ def predict_delays_ahead(facts: DataFrame, train_until: date, stops_ahead: int =
         examples = checkpoint(_with_features(examples, mean_gain))
         predicted += fit_linear(examples, FEATURES, "gain")
     return examples.where(~F.col("is_training")).select(
-        *VISIT_KEY, "target_stop_id", "current_delay", "actual_delay", predicted.alias(
-            "predicted_delay"
-        )
+        *VISIT_KEY,
+        "target_stop_id",
+        "current_delay",
+        "actual_delay",
+        predicted.alias("predicted_delay"),
     )
 
 

@@ -57,14 +57,13 @@ def find_incidents(
     zones = disrupted.join(connected_components(_touching(disrupted)), "node", "left")
     first = F.min("node")
     first_slot = from_seconds(first["slot"] * settings.slot_minutes * 60)
+    incident_id = F.concat_ws("/", time_stamp(first_slot), first["cell_y"], first["cell_x"])
     return (
         passes.where("is_slow")
         .join(zones, "node")
         .groupBy(F.coalesce("component", "node").alias("incident"))
         .agg(
-            F.concat_ws(
-                "/", time_stamp(first_slot), first["cell_y"], first["cell_x"]
-            ).alias("incident_id"),
+            incident_id.alias("incident_id"),
             F.min("time").alias("start_time"),
             F.max("time").alias("end_time"),
             F.round(F.avg("stop_lat"), 6).alias("centre_lat"),

@@ -27,16 +27,11 @@ def forecast_punctuality(
     route = Window.partitionBy("route_id")
     history = (
         days.where(F.col("service_date") <= train_until)
-        .withColumns(
-            {"days": F.count("*").over(route), "level": F.median("on_time_percentage").over(route)}
-        )
+        .withColumn("days", F.count("*").over(route))
+        .withColumn("level", F.median("on_time_percentage").over(route))
         .where(F.col("days") >= min_days)
-        .withColumns(
-            {
-                "day_type": day_type("service_date"),
-                "offset": F.col("on_time_percentage") - F.col("level"),
-            }
-        )
+        .withColumn("day_type", day_type("service_date"))
+        .withColumn("offset", F.col("on_time_percentage") - F.col("level"))
     )
     own = history.groupBy("route_id", "day_type").agg(
         F.median("offset").alias("own_offset"), F.count("*").alias("own_days")

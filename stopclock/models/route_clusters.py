@@ -32,9 +32,8 @@ def delay_profiles(facts: DataFrame, min_observations: int = 100) -> DataFrame:
         (F.count_if(F.col("arrival_delay").between(*band)) / visits).alias(name)
         for name, band in DELAY_BANDS.items()
     )
-    routes = facts.where(has_arrival_delay()).groupBy("route_id").agg(
-        visits.alias("visits"), *shares
-    )
+    measured = facts.where(has_arrival_delay())
+    routes = measured.groupBy("route_id").agg(visits.alias("visits"), *shares)
     return routes.where(F.col("visits") >= min_observations).drop("visits")
 
 

@@ -33,18 +33,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merge = checkpoint(neighbourhoods.groupBy("node").agg(first))
         merges.append(merge)
         for end in ("source", "target"):
-            edges = edges.join(
-                merge.toDF(end, "merged"), end
-            ).drop(end).withColumnRenamed("merged", end)
+            moved = edges.join(merge.toDF(end, "merged"), end)
+            edges = moved.drop(end).withColumnRenamed("merged", end)
         edges = checkpoint(edges.where("source != target").distinct())
         if edges.isEmpty():
             break
 
     components = merges.pop()
     for merge in reversed(merges):
-        components = merge.join(components.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
+        later = components.toDF("component", "final")
+        final = F.coalesce("final", "component").alias("component")
+        components = merge.join(later, "component", "left").select("node", final)
     return components
 
 
@@ -104,9 +103,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
                 )
             )
         ranks = checkpoint(ranks)
-        change, total = ranks.agg(
-            F.zeroifnull(F.max(F.abs(rank - F.col("before")) / rank)), F.sum(rank)
-        ).first()
+        largest_change = F.max(F.abs(rank - F.col("before")) / rank)
+        change, total = ranks.agg(F.zeroifnull(largest_change), F.sum(rank)).first()
     return ranks.select("node", (rank / F.lit(total)).alias("score"))
 
 

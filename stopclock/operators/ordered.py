@@ -25,6 +25,8 @@ CUTS_PER_FULL_GROUP = 2
 MAX_CUTS = 32_768
 
 PIECE = "_piece"
+IN_CUT_GROUP = "_in_cut_group"
+ONLY_GROUP = "_only_group"
 START, END = Window.unboundedPreceding, Window.unboundedFollowing
 
 type WindowFunction = Callable[[Column, WindowSpec], Column]
@@ -42,7 +44,7 @@ class OrderedGroups:
     @property
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.frame.drop(PIECE)
+        return self.frame.drop(PIECE, IN_CUT_GROUP, ONLY_GROUP)
 
     def where(self, condition: Column) -> Self:
         """Keep some rows, so that later functions see only those."""
@@ -103,10 +105,10 @@ class OrderedGroups:
             in_group = Window.partitionBy(*self.keys).orderBy(*self.order)
             return replace(self, frame=self.frame.withColumn(name, within_piece(value, in_group)))
 
-        piece_key = (*self.keys, PIECE)
+        piece_key = (*self.keys, IN_CUT_GROUP, PIECE)
         pieces_in_group = Window.partitionBy(*self.keys).orderBy(PIECE)
         carried = checkpoint(
-            self.frame.where(F.col(PIECE).isNotNull())
+            self.frame.where(IN_CUT_GROUP)
             .groupBy(*piece_key)
             .agg(summarize_piece(value).alias("_summary"))
             .select(
@@ -130,6 +132,9 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     The rows are read once here for the sample, so checkpoint them first if they are costly.
     The session setting ``spark.stopclock.maxGroupRows`` is the size above which a group is cut.
     """
+    if not keys:
+        # A constant that Spark can't fold away keeps the joins on the group hash joins.
+        rows, keys = rows.withColumn(ONLY_GROUP, F.hash(*order) % 1), [ONLY_GROUP]
     cuts = _choose_cuts(rows, keys, order)
     frame = rows if cuts is None else _number_pieces(rows, keys, order, cuts)
     return OrderedGroups(frame, tuple(keys), tuple(order), is_cut=cuts is not None)
@@ -159,10 +164,14 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def _number_pieces(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame
 ) -> DataFrame:
-    """Give rows of cut groups the number of cuts at or before them, by binary search."""
+    """Give each row the number of its group's cuts at or before it, by binary search.
+
+    Don't filter on the piece: pushing such a filter down inlines every step into the next, and
+    the expression grows exponentially.
+    """
     most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
     numbered = rows.join(F.broadcast(cuts), _identity(keys) == F.col("_identity"), "left")
-    numbered = numbered.withColumn(PIECE, F.when(F.col("_cuts").isNotNull(), 0))
+    numbered = numbered.withColumns({IN_CUT_GROUP: F.col("_cuts").isNotNull(), PIECE: F.lit(0)})
     for bit in reversed(range(most_cuts.bit_length())):
         further = F.col(PIECE) + 2**bit
         is_passed = F.get("_cuts", further - 1) <= F.struct(*order)
@@ -172,7 +181,7 @@ def _number_pieces(
 
 def _identity(keys: Sequence[str]) -> Column:
     """A join key under which null equals null."""
-    return F.struct(*keys) if keys else F.lit(0)
+    return F.struct(*keys)
 
 
 def _lag(value: Column, window: WindowSpec) -> Column:

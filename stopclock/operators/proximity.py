@@ -18,11 +18,8 @@ MAX_DIRECT_PAIRS = 1024
 
 def nearby_pairs(places: DataFrame, radius_m: float) -> DataFrame:
     """``source``, ``target`` and ``distance_m`` of places within the radius, or the same."""
-    spots = _in_space(places).select(
-        F.struct(
-            "id", "lat", "lon", *(F.col(a).alias(f"{e}_{a}") for a in AXES for e in ("min", "max"))
-        ).alias("box")
-    )
+    corner = (F.col(axis).alias(f"min_{axis}") for axis in AXES)
+    spots = _in_space(places).select(F.struct("id", "lat", "lon", *corner).alias("box"))
     distance = distance_m(F.col("a.lat"), F.col("a.lon"), F.col("b.lat"), F.col("b.lon"))
     return (
         _candidate_pairs(spots, reach=radius_m)

@@ -10,9 +10,9 @@ from stopclock.ingest.archive import FeedArchive
 from stopclock.ingest.cycle import ingest
 from stopclock.ingest.flatten import flatten, latest_predictions, raw_fields
 from stopclock.ingest.validation import distinct_polls, rejected_items
+from stopclock.plans.inputs import inputs
 from stopclock.schemas import FACTS, VISIT_KEY
 from stopclock.settings import DEFAULT_INGEST, IngestSettings
-from stopclock.sources.dataset import Dataset
 from stopclock.sources.feed_codec import decode_snapshots
 from stopclock.sources.snapshot_files import inspect_snapshot_files, write_snapshot_files
 from stopclock.sources.warehouse import Warehouse
@@ -25,7 +25,7 @@ def ingest_snapshots(
     spark: SparkSession, data_dir: str, *, settings: IngestSettings = DEFAULT_INGEST
 ) -> DataFrame:
     """The fact table after the raw snapshots are decoded, merged into it and logged."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    data, warehouse = inputs(spark, data_dir), Warehouse.scratch(spark)
     upsert.import_facts(warehouse.facts, data.facts())
     ingest(warehouse, data.snapshots(), settings)
     return warehouse.facts.read().select(*FACTS.columns)
@@ -33,7 +33,7 @@ def ingest_snapshots(
 
 def event_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits that the decoded feeds insert into the fact table or replace in it."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    data, warehouse = inputs(spark, data_dir), Warehouse.scratch(spark)
     upsert.import_facts(warehouse.facts, data.facts())
     return upsert.upsert_with_changes(warehouse.facts, _predictions(spark, data_dir))
 
@@ -41,7 +41,7 @@ def event_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the snapshots as gzip files in date folders, and read those back as a table."""
     folder = new_folder(spark, "snapshots")
-    write_snapshot_files(distinct_polls(Dataset(spark, data_dir).snapshots()), folder)
+    write_snapshot_files(distinct_polls(inputs(spark, data_dir).snapshots()), folder)
     return inspect_snapshot_files(spark, folder)
 
 
@@ -57,19 +57,19 @@ def feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that ingest drops from the decoded feeds, and why."""
-    return rejected_items(Dataset(spark, data_dir).feeds()).distinct()
+    return rejected_items(inputs(spark, data_dir).feeds()).distinct()
 
 
 def feed_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age of each decoded feed when it was fetched, and whether that was too old."""
-    return health.feed_ages(Dataset(spark, data_dir).feeds()).distinct()
+    return health.feed_ages(inputs(spark, data_dir).feeds()).distinct()
 
 
 def local_time_dimensions(
     spark: SparkSession, data_dir: str, *, time_zone: str = "Europe/London"
 ) -> DataFrame:
     """The local times, hour and weekday of each visit's last prediction, in any time zone."""
-    local = flatten(Dataset(spark, data_dir).feeds(), IngestSettings(time_zone=time_zone))
+    local = flatten(inputs(spark, data_dir).feeds(), IngestSettings(time_zone=time_zone))
     times = ("observed_at", "predicted_arrival", "predicted_departure", "feed_timestamp")
     return latest_predictions(local).select(
         *VISIT_KEY, "snapshot_id", *times, "hour_of_day", "day_of_week"
@@ -85,7 +85,7 @@ def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def poll_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The poll log after a row is appended for each raw snapshot."""
     log = Warehouse.scratch(spark).poll_log
-    health.import_poll_log(log, Dataset(spark, data_dir).poll_log())
+    health.import_poll_log(log, inputs(spark, data_dir).poll_log())
     health.append_polls(log, health.poll_outcomes(_decoded(spark, data_dir)))
     return log.read().select("poll_id", "snapshot_id", "polled_at", *POLL_RESULT)
 
@@ -116,18 +116,18 @@ def prediction_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_board_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stop's next three arrivals as they were known at every quarter hour."""
-    return predictions.arrival_boards(flatten(Dataset(spark, data_dir).feeds()))
+    return predictions.arrival_boards(flatten(inputs(spark, data_dir).feeds()))
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_snapshots(distinct_polls(Dataset(spark, data_dir).snapshots()))
+    return decode_snapshots(distinct_polls(inputs(spark, data_dir).snapshots()))
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flatten(distinct_polls(Dataset(spark, data_dir).feeds()))
+    return flatten(distinct_polls(inputs(spark, data_dir).feeds()))
 
 
 def _archive(spark: SparkSession, data_dir: str) -> FeedArchive:
     archive = FeedArchive(spark, new_folder(spark, "archive"))
-    archive.add(Dataset(spark, data_dir).snapshots())
+    archive.add(inputs(spark, data_dir).snapshots())
     return archive

@@ -10,8 +10,7 @@ from stopclock.models import arrival_delay, late_runs, retiming, route_clusters
 from stopclock.models.confidence import on_time_intervals
 from stopclock.models.disruptions import find_incidents
 from stopclock.models.forecast import forecast_punctuality
-from stopclock.schedule.timetable import Timetable
-from stopclock.sources.dataset import Dataset
+from stopclock.plans.inputs import inputs
 from stopclock.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
@@ -21,7 +20,7 @@ def arrival_delay_model(
     spark: SparkSession, data_dir: str, *, train_until: date = date(2024, 10, 17)
 ) -> DataFrame:
     """Predicted arrival delays three stops ahead, on the dates after the training period."""
-    predictions = arrival_delay.predict_delays_ahead(Dataset(spark, data_dir).facts(), train_until)
+    predictions = arrival_delay.predict_delays_ahead(inputs(spark, data_dir).facts(), train_until)
     errors = arrival_delay.prediction_errors(predictions).first()
     logger.info("Mean error on later dates: %s seconds; expecting no change gives %s", *errors)
     return predictions
@@ -31,7 +30,7 @@ def late_run_model(
     spark: SparkSession, data_dir: str, *, train_until: date = date(2024, 10, 17)
 ) -> DataFrame:
     """The chance that each run ends late, on the dates after the training period."""
-    runs = summarize_runs(Dataset(spark, data_dir).facts())
+    runs = summarize_runs(inputs(spark, data_dir).facts())
     predictions = late_runs.predict_late_runs(runs, train_until)
     errors = late_runs.probability_errors(predictions).first()
     logger.info("Mean squared error on later dates: %s; the usual share gives %s", *errors)
@@ -42,28 +41,28 @@ def route_otp_forecast(
     spark: SparkSession, data_dir: str, *, train_until: date = date(2024, 10, 16)
 ) -> DataFrame:
     """Each route's forecast on-time percentage for the week after the training period."""
-    return forecast_punctuality(Dataset(spark, data_dir).facts(), train_until)
+    return forecast_punctuality(inputs(spark, data_dir).facts(), train_until)
 
 
 def route_delay_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 4) -> DataFrame:
     """Routes grouped by the shares of their delays that are early, prompt, behind or late."""
-    profiles = route_clusters.delay_profiles(Dataset(spark, data_dir).facts())
+    profiles = route_clusters.delay_profiles(inputs(spark, data_dir).facts())
     return route_clusters.cluster_routes(profiles, clusters)
 
 
 def otp_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's on-time percentage with a 95% range that treats whole runs as the sample."""
-    return on_time_intervals(Dataset(spark, data_dir).facts())
+    return on_time_intervals(inputs(spark, data_dir).facts())
 
 
 def disruption_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents: places and periods in which several routes lost far more time than usual."""
-    data = Dataset(spark, data_dir)
-    return find_incidents(data.facts(), Timetable.from_text(data).placed_stops())
+    data = inputs(spark, data_dir)
+    return find_incidents(data.facts(), data.timetable().placed_stops())
 
 
 def timetable_retiming(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed stop times that need no more vehicles, and the punctuality they would give."""
-    data = Dataset(spark, data_dir)
-    proposal = checkpoint(retiming.propose_stop_times(data.facts(), Timetable.from_text(data)))
+    data = inputs(spark, data_dir)
+    proposal = checkpoint(retiming.propose_stop_times(data.facts(), data.timetable()))
     return retiming.score_proposal(proposal, data.facts())

@@ -3,34 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.analytics import headways, journeys, segments
-from stopclock.schedule.timetable import Timetable
-from stopclock.sources.dataset import Dataset
+from stopclock.plans.inputs import inputs
 
 TRUNK_ROUTE = "1"
 
 
 def transfer_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often planned connections between routes at the same stop held."""
-    return headways.connections_held(Dataset(spark, data_dir).facts())
+    return headways.connections_held(inputs(spark, data_dir).facts())
 
 
 def travel_time_from_trunk(
     spark: SparkSession, data_dir: str, *, route_id: str = TRUNK_ROUTE
 ) -> DataFrame:
     """The shortest typical riding time from the trunk route to every stop."""
-    return segments.riding_times_from(Dataset(spark, data_dir).facts(), route_id)
+    return segments.riding_times_from(inputs(spark, data_dir).facts(), route_id)
 
 
 def earliest_arrival(
     spark: SparkSession, data_dir: str, *, route_id: str = TRUNK_ROUTE, start_hour: int = 7
 ) -> DataFrame:
     """For each day, how early a rider who starts on the trunk route could reach each stop."""
-    return journeys.reach_from_route(Dataset(spark, data_dir).facts(), route_id, start_hour)
+    return journeys.reach_from_route(inputs(spark, data_dir).facts(), route_id, start_hour)
 
 
 def stop_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stop's PageRank over the observed bus movements."""
-    return segments.central_stops(Dataset(spark, data_dir).facts())
+    return segments.central_stops(inputs(spark, data_dir).facts())
 
 
 def journey_reliability(
@@ -41,7 +40,7 @@ def journey_reliability(
     Journeys lead from each route's main terminal to every stop in reach. Starting from all stops
     multiplies the work and the result by the number of stops on a route.
     """
-    data = Dataset(spark, data_dir)
-    timetable = Timetable.from_text(data)
+    data = inputs(spark, data_dir)
+    timetable = data.timetable()
     origins = timetable.stops() if from_all_stops else journeys.main_terminals(timetable)
     return journeys.planned_against_achieved(data.facts(), timetable, origins)

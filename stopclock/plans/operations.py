@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.analytics import adherence, headways, runs, segments
-from stopclock.schedule.timetable import Timetable
-from stopclock.sources.dataset import Dataset
+from stopclock.plans.inputs import inputs
 
 
 def trip_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per trip and service date: where its delay began, peaked and ended."""
-    return runs.summarize_runs(Dataset(spark, data_dir).facts())
+    return runs.summarize_runs(inputs(spark, data_dir).facts())
 
 
 def chronic_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,44 +28,44 @@ def vehicle_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_delay_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop-to-stop segments on which each route loses or recovers time."""
-    return segments.time_lost_by_segment(Dataset(spark, data_dir).facts())
+    return segments.time_lost_by_segment(inputs(spark, data_dir).facts())
 
 
 def segment_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical speed between neighbouring stops, by hour."""
-    data = Dataset(spark, data_dir)
-    return segments.speeds_by_hour(data.facts(), Timetable.from_text(data).placed_stops())
+    data = inputs(spark, data_dir)
+    return segments.speeds_by_hour(data.facts(), data.timetable().placed_stops())
 
 
 def headway_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wait that riders faced at each stop beside the wait that was planned."""
-    return headways.waiting_times(Dataset(spark, data_dir).facts())
+    return headways.waiting_times(inputs(spark, data_dir).facts())
 
 
 def bus_bunching(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits at which a bus caught up with or overtook the one planned ahead of it."""
-    return headways.bunched_visits(Dataset(spark, data_dir).facts())
+    return headways.bunched_visits(inputs(spark, data_dir).facts())
 
 
 def running_time_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed end-to-end running times beside the timetable's, by route and start hour."""
-    data = Dataset(spark, data_dir)
-    return adherence.running_times(data.facts(), Timetable.from_text(data).stop_times())
+    data = inputs(spark, data_dir)
+    return adherence.running_times(data.facts(), data.timetable().stop_times())
 
 
 def trip_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled, observed, missed and unscheduled trips per route and date."""
-    data = Dataset(spark, data_dir)
-    return adherence.coverage(data.facts(), Timetable.from_text(data))
+    data = inputs(spark, data_dir)
+    return adherence.coverage(data.facts(), data.timetable())
 
 
 def delay_fill_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every timetabled stop of each observed trip, with the last delay known at it."""
-    data = Dataset(spark, data_dir)
-    return adherence.carry_delays_forward(data.facts(), Timetable.from_text(data).stop_times())
+    data = inputs(spark, data_dir)
+    return adherence.carry_delays_forward(data.facts(), data.timetable().stop_times())
 
 
 def route_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's branches and short turns, told by their stops, and their punctuality."""
-    data = Dataset(spark, data_dir)
-    return adherence.stop_patterns(data.facts(), Timetable.from_text(data))
+    data = inputs(spark, data_dir)
+    return adherence.stop_patterns(data.facts(), data.timetable())

@@ -3,55 +3,54 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.analytics import routes, stops
-from stopclock.schedule.timetable import Timetable
-from stopclock.sources.dataset import Dataset
+from stopclock.plans.inputs import inputs
 
 
 def route_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's punctuality by weekday and hour, over all history."""
-    return routes.weekly_profile(Dataset(spark, data_dir).facts())
+    return routes.weekly_profile(inputs(spark, data_dir).facts())
 
 
 def worst_routes_weekly(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
     """The least punctual routes of each week, with their names."""
-    data = Dataset(spark, data_dir)
-    return routes.least_punctual(data.facts(), Timetable.from_text(data).routes(), count)
+    data = inputs(spark, data_dir)
+    return routes.least_punctual(data.facts(), data.timetable().routes(), count)
 
 
 def network_otp_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily punctuality with subtotals: network, mode, route and direction."""
-    data = Dataset(spark, data_dir)
-    return routes.network_rollup(data.facts(), Timetable.from_text(data).routes())
+    data = inputs(spark, data_dir)
+    return routes.network_rollup(data.facts(), data.timetable().routes())
 
 
 def route_otp_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's rolling seven-day punctuality beside that of the week before."""
-    return routes.rolling_trend(Dataset(spark, data_dir).facts())
+    return routes.rolling_trend(inputs(spark, data_dir).facts())
 
 
 def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's arrival delays in one-minute bins, with cumulative shares."""
-    return routes.delay_distribution(Dataset(spark, data_dir).facts())
+    return routes.delay_distribution(inputs(spark, data_dir).facts())
 
 
 def route_day_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's daily median delay, flagged where it is far from the route's norm."""
-    return routes.unusual_days(Dataset(spark, data_dir).facts())
+    return routes.unusual_days(inputs(spark, data_dir).facts())
 
 
 def stop_otp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily punctuality at every stop, with its name and position."""
-    data = Dataset(spark, data_dir)
-    return stops.stop_days(data.facts(), Timetable.from_text(data).stops())
+    data = inputs(spark, data_dir)
+    return stops.stop_days(data.facts(), data.timetable().stops())
 
 
 def delay_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lateness on a map grid, smoothed over neighbouring cells."""
-    data = Dataset(spark, data_dir)
-    return stops.lateness_grid(data.facts(), Timetable.from_text(data).placed_stops())
+    data = inputs(spark, data_dir)
+    return stops.lateness_grid(data.facts(), data.timetable().placed_stops())
 
 
 def stop_clusters(spark: SparkSession, data_dir: str, *, walk_m: float = 150) -> DataFrame:
     """Stops merged into interchanges by short walks, with each interchange's punctuality."""
-    data = Dataset(spark, data_dir)
-    return stops.interchanges(data.facts(), Timetable.from_text(data).placed_stops(), walk_m)
+    data = inputs(spark, data_dir)
+    return stops.interchanges(data.facts(), data.timetable().placed_stops(), walk_m)

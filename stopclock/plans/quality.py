@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from stopclock import schemas
 from stopclock.analytics import adherence, monitoring
 from stopclock.operators.constraints import constraint_report
+from stopclock.plans.inputs import inputs
 from stopclock.schedule.quality import clock_faults, missing_ids
-from stopclock.schedule.timetable import Timetable
-from stopclock.sources.dataset import Dataset, text_spec
 
 
 def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each table, its nulls in required columns, its repeated keys and whether it passes."""
-    data = Dataset(spark, data_dir)
-    specs = (schemas.FACTS, schemas.POLL_LOG, *map(text_spec, schemas.SCHEDULE_FILES))
+    data = inputs(spark, data_dir)
+    specs = (schemas.FACTS, schemas.POLL_LOG, *map(schemas.text_spec, schemas.SCHEDULE_FILES))
     return reduce(
         DataFrame.unionByName, (constraint_report(data.read(spec), spec) for spec in specs)
     )
@@ -23,31 +22,31 @@ def constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids in the facts and the timetable that refer to nothing."""
-    data = Dataset(spark, data_dir)
+    data = inputs(spark, data_dir)
     return missing_ids(data.facts(), data.schedule_text)
 
 
 def timetable_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop times whose clocks are malformed, run backwards or are missing at a trip's ends."""
-    return clock_faults(Timetable.from_text(Dataset(spark, data_dir)).stop_times())
+    return clock_faults(inputs(spark, data_dir).timetable().stop_times())
 
 
 def timetable_delay_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the feed's delays agree with those worked out from the timetable."""
-    data = Dataset(spark, data_dir)
-    return adherence.audit_delays(data.facts(), Timetable.from_text(data).stop_times())
+    data = inputs(spark, data_dir)
+    return adherence.audit_delays(data.facts(), data.timetable().stop_times())
 
 
 def poll_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly availability, staleness and fetch latency of feed collection."""
-    return monitoring.hourly_uptime(Dataset(spark, data_dir).poll_log())
+    return monitoring.hourly_uptime(inputs(spark, data_dir).poll_log())
 
 
 def poll_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which no poll succeeded."""
-    return monitoring.outages(Dataset(spark, data_dir).poll_log())
+    return monitoring.outages(inputs(spark, data_dir).poll_log())
 
 
 def frozen_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times when polls succeeded but the publisher kept serving the same feed."""
-    return monitoring.frozen_spells(Dataset(spark, data_dir).poll_log())
+    return monitoring.frozen_spells(inputs(spark, data_dir).poll_log())

@@ -12,10 +12,10 @@ from stopclock.functions.parsing import parse_date
 from stopclock.functions.times import date_stamp, wall_time
 from stopclock.ingest import flatten
 from stopclock.ingest.validation import distinct_polls
+from stopclock.plans.inputs import inputs
 from stopclock.schedule.checks import readings, typed_rows
 from stopclock.schemas import CALENDAR, FACTS, SCHEDULE_FILES, VISIT_KEY, WEEKDAYS
 from stopclock.settings import IngestSettings
-from stopclock.sources.dataset import Dataset
 from stopclock.sources.snapshot_files import file_name
 
 ENTITY = ("snapshot_id", "entity_pos")
@@ -97,7 +97,7 @@ def stop_delay_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date folder and file name that each raw snapshot's time gives."""
     polled_at = wall_time("observed_ts")
-    return distinct_polls(Dataset(spark, data_dir).snapshots()).select(
+    return distinct_polls(inputs(spark, data_dir).snapshots()).select(
         "snapshot_id",
         date_stamp(polled_at).alias("archive_date"),
         file_name(polled_at).alias("archive_name"),
@@ -111,14 +111,14 @@ def early_late_flags(spark: SparkSession, data_dir: str) -> DataFrame:
         punctuality.is_early(delay).alias("is_early"),
         punctuality.is_late(delay).alias("is_late"),
     )
-    return Dataset(spark, data_dir).facts().select(*VISIT_KEY, delay, *flags)
+    return inputs(spark, data_dir).facts().select(*VISIT_KEY, delay, *flags)
 
 
 def service_day_slice(
     spark: SparkSession, data_dir: str, *, day: date = date(2024, 10, 23)
 ) -> DataFrame:
     """The visits behind one service date's summaries."""
-    return measured_on(Dataset(spark, data_dir).facts(), [day])
+    return measured_on(inputs(spark, data_dir).facts(), [day])
 
 
 def route_range_slice(
@@ -131,13 +131,13 @@ def route_range_slice(
 ) -> DataFrame:
     """The visits behind a report over a range of dates, for one route or for all."""
     route_ids = None if route_id is None else [route_id]
-    return visits_in_range(Dataset(spark, data_dir).facts(), start, end, route_ids)
+    return visits_in_range(inputs(spark, data_dir).facts(), start, end, route_ids)
 
 
 def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each service date, the day of its nightly run and the visits written after that day."""
     written, nightly_run = F.col("observed_at").cast("date"), F.date_add("service_date", 1)
-    days = Dataset(spark, data_dir).facts().groupBy("service_date")
+    days = inputs(spark, data_dir).facts().groupBy("service_date")
     return days.agg(
         nightly_run.alias("nightly_run_date"),
         F.min(written).alias("first_written_date"),
@@ -158,12 +158,12 @@ def numeric_casts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekdays of each calendar row as they are read: only 1 is true."""
-    text_rows = Dataset(spark, data_dir).schedule_text(CALENDAR)
+    text_rows = inputs(spark, data_dir).schedule_text(CALENDAR)
     return typed_rows(text_rows, CALENDAR).select("service_id", *WEEKDAYS)
 
 
 def _updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flatten.trip_updates(distinct_polls(Dataset(spark, data_dir).feeds()))
+    return flatten.trip_updates(distinct_polls(inputs(spark, data_dir).feeds()))
 
 
 def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,12 +171,12 @@ def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predictions(spark: SparkSession, data_dir: str, time_zone: str = "UTC") -> DataFrame:
-    feeds = distinct_polls(Dataset(spark, data_dir).feeds())
+    feeds = distinct_polls(inputs(spark, data_dir).feeds())
     return flatten.flatten(feeds, IngestSettings(time_zone=time_zone))
 
 
 def _readings(spark: SparkSession, data_dir: str, kinds: tuple[str, ...]) -> DataFrame:
-    data = Dataset(spark, data_dir)
+    data = inputs(spark, data_dir)
     parts = (
         readings(data.schedule_text(file), file, name)
         for file in SCHEDULE_FILES

@@ -2,9 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopclock.schedule.timetable import Timetable
+from stopclock.plans.inputs import inputs
 from stopclock.schemas import FEEDS, SNAPSHOTS
-from stopclock.sources.dataset import Dataset
 from stopclock.sources.warehouse import Warehouse
 from stopclock.streaming.alerts import DelayAlerts
 from stopclock.streaming.facts import LatestState, LiveHourlySummary, LiveIngest
@@ -16,41 +15,41 @@ from stopclock.streaming.sessions import VehicleSessions
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table that the live poll cycle builds from the raw snapshots."""
     return replay(
-        LiveIngest(Warehouse.scratch(spark)), Dataset(spark, data_dir).snapshots(), SNAPSHOTS
+        LiveIngest(Warehouse.scratch(spark)), inputs(spark, data_dir).snapshots(), SNAPSHOTS
     )
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest prediction for every stop visit, kept as keyed state."""
-    return replay(LatestState(Warehouse.scratch(spark)), Dataset(spark, data_dir).feeds(), FEEDS)
+    return replay(LatestState(Warehouse.scratch(spark)), inputs(spark, data_dir).feeds(), FEEDS)
 
 
 def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly summary, corrected after each batch as predictions are revised."""
     return replay(
-        LiveHourlySummary(Warehouse.scratch(spark)), Dataset(spark, data_dir).feeds(), FEEDS
+        LiveHourlySummary(Warehouse.scratch(spark)), inputs(spark, data_dir).feeds(), FEEDS
     )
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed, stale and empty polls in sliding windows of 15 minutes."""
-    return replay(FeedHealth(Warehouse.scratch(spark)), Dataset(spark, data_dir).feeds(), FEEDS)
+    return replay(FeedHealth(Warehouse.scratch(spark)), inputs(spark, data_dir).feeds(), FEEDS)
 
 
 def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each stretch in which a trip was predicted late."""
-    return replay(DelayAlerts(Warehouse.scratch(spark)), Dataset(spark, data_dir).feeds(), FEEDS)
+    return replay(DelayAlerts(Warehouse.scratch(spark)), inputs(spark, data_dir).feeds(), FEEDS)
 
 
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's spells in service."""
     return replay(
-        VehicleSessions(Warehouse.scratch(spark)), Dataset(spark, data_dir).feeds(), FEEDS
+        VehicleSessions(Warehouse.scratch(spark)), inputs(spark, data_dir).feeds(), FEEDS
     )
 
 
 def stream_unscheduled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live trips that the timetable doesn't explain, and why."""
-    data = Dataset(spark, data_dir)
-    job = UnscheduledTrips(Warehouse.scratch(spark), timetable=Timetable.from_text(data))
+    data = inputs(spark, data_dir)
+    job = UnscheduledTrips(Warehouse.scratch(spark), timetable=data.timetable())
     return replay(job, data.feeds(), FEEDS)

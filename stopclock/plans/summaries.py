@@ -9,32 +9,34 @@ from stopclock.analytics import aggregation, sketches, summaries
 from stopclock.ingest.flatten import flatten, latest_predictions
 from stopclock.ingest.upsert import import_facts, upsert_predictions
 from stopclock.ingest.validation import distinct_polls
+from stopclock.plans.inputs import inputs
 from stopclock.settings import OnTimeWindow
-from stopclock.sources.dataset import Dataset
 from stopclock.sources.feed_codec import decode_snapshots
 from stopclock.sources.warehouse import Warehouse
 
 
 def daily_route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return how punctual each route was on each service date."""
-    return _stored_days(Dataset(spark, data_dir).facts())
+    return _stored_days(inputs(spark, data_dir).facts())
 
 
 def hourly_route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return how punctual each route was in each hour of each service date."""
     table = Warehouse.scratch(spark).hourly_summary
-    table.overwrite_partitions(summaries.summarize_hours(Dataset(spark, data_dir).facts()))
+    table.overwrite_partitions(summaries.summarize_hours(inputs(spark, data_dir).facts()))
     return table.read()
 
 
 def daily_aggregation(
-    spark: SparkSession, data_dir: str, *, today: date = date(
-        2024, 10, 24
-    ), target: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    today: date = date(2024, 10, 24),
+    target: date | None = None,
 ) -> DataFrame:
     """The nightly job: rebuild and count one date's summaries, by default yesterday's."""
     dates = aggregation.dates_to_aggregate(today, target)
-    return aggregation.aggregate(Warehouse.scratch(spark), Dataset(spark, data_dir).facts(), dates)
+    return aggregation.aggregate(Warehouse.scratch(spark), inputs(spark, data_dir).facts(), dates)
 
 
 def backfill(
@@ -47,7 +49,7 @@ def backfill(
 ) -> DataFrame:
     """Rebuild and count the summaries of a range of dates, by default up to yesterday."""
     dates = aggregation.dates_to_aggregate(today, start=start, end=end)
-    return aggregation.aggregate(Warehouse.scratch(spark), Dataset(spark, data_dir).facts(), dates)
+    return aggregation.aggregate(Warehouse.scratch(spark), inputs(spark, data_dir).facts(), dates)
 
 
 def backfill_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,7 @@ def route_otp(
     extra_route: str = "no-such-route",
 ) -> DataFrame:
     """On-time performance over a range of dates, for every route in the facts and one more id."""
-    facts = Dataset(spark, data_dir).facts()
+    facts = inputs(spark, data_dir).facts()
     routes = facts.select("route_id").union(spark.range(1).select(F.lit(extra_route)))
     return summaries.route_performance(facts, routes, start, end)
 
@@ -74,23 +76,23 @@ def threshold_change_impact(
 ) -> DataFrame:
     """What another on-time window would do to each route's daily figures."""
     return summaries.restate_punctuality(
-        Dataset(spark, data_dir).facts(), OnTimeWindow(early, late)
+        inputs(spark, data_dir).facts(), OnTimeWindow(early, late)
     )
 
 
 def summary_rebuild_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return daily summaries made from the raw snapshots alone."""
-    feeds = decode_snapshots(distinct_polls(Dataset(spark, data_dir).snapshots()))
+    feeds = decode_snapshots(distinct_polls(inputs(spark, data_dir).snapshots()))
     return _stored_days(latest_predictions(flatten(feeds)))
 
 
 def summary_refresh_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the decoded feeds into summarised facts, and refresh only the dates that they touch."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    data, warehouse = inputs(spark, data_dir), Warehouse.scratch(spark)
     imported = import_facts(warehouse.facts, data.facts())
-    aggregation.replace_summaries(warehouse, warehouse.facts.read(), imported.service_dates)
+    aggregation.replace_summaries(warehouse, warehouse.facts.read(), imported)
 
-    touched = upsert_predictions(warehouse.facts, flatten(data.feeds())).service_dates
+    touched = upsert_predictions(warehouse.facts, flatten(data.feeds()))
     aggregation.replace_summaries(warehouse, warehouse.facts.read_partitions(touched), touched)
     return warehouse.daily_summary.read().withColumn("refreshed", summaries.is_on(touched))
 
@@ -113,5 +115,5 @@ def _stored_days(facts: DataFrame) -> DataFrame:
 
 def _stored_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Warehouse.scratch(spark).table(sketches.DAILY_SKETCHES)
-    table.overwrite_partitions(sketches.sketch_days(Dataset(spark, data_dir).facts()))
+    table.overwrite_partitions(sketches.sketch_days(inputs(spark, data_dir).facts()))
     return table.read()

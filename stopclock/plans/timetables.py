@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stopclock import schemas
+from stopclock.plans.inputs import inputs
 from stopclock.schedule import refresh, service
 from stopclock.schedule.diff import changes_between_editions
 from stopclock.schedule.downloads import Downloads, scan_text
-from stopclock.schedule.timetable import Timetable
 from stopclock.schemas import TableSpec
-from stopclock.sources.dataset import Dataset
 from stopclock.sources.schedule_files import unpack_archives
 from stopclock.sources.warehouse import Warehouse
 from stopclock.workspace import checkpoint, new_folder
@@ -16,34 +15,34 @@ from stopclock.workspace import checkpoint, new_folder
 
 def schedule_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every downloaded timetable into the six typed tables, and report on each file."""
-    downloads = Downloads.from_archives(Dataset(spark, data_dir).schedule_archives())
+    downloads = Downloads.from_archives(inputs(spark, data_dir).schedule_archives())
     return refresh.refresh_schedule(Warehouse.scratch(spark), downloads)
 
 
 def schedule_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each agency's stored tables after all loads, and the download they came from."""
     warehouse = Warehouse.scratch(spark)
-    downloads = Downloads.from_archives(Dataset(spark, data_dir).schedule_archives())
+    downloads = Downloads.from_archives(inputs(spark, data_dir).schedule_archives())
     refresh.refresh_schedule(warehouse, downloads)
     return refresh.stored_row_counts(warehouse, downloads)
 
 
 def schedule_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract every downloaded zip into a folder of its own, and list its members."""
-    archives = Dataset(spark, data_dir).schedule_archives()
+    archives = inputs(spark, data_dir).schedule_archives()
     return checkpoint(unpack_archives(archives, new_folder(spark, "unpacked")))
 
 
 def schedule_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop file of every downloaded zip, as text. Files that don't parse are logged."""
-    records, _ = scan_text(Dataset(spark, data_dir).schedule_archives(), schemas.STOPS)
+    records, _ = scan_text(inputs(spark, data_dir).schedule_archives(), schemas.STOPS)
     return records
 
 
 def schedule_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each edition of an agency's timetable added, removed or changed."""
     return changes_between_editions(
-        Downloads.from_archives(Dataset(spark, data_dir).schedule_archives())
+        Downloads.from_archives(inputs(spark, data_dir).schedule_archives())
     )
 
 
@@ -79,14 +78,14 @@ def load_calendar_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates on which each service runs."""
-    return service.service_dates(Timetable.from_text(Dataset(spark, data_dir)))
+    return service.service_dates(inputs(spark, data_dir).timetable())
 
 
 def scheduled_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Planned trips, stop visits, service time and span of service per route and date."""
-    return service.service_levels(Timetable.from_text(Dataset(spark, data_dir)))
+    return service.service_levels(inputs(spark, data_dir).timetable())
 
 
 def _load(spark: SparkSession, data_dir: str, file: TableSpec) -> DataFrame:
-    text_rows = Dataset(spark, data_dir).schedule_text(file)
+    text_rows = inputs(spark, data_dir).schedule_text(file)
     return refresh.load_text_rows(Warehouse.scratch(spark), file, text_rows)

@@ -17,9 +17,8 @@ def changes_between_editions(downloads: Downloads) -> DataFrame:
     Rows are compared as typed values, so layout and quoting never make a change. They are matched
     one by one, which needs neither a hash nor a list of a trip's stop times.
     """
-    records = downloads.records.where(
-        F.col("verdict").isNull() & F.col("table_name").isin([file.name for file in COMPARED_FILES])
-    ).select(
+    is_compared = F.col("table_name").isin([file.name for file in COMPARED_FILES])
+    records = downloads.records.where(F.col("verdict").isNull() & is_compared).select(
         F.col("archive_id").alias("file_id"),
         "table_name",
         per_file(lambda file: record_text(file)[file.key[0]], COMPARED_FILES).alias("entity_id"),

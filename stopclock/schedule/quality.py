@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from stopclock import schemas
 from stopclock.functions.parsing import has_text, parse_clock
 from stopclock.operators.ordered import ordered_groups
-from stopclock.schemas import TableSpec
-from stopclock.sources.dataset import text_spec
+from stopclock.schemas import TableSpec, text_spec
 
 # The columns in which each timetable file defines ids, and those in which it refers to them.
 DEFINED_IDS = (
@@ -56,9 +55,8 @@ def clock_faults(stop_times: DataFrame) -> DataFrame:
         "untimed_end": is_end & arrives.isNull() & leaves.isNull(),
     }
     found = F.explode(F.array(*(F.when(applies, name) for name, applies in faults.items())))
-    return in_order.rows.select("trip_id", "stop_sequence", found.alias("fault"), "stop_id").where(
-        F.col("fault").isNotNull()
-    )
+    judged = in_order.rows.select("trip_id", "stop_sequence", found.alias("fault"), "stop_id")
+    return judged.dropna(subset="fault")
 
 
 def missing_ids(facts: DataFrame, text_of: Callable[[TableSpec], DataFrame]) -> DataFrame:
@@ -81,6 +79,5 @@ def missing_ids(facts: DataFrame, text_of: Callable[[TableSpec], DataFrame]) ->
 
 def _ids(rows: DataFrame, spec: TableSpec, columns: Sequence[str]) -> DataFrame:
     named = rows.select(F.lit(spec.name).alias("table_name"), *columns)
-    return named.unpivot("table_name", list(columns), "column_name", "id").where(
-        has_text(F.col("id"))
-    )
+    ids = named.unpivot("table_name", list(columns), "column_name", "id")
+    return ids.where(has_text(F.col("id")))

@@ -60,15 +60,11 @@ def stored_row_counts(warehouse: Warehouse, downloads: Downloads) -> DataFrame:
     ``is_latest`` is false where a table is left over from an earlier download, or never came.
     """
     agency_table = ["agency_id", "table_name"]
-    stored = reduce(
-        DataFrame.unionByName,
-        (
-            warehouse.schedule(file).read().select(
-                "agency_id", F.lit(file.name).alias("table_name")
-            )
-            for file in SCHEDULE_FILES
-        ),
+    tables = (
+        warehouse.schedule(file).read().select("agency_id", F.lit(file.name).alias("table_name"))
+        for file in SCHEDULE_FILES
     )
+    stored = reduce(DataFrame.unionByName, tables)
     expected = latest_per_key(downloads.editions, ["agency_id"], DOWNLOAD_ORDER).select(
         "agency_id",
         F.explode(F.lit([file.name for file in SCHEDULE_FILES])).alias("table_name"),

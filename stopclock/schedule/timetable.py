@@ -11,7 +11,6 @@ from stopclock import schemas
 from stopclock.functions.geo import is_position
 from stopclock.schedule.checks import sound_rows
 from stopclock.schemas import TableSpec
-from stopclock.sources.dataset import Dataset
 from stopclock.sources.warehouse import Warehouse, agency_bucket
 
 
@@ -22,9 +21,9 @@ class Timetable:
     load: Callable[[TableSpec], DataFrame]
 
     @classmethod
-    def from_text(cls, dataset: Dataset) -> Self:
-        """The timetable in a dataset's text tables, without the rows that have a problem."""
-        return cls(lambda file: sound_rows(dataset.schedule_text(file), file))
+    def from_text(cls, text_of: Callable[[TableSpec], DataFrame]) -> Self:
+        """A timetable from each file's text rows, without those that have a problem."""
+        return cls(lambda file: sound_rows(text_of(file), file))
 
     @classmethod
     def stored(cls, warehouse: Warehouse, agency_id: str) -> Self:

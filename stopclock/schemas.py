@@ -118,7 +118,9 @@ POLL_LOG = TableSpec(
 )
 
 STORED_POLL_LOG = replace(
-    POLL_LOG, columns={**POLL_LOG.columns, "snapshot_id": "bigint"}, sort_by=("poll_id",)
+    POLL_LOG,
+    columns={**POLL_LOG.columns, "snapshot_id": "bigint", "poll_week": "date"},
+    partition_by="poll_week",
 )
 
 DAILY_SUMMARY = TableSpec(
@@ -242,3 +244,8 @@ CALENDAR_DATES = TableSpec(
 
 # The files of a GTFS timetable, in the order in which they are loaded.
 SCHEDULE_FILES = (ROUTES, STOPS, TRIPS, STOP_TIMES, CALENDAR, CALENDAR_DATES)
+
+
+def text_spec(file: TableSpec) -> TableSpec:
+    """The table that holds a timetable file's records as untyped text."""
+    return replace(file, name=f"{file.name}_txt", columns=dict.fromkeys(file.columns, "string"))

@@ -67,6 +67,10 @@ class Table:
         others = self.read_partitions(partitions).join(groups, groups.columns, "left_anti")
         self.replace_partitions(others.unionByName(rows), partitions)
 
+    def compact(self, partitions: Partitions) -> None:
+        """Rewrite partitions that grew by many small appends into few files."""
+        self.overwrite_partitions(self.read_partitions(partitions))
+
     def partitions_of(self, rows: DataFrame) -> Partitions:
         """The partitions that rows belong to."""
         return sorted(row[0] for row in rows.select(self.spec.partition_by).distinct().collect())

@@ -91,9 +91,8 @@ class DelayAlerts(StreamJob):
             .join(runs, list(RUN_KEY), "left_semi")
             .distinct()
         )
-        self.warehouse.table(ALERTS).replace_groups(
-            alerts_from(history, self.settings.window), runs
-        )
+        alerts = alerts_from(history, self.settings.window)
+        self.warehouse.table(ALERTS).replace_groups(alerts, runs)
 
     def result(self) -> DataFrame:
         return self.warehouse.table(ALERTS).read()

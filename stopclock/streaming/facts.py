@@ -1,16 +1,19 @@
 """Streams that keep the latest prediction of every stop visit, and a summary of those."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from stopclock.analytics.summaries import summarize_hours
 from stopclock.ingest.archive import FeedArchive
-from stopclock.ingest.cycle import ingest
+from stopclock.ingest.cycle import run_cycle
 from stopclock.ingest.flatten import flatten
-from stopclock.ingest.upsert import upsert_predictions
+from stopclock.ingest.upsert import DeferredUpserts, upsert_predictions
 from stopclock.schemas import FACTS, PREDICTION_ORDER, VISIT_KEY, TableSpec
+from stopclock.settings import POLL_INTERVAL_SECONDS
 from stopclock.streaming.job import BatchLog, StreamJob
 
 VISIT_UPDATES = TableSpec("visit_updates", {**FACTS.columns, "snapshot_id": "bigint"}, VISIT_KEY)
@@ -22,19 +25,42 @@ class LiveIngest(StreamJob):
 
     A poll that lands late doesn't replace what a newer one wrote. With an ``archive``, payloads
     are kept there before they are decoded.
+
+    Each merge rewrites the service dates that it touches. Where a day is too large to rewrite with
+    every batch, raise ``merge_every``: the fact table then lags by fewer than that many batches,
+    while ``result`` stays current.
     """
 
     name = "ingest"
 
     archive: FeedArchive | None = None
+    merge_every: int = 1
+
+    def start(
+        self, polls: DataFrame, interval_seconds: int | None = POLL_INTERVAL_SECONDS
+    ) -> StreamingQuery:
+        # The last run may have used a ring of another size, whose slots would now be overwritten.
+        self.flush()
+        return super().start(polls, interval_seconds)
+
+    def flush(self) -> None:
+        """Bring the fact table up to date while the stream isn't running."""
+        self._deferred().flush()
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         if self.archive:
             self.archive.add(batch)
-        ingest(self.warehouse, batch, self.settings, keep_newer=True)
+        if self.merge_every == 1:
+            store = partial(upsert_predictions, self.warehouse.facts, keep_newer=True)
+        else:
+            store = partial(self._deferred().add, batch_id=batch_id)
+        run_cycle(batch, store, self.warehouse.poll_log, self.settings)
 
     def result(self) -> DataFrame:
-        return self.warehouse.facts.read().select(*FACTS.columns)
+        return self._deferred().current_facts().select(*FACTS.columns)
+
+    def _deferred(self) -> DeferredUpserts:
+        return DeferredUpserts(self.warehouse, self.merge_every)
 
 
 class LatestState(StreamJob):
@@ -68,13 +94,9 @@ class LiveHourlySummary(StreamJob):
     name = "hourly_summary"
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        facts = self.warehouse.facts
-        dates = upsert_predictions(
-            facts, flatten(batch, self.settings), keep_newer=True
-        ).service_dates
-        self.warehouse.hourly_summary.replace_partitions(
-            summarize_hours(facts.read_partitions(dates)), dates
-        )
+        facts, hourly = self.warehouse.facts, self.warehouse.hourly_summary
+        dates = upsert_predictions(facts, flatten(batch, self.settings), keep_newer=True)
+        hourly.replace_partitions(summarize_hours(facts.read_partitions(dates)), dates)
 
     def result(self) -> DataFrame:
         return self.warehouse.hourly_summary.read()

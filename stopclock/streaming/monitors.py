@@ -105,10 +105,8 @@ class UnscheduledTrips(StreamJob):
             .when(~F.col("is_running"), "not_running")
             .when(~F.col("route_id").eqNullSafe(F.col("scheduled_route_id")), "other_route")
         )
-        findings = with_schedule(batch, self.timetable).withColumn("reason", reason)
-        BatchLog(self.warehouse, UNEXPLAINED_TRIPS).write(
-            findings.dropna(subset="reason"), batch_id
-        )
+        trips = with_schedule(batch, self.timetable).withColumn("reason", reason)
+        BatchLog(self.warehouse, UNEXPLAINED_TRIPS).write(trips.dropna(subset="reason"), batch_id)
 
     def result(self) -> DataFrame:
         findings = BatchLog(self.warehouse, UNEXPLAINED_TRIPS).current()

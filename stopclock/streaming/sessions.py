@@ -46,6 +46,7 @@ class VehicleSessions(StreamJob):
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         seen = F.unix_micros("observed_ts")
+        late = is_late(F.col("arrival_delay"), self.settings.window)
         sightings = (
             flatten(batch, self.settings)
             .where(has_text(F.col("vehicle_id")))
@@ -55,17 +56,14 @@ class VehicleSessions(StreamJob):
                 F.max(seen).alias("last_micros"),
                 F.count_distinct("snapshot_id").alias("polls"),
                 F.count("*").alias("stop_rows"),
-                F.count_if(
-                    is_late(F.col("arrival_delay"), self.settings.window)
-                ).alias("late_rows"),
+                F.count_if(late).alias("late_rows"),
             )
         )
         BatchLog(self.warehouse, SIGHTINGS).write(sightings, batch_id)
 
     def result(self) -> DataFrame:
-        slots = BatchLog(
-            self.warehouse, SIGHTINGS
-        ).entries().groupBy(*SIGHTINGS.key).agg(*_merged())
+        sightings = BatchLog(self.warehouse, SIGHTINGS).entries()
+        slots = sightings.groupBy(*SIGHTINGS.key).agg(*_merged())
         # However often a vehicle is seen, it has only one row per slot in this window.
         in_time_order = Window.partitionBy("vehicle_id").orderBy("slot")
         silence = F.col("first_micros") - F.lag("last_micros").over(in_time_order)

@@ -14,8 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stopclock import schemas
-from stopclock.schemas import TableSpec
-from stopclock.sources.dataset import text_spec
+from stopclock.schemas import TableSpec, text_spec
 
 MONDAY = date(2024, 10, 7)
 EIGHT = datetime(2024, 10, 7, 8)

@@ -55,9 +55,8 @@ def _facts(dice: Dice) -> list[dict]:
 
 def _run(dice: Dice, trip_id: str, day: date) -> list[dict]:
     route_id, vehicle_id = Dice(trip_id).choice(ROUTES), dice.choice(VEHICLES)
-    start = datetime(day.year, day.month, day.day, 6, 50) + timedelta(
-        minutes=dice.randrange(0, 120, 5)
-    )
+    start = datetime(day.year, day.month, day.day, 6, 50)
+    start += timedelta(minutes=dice.randrange(0, 120, 5))
     rows = []
     for sequence, stop_id in enumerate(_stops_of(trip_id)):
         arrives = start + timedelta(seconds=120 * sequence + dice.choice([0, 0, 0.25, 59.75, -150]))
@@ -95,12 +94,10 @@ def _stops_of(trip_id: str) -> list[str]:
 
 def _logged_poll(dice: Dice, poll_id: int) -> dict:
     before_midnight = datetime(2024, 10, 10, 21)
-    polled_at = before_midnight + timedelta(
-        seconds=150 * dice.randrange(150) + dice.rarely(0, [0.5])
-    )
-    header_time = polled_at.replace(microsecond=0) - timedelta(
-        seconds=dice.choice([0, 300, 301, 600])
-    )
+    seconds = 150 * dice.randrange(150) + dice.rarely(0, [0.5])
+    polled_at = before_midnight + timedelta(seconds=seconds)
+    age = timedelta(seconds=dice.choice([0, 300, 301, 600]))
+    header_time = polled_at.replace(microsecond=0) - age
     return {
         "poll_id": poll_id,
         "polled_at": polled_at,
@@ -112,9 +109,8 @@ def _logged_poll(dice: Dice, poll_id: int) -> dict:
 
 
 def _feed(dice: Dice, snapshot_id: int) -> dict:
-    at = CLOCKS_GO_BACK + 900 * dice.choice(
-        [-9, -6, -4, -1, 0, 0, 1, 3, 6]
-    ) + dice.choice([0, 0, 0, 0.5])
+    quarter_hours = dice.choice([-9, -6, -4, -1, 0, 0, 1, 3, 6])
+    at = CLOCKS_GO_BACK + 900 * quarter_hours + dice.choice([0, 0, 0, 0.5])
     header_time = dice.rarely(int(at) - dice.choice([-10, 0, 300, 301]), [None, int(at) * 1000])
     return feed(
         snapshot_id,

@@ -29,7 +29,12 @@ def test_from_landed_files_to_a_route_report(spark, warehouse, tmp_path):
     report, dates = str(tmp_path / "report"), ["--start", "2024-10-01", "--end", "2024-10-07"]
     assert main(["route-otp", "R1", *stored, *dates, "--output", report]) == 0
     assert_rows(spark.read.parquet(report), [("R1", 2, 1, 50.0, 150.0, 150.0, 195.0)])
+
+    assert main(["maintain", *stored, "--today", "2024-10-08", "--retention-days", "0"]) == 0
+    assert main(["maintain", *stored, "--today", "2024-10-14"]) == 0
     assert main(["check", *stored]) == 0
+    for name, rows in {"stop_otp": 2, "poll_uptime": 1, "feed_flatten": 2}.items():
+        assert named_queries()[name](spark, warehouse.root).count() == rows
 
 
 def test_a_batch_ingest_on_top_of_imported_history(spark, warehouse, small_dir):
@@ -64,8 +69,7 @@ def test_loading_timetables_and_watching_trips_against_one(spark, warehouse, tmp
 
 def test_listing_and_running_queries(spark, small_dir, capsys):
     assert main(["list"]) == 0
-    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(
-        named_queries()
-    )
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
+    assert listed == list(named_queries())
     assert main(["query", "route_otp", small_dir]) == 0
     assert "no-such-route" in capsys.readouterr().out

@@ -1,6 +1,7 @@
 """Properties that matter on a cluster: plan shapes, and where working files go."""
 
 import re
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,8 +11,8 @@ from stopclock.analytics.summaries import route_performance, summarize_days
 from stopclock.ingest.flatten import flatten, latest_predictions
 from stopclock.ingest.upsert import import_facts
 from stopclock.operators.sizing import sized
+from stopclock.plans.inputs import inputs
 from stopclock.schemas import FACTS
-from stopclock.sources.dataset import Dataset
 from stopclock.sources.files import OwnFolder
 from stopclock.workspace import SHARED_FOLDER_SETTING, shared_folder, staged
 from tests.builders import MONDAY, fact, frame
@@ -32,24 +33,23 @@ def operators_in(plan: str) -> list[str]:
 
 
 def test_flattening_needs_neither_a_shuffle_nor_python(spark, small_dir, plan_of):
-    operators = operators_in(plan_of(flatten(Dataset(spark, small_dir).feeds())))
+    operators = operators_in(plan_of(flatten(inputs(spark, small_dir).feeds())))
     assert set(operators) <= {"Scan", "ColumnarToRow", "Filter", "Project", "Generate"}
 
 
 def test_superseded_predictions_are_dropped_before_the_shuffle(spark, small_dir, plan_of):
     operators = operators_in(
-        plan_of(latest_predictions(flatten(Dataset(spark, small_dir).feeds())))
+        plan_of(latest_predictions(flatten(inputs(spark, small_dir).feeds())))
     )
     assert operators.count("Exchange") == 1
     assert operators.index("WindowGroupLimit") < operators.index("Exchange")
 
 
-def test_the_daily_summary_scans_once_and_only_what_it_needs(spark, small_dir, plan_of):
-    plan = plan_of(summarize_days(Dataset(spark, small_dir).facts()))
-    operators = operators_in(plan)
-    assert operators.count("Scan") == 1
-    assert operators.index("HashAggregate") < operators.index("Exchange")
-    assert "PushedFilters: [IsNotNull(arrival_delay)]" in plan
+def test_the_daily_summary_reads_little_and_aggregates_before_shuffling(spark, small_dir, plan_of):
+    plan = plan_of(summarize_days(inputs(spark, small_dir).facts()))
+    shuffled = {before for before, after in pairwise(operators_in(plan)) if after == "Exchange"}
+    assert shuffled == {"HashAggregate", "ObjectHashAggregate"}
+    assert plan.count("PushedFilters: [IsNotNull(arrival_delay)") == plan.count("ReadSchema")
     assert "predicted_arrival" not in plan
 
 

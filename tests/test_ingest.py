@@ -91,10 +91,8 @@ def test_an_upsert_replaces_whole_rows_and_only_touched_dates(spark, warehouse):
     revised = entity(stop_update(delay=9), stop_update(delay=None), stop_update("B"), route_id="R2")
 
     for _ in range(2):
-        upserted = upsert_predictions(
-            facts, predictions(spark, feed(1, revised, at=EIGHT_EPOCH - DAY))
-        )
-        assert (upserted.visits, upserted.service_dates) == (2, [MONDAY])
+        older_poll = predictions(spark, feed(1, revised, at=EIGHT_EPOCH - DAY))
+        assert upsert_predictions(facts, older_poll) == [MONDAY]
         assert_rows(
             facts.read_partitions([MONDAY]).select(
                 "trip_id", "stop_id", "route_id", "arrival_delay"
@@ -104,7 +102,7 @@ def test_an_upsert_replaces_whole_rows_and_only_touched_dates(spark, warehouse):
     assert files_in(facts.partition_path(sunday)) == untouched != set()
 
     stored = files_in(facts.path)
-    assert upsert_predictions(facts, predictions(spark, feed(2))).visits == 0
+    assert upsert_predictions(facts, predictions(spark, feed(2))) == []
     assert files_in(facts.path) == stored
 
 
@@ -138,7 +136,7 @@ def test_the_cycle_applies_its_settings_warns_and_can_be_repeated(spark, warehou
         with caplog.at_level(logging.WARNING):
             report = ingest(warehouse, frame(spark, SNAPSHOTS, polls), settings)
         assert report == IngestReport(
-            polls=2, stale_polls=1, visits_written=1, service_dates=[MONDAY]
+            polls=2, failed_polls=1, stale_polls=1, stop_rows=1, service_dates=[MONDAY]
         )
         assert_rows(warehouse.facts.read().select("hour_of_day", "is_on_time"), [(17, False)])
         logged = warehouse.poll_log.read().select("poll_id", "snapshot_id", "trip_updates_count")
@@ -165,9 +163,8 @@ def test_summaries_rebuilt_from_raw_equal_those_of_the_latest_rows(spark, sample
 def test_the_sample_log_grows_by_its_health_rows(spark, sample_dir, decoded_dir, as_if_large):
     health = sorted(rows_of(feeds.poll_health(spark, sample_dir)), key=lambda row: (row[1], row[0]))
     with connect(decoded_dir) as connection:
-        counts = connection.sql(statement("feed_flatten")).aggregate(
-            "snapshot_id, count(*)"
-        ).fetchall()
+        flattened = connection.sql(statement("feed_flatten"))
+        counts = flattened.aggregate("snapshot_id, count(*)").fetchall()
     assert {row[0]: row[3] for row in health if row[2] == "ok" and row[3]} == dict(counts)
 
     stored = [

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from stopclock.models.retiming import propose_stop_times, score_proposal
 from stopclock.plans import learned
-from stopclock.schedule.timetable import Timetable
+from stopclock.plans.inputs import inputs
 from stopclock.schemas import FACTS, VISIT_KEY
-from stopclock.sources.dataset import Dataset
 from stopclock.workspace import checkpoint
 from tests.brute_force import grouped, runs_of
 from tests.builders import EIGHT, MONDAY, fact, read_rows, run, timetable_text, write_dataset
@@ -68,9 +67,9 @@ def test_delays_ahead_beat_no_change_without_seeing_later_stops(spark, sample_di
     assert model < 0.8 * baseline
 
     changed = [
-        delayed(row) if row["service_date"] > LAST_TRAINING_DAY and row[
-            "stop_sequence"
-        ] > 5 else row
+        delayed(row)
+        if row["service_date"] > LAST_TRAINING_DAY and row["stop_sequence"] > 5
+        else row
         for row in facts
     ]
     again = learned.arrival_delay_model(spark, write_dataset(tmp_path, stop_delay_events=changed))
@@ -119,9 +118,8 @@ def test_forecasts_beat_the_network_mean_without_seeing_their_week(
     found = learned.route_otp_forecast(spark, sample_dir)
     assert_rows(found.drop("forecast_percentage"), expected)
     actual, forecast = np.array([row[2:] for row in rows_of(found.dropna())]).T
-    assert np.mean(abs(actual - forecast)) < 0.9 * np.mean(
-        abs(actual - on_time_percentage(history))
-    )
+    baseline_error = np.mean(abs(actual - on_time_percentage(history)))
+    assert np.mean(abs(actual - forecast)) < 0.9 * baseline_error
 
     again = learned.route_otp_forecast(spark, write_dataset(tmp_path, stop_delay_events=history))
     assert_rows(again.drop("actual_percentage"), found.drop("actual_percentage"), tolerance=0)
@@ -229,9 +227,9 @@ def test_retiming_adds_time_only_as_far_as_the_layover_allows(spark, tmp_path):
 
 
 def test_retiming_raises_punctuality_on_held_out_dates(spark, sample_dir):
-    data, is_training = Dataset(spark, sample_dir), F.col("service_date") <= LAST_TRAINING_DAY
+    data, is_training = inputs(spark, sample_dir), F.col("service_date") <= LAST_TRAINING_DAY
     proposal = checkpoint(
-        propose_stop_times(data.facts().where(is_training), Timetable.from_text(data))
+        propose_stop_times(data.facts().where(is_training), data.timetable())
     )
     scored = score_proposal(proposal, data.facts().where(~is_training)).toPandas()
     gained = scored.proposed_on_time_count.sum() - scored.on_time_count.sum()

@@ -6,9 +6,8 @@ import pytest
 
 from stopclock.analytics.journeys import JourneySettings, main_terminals, planned_against_achieved
 from stopclock.plans import network
-from stopclock.schedule.timetable import Timetable
+from stopclock.plans.inputs import inputs
 from stopclock.schemas import FACTS
-from stopclock.sources.dataset import Dataset
 from tests import brute_force
 from tests.builders import MONDAY, read_rows, run, timetable_text, write_dataset
 from tests.comparison import assert_rows
@@ -54,8 +53,8 @@ def test_a_late_feeder_costs_the_connection_across_the_street(spark, tmp_path):
         for visit in run(trip_id, calls, MONDAY + timedelta(days=offset))
     ]
     tables = timetable_text(plan, latitudes)
-    data = Dataset(spark, write_dataset(tmp_path, stop_delay_events=facts, **tables))
-    timetable = Timetable.from_text(data)
+    data = inputs(spark, write_dataset(tmp_path, stop_delay_events=facts, **tables))
+    timetable = data.timetable()
     assert_rows(main_terminals(timetable), [("C",)])
 
     origins = timetable.stops().where("stop_id = 'A'")

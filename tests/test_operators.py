@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stopclock.operators.constraints import ConstraintViolation, require_constraints
 from stopclock.operators.graphs import connected_components, shortest_paths
 from stopclock.operators.intervals import overlapping_periods
-from stopclock.operators.ordered import PIECE, ordered_groups
+from stopclock.operators.ordered import IN_CUT_GROUP, PIECE, ordered_groups
 from stopclock.operators.proximity import nearby_pairs, proximity_clusters
 from stopclock.schemas import FACTS
 from tests import brute_force
@@ -66,14 +66,20 @@ def test_cut_groups_give_the_results_of_a_plain_window(spark, as_if_large):
 def test_a_group_with_a_third_of_the_rows_is_cut_and_small_ones_are_not(spark):
     key = F.when(F.col("id") < 1_000_000, -1).otherwise(F.floor(F.col("id") / 50))
     rows = spark.range(3_000_000).withColumn("key", key)
-    pieces = ordered_groups(
-        rows, ["key"], ["id"]
-    ).frame.dropna().groupBy("key", PIECE).count().collect()
+    cut_rows = ordered_groups(rows, ["key"], ["id"]).frame.where(IN_CUT_GROUP)
+    pieces = cut_rows.groupBy("key", PIECE).count().collect()
     assert {piece.key for piece in pieces} == {-1}
     assert max(piece["count"] for piece in pieces) < 350_000
     assert not ordered_groups(rows.where("key >= 0"), ["key"], ["id"]).is_cut
 
 
+def test_one_order_over_all_rows_with_thousands_of_cuts(spark, as_if_large):
+    ordered = ordered_groups(spark.range(60_000), [], ["id"])
+    assert ordered.frame.agg(F.max(PIECE)).first()[0] > 10_000
+    rows = ordered.with_rank("rank").with_previous("previous", "id").rows
+    assert rows.where("rank = id + 1 AND previous.id = id - 1").count() == 59_999
+
+
 def test_overlaps_among_periods_of_very_different_lengths(spark):
     dice = Random(2)
     starts = [dice.randrange(-3000, 3000, 8) for _ in range(150)]

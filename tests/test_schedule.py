@@ -11,8 +11,7 @@ from stopclock.schedule.diff import COMPARED_FILES, changes_between_editions
 from stopclock.schedule.downloads import Downloads, scan_text
 from stopclock.schedule.refresh import load_text_rows, refresh_schedule
 from stopclock.schedule.timetable import Timetable
-from stopclock.schemas import ROUTES, SCHEDULE_ARCHIVES, SCHEDULE_FILES, STOPS
-from stopclock.sources.dataset import text_spec
+from stopclock.schemas import ROUTES, SCHEDULE_ARCHIVES, SCHEDULE_FILES, STOPS, text_spec
 from stopclock.sources.schedule_files import MALFORMED, PARSED, folder_records, unpack_archives
 from tests import brute_force
 from tests.builders import TIMETABLE, download, frame, read_rows, zipped
@@ -192,9 +191,8 @@ def test_layout_and_spelling_of_numbers_are_no_change(spark):
 def test_manifest_and_stop_text_of_the_sample(spark, sample_dir):
     manifest, stops = [], []
     for row in read_rows(sample_dir, SCHEDULE_ARCHIVES):
-        id, agency_id, archive = row["archive_id"], row["agency_id"], brute_force.open_zip(
-            row["payload"]
-        )
+        id, agency_id = row["archive_id"], row["agency_id"]
+        archive = brute_force.open_zip(row["payload"])
         if archive is None:
             manifest.append((id, -1, agency_id, None, None, None))
             continue

@@ -53,9 +53,8 @@ def test_ingest_resumes_after_a_failed_batch_without_loss_or_doubles(
 ):
     job = LiveIngest(warehouse)
     deliver(job, wire.snapshot(poll(1, 10, delay=100)))
-    late, failed_fetch = wire.snapshot(poll(2, 5, delay=50)), wire.snapshot(
-        poll(3, 11), payload=None
-    )
+    late = wire.snapshot(poll(2, 5, delay=50))
+    failed_fetch = wire.snapshot(poll(3, 11), payload=None)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="went away"):
         fail_after(patch, Table, last_write)
         deliver(job, late, late, failed_fetch, wire.snapshot(poll(4, 12, stop_id="B")))
@@ -65,6 +64,22 @@ def test_ingest_resumes_after_a_failed_batch_without_loss_or_doubles(
     assert_rows(logged, [(1, 1, 1), (2, 2, 1), (3, 3, None), (4, 4, 1)])
 
 
+def test_deferred_merges_keep_the_result_current_and_survive_a_new_setting(warehouse):
+    def delays(facts):
+        return facts.select("stop_id", "arrival_delay")
+
+    job = LiveIngest(warehouse, merge_every=2)
+    assert_rows(delays(deliver(job, wire.snapshot(poll(1, 10, delay=100)))), [("A", 100)])
+    assert warehouse.facts.read().isEmpty()
+    deliver(job, wire.snapshot(poll(2, 5, delay=50)), wire.snapshot(poll(3, 5, stop_id="B")))
+    latest = deliver(job, wire.snapshot(poll(4, 6, delay=7, stop_id="B")))
+    assert_rows(delays(latest), [("A", 100), ("B", 7)])
+    assert_rows(delays(warehouse.facts.read()), [("A", 100), ("B", 0)])
+
+    deliver(LiveIngest(warehouse, merge_every=3), wire.snapshot(poll(5, 7, stop_id="C")))
+    assert_rows(delays(warehouse.facts.read()), [("A", 100), ("B", 7)])
+
+
 def test_latest_state_emits_only_the_visits_of_each_batch(warehouse):
     job = LatestState(warehouse)
     deliver(job, poll(1, 10, delay=100), poll(2, 10, stop_id="B"), poll(3, 10, stop_id="C"))

@@ -31,9 +31,8 @@ def decoded(snapshot: dict) -> dict:
     if payload is None:
         return snapshot | {"decode_error": "no payload"}
     try:
-        return snapshot | decode(
-            gzip.decompress(payload) if payload[:2] == b"\x1f\x8b" else payload
-        )
+        is_gzipped = payload.startswith(b"\x1f\x8b")
+        return snapshot | decode(gzip.decompress(payload) if is_gzipped else payload)
     except (EOFError, OSError, ValueError, zlib.error) as error:
         return snapshot | {"decode_error": repr(error)}
 
