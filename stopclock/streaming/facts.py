@@ -5,7 +5,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from stopclock.analytics.summaries import summarize_hours
 from stopclock.ingest.archive import FeedArchive
@@ -13,7 +12,6 @@ from stopclock.ingest.cycle import run_cycle
 from stopclock.ingest.flatten import flatten
 from stopclock.ingest.upsert import DeferredUpserts, upsert_predictions
 from stopclock.schemas import FACTS, PREDICTION_ORDER, VISIT_KEY, TableSpec
-from stopclock.settings import POLL_INTERVAL_SECONDS
 from stopclock.streaming.job import BatchLog, StreamJob
 
 VISIT_UPDATES = TableSpec("visit_updates", {**FACTS.columns, "snapshot_id": "bigint"}, VISIT_KEY)
@@ -36,12 +34,9 @@ class LiveIngest(StreamJob):
     archive: FeedArchive | None = None
     merge_every: int = 1
 
-    def start(
-        self, polls: DataFrame, interval_seconds: int | None = POLL_INTERVAL_SECONDS
-    ) -> StreamingQuery:
+    def prepare(self) -> None:
         # The last run may have used a ring of another size, whose slots would now be overwritten.
         self.flush()
-        return super().start(polls, interval_seconds)
 
     def flush(self) -> None:
         """Bring the fact table up to date while the stream isn't running."""

@@ -13,6 +13,8 @@ from stopclock.schemas import TableSpec
 from stopclock.settings import DEFAULT_INGEST, POLL_INTERVAL_SECONDS, IngestSettings
 from stopclock.sources.warehouse import Warehouse
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def stream_table(
     spark: SparkSession, folder: str, spec: TableSpec, max_files_per_batch: int | None = None
@@ -37,18 +39,36 @@ class StreamJob(ABC):
     settings: IngestSettings = DEFAULT_INGEST
 
     def start(
-        self, polls: DataFrame, interval_seconds: int | None = POLL_INTERVAL_SECONDS
+        self,
+        polls: DataFrame,
+        interval_seconds: int | None = POLL_INTERVAL_SECONDS,
+        state_partitions: int | None = None,
     ) -> StreamingQuery:
-        """Start or resume. Without an interval the query ends when the landed polls are used up."""
+        """Start or resume. Without an interval the query ends when the landed polls are used up.
+
+        The first start fixes the number of state partitions, by default the session's number of
+        shuffle partitions.
+        """
+        self.prepare()
+        trigger = {"processingTime": f"{interval_seconds} seconds"}
         writer = (
             self.transform(polls)
             .writeStream.outputMode("update")
             .foreachBatch(self.write)
             .option("checkpointLocation", f"{self.warehouse.root}/_progress/{self.name}")
+            .trigger(**({"availableNow": True} if interval_seconds is None else trigger))
         )
-        if interval_seconds is None:
-            return writer.trigger(availableNow=True).start()
-        return writer.trigger(processingTime=f"{interval_seconds} seconds").start()
+        # A query copies the session's settings as it starts.
+        settings = polls.sparkSession.conf
+        usual_partitions = settings.get(SHUFFLE_PARTITIONS)
+        settings.set(SHUFFLE_PARTITIONS, state_partitions or usual_partitions)
+        try:
+            return writer.start()
+        finally:
+            settings.set(SHUFFLE_PARTITIONS, usual_partitions)
+
+    def prepare(self) -> None:
+        """Whatever has to happen before the first batch of a run."""
 
     def transform(self, polls: DataFrame) -> DataFrame:
         """The streaming steps before the sink, with any state that they keep."""

@@ -23,8 +23,11 @@ def replay(job: StreamJob, polls: DataFrame, spec: TableSpec, batches: int = 3)
     *before_stop, after_stop = _deliveries(polls, batches)
     for delivery in before_stop:
         landing.append(delivery)
-    files_per_batch = math.ceil(len(landing.read().inputFiles()) / max(len(before_stop), 1))
-    job.start(stream_table(spark, landing.path, spec, files_per_batch), None).awaitTermination()
+    files = len(landing.read().inputFiles())
+    first_batches = stream_table(spark, landing.path, spec, math.ceil(files / max(batches - 1, 1)))
+    # Files are about as large as a shuffle partition should be, so their number sizes the state.
+    state_partitions = max(files, spark.sparkContext.defaultParallelism)
+    job.start(first_batches, None, state_partitions).awaitTermination()
 
     landing.append(after_stop)
     job.start(stream_table(spark, landing.path, spec), None).awaitTermination()
