@@ -21,7 +21,7 @@ from stopclock.functions.times import (
     midnight_seconds,
     to_micros,
 )
-from stopclock.operators.proximity import nearby_pairs
+from stopclock.operators.proximity import merge_crowded, nearby_pairs
 from stopclock.operators.ranking import top_per_group
 from stopclock.schedule.service import service_dates
 from stopclock.schedule.timetable import Timetable
@@ -39,6 +39,7 @@ class JourneySettings:
     start_hours: Sequence[int] = (7, 12, 17)
     max_planned_minutes: int = 60
     give_up_minutes: int = 90
+    same_place_m: float = 40
     walk_m: float = 150
     walk_m_per_second: float = 1.25
     tolerance_seconds: int = 300
@@ -92,16 +93,20 @@ def planned_against_achieved(
     timetable offered a journey with a ride. Of those, ``completed_days`` could be made before
     giving up, ``change_days`` planned a change of bus, and on ``missed_connection_days`` such a
     change failed or one of its buses was never seen.
+
+    Stops in one cell of a grid of ``same_place_m`` count as one place, named after the first.
     """
     observed, hours = _with_both_times(facts), settings.start_hours
+    stops = checkpoint(merge_crowded(as_places(timetable.placed_stops()), settings.same_place_m))
     walks, starts = run_together(
         facts.sparkSession,
-        lambda: _walks(timetable, settings),
-        lambda: _starts(origins, dates_spanned(facts), hours),
+        lambda: _walks(stops, settings),
+        lambda: _starts(_with_place(origins, stops), dates_spanned(facts), hours),
     )
 
     def search(visits: DataFrame, minutes: int, keep_legs: bool) -> DataFrame:
-        router = Router(_hops_in_reach(visits, hours, minutes), DEPARTURE, walks, keep_legs)
+        hops = _hops_in_reach(checkpoint(_with_place(visits, stops)), hours, minutes)
+        router = Router(hops, DEPARTURE, walks, keep_legs)
         return router.earliest_arrivals(starts, ["origin_stop_id"])
 
     planned, achieved = run_together(
@@ -158,18 +163,24 @@ def _scheduled_visits(facts: DataFrame, timetable: Timetable) -> DataFrame:
     }
     clocks = {event: parse_clock(F.col(f"{event}_time")) for event in ("arrival", "departure")}
     visits = timetable.stop_times().withColumns(clocks).join(runs, "trip_id").withColumns(times)
-    return checkpoint(_with_both_times(visits))
+    return _with_both_times(visits)
 
 
 def _hops_in_reach(visits: DataFrame, start_hours: Sequence[int], minutes: int) -> DataFrame:
     start = _start_time(F.col("start_hour"))
-    hops = hops_of(visits).withColumn("start_hour", F.explode(F.lit(list(start_hours))))
+    hops = hops_of(visits, "place").withColumn("start_hour", F.explode(F.lit(list(start_hours))))
     in_reach = (F.col("departs") >= start) & (F.col("arrives") <= start + minutes * 60 * MICROS)
     return stage(hops.where(in_reach), "hops")
 
 
-def _walks(timetable: Timetable, settings: JourneySettings) -> DataFrame:
-    pairs = nearby_pairs(as_places(timetable.placed_stops()), settings.walk_m)
+def _with_place(rows: DataFrame, stops: DataFrame) -> DataFrame:
+    """A stop without a position is a place of its own."""
+    places = stops.select("id", "merged_id").toDF("stop_id", "place")
+    return rows.join(places, "stop_id", "left").withColumn("place", F.coalesce("place", "stop_id"))
+
+
+def _walks(stops: DataFrame, settings: JourneySettings) -> DataFrame:
+    pairs = nearby_pairs(stops.where("id = merged_id"), settings.walk_m)
     walk = F.ceil(F.col("distance_m") / settings.walk_m_per_second) * MICROS
     walks = pairs.select("source", "target", walk).toDF("stop_id", "to_stop_id", "walk")
     return stage(walks, "walks")
@@ -178,7 +189,7 @@ def _walks(timetable: Timetable, settings: JourneySettings) -> DataFrame:
 def _starts(origins: DataFrame, dates: tuple[date, date], hours: Sequence[int]) -> DataFrame:
     first, last = (F.unix_date(day) for day in date_literals(dates))
     return checkpoint(
-        origins.select("stop_id", F.col("stop_id").alias("origin_stop_id"))
+        origins.selectExpr("stop_id AS origin_stop_id", "place AS stop_id")
         .withColumn("day", F.explode(F.when(first <= last, F.sequence(first, last))))
         .withColumn("start_hour", F.explode(F.lit(list(hours))))
         .withColumn("service_date", F.date_from_unix_date("day"))

@@ -15,6 +15,7 @@ from stopclock.functions.times import (
 )
 from stopclock.operators.ordered import ordered_groups
 from stopclock.settings import MAX_FEED_AGE_SECONDS
+from stopclock.workspace import checkpoint
 
 
 def hourly_uptime(poll_log: DataFrame, max_feed_age: int = MAX_FEED_AGE_SECONDS) -> DataFrame:
@@ -45,7 +46,7 @@ def outages(poll_log: DataFrame, min_gap: int = 300) -> DataFrame:
     )
     failed_between = F.col("failed_so_far") - F.col("failed") - F.col("previous.failed_so_far")
     return (
-        ordered_groups(moments, [], ["polled_at"])
+        ordered_groups(checkpoint(moments), [], ["polled_at"])
         .with_running_sum("failed_so_far", F.col("failed"))
         .where(F.col("succeeded"))
         .with_previous("previous", "polled_at", "failed_so_far")

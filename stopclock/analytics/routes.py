@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stopclock.analytics.summaries import delay_statistics
 from stopclock.functions.punctuality import has_arrival_delay, percentage, punctuality_measures
-from stopclock.functions.times import week_start
+from stopclock.functions.times import seconds_between, week_start
 from stopclock.operators.ranking import top_per_group
 
 ROLLUP_LEVELS = ("network", "mode", "route", "direction")
@@ -119,6 +119,25 @@ def delay_distribution(facts: DataFrame, lowest: int = -10, highest: int = 30) -
     return bins.withColumn("cumulative_percentage", percentage(so_far, visits.over(route)))
 
 
+def confirmed_and_forecast(facts: DataFrame, max_lead: int = 120) -> DataFrame:
+    """How much of each route's daily punctuality rests on forecasts that no poll confirmed.
+
+    A fact is the last prediction seen. It counts as confirmed if it was polled no more than
+    ``max_lead`` seconds before the predicted arrival. Otherwise the trip left the feed early, and
+    the stored delay may be far from what happened.
+    """
+    is_confirmed = seconds_between("observed_at", "predicted_arrival") <= max_lead
+    measures = []
+    for name, applies in (("confirmed", is_confirmed), ("forecast", ~is_confirmed)):
+        visits, on_time = F.count_if(applies), F.count_if(applies & F.col("is_on_time"))
+        measures += [
+            visits.alias(f"{name}_observations"),
+            percentage(on_time, visits).alias(f"{name}_on_time_percentage"),
+        ]
+    timed = facts.where(has_arrival_delay() & F.col("predicted_arrival").isNotNull())
+    return timed.groupBy("service_date", "route_id").agg(*measures)
+
+
 def unusual_days(facts: DataFrame, min_days: int = 7, deviations: float = 4) -> DataFrame:
     """Flag days whose median delay is far from the route's norm, in median absolute deviations."""
     route = Window.partitionBy("route_id")

@@ -21,19 +21,21 @@ CALL = "struct<stop_sequence: int, stop_id: string>"
 LEGS = f"array<struct<trip_id: string, boards: {CALL}, alights: {CALL}, walk: bigint>>"
 
 
-def hops_of(visits: DataFrame) -> DataFrame:
+def hops_of(visits: DataFrame, place: str = "stop_id") -> DataFrame:
     """The moves between neighbouring visits of a run whose times are present and in order.
 
     A line is a ``stretch`` of a run on which a rider can stay aboard: each of its hops leaves no
-    earlier than the one before arrives. ``boards`` and ``alights`` are a hop's two calls.
+    earlier than the one before arrives. ``boards`` and ``alights`` are a hop's two calls, and
+    ``source`` and ``target`` their values of the column ``place``.
     """
     arrives, departs = F.col("predicted_arrival"), F.col("earlier.predicted_departure")
     is_hop = departs <= arrives
     continues = (is_hop & (F.col("earlier.predicted_arrival") <= departs)).eqNullSafe(True)
     call = F.struct(*RUN_ORDER)
+    carried = (place, call.alias("call"), "predicted_arrival", "predicted_departure")
     return (
         in_run_order(visits)
-        .with_previous("earlier", call.alias("call"), "predicted_arrival", "predicted_departure")
+        .with_previous("earlier", *carried)
         .with_running_sum("stretch", (~continues).cast("int"))
         .with_rank("position")
         .rows.where(is_hop)
@@ -42,6 +44,8 @@ def hops_of(visits: DataFrame) -> DataFrame:
             "trip_id",
             "stretch",
             "position",
+            F.col("earlier")[place].alias("source"),
+            F.col(place).alias("target"),
             F.col("earlier.call").alias("boards"),
             call.alias("alights"),
             to_micros(departs).alias("departs"),
@@ -73,7 +77,8 @@ class Router:
         on_foot = self._walk(starts).withColumn("legs", F.array().cast(LEGS))
         found = improved = checkpoint(self._least(on_foot, place, "arrival"))
         while (waiting := sized(improved)).count:
-            known = found.groupBy(place).agg(F.min("arrival").alias("known"))
+            unfinished = found.join(waiting.rows.select(journey), journey, "left_semi")
+            known = unfinished.groupBy(place).agg(F.min("arrival").alias("known"))
             improved = checkpoint(
                 self._ride(waiting.rows, journey)
                 .join(known, place, "left")
@@ -86,7 +91,7 @@ class Router:
     def _ride(self, waiting: DataFrame, journey: list[str]) -> DataFrame:
         """The earliest arrival at each stop after one more ride, and the walk after it."""
         line, place = ["trip_id", "stretch"], [*journey, "stop_id"]
-        departures = self.hops.withColumn("stop_id", F.col("boards.stop_id"))
+        departures = self.hops.withColumnRenamed("source", "stop_id")
         catchable = waiting.join(departures, [*self.network, "stop_id"]).where("departs >= arrival")
         aboard = self._least(catchable, [*journey, *line], "position", "boards")
         aboard = checkpoint(aboard.withColumnRenamed("position", "boarded_at"))
@@ -94,7 +99,7 @@ class Router:
             self.hops.drop("boards")
             .join(sized(aboard).rows, [*self.network, *line])
             .where("position >= boarded_at")
-            .withColumns({"stop_id": F.col("alights.stop_id"), "arrival": F.col("arrives")})
+            .withColumnsRenamed({"target": "stop_id", "arrives": "arrival"})
         )
         offers = self._walk(self._least(passed, place, "arrival", "trip_id", "boards", "alights"))
         if self.keep_legs:

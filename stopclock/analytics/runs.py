@@ -48,6 +48,38 @@ def summarize_runs(facts: DataFrame) -> DataFrame:
     )
 
 
+def delay_by_cause(facts: DataFrame) -> DataFrame:
+    """Split the mean delay with which each route's runs finish by where it arose.
+
+    A run's known delays form one series: each stop's arrival, then its departure. The first is the
+    late start, changes from an arrival to its departure arose at stops, and the rest between them.
+    Each points to another remedy: more layover, quicker boarding or priority in traffic.
+    """
+    arrives = effective_delay().cast("bigint")
+    leaves = F.coalesce("departure_delay", "arrival_delay").cast("bigint")
+    position = F.struct(*RUN_ORDER)
+    between_stops = F.col("finish") - F.col("late_start") - F.col("at_stops")
+    return (
+        run_visits(facts)
+        .where(arrives.isNotNull())
+        .groupBy(*RUN_KEY)
+        .agg(
+            F.min_by("route_id", position).alias("route_id"),
+            F.min_by(arrives, position).alias("late_start"),
+            F.sum(leaves - arrives).alias("at_stops"),
+            F.max_by(leaves, position).alias("finish"),
+        )
+        .groupBy("route_id")
+        .agg(
+            F.count("*").alias("runs"),
+            F.avg("finish").alias("avg_finish_delay"),
+            F.avg("late_start").alias("from_late_start"),
+            F.avg("at_stops").alias("from_stops"),
+            F.avg(between_stops).alias("from_running"),
+        )
+    )
+
+
 def late_streaks(
     runs: DataFrame, min_runs: int = 3, window: OnTimeWindow = DEFAULT_WINDOW
 ) -> DataFrame:

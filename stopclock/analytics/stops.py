@@ -9,6 +9,7 @@ from stopclock.analytics.routes import PUNCTUALITY
 from stopclock.analytics.summaries import delay_statistics
 from stopclock.functions.geo import grid_cell
 from stopclock.functions.punctuality import has_arrival_delay, is_late, percentage
+from stopclock.functions.times import to_seconds
 from stopclock.operators.proximity import proximity_clusters
 from stopclock.settings import DEFAULT_WINDOW, OnTimeWindow
 from stopclock.workspace import checkpoint
@@ -37,6 +38,28 @@ def stop_days(facts: DataFrame, stops: DataFrame) -> DataFrame:
     )
 
 
+def dwell_by_stop(facts: DataFrame, max_dwell: int = 1800) -> DataFrame:
+    """How long buses stand at each stop in each hour, and how much longer than planned.
+
+    A departure before its arrival, or over ``max_dwell`` seconds after it, is implausible.
+    """
+    seconds = to_seconds("predicted_departure") - to_seconds("predicted_arrival")
+    is_plausible = seconds.between(0, max_dwell)
+    percentiles = F.percentile(F.when(is_plausible, seconds), [0.5, 0.95])
+    excess = F.col("departure_delay").cast("bigint") - F.col("arrival_delay")
+    return (
+        facts.dropna(subset=["predicted_arrival", "predicted_departure"])
+        .groupBy("stop_id", "hour_of_day")
+        .agg(
+            F.count_if(is_plausible).alias("dwells"),
+            F.count_if(~is_plausible).alias("implausible_dwells"),
+            percentiles[0].alias("median_dwell_seconds"),
+            percentiles[1].alias("p95_dwell_seconds"),
+            F.avg(F.when(is_plausible, excess)).alias("avg_excess_seconds"),
+        )
+    )
+
+
 def lateness_grid(
     facts: DataFrame,
     placed_stops: DataFrame,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stopclock.ingest.flatten import latest_predictions
 from stopclock.operators.constraints import require_constraints
 from stopclock.operators.ranking import latest_per_key
-from stopclock.schemas import FACTS, POLL_ORDER, STORED_FACTS, VISIT_KEY
+from stopclock.schemas import FACTS, POLL_ORDER, PREDICTION_ORDER, STORED_FACTS, VISIT_KEY
 from stopclock.sources.tables import Partitions, Table
 from stopclock.sources.warehouse import Warehouse
 from stopclock.workspace import checkpoint, run_together, staged
@@ -35,25 +35,33 @@ def upsert_predictions(
 
 
 def import_facts(facts: Table, history: DataFrame) -> Partitions:
-    """Store facts that were collected elsewhere. Any poll counts as newer than these."""
-    no_poll = (F.lit(None).cast(facts.spec.columns[name]).alias(name) for name in POLL_ORDER)
-    return _store(facts, history.select(*FACTS.columns, *no_poll), keep_newer=False)
+    """Check and store facts that were collected elsewhere. Any poll counts as newer than these."""
+    return _store(facts, _without_poll(history), keep_newer=False)
+
+
+def copy_facts(facts: Table, stored: DataFrame) -> None:
+    """Fill an empty table from another fact table, whose rows need no second check."""
+    facts.append(_without_poll(stored))
 
 
 def upsert_with_changes(facts: Table, predictions: DataFrame) -> DataFrame:
     """Upsert, then return each incoming visit as stored, with what the upsert did to it."""
     visit_key = list(VISIT_KEY)
-    incoming = checkpoint(predictions.groupBy(visit_key).agg(F.count("*").alias("incoming_rows")))
-    before = facts.read_partitions(facts.partitions_of(incoming)).select(
-        *visit_key,
-        F.lit("replaced").alias("action"),
-        F.col("arrival_delay").alias("old_arrival_delay"),
-    )
-    changes = checkpoint(incoming.join(before, visit_key, "left").fillna({"action": "inserted"}))
-    after = facts.read_partitions(upsert_predictions(facts, predictions))
-    return after.join(changes, visit_key).select(
-        *FACTS.columns, "action", "incoming_rows", "old_arrival_delay"
+    values = F.struct(*(name for name in predictions.columns if name not in VISIT_KEY))
+    latest = F.max_by(values, F.struct(*PREDICTION_ORDER)).alias("latest")
+    incoming = checkpoint(predictions.groupBy(visit_key).agg(latest, F.count("*").alias("rows")))
+    before = facts.read_partitions(facts.partitions_of(incoming))
+    changes = checkpoint(
+        incoming.join(before, visit_key, "left").select(
+            *visit_key,
+            F.when(F.isnull("observed_at"), "inserted").otherwise("replaced").alias("action"),
+            F.col("rows").alias("incoming_rows"),
+            F.col("arrival_delay").alias("old_arrival_delay"),
+        )
     )
+    touched = upsert_predictions(facts, incoming.select(*visit_key, "latest.*"))
+    after = facts.read_partitions(touched).join(changes, visit_key)
+    return after.select(*FACTS.columns, "action", "incoming_rows", "old_arrival_delay")
 
 
 class DeferredUpserts:
@@ -95,6 +103,11 @@ class DeferredUpserts:
         return latest_per_key(self._ring.read(), VISIT_KEY, POLL_ORDER).drop("slot")
 
 
+def _without_poll(rows: DataFrame) -> DataFrame:
+    no_poll = (F.lit(None).cast(STORED_FACTS.columns[name]).alias(name) for name in POLL_ORDER)
+    return rows.select(*FACTS.columns, *no_poll)
+
+
 def _store(facts: Table, incoming: DataFrame, keep_newer: bool) -> Partitions:
     # Stored rows passed this check when they came, and each key is taken from one side only.
     _, service_dates = run_together(

@@ -6,13 +6,15 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.analytics.segments import SEGMENT, delay_gains
+from stopclock.analytics.segments import delay_gains
 from stopclock.functions.geo import grid_cell
 from stopclock.functions.punctuality import effective_time
 from stopclock.functions.times import floor_div, from_seconds, time_stamp, to_seconds
 from stopclock.operators.graphs import connected_components
 from stopclock.workspace import checkpoint
 
+SEGMENT = ["from_stop_id", "stop_id"]
+SEGMENT_HOUR = [*SEGMENT, "is_weekend", "planned_hour"]
 ZONE = ("slot", "cell_y", "cell_x")
 
 # The interquartile range of a normal distribution, in standard deviations.
@@ -42,10 +44,11 @@ def find_incidents(
 ) -> DataFrame:
     """One row per incident: when and where it was, what it hit and the time lost in it.
 
-    Each segment's norm is the median and spread of the delay gained on it, and a pass is slow if
-    it lost far more. A zone, one map cell in one time slot, is disrupted if enough of its passes
-    are slow. Disrupted zones that touch in space and time form one incident, which is reported if
-    it slowed several routes.
+    A segment's norm is the median and spread of the delay gained on it in that hour on that kind of
+    day, so the daily rush is no incident; a thinly served hour uses the norm of all hours. A pass
+    is slow if it lost far more. A zone, one map cell in one time slot, is disrupted if enough of
+    its passes are slow. Disrupted zones that touch in space and time form one incident, which is
+    reported if it slowed several routes.
     """
     passes = checkpoint(_judged_passes(facts, placed_stops, settings))
     disrupted = checkpoint(
@@ -83,46 +86,48 @@ def find_incidents(
 def _judged_passes(
     facts: DataFrame, placed_stops: DataFrame, settings: DisruptionSettings
 ) -> DataFrame:
+    """Each pass that has a norm and a position, with its zone as ``node`` and the time it lost."""
+    # The planned hour keeps a delayed bus with the passes that it should be compared to.
+    planned_hour = F.hour(from_seconds(to_seconds("time") - F.col("delay")))
     passes = checkpoint(
         delay_gains(facts)
-        .where(F.abs("gain") <= settings.max_gain_seconds)
-        .select(*SEGMENT, "stop_id", "route_id", "gain", effective_time().alias("time"))
-    )
-    norms = (
-        passes.groupBy(*SEGMENT, "stop_id")
-        .agg(
-            F.count("*").alias("passes"), F.percentile("gain", [0.25, 0.5, 0.75]).alias("quartiles")
-        )
-        .where(F.col("passes") >= settings.min_norm_passes)
-        .join(placed_stops, "stop_id")
-        .drop("stop_id")
-    )
-    low, median, high = (F.col("quartiles")[position] for position in range(3))
-    lost = F.col("gain") - median
-    unusual = F.greatest(
-        F.lit(settings.min_lost_seconds), settings.deviations * (high - low) / QUARTILE_RANGE
+        .withColumn("time", effective_time())
+        .where(F.col("time").isNotNull() & (F.abs("gain") <= settings.max_gain_seconds))
+        .withColumns({"planned_hour": planned_hour, "is_weekend": F.weekday("service_date") >= 5})
+        .select(*SEGMENT_HOUR, "route_id", "gain", "time")
     )
+    hourly = _norms(passes, SEGMENT_HOUR, settings).withColumnRenamed("norm", "hourly_norm")
+    all_day = _norms(passes, SEGMENT, settings).join(placed_stops, "stop_id")
+    norm = F.coalesce("hourly_norm", "norm")
+    norms = hourly.join(all_day, SEGMENT).withColumn("norm", norm).dropna(subset="norm")
+    lost = F.col("gain") - F.col("norm.usual")
     zone = (
         floor_div(to_seconds("time"), settings.slot_minutes * 60),
         grid_cell(F.col("stop_lat"), settings.cells_per_degree),
         grid_cell(F.col("stop_lon"), settings.cells_per_degree),
     )
-    return (
-        passes.dropna(subset="time")
-        .join(norms, list(SEGMENT))
-        .select(
-            F.struct(*(part.alias(name) for part, name in zip(zone, ZONE))).alias("node"),
-            "time",
-            "route_id",
-            "stop_id",
-            "stop_lat",
-            "stop_lon",
-            lost.alias("lost"),
-            (lost > unusual).alias("is_slow"),
-        )
+    return passes.join(norms, SEGMENT_HOUR).select(
+        F.struct(*(part.alias(name) for part, name in zip(zone, ZONE))).alias("node"),
+        "time",
+        "route_id",
+        "stop_id",
+        "stop_lat",
+        "stop_lon",
+        lost.alias("lost"),
+        (lost > F.col("norm.unusual")).alias("is_slow"),
     )
 
 
+def _norms(passes: DataFrame, keys: list[str], settings: DisruptionSettings) -> DataFrame:
+    """Each group's usual gain and the loss beyond it that is unusual; null with too few passes."""
+    quartiles = F.percentile("gain", [0.25, 0.5, 0.75])
+    spread = (quartiles[2] - quartiles[0]) / QUARTILE_RANGE
+    unusual = F.greatest(F.lit(settings.min_lost_seconds), settings.deviations * spread)
+    norm = F.struct(quartiles[1].alias("usual"), unusual.alias("unusual"))
+    is_known = F.count("*") >= settings.min_norm_passes
+    return passes.groupBy(keys).agg(F.when(is_known, norm).alias("norm"))
+
+
 def _touching(zones: DataFrame) -> DataFrame:
     """Edges between zones that are at most one step apart in time, latitude and longitude."""
     forward = [step for step in product((-1, 0, 1), repeat=len(ZONE)) if step > (0, 0, 0)]

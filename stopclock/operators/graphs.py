@@ -64,15 +64,12 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
         (F.col("links") + (~is_stay).cast("int")).alias("links"),
         (~is_stay).alias("improved"),
     )
+    is_offered, receiver = F.col("improved") | is_stay, F.col("target").alias("node")
+    best = F.min(offer).alias("best")
     while True:
         for _ in range(PATH_STEPS_PER_CHECKPOINT):
-            reached = (
-                reached.join(moves, "node")
-                .where(F.col("improved") | is_stay)
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.min(offer).alias("best"))
-                .select("node", "best.*")
-            )
+            offers = reached.join(moves, "node").where(is_offered)
+            reached = offers.groupBy(receiver).agg(best).select("node", "best.*")
         reached = checkpoint(reached)
         if reached.where("improved").isEmpty():
             return reached.select("node", F.col("total").alias("cost"), "links")
@@ -91,17 +88,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     moves = _with_stays(shares, "share")
     rank = F.col("rank")
     ranks = moves.where("is_stay").select("node", F.lit(1 / (1 - damping)).alias("rank"))
+    receiver = F.col("target").alias("node")
+    after = (1 + damping * F.sum(rank * F.col("share"))).alias("rank")
+    before = F.max(F.when(F.col("is_stay"), rank)).alias("before")
     change = math.inf
     while change > tolerance:
         for _ in range(RANK_STEPS_PER_CHECKPOINT):
-            ranks = (
-                ranks.join(moves, "node")
-                .groupBy(F.col("target").alias("node"))
-                .agg(
-                    (1 + damping * F.sum(rank * F.col("share"))).alias("rank"),
-                    F.max(F.when(F.col("is_stay"), rank)).alias("before"),
-                )
-            )
+            ranks = ranks.join(moves, "node").groupBy(receiver).agg(after, before)
         ranks = checkpoint(ranks)
         largest_change = F.max(F.abs(rank - F.col("before")) / rank)
         change, total = ranks.agg(F.zeroifnull(largest_change), F.sum(rank)).first()

@@ -164,11 +164,7 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def _number_pieces(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: DataFrame
 ) -> DataFrame:
-    """Give each row the number of its group's cuts at or before it, by binary search.
-
-    Don't filter on the piece: pushing such a filter down inlines every step into the next, and
-    the expression grows exponentially.
-    """
+    """Give each row the number of its group's cuts at or before it, by binary search."""
     most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0] or 0
     numbered = rows.join(F.broadcast(cuts), _identity(keys) == F.col("_identity"), "left")
     numbered = numbered.withColumns({IN_CUT_GROUP: F.col("_cuts").isNotNull(), PIECE: F.lit(0)})
@@ -176,7 +172,9 @@ def _number_pieces(
         further = F.col(PIECE) + 2**bit
         is_passed = F.get("_cuts", further - 1) <= F.struct(*order)
         numbered = numbered.withColumn(PIECE, F.when(is_passed, further).otherwise(F.col(PIECE)))
-    return numbered.drop("_identity", "_cuts")
+    # Exploding one value hides the search from the optimizer. It would otherwise trace a join or
+    # filter on the piece back through every step, and build an expression of exponential size.
+    return numbered.drop("_identity", "_cuts").withColumn(PIECE, F.explode(F.array(PIECE)))
 
 
 def _identity(keys: Sequence[str]) -> Column:

@@ -26,7 +26,7 @@ def ingest_snapshots(
 ) -> DataFrame:
     """The fact table after the raw snapshots are decoded, merged into it and logged."""
     data, warehouse = inputs(spark, data_dir), Warehouse.scratch(spark)
-    upsert.import_facts(warehouse.facts, data.facts())
+    upsert.copy_facts(warehouse.facts, data.facts())
     ingest(warehouse, data.snapshots(), settings)
     return warehouse.facts.read().select(*FACTS.columns)
 
@@ -34,7 +34,7 @@ def ingest_snapshots(
 def event_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits that the decoded feeds insert into the fact table or replace in it."""
     data, warehouse = inputs(spark, data_dir), Warehouse.scratch(spark)
-    upsert.import_facts(warehouse.facts, data.facts())
+    upsert.copy_facts(warehouse.facts, data.facts())
     return upsert.upsert_with_changes(warehouse.facts, _predictions(spark, data_dir))
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stopclock.analytics import adherence, headways, runs, segments
+from stopclock.analytics import adherence, fleet, headways, runs, segments, stops
 from stopclock.plans.inputs import inputs
 
 
@@ -26,6 +26,22 @@ def vehicle_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.double_bookings(trip_run_summary(spark, data_dir))
 
 
+def peak_vehicle_need(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most trips that each route had under way at once on each date, planned and observed."""
+    data = inputs(spark, data_dir)
+    return fleet.peak_trips(data.facts(), data.timetable())
+
+
+def delay_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's delay at the end of a trip, split into late starts, stops and running."""
+    return runs.delay_by_cause(inputs(spark, data_dir).facts())
+
+
+def stop_dwell_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long buses stand at each stop by hour, to find where boarding costs time."""
+    return stops.dwell_by_stop(inputs(spark, data_dir).facts())
+
+
 def segment_delay_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stop-to-stop segments on which each route loses or recovers time."""
     return segments.time_lost_by_segment(inputs(spark, data_dir).facts())

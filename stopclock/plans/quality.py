@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from stopclock import schemas
-from stopclock.analytics import adherence, monitoring
+from stopclock.analytics import adherence, monitoring, routes
 from stopclock.operators.constraints import constraint_report
 from stopclock.plans.inputs import inputs
 from stopclock.schedule.quality import clock_faults, missing_ids
@@ -37,6 +37,11 @@ def timetable_delay_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return adherence.audit_delays(data.facts(), data.timetable().stop_times())
 
 
+def unconfirmed_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each route's daily punctuality rests on forecasts that no poll confirmed."""
+    return routes.confirmed_and_forecast(inputs(spark, data_dir).facts())
+
+
 def poll_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly availability, staleness and fetch latency of feed collection."""
     return monitoring.hourly_uptime(inputs(spark, data_dir).poll_log())

@@ -51,5 +51,5 @@ def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_unscheduled_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live trips that the timetable doesn't explain, and why."""
     data = inputs(spark, data_dir)
-    job = UnscheduledTrips(Warehouse.scratch(spark), timetable=data.timetable())
+    job = UnscheduledTrips(Warehouse.scratch(spark), timetable=data.timetable().checkpointed())
     return replay(job, data.feeds(), FEEDS)

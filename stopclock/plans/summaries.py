@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from stopclock.analytics import aggregation, sketches, summaries
 from stopclock.ingest.flatten import flatten, latest_predictions
-from stopclock.ingest.upsert import import_facts, upsert_predictions
+from stopclock.ingest.upsert import copy_facts, upsert_predictions
 from stopclock.ingest.validation import distinct_polls
 from stopclock.plans.inputs import inputs
 from stopclock.settings import OnTimeWindow
 from stopclock.sources.feed_codec import decode_snapshots
 from stopclock.sources.warehouse import Warehouse
+from stopclock.workspace import run_together
 
 
 def daily_route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +90,13 @@ def summary_rebuild_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_refresh_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the decoded feeds into summarised facts, and refresh only the dates that they touch."""
     data, warehouse = inputs(spark, data_dir), Warehouse.scratch(spark)
-    imported = import_facts(warehouse.facts, data.facts())
-    aggregation.replace_summaries(warehouse, warehouse.facts.read(), imported)
+    facts = data.facts()
+    run_together(
+        spark,
+        lambda: copy_facts(warehouse.facts, facts),
+        lambda: warehouse.daily_summary.append(summaries.summarize_days(facts)),
+        lambda: warehouse.hourly_summary.append(summaries.summarize_hours(facts)),
+    )
 
     touched = upsert_predictions(warehouse.facts, flatten(data.feeds()))
     aggregation.replace_summaries(warehouse, warehouse.facts.read_partitions(touched), touched)

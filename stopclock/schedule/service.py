@@ -73,27 +73,27 @@ def with_schedule(runs: DataFrame, timetable: Timetable) -> DataFrame:
     )
 
 
+def trip_spans(stop_times: DataFrame) -> DataFrame:
+    """Each trip's number of ``visits`` and its earliest and latest clock, in seconds."""
+    clocks = (parse_clock(F.col("arrival_time")), parse_clock(F.col("departure_time")))
+    return stop_times.groupBy("trip_id").agg(
+        F.count("*").alias("visits"),
+        F.min(F.least(*clocks)).alias("first_seconds"),
+        F.max(F.greatest(*clocks)).alias("last_seconds"),
+    )
+
+
 def service_levels(timetable: Timetable) -> DataFrame:
     """Planned trips, stop visits, time in service and span of service for each route and date.
 
     Trips are summed by route and service before the services are expanded into dates.
     """
-    clocks = (parse_clock(F.col("arrival_time")), parse_clock(F.col("departure_time")))
-    spans = (
-        timetable.stop_times()
-        .groupBy("trip_id")
-        .agg(
-            F.count("*").alias("visits"),
-            F.min(F.least(*clocks)).alias("first_seconds"),
-            F.max(F.greatest(*clocks)).alias("last_seconds"),
-        )
-    )
-    trips = timetable.routed_trips().join(spans, "trip_id", "left").withColumns(
-        {
-            "scheduled_trips": F.lit(1),
-            "scheduled_visits": F.zeroifnull("visits"),
-            "service_seconds": F.zeroifnull(F.col("last_seconds") - F.col("first_seconds")),
-        }
+    trips = (
+        timetable.routed_trips()
+        .join(trip_spans(timetable.stop_times()), "trip_id", "left")
+        .withColumn("scheduled_trips", F.lit(1))
+        .withColumn("scheduled_visits", F.zeroifnull("visits"))
+        .withColumn("service_seconds", F.zeroifnull(F.col("last_seconds") - F.col("first_seconds")))
     )
     totals = (
         *(

@@ -1,7 +1,7 @@
 """One agency's timetable as typed tables with unique keys, which is what the reports take."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from stopclock.functions.geo import is_position
 from stopclock.schedule.checks import sound_rows
 from stopclock.schemas import TableSpec
 from stopclock.sources.warehouse import Warehouse, agency_bucket
+from stopclock.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -35,6 +36,17 @@ class Timetable:
             lambda file: warehouse.schedule(file).read().where(is_agency).select(*file.columns)
         )
 
+    def checkpointed(self) -> Self:
+        """The same timetable, each table computed only once, for jobs that keep consulting it."""
+        tables: dict[str, DataFrame] = {}
+
+        def load_once(file: TableSpec) -> DataFrame:
+            if file.name not in tables:
+                tables[file.name] = checkpoint(self.load(file))
+            return tables[file.name]
+
+        return replace(self, load=load_once)
+
     def routes(self) -> DataFrame:
         """One row per route."""
         return self.load(schemas.ROUTES)

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
+from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stopclock.operators.ranking import latest_per_key
 from stopclock.schemas import TableSpec
+from stopclock.session import overridden
 from stopclock.settings import DEFAULT_INGEST, POLL_INTERVAL_SECONDS, IngestSettings
 from stopclock.sources.warehouse import Warehouse
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# A query copies its session's settings as it starts, so starts take turns.
+_starting = Lock()
 
 
 def stream_table(
@@ -58,14 +61,9 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.warehouse.root}/_progress/{self.name}")
             .trigger(**({"availableNow": True} if interval_seconds is None else trigger))
         )
-        # A query copies the session's settings as it starts.
-        settings = polls.sparkSession.conf
-        usual_partitions = settings.get(SHUFFLE_PARTITIONS)
-        settings.set(SHUFFLE_PARTITIONS, state_partitions or usual_partitions)
-        try:
+        sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+        with _starting, overridden(polls.sparkSession, sizing):
             return writer.start()
-        finally:
-            settings.set(SHUFFLE_PARTITIONS, usual_partitions)
 
     def prepare(self) -> None:
         """Whatever has to happen before the first batch of a run."""

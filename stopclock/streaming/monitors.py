@@ -33,13 +33,12 @@ UNEXPLAINED_TRIPS = TableSpec(
     {
         "trip_id": "string",
         "service_date": "date",
-        "route_id": "string",
         "reason": "string",
+        "snapshot_id": "bigint",
+        "observed_at": "timestamp_ntz",
         "stop_rows": "bigint",
-        "first_seen": "timestamp_ntz",
-        "last_seen": "timestamp_ntz",
     },
-    key=(*RUN_KEY, "route_id"),
+    key=(*RUN_KEY, "reason", "snapshot_id"),
 )
 
 
@@ -84,34 +83,34 @@ class FeedHealth(StreamJob):
 class UnscheduledTrips(StreamJob):
     """Live trips that the timetable doesn't explain: unknown_trip, not_running or other_route.
 
-    Stop rows are counted in state first, so the timetable is consulted once for each updated trip.
+    Findings are recorded poll by poll. A redelivered poll only repeats its rows, so the job needs
+    no state, and trips that are in order leave no trace.
     """
 
     name = "unscheduled_trips"
 
     timetable: Timetable = field(kw_only=True)
 
-    def transform(self, polls: DataFrame) -> DataFrame:
-        predictions = run_visits(flatten(distinct_polls(polls), self.settings))
-        return predictions.groupBy(*UNEXPLAINED_TRIPS.key).agg(
-            F.count("*").alias("stop_rows"),
-            F.min("observed_at").alias("first_seen"),
-            F.max("observed_at").alias("last_seen"),
-        )
-
     def write(self, batch: DataFrame, batch_id: int) -> None:
+        sighting = (*RUN_KEY, "snapshot_id", "observed_at")
+        predictions = run_visits(flatten(distinct_polls(batch), self.settings))
         reason = (
             F.when(~F.col("is_known"), "unknown_trip")
             .when(~F.col("is_running"), "not_running")
             .when(~F.col("route_id").eqNullSafe(F.col("scheduled_route_id")), "other_route")
         )
-        trips = with_schedule(batch, self.timetable).withColumn("reason", reason)
-        BatchLog(self.warehouse, UNEXPLAINED_TRIPS).write(trips.dropna(subset="reason"), batch_id)
+        findings = (
+            with_schedule(predictions.groupBy(*sighting, "route_id").count(), self.timetable)
+            .where(reason.isNotNull())
+            .groupBy(*sighting, reason.alias("reason"))
+            .agg(F.sum("count").alias("stop_rows"))
+        )
+        BatchLog(self.warehouse, UNEXPLAINED_TRIPS).write(findings, batch_id)
 
     def result(self) -> DataFrame:
         findings = BatchLog(self.warehouse, UNEXPLAINED_TRIPS).current()
         return findings.groupBy(*RUN_KEY, "reason").agg(
             F.sum("stop_rows").alias("stop_rows"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
+            F.min("observed_at").alias("first_seen"),
+            F.max("observed_at").alias("last_seen"),
         )

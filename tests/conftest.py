@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from stopclock.operators.ordered import GROUP_ROWS_SETTING
 from stopclock.operators.sizing import BROADCAST_ROWS_SETTING
-from stopclock.session import build_session
+from stopclock.session import build_session, overridden
 from stopclock.sources.warehouse import Warehouse
 from tests.builders import write_dataset
 from tests.messy_network import messy_tables
@@ -20,6 +21,10 @@ def spark() -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Tiny inputs spend their time on planning, which the quick compiler serves best.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+        ),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         # A half-hour zone with daylight saving exposes any result that depends on the session.
@@ -50,14 +55,15 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with large_input_paths(spark):
+        yield
+
+
+def large_input_paths(spark: SparkSession) -> AbstractContextManager:
     """Makes small inputs take the paths of large ones: groups are cut and nothing is broadcast."""
     settings = {
         GROUP_ROWS_SETTING: "6",
         BROADCAST_ROWS_SETTING: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    return overridden(spark, settings)

@@ -1,20 +1,48 @@
-"""Every query that SQL can express returns the rows of its statement."""
+"""Every query that SQL can express returns the rows of its statement.
+
+On small tables a query is mostly planning, so the selected ones are checked side by side and each
+test then reports on its own.
+"""
+
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from stopclock.plans.catalog import named_queries
 from stopclock.plans.statements import query_statements
 from tests.comparison import assert_matches_sql
+from tests.conftest import large_input_paths
 
 QUERIES = named_queries()
 STATEMENTS = query_statements(QUERIES)
 
 
+def check_selected(request: pytest.FixtureRequest, spark, data_dir: str) -> dict[str, Future]:
+    def check(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
+
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_checks(request, spark, small_dir):
+    return check_selected(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def messy_checks(request, spark, messy_dir):
+    with large_input_paths(spark):
+        return check_selected(request, spark, messy_dir)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_network(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), STATEMENTS[name], small_dir)
+def test_on_the_sample_network(sample_checks, name):
+    sample_checks[name].result()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows_with_groups_cut_into_pieces(spark, messy_dir, as_if_large, name):
-    assert_matches_sql(QUERIES[name](spark, messy_dir), STATEMENTS[name], messy_dir)
+def test_on_odd_rows_with_groups_cut_into_pieces(messy_checks, name):
+    messy_checks[name].result()
