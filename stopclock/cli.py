@@ -38,7 +38,7 @@ from stopclock.sources.snapshot_files import read_snapshot_files, stream_snapsho
 from stopclock.sources.warehouse import Warehouse
 from stopclock.streaming.alerts import DelayAlerts
 from stopclock.streaming.facts import LatestState, LiveHourlySummary, LiveIngest
-from stopclock.streaming.job import StreamJob, stream_table
+from stopclock.streaming.job import StreamJob, run_until_signalled, stream_table
 from stopclock.streaming.monitors import FeedHealth, UnscheduledTrips
 from stopclock.streaming.sessions import VehicleSessions
 from stopclock.workspace import checkpoint
@@ -327,7 +327,7 @@ def _snapshots(args: Namespace, streaming: bool) -> DataFrame:
 
 
 def _run_job(job: StreamJob, polls: DataFrame, args: Namespace) -> None:
-    job.start(polls, None if args.until_done else args.interval).awaitTermination()
+    run_until_signalled(job.start(polls, None if args.until_done else args.interval))
 
 
 def _emit(result: DataFrame, args: Namespace) -> None:

@@ -60,7 +60,8 @@ def inspect_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
         "snapshot_id bigint, polled_at timestamp_ntz, "
         "readable boolean, feed_bytes bigint, feed_sha256 string"
     )
-    return map_records(files, _inspect, schema, ROWS_PER_BATCH)
+    # Small files make for very many scan tasks, too many to start Python for each.
+    return map_records(files.hint("rebalance"), _inspect, schema, ROWS_PER_BATCH)
 
 
 def _as_snapshots(files: DataFrame, time_zone: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """What the streaming jobs share: their source, how they are run, and a sink for updates."""
 
+import signal
+import time
 from abc import ABC, abstractmethod
 from dataclasses import dataclass, replace
-from threading import Lock
+from threading import Event, Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,25 @@ def stream_table(
     return reader.parquet(folder)
 
 
+def run_until_signalled(query: StreamingQuery) -> None:
+    """Wait for a query to end. On SIGINT or SIGTERM, stop it once the current batch is stored."""
+    asked_to_stop = Event()
+    handlers = {
+        number: signal.signal(number, lambda *_: asked_to_stop.set())
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        while not query.awaitTermination(1) and not asked_to_stop.is_set():
+            pass
+        progress = str(query.lastProgress)
+        while query.status["isTriggerActive"] and str(query.lastProgress) == progress:
+            time.sleep(0.1)
+        query.stop()
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+
+
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """A stream of polls into a warehouse, which also keeps the stream's progress.

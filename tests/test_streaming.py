@@ -1,6 +1,9 @@
 """Streams after every batch, with polls that land late or twice, and after a failed write."""
 
+import os
+import signal
 from datetime import timedelta
+from threading import Timer
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +12,7 @@ from stopclock.schemas import FEEDS, SNAPSHOTS
 from stopclock.sources.tables import Table
 from stopclock.streaming.alerts import DelayAlerts
 from stopclock.streaming.facts import VISIT_UPDATES, LatestState, LiveHourlySummary, LiveIngest
-from stopclock.streaming.job import BatchLog, StreamJob, stream_table
+from stopclock.streaming.job import BatchLog, StreamJob, run_until_signalled, stream_table
 from stopclock.streaming.monitors import FeedHealth
 from stopclock.streaming.sessions import VehicleSessions
 from tests import wire
@@ -80,6 +83,21 @@ def test_deferred_merges_keep_the_result_current_and_survive_a_new_setting(wareh
     assert_rows(delays(warehouse.facts.read()), [("A", 100), ("B", 7)])
 
 
+def test_a_signal_stops_a_live_stream_after_its_batch(spark, warehouse, monkeypatch):
+    write = BatchLog.write
+
+    def interrupted_write(*args):
+        os.kill(os.getpid(), signal.SIGINT)
+        write(*args)
+
+    monkeypatch.setattr(BatchLog, "write", interrupted_write)
+    job, landing = LatestState(warehouse), warehouse.table(FEEDS)
+    query = job.start(stream_table(spark, landing.path, FEEDS), interval_seconds=1)
+    Timer(1, landing.append, [frame(spark, FEEDS, [poll(1, 0)])]).start()
+    run_until_signalled(query)
+    assert not query.isActive and job.result().count() == 1
+
+
 def test_latest_state_emits_only_the_visits_of_each_batch(warehouse):
     job = LatestState(warehouse)
     deliver(job, poll(1, 10, delay=100), poll(2, 10, stop_id="B"), poll(3, 10, stop_id="C"))
