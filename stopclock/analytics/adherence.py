@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.analytics.runs import run_visits
+from stopclock.functions.digests import set_digest
 from stopclock.functions.parsing import parse_clock
 from stopclock.functions.punctuality import (
     effective_delay,
@@ -156,13 +157,12 @@ def stop_patterns(facts: DataFrame, timetable: Timetable) -> DataFrame:
     can be summed up in pieces; the list itself is never gathered.
     """
     stops = timetable.stop_times().select(STOP_TIME_MATCH)
-    digest = [F.bit_xor(F.xxhash64(F.lit(half), "position", "stop_id")) for half in (0, 1)]
     patterns = (
         ordered_groups(stops, ["trip_id"], ["stop_sequence"])
         .with_rank("position")
         .rows.groupBy("trip_id")
         .agg(
-            F.array(*digest).alias("digest"),
+            set_digest("position", "stop_id").alias("digest"),
             F.count("*").cast("int").alias("stop_count"),
             F.min_by("stop_id", "position").alias("first_stop_id"),
             F.max_by("stop_id", "position").alias("last_stop_id"),

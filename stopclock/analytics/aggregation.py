@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.analytics.summaries import measured_on, summarize_days, summarize_hours
-from stopclock.functions.times import date_literals
+from stopclock.functions.times import each_date
 from stopclock.settings import DEFAULT_WINDOW, OnTimeWindow
 from stopclock.sources.warehouse import Warehouse
 from stopclock.workspace import checkpoint, run_together
@@ -64,8 +64,7 @@ def aggregate(
         table.read_partitions(service_dates).groupBy("service_date").count().toDF("date", name)
         for table, name in zip((warehouse.daily_summary, warehouse.hourly_summary), ROW_COUNTS)
     )
-    listed = F.explode(F.array(*date_literals(service_dates)).cast("array<date>"))
-    dates = warehouse.spark.range(1).select(listed.alias("date"))
+    dates = warehouse.spark.range(1).select(each_date(service_dates).alias("date"))
     report = checkpoint(dates.join(daily, "date", "left").join(hourly, "date", "left").fillna(0))
     totals = report_totals(report).first()
     logger.info("Aggregated %d days into %d daily and %d hourly rows", *totals)

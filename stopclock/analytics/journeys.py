@@ -1,20 +1,22 @@
 """Whole journeys across the network: how early a rider could really get somewhere."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.analytics.adherence import dates_spanned
 from stopclock.analytics.routing import Router, hops_of
 from stopclock.analytics.stops import as_places
+from stopclock.analytics.summaries import is_on
+from stopclock.functions.digests import set_digest
 from stopclock.functions.parsing import parse_clock
 from stopclock.functions.punctuality import effective_time, percentage
 from stopclock.functions.times import (
     MICROS,
-    date_literals,
+    each_date,
     floor_div,
     from_micros,
     from_seconds,
@@ -55,7 +57,7 @@ def reach_from_route(facts: DataFrame, route_id: str, start_hour: int = 7) -> Da
     """
     start = _start_time(F.lit(start_hour))
     starts = facts.where(F.col("route_id") == route_id).withColumn("arrival", start)
-    router = Router(stage(hops_of(facts), "hops"), ["service_date"])
+    router = Router(stage(hops_of(facts).drop("boards", "alights"), "hops"), ["service_date"])
     return router.earliest_arrivals(starts).select(
         "service_date",
         "stop_id",
@@ -96,37 +98,49 @@ def planned_against_achieved(
 
     Stops in one cell of a grid of ``same_place_m`` count as one place, named after the first.
     """
-    observed, hours = _with_both_times(facts), settings.start_hours
-    stops = checkpoint(merge_crowded(as_places(timetable.placed_stops()), settings.same_place_m))
-    walks, starts = run_together(
-        facts.sparkSession,
+    spark, observed, hours = facts.sparkSession, _with_both_times(facts), settings.start_hours
+    places = merge_crowded(as_places(timetable.placed_stops()), settings.same_place_m)
+    stops, services = run_together(
+        spark,
+        lambda: checkpoint(places),
+        lambda: checkpoint(service_dates(timetable, *dates_spanned(facts))),
+    )
+    walks, origins, twins = run_together(
+        spark,
         lambda: _walks(stops, settings),
-        lambda: _starts(_with_place(origins, stops), dates_spanned(facts), hours),
+        lambda: checkpoint(_with_place(origins, stops)),
+        lambda: checkpoint(_twin_dates(services)),
     )
+    # There is one row per calendar date.
+    first_twin = dict(twins.collect())
 
-    def search(visits: DataFrame, minutes: int, keep_legs: bool) -> DataFrame:
+    def search(visits: DataFrame, dates: Iterable[date], minutes: int, legs: bool) -> DataFrame:
         hops = _hops_in_reach(checkpoint(_with_place(visits, stops)), hours, minutes)
-        router = Router(hops, DEPARTURE, walks, keep_legs)
-        return router.earliest_arrivals(starts, ["origin_stop_id"])
-
-    planned, achieved = run_together(
-        facts.sparkSession,
-        lambda: search(_scheduled_visits(facts, timetable), settings.max_planned_minutes, True),
-        lambda: search(observed, settings.give_up_minutes, False),
+        router = Router(hops, DEPARTURE, walks, keep_legs=legs)
+        arrivals = router.earliest_arrivals(_starts(origins, dates, hours), ["origin_stop_id"])
+        taken = F.col("arrival") - _start_time(F.col("start_hour"))
+        return arrivals.withColumn("seconds", floor_div(taken, MICROS))
+
+    plan_dates = sorted(set(first_twin.values()))
+    scheduled = _scheduled_visits(timetable, services.where(is_on(plan_dates)))
+    plans, achieved = run_together(
+        spark,
+        lambda: checkpoint(search(scheduled, plan_dates, settings.max_planned_minutes, legs=True)),
+        lambda: search(observed, first_twin, settings.give_up_minutes, legs=False),
     )
-    return _compare(checkpoint(planned), achieved, observed, settings.tolerance_seconds)
+    planned = plans.withColumnRenamed("service_date", "twin").join(F.broadcast(twins), "twin")
+    return _compare(planned, achieved, observed, settings.tolerance_seconds)
 
 
 def _compare(
     planned: DataFrame, achieved: DataFrame, observed: DataFrame, tolerance: int
 ) -> DataFrame:
-    seconds = floor_div(F.col("arrival") - _start_time(F.col("start_hour")), MICROS)
     on_time = F.count_if(F.col("achieved") <= F.col("planned") + tolerance)
     achieved_percentiles = F.percentile("achieved", [0.5, 0.95])
     return (
-        planned.select(*JOURNEY, seconds.alias("planned"), F.size("legs").alias("rides"))
+        planned.select(*JOURNEY, F.col("seconds").alias("planned"), F.size("legs").alias("rides"))
         .where(F.col("rides") > 0)
-        .join(achieved.select(*JOURNEY, seconds.alias("achieved")), JOURNEY, "left")
+        .join(achieved.select(*JOURNEY, F.col("seconds").alias("achieved")), JOURNEY, "left")
         .join(_missed_connections(planned, observed), JOURNEY, "left")
         .groupBy("origin_stop_id", F.col("stop_id").alias("destination_stop_id"), "start_hour")
         .agg(
@@ -142,6 +156,13 @@ def _compare(
     )
 
 
+def _twin_dates(services: DataFrame) -> DataFrame:
+    """For each date the first one with the same services, and so the same planned journeys."""
+    days = services.groupBy("service_date").agg(set_digest("service_id").alias("digest"))
+    twin = F.min("service_date").over(Window.partitionBy("digest"))
+    return days.select("service_date", twin.alias("twin"))
+
+
 def _start_time(hour: Column) -> Column:
     return (midnight_seconds("service_date") + hour * 3600) * MICROS
 
@@ -155,8 +176,8 @@ def _with_both_times(visits: DataFrame) -> DataFrame:
     )
 
 
-def _scheduled_visits(facts: DataFrame, timetable: Timetable) -> DataFrame:
-    runs = timetable.trips().join(service_dates(timetable, *dates_spanned(facts)), "service_id")
+def _scheduled_visits(timetable: Timetable, services: DataFrame) -> DataFrame:
+    runs = timetable.trips().join(services, "service_id")
     times = {
         f"predicted_{event}": from_seconds(midnight_seconds("service_date") + F.col(event))
         for event in ("arrival", "departure")
@@ -186,13 +207,11 @@ def _walks(stops: DataFrame, settings: JourneySettings) -> DataFrame:
     return stage(walks, "walks")
 
 
-def _starts(origins: DataFrame, dates: tuple[date, date], hours: Sequence[int]) -> DataFrame:
-    first, last = (F.unix_date(day) for day in date_literals(dates))
-    return checkpoint(
+def _starts(origins: DataFrame, dates: Iterable[date], hours: Sequence[int]) -> DataFrame:
+    return (
         origins.selectExpr("stop_id AS origin_stop_id", "place AS stop_id")
-        .withColumn("day", F.explode(F.when(first <= last, F.sequence(first, last))))
+        .withColumn("service_date", each_date(dates))
         .withColumn("start_hour", F.explode(F.lit(list(hours))))
-        .withColumn("service_date", F.date_from_unix_date("day"))
         .withColumn("arrival", _start_time(F.col("start_hour")))
     )
 

@@ -43,12 +43,13 @@ def dwell_by_stop(facts: DataFrame, max_dwell: int = 1800) -> DataFrame:
 
     A departure before its arrival, or over ``max_dwell`` seconds after it, is implausible.
     """
-    seconds = to_seconds("predicted_departure") - to_seconds("predicted_arrival")
+    seconds = F.col("seconds")
     is_plausible = seconds.between(0, max_dwell)
     percentiles = F.percentile(F.when(is_plausible, seconds), [0.5, 0.95])
     excess = F.col("departure_delay").cast("bigint") - F.col("arrival_delay")
     return (
         facts.dropna(subset=["predicted_arrival", "predicted_departure"])
+        .withColumn("seconds", to_seconds("predicted_departure") - to_seconds("predicted_arrival"))
         .groupBy("stop_id", "hour_of_day")
         .agg(
             F.count_if(is_plausible).alias("dwells"),

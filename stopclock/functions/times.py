@@ -28,6 +28,11 @@ def date_literals(days: Iterable[date]) -> list[Column]:
     return [F.expr(f"DATE '{day.isoformat()}'") for day in days]
 
 
+def each_date(days: Iterable[date]) -> Column:
+    """Repeats a row once for each of the dates."""
+    return F.explode(F.array(*date_literals(days)).cast("array<date>"))
+
+
 def floor_div(value: Column, divisor: Column | int) -> Column:
     """Exact integer division toward minus infinity."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
@@ -40,7 +45,9 @@ def to_micros(time: Column | str) -> Column:
 
 def to_seconds(time: Column | str) -> Column:
     """Seconds from the epoch to a wall time whose fraction is cut off."""
-    return floor_div(to_micros(time), MICROS)
+    # Counting up from the year 1 cuts toward the past before 1970 too.
+    first_second = F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
+    return F.timestamp_diff("SECOND", first_second, time) + FIRST_SECOND
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

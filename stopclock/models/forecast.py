@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.analytics.routes import route_days
-from stopclock.functions.times import day_type
+from stopclock.functions.times import day_type, each_date
 from stopclock.models.learning import clip
 from stopclock.workspace import checkpoint
 
@@ -47,7 +47,7 @@ def forecast_punctuality(
     return (
         history.select("route_id", "level")
         .distinct()
-        .withColumn("service_date", F.explode(F.lit(coming)))
+        .withColumn("service_date", each_date(coming))
         .withColumn("day_type", day_type("service_date"))
         .join(own, ["route_id", "day_type"], "left")
         .join(F.broadcast(network), "day_type", "left")
