@@ -77,7 +77,7 @@ class Router:
         on_foot = self._walk(starts).withColumn("legs", F.array().cast(LEGS))
         found = improved = checkpoint(self._least(on_foot, place, "arrival"))
         while (waiting := sized(improved)).count:
-            unfinished = found.join(waiting.rows.select(journey), journey, "left_semi")
+            unfinished = found.join(improved.select(journey).distinct(), journey, "left_semi")
             known = unfinished.groupBy(place).agg(F.min("arrival").alias("known"))
             improved = checkpoint(
                 self._ride(waiting.rows, journey)

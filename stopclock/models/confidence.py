@@ -1,73 +1,63 @@
 """How sure a route's on-time percentage is, given that the stops of one run are late together."""
 
-from math import comb
-from statistics import NormalDist
+import zlib
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.analytics.runs import run_visits
-from stopclock.functions.punctuality import has_arrival_delay, percentage
-from stopclock.models.learning import clip
+from stopclock.functions.punctuality import has_arrival_delay
 from stopclock.schemas import RUN_KEY
 
+INTERVAL_SCHEMA = (
+    "route_id string, units bigint, on_time_percentage double, ci_low double, ci_high double"
+)
 
-def on_time_intervals(facts: DataFrame, confidence: float = 0.95, min_units: int = 30) -> DataFrame:
-    """The central range of each route's percentage if its runs were drawn again with replacement.
 
-    No resampling is done. The bootstrap distribution's mean, spread and skew follow from sums of
-    powers of the runs' visit and on-time counts, and the Cornish-Fisher expansion turns those into
-    percentiles (Hall, The Bootstrap and Edgeworth Expansion, 1992). That takes one pass, and exact
-    integer sums make it repeatable.
+def on_time_intervals(
+    facts: DataFrame, confidence: float = 0.95, min_units: int = 30, resamples: int = 1000
+) -> DataFrame:
+    """The central range of each route's percentage when its runs are drawn again with replacement.
+
+    Runs with equal counts of visits and on-time visits are interchangeable. Spark therefore
+    reduces each route to a histogram of those counts, which is small however many runs the route
+    has, and a resample is one multinomial draw over it. The route id seeds the draws.
     """
-    units = (
+
+    def resample(histogram: pa.Table) -> pa.Table:
+        route_id = histogram["route_id"][0].as_py()
+        histogram = histogram.sort_by([("visits", "ascending"), ("on_time", "ascending")])
+        runs, on_time, visits = (
+            histogram[name].to_numpy() for name in ("runs", "on_time", "visits")
+        )
+        dice = np.random.default_rng(zlib.crc32(route_id.encode()))
+        drawn = dice.multinomial(runs.sum(), runs / runs.sum(), size=resamples)
+        low, high = np.quantile(
+            100 * (drawn @ on_time) / (drawn @ visits),
+            [(1 - confidence) / 2, (1 + confidence) / 2],
+            method="inverted_cdf",
+        )
+        interval = {
+            "route_id": route_id,
+            "units": runs.sum(),
+            "on_time_percentage": 100 * (runs @ on_time) / (runs @ visits),
+            "ci_low": low,
+            "ci_high": high,
+        }
+        return pa.Table.from_pylist([interval])
+
+    return (
         run_visits(facts)
         .where(has_arrival_delay())
         .groupBy("route_id", *RUN_KEY)
         .agg(F.count_if("is_on_time").alias("on_time"), F.count("*").alias("visits"))
-    )
-    sums = [_power_sum(i, j) for i in range(4) for j in range(4 - i) if i + j]
-    routes = units.groupBy("route_id").agg(F.count("*").alias("units"), *sums)
-
-    visits = _sum_of(0, 1)
-    squares = F.greatest(_residual_sum(2), F.lit(0.0))
-    spread = F.sqrt(squares) / visits
-    # A ratio's skew has two parts: that of the residuals, and their link with the units' sizes.
-    skew = clip(F.zeroifnull(F.try_divide(_residual_sum(3), squares**1.5)), -1.0, 1.0)
-    link = F.zeroifnull(F.try_divide(_residual_sum(1, visits_power=1), visits * F.sqrt(squares)))
-
-    def percentile(z: float) -> Column:
-        deviation = spread * (z + skew * (z * z - 1) / 6 - link * z * z)
-        return clip(100 * (_share() + deviation), 0.0, 100.0)
-
-    z = NormalDist().inv_cdf((1 + confidence) / 2)
-    return routes.where(F.col("units") >= min_units).select(
-        "route_id",
-        "units",
-        percentage(_sum_of(1, 0), visits).alias("on_time_percentage"),
-        percentile(-z).alias("ci_low"),
-        percentile(z).alias("ci_high"),
-    )
-
-
-def _power_sum(on_time_power: int, visits_power: int) -> Column:
-    product = F.lit(1).cast("decimal(38, 0)")
-    for factor in ["on_time"] * on_time_power + ["visits"] * visits_power:
-        product *= F.col(factor)
-    return F.sum(product).cast("double").alias(f"sum_{on_time_power}_{visits_power}")
-
-
-def _sum_of(on_time_power: int, visits_power: int) -> Column:
-    return F.col(f"sum_{on_time_power}_{visits_power}")
-
-
-def _share() -> Column:
-    return _sum_of(1, 0) / _sum_of(0, 1)
-
-
-def _residual_sum(power: int, visits_power: int = 0) -> Column:
-    """The sum over units of (on_time - share * visits) ** power * visits ** visits_power."""
-    return sum(
-        comb(power, k) * (-_share()) ** k * _sum_of(power - k, k + visits_power)
-        for k in range(power + 1)
+        .groupBy("route_id", "on_time", "visits")
+        .agg(F.count("*").alias("runs"))
+        # Histograms are tiny beside the work on them, so their size must not set the parallelism.
+        .repartition(facts.sparkSession.sparkContext.defaultParallelism, "route_id")
+        .groupBy("route_id")
+        .applyInArrow(resample, INTERVAL_SCHEMA)
+        .where(F.col("units") >= min_units)
     )

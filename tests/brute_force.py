@@ -7,7 +7,7 @@ import re
 import zipfile
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable
-from datetime import datetime, time
+from datetime import datetime, time, timedelta
 from itertools import pairwise
 from statistics import median
 
@@ -51,24 +51,36 @@ def riding_times(facts: list[dict]) -> list[tuple]:
     return [(stop_id, *found) for stop_id, found in best.items()]
 
 
-def earliest_arrivals(facts: list[dict]) -> list[tuple]:
-    def place(row: dict) -> tuple:
-        return row["service_date"], row["stop_id"]
+def reachable(
+    hops: list[tuple[dict, dict]], start: dict[str, datetime], walks: list[tuple]
+) -> dict:
+    """The earliest time at each stop, with one of the ``walks`` at the start and after each hop."""
+    best, before = {}, None
 
-    def seven(day) -> datetime:
-        return datetime.combine(day, time(7))
+    def arrive(stop_id: str, at: datetime) -> None:
+        nearby = [(target, seconds) for source, target, seconds in walks if source == stop_id]
+        for target, seconds in [(stop_id, 0), *nearby]:
+            best[target] = min(at + timedelta(seconds=seconds), best.get(target, datetime.max))
 
-    pairs, before = neighbours(facts), None
-    best = {place(row): seven(row["service_date"]) for row in facts if row["route_id"] == "1"}
+    for stop_id, at in start.items():
+        arrive(stop_id, at)
     while best != before:
         before = dict(best)
-        for a, b in pairs:
+        for a, b in hops:
             leaves, arrives = a["predicted_departure"], b["predicted_arrival"]
-            if leaves and arrives and best.get(place(a), datetime.max) <= leaves <= arrives:
-                best[place(b)] = min(arrives, best.get(place(b), arrives))
-    return [
-        (day, stop, at, int((at - seven(day)).total_seconds())) for (day, stop), at in best.items()
-    ]
+            if leaves and arrives and best.get(a["stop_id"], datetime.max) <= leaves <= arrives:
+                arrive(b["stop_id"], arrives)
+    return best
+
+
+def earliest_arrivals(facts: list[dict]) -> list[tuple]:
+    rows = []
+    for day, visits in grouped(facts, lambda row: row["service_date"]).items():
+        seven = datetime.combine(day, time(7))
+        start = {row["stop_id"]: seven for row in visits if row["route_id"] == "1"}
+        for stop_id, at in reachable(neighbours(visits), start, walks=[]).items():
+            rows.append((day, stop_id, at, int((at - seven).total_seconds())))
+    return rows
 
 
 def page_rank(facts: list[dict]) -> list[tuple]:

@@ -1,11 +1,15 @@
 """Properties that matter on a cluster: plan shapes, and where working files go."""
 
+import inspect
 import re
+import subprocess
+import sys
 from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
 from stopclock.analytics.summaries import route_performance, summarize_days
 from stopclock.ingest.flatten import flatten, latest_predictions
@@ -13,6 +17,7 @@ from stopclock.ingest.upsert import import_facts
 from stopclock.operators.sizing import sized
 from stopclock.plans.inputs import inputs
 from stopclock.schemas import FACTS
+from stopclock.sources import feed_codec, schedule_files, snapshot_files
 from stopclock.sources.files import OwnFolder
 from stopclock.workspace import SHARED_FOLDER_SETTING, shared_folder, staged
 from tests.builders import MONDAY, fact, frame
@@ -64,6 +69,14 @@ def test_rows_above_the_limit_are_not_broadcast(spark, as_if_large, plan_of):
     assert "Broadcast" not in plan_of(spark.range(10).join(sized(spark.range(3)).rows, "id"))
 
 
+@pytest.mark.parametrize("module", [feed_codec, schedule_files, snapshot_files])
+def test_task_code_loads_where_the_package_is_not_installed(module):
+    functions = [value for value in vars(module).values() if inspect.isfunction(value)]
+    shipped = [function for function in functions if inspect.isgeneratorfunction(function)]
+    load = "import pickle, sys; sys.modules['stopclock'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(shipped), check=True)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(conf={SHARED_FOLDER_SETTING: "hdfs:///work"}, sparkContext=context)

@@ -160,6 +160,13 @@ def test_intervals_agree_with_resampling_whole_runs(spark, measured, tmp_path):
         for trip in range(30)
         for stop in range(10)
     ]
+    dice = Random(9)
+    lopsided += [
+        fact(f"L{trip}", "A", stop, route_id="one long run", arrival_delay=0)
+        | {"is_on_time": dice.random() < (0.9 if trip else 0.3)}
+        for trip in range(40)
+        for stop in range(10 if trip else 200)
+    ]
     visits = [row for row in measured + lopsided if row["trip_id"]]
     found = learned.otp_confidence(
         spark, write_dataset(tmp_path, stop_delay_events=measured + lopsided)

@@ -1,15 +1,19 @@
 """Paths, journeys and centrality."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from stopclock.analytics.journeys import JourneySettings, main_terminals, planned_against_achieved
+from stopclock.analytics.routing import Router, hops_of
+from stopclock.functions.times import MICROS, from_micros, to_micros
 from stopclock.plans import network
 from stopclock.plans.inputs import inputs
 from stopclock.schemas import FACTS
+from stopclock.workspace import checkpoint
 from tests import brute_force
-from tests.builders import MONDAY, read_rows, run, timetable_text, write_dataset
+from tests.builders import MONDAY, frame, read_rows, run, timetable_text, write_dataset
 from tests.comparison import assert_rows
 
 
@@ -33,6 +37,34 @@ def test_centrality_equals_the_solved_linear_system(spark, data_dir):
     assert_rows(network.stop_centrality(spark, data_dir), expected, tolerance=2e-8)
 
 
+@pytest.mark.parametrize("keep_legs", [False, True])
+def test_many_travellers_with_walks_equal_one_search_each(spark, messy_dir, as_if_large, keep_legs):
+    start, origins = datetime(2024, 10, 11, 7, 20), ["hub", "S1", "S7", "unserved"]
+    walks = [("S1", "S2", 60), ("S2", "S3", 60), ("S9", "hub", 200), ("unserved", "S5", 30)]
+    walks += [(source, source, 0) for source, _, _ in walks]
+    visits = [row for row in read_rows(messy_dir, FACTS) if row["service_date"] == start.date()]
+    hops = brute_force.neighbours(visits)
+    expected = [
+        (origin, *reached)
+        for origin in origins
+        for reached in brute_force.reachable(hops, {origin: start}, walks).items()
+    ]
+
+    footpaths = spark.createDataFrame(walks, "stop_id string, to_stop_id string, walk bigint")
+    router = Router(
+        checkpoint(hops_of(frame(spark, FACTS, visits))),
+        ["service_date"],
+        footpaths.withColumn("walk", F.col("walk") * MICROS),
+        keep_legs,
+    )
+    starts = spark.createDataFrame(
+        [(start.date(), origin, origin, start) for origin in origins],
+        "service_date date, origin string, stop_id string, start timestamp_ntz",
+    )
+    found = router.earliest_arrivals(starts.withColumn("arrival", to_micros("start")), ["origin"])
+    assert_rows(found.select("origin", "stop_id", from_micros(F.col("arrival"))), expected)
+
+
 def test_a_late_feeder_costs_the_connection_across_the_street(spark, tmp_path):
     # B and C are 111 m apart, a walk of 89 seconds; all other stops are far from each other.
     latitudes = {"A": 10.0, "B": 10.1, "C": 10.101, "D": 10.2}
