@@ -25,6 +25,7 @@ from stopclock.functions.times import (
 )
 from stopclock.operators.proximity import merge_crowded, nearby_pairs
 from stopclock.operators.ranking import top_per_group
+from stopclock.operators.sizing import sized
 from stopclock.schedule.service import service_dates
 from stopclock.schedule.timetable import Timetable
 from stopclock.schemas import RUN_KEY, RUN_ORDER, VISIT_KEY
@@ -196,7 +197,7 @@ def _hops_in_reach(visits: DataFrame, start_hours: Sequence[int], minutes: int)
 
 def _with_place(rows: DataFrame, stops: DataFrame) -> DataFrame:
     """A stop without a position is a place of its own."""
-    places = stops.select("id", "merged_id").toDF("stop_id", "place")
+    places = sized(stops.select("id", "merged_id").toDF("stop_id", "place")).rows
     return rows.join(places, "stop_id", "left").withColumn("place", F.coalesce("place", "stop_id"))
 
 

@@ -11,6 +11,7 @@ from stopclock.functions.geo import grid_cell
 from stopclock.functions.punctuality import has_arrival_delay, is_late, percentage
 from stopclock.functions.times import to_seconds
 from stopclock.operators.proximity import proximity_clusters
+from stopclock.operators.sizing import lookup_table
 from stopclock.settings import DEFAULT_WINDOW, OnTimeWindow
 from stopclock.workspace import checkpoint
 
@@ -119,7 +120,7 @@ def interchanges(facts: DataFrame, placed_stops: DataFrame, walk_m: float = 150)
             percentage(F.sum("on_time"), F.sum("visits")).alias("cluster_on_time_percentage"),
         )
     )
-    return members.join(checkpoint(clusters), "cluster").drop("cluster")
+    return members.join(lookup_table(clusters), "cluster").drop("cluster")
 
 
 def _stop_totals(facts: DataFrame, window: OnTimeWindow = DEFAULT_WINDOW) -> DataFrame:

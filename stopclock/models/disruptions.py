@@ -11,6 +11,7 @@ from stopclock.functions.geo import grid_cell
 from stopclock.functions.punctuality import effective_time
 from stopclock.functions.times import floor_div, from_seconds, time_stamp, to_seconds
 from stopclock.operators.graphs import connected_components
+from stopclock.operators.sizing import lookup_table
 from stopclock.workspace import checkpoint
 
 SEGMENT = ["from_stop_id", "stop_id"]
@@ -63,7 +64,7 @@ def find_incidents(
     incident_id = F.concat_ws("/", time_stamp(first_slot), first["cell_y"], first["cell_x"])
     return (
         passes.where("is_slow")
-        .join(zones, "node")
+        .join(lookup_table(zones), "node")
         .groupBy(F.coalesce("component", "node").alias("incident"))
         .agg(
             incident_id.alias("incident_id"),

@@ -11,6 +11,7 @@ from stopclock.functions.parsing import format_clock, has_text, parse_clock
 from stopclock.functions.punctuality import is_on_time
 from stopclock.functions.times import midnight_seconds, to_seconds
 from stopclock.operators.ordered import ordered_groups
+from stopclock.operators.sizing import lookup_table
 from stopclock.schedule.quality import clock_faults
 from stopclock.schedule.timetable import Timetable
 from stopclock.settings import DEFAULT_WINDOW, OnTimeWindow
@@ -108,7 +109,7 @@ def _stop_times_with_room(
     trips = spans.join(_shortest_layovers(facts, spans), "trip_id", "left").select(
         "trip_id", "first_sequence", F.when(has_no_room, 0).otherwise(spare).alias("spare_seconds")
     )
-    return stop_times.join(trips, "trip_id")
+    return stop_times.join(lookup_table(trips), "trip_id")
 
 
 def _shortest_layovers(facts: DataFrame, spans: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.operators.sizing import sized
+from stopclock.operators.sizing import lookup_table
 from stopclock.workspace import checkpoint
 
 PATH_STEPS_PER_CHECKPOINT = 6
@@ -80,10 +80,9 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
 
     Iterates rank = 1 + damping * inflow and scales the result to sum to 1. That equals a uniform
     jump from dead ends, but needs no global sum in each step. It stops when no rank moves by more
-    than ``tolerance`` of itself.
+    than ``tolerance`` of itself. ``edges`` is read twice, so checkpoint it first.
     """
-    edges = checkpoint(edges)
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    outflow = lookup_table(edges.groupBy("source").agg(F.sum("weight").alias("outflow")))
     shares = edges.join(outflow, "source").withColumn("share", F.col("weight") / F.col("outflow"))
     moves = _with_stays(shares, "share")
     rank = F.col("rank")
@@ -112,4 +111,4 @@ def _with_stays(edges: DataFrame, value: str, more_nodes: DataFrame | None = Non
     if more_nodes is not None:
         nodes = nodes.union(more_nodes.select("node"))
     stays = nodes.distinct().select("node", F.col("node").alias("target"), F.lit(0.0), F.lit(True))
-    return sized(checkpoint(edges.withColumn("is_stay", F.lit(False)).union(stays))).rows
+    return lookup_table(edges.withColumn("is_stay", F.lit(False)).union(stays))

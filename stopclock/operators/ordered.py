@@ -55,7 +55,9 @@ class OrderedGroups:
 
         ``expand`` must keep all columns. The cuts carry over, so its result needs no sample.
         """
-        return replace(self, frame=expand(self.frame), keys=(*self.keys, *more_keys))
+        expanded = expand(self.frame)
+        frame = checkpoint(expanded) if self.is_cut else expanded
+        return replace(self, frame=frame, keys=(*self.keys, *more_keys))
 
     def with_previous(self, name: str, *columns: Column | str) -> Self:
         """Add a struct of the row before; null in a group's first row."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.geo import EARTH_RADIUS_M, distance_m, earth_centred
 from stopclock.operators.graphs import connected_components
+from stopclock.operators.sizing import lookup_table
 from stopclock.workspace import checkpoint
 
 AXES = ("x", "y", "z")
@@ -19,7 +20,7 @@ MAX_DIRECT_PAIRS = 1024
 def merge_crowded(places: DataFrame, cell_m: float) -> DataFrame:
     """Add ``merged_id``, the smallest id in the place's cell of a fine grid."""
     located = _in_space(places).select(*places.columns, _grid(cell_m).alias("cell"))
-    firsts = checkpoint(located.groupBy("cell").agg(F.min("id").alias("merged_id")))
+    firsts = lookup_table(located.groupBy("cell").agg(F.min("id").alias("merged_id")))
     return located.join(firsts, "cell").drop("cell")
 
 

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopclock.workspace import checkpoint
+
 BROADCAST_ROWS_SETTING = "spark.stopclock.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 200_000
 
@@ -22,3 +24,12 @@ def sized(rows: DataFrame) -> Sized:
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
     count = rows.count()
     return Sized(F.broadcast(rows) if count <= limit else rows, count)
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Prepare the side of a join that is looked up by rows with possibly hot keys.
+
+    A small table is broadcast. A large one comes out of a checkpoint, which is what lets Spark
+    split the hot keys: it won't where the join shares a stage with the aggregate that feeds it.
+    """
+    return sized(checkpoint(rows)).rows

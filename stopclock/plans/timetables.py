@@ -8,7 +8,7 @@ from stopclock.schedule import refresh, service
 from stopclock.schedule.diff import changes_between_editions
 from stopclock.schedule.downloads import Downloads, scan_text
 from stopclock.schemas import TableSpec
-from stopclock.sources.schedule_files import unpack_archives
+from stopclock.sources.schedule_zips import unpack_archives
 from stopclock.sources.warehouse import Warehouse
 from stopclock.workspace import checkpoint, new_folder
 

@@ -11,9 +11,15 @@ from pyspark.sql import functions as F
 
 from stopclock.schedule.checks import typed_values, value_problem
 from stopclock.schemas import SCHEDULE_FILES, TableSpec
-from stopclock.sources import schedule_files
 from stopclock.sources.files import Location
-from stopclock.sources.schedule_files import ABSENT, MALFORMED, UNREADABLE
+from stopclock.sources.schedule_files import (
+    ABSENT,
+    MALFORMED,
+    UNREADABLE,
+    folder_records,
+    zipped_records,
+)
+from stopclock.sources.schedule_zips import read_zip_files
 from stopclock.workspace import checkpoint, stage
 
 logger = logging.getLogger(__name__)
@@ -48,7 +54,7 @@ class Downloads:
     @classmethod
     def from_archives(cls, archives: DataFrame) -> Self:
         """Parse a table of zips."""
-        records = schedule_files.zipped_records(archives, SCHEDULE_FILES)
+        records = zipped_records(archives, SCHEDULE_FILES)
         return cls(archives.drop("payload"), stage(records, "timetables", "table_name"))
 
     @classmethod
@@ -57,18 +63,15 @@ class Downloads:
     ) -> Self:
         """Parse a zip, a folder of zips or an unpacked timetable; fail if there is no such path."""
         Location(spark, location).require()
-        if not any(
-            Location(spark, f"{location}/{file.name}.txt").exists() for file in SCHEDULE_FILES
-        ):
-            return cls.from_archives(schedule_files.read_zip_files(spark, location, agency_id))
+        members = (Location(spark, f"{location}/{file.name}.txt") for file in SCHEDULE_FILES)
+        if not any(member.exists() for member in members):
+            return cls.from_archives(read_zip_files(spark, location, agency_id))
         edition = spark.range(1).select(
             F.lit(UNPACKED_ARCHIVE_ID).cast("bigint").alias("archive_id"),
             F.lit(agency_id or DEFAULT_AGENCY).alias("agency_id"),
             F.lit(None).cast("timestamp").alias("downloaded_ts"),
         )
-        records = schedule_files.folder_records(
-            spark, location, SCHEDULE_FILES, UNPACKED_ARCHIVE_ID
-        )
+        records = folder_records(spark, location, SCHEDULE_FILES, UNPACKED_ARCHIVE_ID)
         return cls(edition, stage(records, "timetables", "table_name"))
 
     @cached_property
@@ -132,13 +135,14 @@ class Downloads:
 
 def scan_text(archives: DataFrame, file: TableSpec) -> tuple[DataFrame, DataFrame]:
     """Read one file of every zip as text. Returns its records and the files that were refused."""
-    records = stage(schedule_files.zipped_records(archives, [file]), "timetable-text")
-    refused = records.where(F.col("verdict") == MALFORMED).select("archive_id", "detail")
+    records = stage(zipped_records(archives, [file]), "timetable-text")
+    faults = records.where(F.col("verdict") == MALFORMED)
+    refused = faults.groupBy("archive_id").agg(F.min("detail").alias("detail"))
     examples = refused.orderBy("archive_id").take(REFUSALS_LOGGED)
     for archive_id, detail in examples:
         logger.warning("Refused %s.txt of archive %d: %s", file.name, archive_id, detail)
     if len(examples) == REFUSALS_LOGGED:
         logger.warning("Refused %s.txt of %d archives in all", file.name, refused.count())
     text = (value.alias(name) for name, value in record_text(file).items())
-    accepted = records.where(F.col("verdict").isNull()).join(refused, "archive_id", "left_anti")
+    accepted = records.where(F.col("verdict").isNull()).join(faults, "archive_id", "left_anti")
     return accepted.select("archive_id", *text), refused

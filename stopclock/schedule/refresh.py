@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.operators.ranking import latest_per_key
+from stopclock.operators.sizing import lookup_table
 from stopclock.schedule.checks import checked_rows
 from stopclock.schedule.downloads import DEFAULT_AGENCY, DOWNLOAD_ORDER, Downloads
 from stopclock.schemas import SCHEDULE_FILES, TableSpec
@@ -23,7 +24,7 @@ def refresh_schedule(warehouse: Warehouse, downloads: Downloads) -> DataFrame:
     A loaded file replaces its agency's table whole, and any other leaves it as it was. Only the
     last loaded file of each agency and table is therefore written.
     """
-    sources = checkpoint(_last_loaded(downloads))
+    sources = lookup_table(_last_loaded(downloads))
 
     def store(file: TableSpec) -> None:
         chosen = sources.where(F.col("table_name") == file.name).select("archive_id", "agency_id")
@@ -40,13 +41,9 @@ def load_text_rows(
     """Replace one table of an agency if no row has a problem. Returns all rows as checked."""
     table = warehouse.schedule(file)
     checked = checkpoint(checked_rows(text_rows, file))
-    problems = dict(
-        checked.where(F.col("problem").isNotNull()).groupBy("problem").count().collect()
-    )
-    if problems:
-        logger.warning(
-            "Kept the stored %s, because the new rows have problems: %s", file.name, problems
-        )
+    faulty = checked.dropna(subset="problem")
+    if problems := dict(faulty.groupBy("problem").count().collect()):
+        logger.warning("Kept the stored %s; the new rows have problems: %s", file.name, problems)
     else:
         agency = F.lit(agency_id).alias("agency_id")
         rows = checked.select(*file.columns, agency, F.lit(None).alias("archive_id"))

@@ -1,230 +1,161 @@
-"""GTFS timetables as zips or unpacked folders, read into untyped records.
+"""The CSV files of GTFS timetables, zipped or unpacked, read into untyped records.
 
-A file is UTF-8 CSV with a header, an optional byte-order mark and LF or CRLF line ends. Columns
-are picked by name, file by file, and an empty field is null.
+A file is UTF-8 with a header, an optional byte-order mark and LF or CRLF line ends. Columns are
+picked by name, file by file, and an empty field is null.
 
-Both readers give rows of ``RECORD_SCHEMA``: one with ``fields`` for each record, in the order
-of the file's ``TableSpec``, and one with the ``verdict`` for each file. Records stream out before
-the verdict is known, so they count only where it is ``PARSED``.
+Both readers give rows of ``RECORD_SCHEMA``. A record has ``fields``, in the order of the file's
+``TableSpec``. Every file also has a row whose ``verdict`` says if it was found, and one more with
+``MALFORMED`` for each fault in it; the records of such a file don't count.
 """
 
+import codecs
 import csv
-import hashlib
 import io
-import lzma
 import re
-import struct
-import zipfile
-import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
-from pathlib import PurePosixPath
 from typing import IO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stopclock.schemas import TableSpec
 from stopclock.sources.files import Location, TaskFolder
+from stopclock.sources.schedule_zips import open_intact
 from stopclock.sources.tasks import Records, map_records
 
-PARSED, MALFORMED, ABSENT, UNREADABLE = "parsed", "malformed", "absent", "unreadable"
+FOUND, ABSENT, UNREADABLE, MALFORMED = "found", "absent", "unreadable", "malformed"
 
 RECORD_SCHEMA = (
-    "archive_id bigint, table_name string, fields array<string>, verdict string, detail string"
+    "archive_id bigint, table_name string, verdict string, detail string, fields array<string>"
 )
-MANIFEST_SCHEMA = (
-    "archive_id bigint, member_pos int, agency_id string, "
-    "member_name string, size_bytes bigint, sha256 string"
-)
-ROWS_PER_BATCH = 16_384
-BLOCK_BYTES = 1 << 20
+PART_SCHEMA = "archive_id bigint, table_name string, verdict string, content binary"
+RECORDS_PER_BATCH = 16_384
+PARTS_PER_BATCH = 64
+PART_BYTES = 1 << 20
 LONGEST_FIELD = 2**31 - 1
-LONGEST_PATH = 200
-
-# What the zip library raises for damaged, encrypted or unsupported archives.
-ZIP_ERRORS = (
-    zipfile.BadZipFile,
-    zlib.error,
-    lzma.LZMAError,
-    struct.error,
-    EOFError,
-    OSError,
-    OverflowError,
-    RuntimeError,
-    ValueError,
-)
-PLAIN_NAME = re.compile(r"[A-Za-z0-9_][A-Za-z0-9_. -]*")
-CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
+# A record up to its line end, sound or not.
+ANY_FIELD = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+'
+ANY_RECORD = ANY_FIELD + rb"(?:," + ANY_FIELD + rb")*+[\r\n]"
+FIRST_RECORD = re.compile(rb"[\r\n]*+" + ANY_RECORD)
+WHOLE_RECORDS = re.compile(rb"(?:" + ANY_RECORD + rb")*+")
 
-def read_zip_files(spark: SparkSession, location: str, agency_id: str | None = None) -> DataFrame:
-    """A zip, or all zips under a folder, as downloads dated by their file times.
-
-    Without ``agency_id``, each zip belongs to the agency that its folder is named after.
-    """
-    reader = spark.read.format("binaryFile")
-    files = reader.load(location, pathGlobFilter="*.zip", recursiveFileLookup=True)
-    folder_name = F.element_at(F.split("path", "/"), -2)
-    return files.select(
-        F.xxhash64("path", "modificationTime").alias("archive_id"),
-        (folder_name if agency_id is None else F.lit(agency_id)).alias("agency_id"),
-        F.col("modificationTime").alias("downloaded_ts"),
-        F.col("content").alias("payload"),
-    )
-
-
-def unpack_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """Extract each zip into ``folder/ARCHIVE_ID`` when the returned manifest is computed.
-
-    A zip that is missing or not intact gets one row at position -1. A member whose name isn't a
-    plain relative path is stored as ``@member-POSITION``, so nothing lands outside its folder.
-    """
-    uri = Location(archives.sparkSession, folder).uri
-    payloads = archives.select("archive_id", "agency_id", "payload").hint("rebalance")
-    return map_records(payloads, partial(_unpack, uri), MANIFEST_SCHEMA, ROWS_PER_BATCH)
+SOUND_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 
 def zipped_records(archives: DataFrame, files: Sequence[TableSpec]) -> DataFrame:
-    """The records of the top-level members NAME.txt. Of equally named members the last counts."""
-    columns = {file.name: list(file.columns) for file in files}
-    payloads = archives.select("archive_id", "payload").hint("rebalance")
-    return map_records(payloads, partial(_parse_zips, columns), RECORD_SCHEMA, ROWS_PER_BATCH)
+    """The records of the top-level members NAME.txt. Of equally named members the last counts.
+
+    A member can only be inflated from its start. That task just cuts it into parts, which are
+    spread over the cluster to be parsed, so one huge timetable doesn't hold up the job.
+    """
+    cut = partial(_cut_members, [file.name for file in files])
+    parts = map_records(archives.select("archive_id", "payload"), cut, PART_SCHEMA, PARTS_PER_BATCH)
+    return _parsed(parts, files)
 
 
 def folder_records(
     spark: SparkSession, folder: str, files: Sequence[TableSpec], archive_id: int
 ) -> DataFrame:
     """The records of the files NAME.txt in an unpacked timetable."""
-    parts = [_file_records(spark, folder, file, archive_id) for file in files]
-    return reduce(DataFrame.unionByName, parts)
+    per_file = [_file_records(spark, folder, file, archive_id) for file in files]
+    return reduce(DataFrame.unionByName, per_file)
 
 
 def _file_records(spark: SparkSession, folder: str, file: TableSpec, archive_id: int) -> DataFrame:
-    """Split a file among tasks if each line is one sound record; else parse it from its start."""
+    """Spark's reader splits a file whose lines are all sound records; any other is cut first."""
     path = f"{folder}/{file.name}.txt"
-    origin = (
-        F.lit(archive_id).cast("bigint").alias("archive_id"),
-        F.lit(file.name).alias("table_name"),
-    )
-    this_file = spark.range(1, numPartitions=1).select(*origin)
-    no_fields = F.lit(None).cast("array<string>").alias("fields")
-    no_detail = F.lit(None).cast("string").alias("detail")
-
-    def verdict(word: str) -> DataFrame:
-        return this_file.select("*", no_fields, F.lit(word).alias("verdict"), no_detail)
-
+    origin = {"archive_id": F.lit(archive_id).cast("bigint"), "table_name": F.lit(file.name)}
+    this_file = spark.range(1, numPartitions=1).withColumns(origin).drop("id")
+    record_type = StructType.fromDDL(RECORD_SCHEMA)
     if not Location(spark, path).exists():
-        return verdict(ABSENT)
+        return this_file.withColumn("verdict", F.lit(ABSENT)).to(record_type)
+
     header = _header_if_splittable(spark.read.text(path))
     if header is None or not set(file.columns) <= set(header):
-        parse = partial(_parse_in_folder, Location(spark, folder).uri, list(file.columns))
-        return map_records(this_file, parse, RECORD_SCHEMA, ROWS_PER_BATCH)
+        cut = partial(_cut_files, Location(spark, folder).uri)
+        return _parsed(map_records(this_file, cut, PART_SCHEMA, PARTS_PER_BATCH), [file])
 
     schema = ", ".join(f"`{name}` string" for name in header)
     text = spark.read.csv(path, schema=schema, header=True, escape='"')
     fields = F.array(*(F.nullif(F.col(name), F.lit("")) for name in file.columns))
-    records = text.select(*origin, fields.alias("fields"))
-    return verdict(PARSED).unionByName(records, allowMissingColumns=True)
+    records = text.select(fields.alias("fields")).withColumns(origin).to(record_type)
+    return records.union(this_file.withColumn("verdict", F.lit(FOUND)).to(record_type))
 
 
 def _header_if_splittable(lines: DataFrame) -> list[str] | None:
     lines = lines.where(F.col("value") != "")
-    first = lines.select(F.make_valid_utf8("value")).first()
+    first = lines.where("_metadata.file_block_start = 0").select(F.make_valid_utf8("value")).first()
     header = next(csv.reader(first)) if first else []
     is_plain = all(name.isidentifier() for name in header)
     if not header or not is_plain or len({name.lower() for name in header}) < len(header):
         return None
-    record = rf"\A{CSV_FIELD}(?:,{CSV_FIELD}){{{len(header) - 1}}}\z"
+    record = rf"\A{SOUND_FIELD}(?:,{SOUND_FIELD}){{{len(header) - 1}}}\z"
     is_sound = F.is_valid_utf8("value") & F.col("value").rlike(record)
     return header if lines.where(~is_sound).count() == 0 else None
 
 
-def _open_intact(payload: bytes | None) -> zipfile.ZipFile | None:
-    """The zip, if every member of it passes its checksum."""
-    if payload is None:
-        return None
-    try:
-        archive = zipfile.ZipFile(io.BytesIO(payload))
-        for member in archive.infolist():
-            for _ in _blocks(archive, member):
-                pass
-    except ZIP_ERRORS:
-        return None
-    return archive
-
+def _parsed(parts: DataFrame, files: Sequence[TableSpec]) -> DataFrame:
+    parse = partial(_parse, {file.name: list(file.columns) for file in files})
+    return map_records(parts.hint("rebalance"), parse, RECORD_SCHEMA, RECORDS_PER_BATCH)
 
-def _blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[bytes]:
-    with archive.open(member) as stream:
-        yield from iter(partial(stream.read, BLOCK_BYTES), b"")
 
-
-def _unpack(folder_uri: str, archives: Records) -> Records:
-    folder = TaskFolder(folder_uri)
-    for archive_id, agency_id, payload in archives:
-        archive = _open_intact(payload)
-        if archive is None:
-            yield (archive_id, -1, agency_id, None, None, None)
-            continue
-        members = [member for member in archive.infolist() if not member.filename.endswith("/")]
-        paths = _safe_paths([member.filename for member in members])
-        for position, (member, path) in enumerate(zip(members, paths)):
-            digest, size = hashlib.sha256(), 0
-            with folder.create(f"{archive_id}/{path}") as stream:
-                for block in _blocks(archive, member):
-                    digest.update(block)
-                    size += stream.write(block)
-            yield (archive_id, position, agency_id, member.filename, size, digest.hexdigest())
-
-
-def _safe_paths(names: Sequence[str]) -> list[str]:
-    folders = {str(parent) for name in names for parent in PurePosixPath(name).parents}
-
-    def is_safe(name: str) -> bool:
-        is_plain = all(PLAIN_NAME.fullmatch(part) for part in name.split("/"))
-        return is_plain and len(name) <= LONGEST_PATH and name not in folders
-
-    return [name if is_safe(name) else f"@member-{position}" for position, name in enumerate(names)]
-
-
-def _parse_zips(columns: Mapping[str, Sequence[str]], archives: Records) -> Records:
+def _cut_members(table_names: Sequence[str], archives: Records) -> Records:
     for archive_id, payload in archives:
-        archive = _open_intact(payload)
-        for table_name, wanted in columns.items():
+        archive = open_intact(payload)
+        for table_name in table_names:
             if archive is None:
-                yield (archive_id, table_name, None, UNREADABLE, None)
+                yield (archive_id, table_name, UNREADABLE, None)
             elif f"{table_name}.txt" not in archive.namelist():
-                yield (archive_id, table_name, None, ABSENT, None)
+                yield (archive_id, table_name, ABSENT, None)
             else:
-                yield from _parse(archive_id, table_name, archive.open(f"{table_name}.txt"), wanted)
+                yield from _cut(archive_id, table_name, archive.open(f"{table_name}.txt"))
 
 
-def _parse_in_folder(folder_uri: str, wanted: Sequence[str], files: Records) -> Records:
+def _cut_files(folder_uri: str, files: Records) -> Records:
     for archive_id, table_name in files:
-        stream = TaskFolder(folder_uri).open(f"{table_name}.txt")
-        yield from _parse(archive_id, table_name, stream, wanted)
-
-
-def _parse(archive_id: int, table_name: str, stream: IO[bytes], wanted: Sequence[str]) -> Records:
-    try:
-        for fields in _picked_fields(stream, wanted):
-            yield (archive_id, table_name, fields, None, None)
-    except (csv.Error, UnicodeDecodeError) as error:
-        yield (archive_id, table_name, None, MALFORMED, str(error))
-    else:
-        yield (archive_id, table_name, None, PARSED, None)
+        yield from _cut(archive_id, table_name, TaskFolder(folder_uri).open(f"{table_name}.txt"))
+
+
+def _cut(archive_id: int, table_name: str, stream: IO[bytes]) -> Records:
+    """Cut a file between records into parts that each begin with its header."""
+    yield (archive_id, table_name, FOUND, None)
+    with stream:
+        header, pending = b"", stream.read(PART_BYTES).removeprefix(codecs.BOM_UTF8)
+        while more := stream.read(PART_BYTES):
+            if first := FIRST_RECORD.match(pending):
+                end = WHOLE_RECORDS.match(pending).end()
+                yield (archive_id, table_name, None, header + pending[:end])
+                header, pending = header or first.group(), pending[end:]
+            else:
+                # Doubling keeps a very long record from being scanned over and over.
+                more += stream.read(len(pending))
+            pending += more
+    yield (archive_id, table_name, None, header + pending)
 
 
-def _picked_fields(stream: IO[bytes], wanted: Sequence[str]) -> Iterator[list[str | None]]:
+def _parse(columns: Mapping[str, Sequence[str]], parts: Records) -> Records:
     csv.field_size_limit(LONGEST_FIELD)
-    with io.TextIOWrapper(stream, encoding="utf-8-sig", newline="") as text:
-        reader = csv.reader(text, strict=True)
-        records = filter(None, reader)
-        header = next(records, [])
-        if missing := [name for name in wanted if name not in header]:
-            raise csv.Error(f"the header lacks {', '.join(missing)}")
-        positions = [header.index(name) for name in wanted]
-        for record in records:
-            if len(record) != len(header):
-                raise csv.Error(f"line {reader.line_num}: {len(record)} fields, not {len(header)}")
-            yield [record[position] or None for position in positions]
+    for archive_id, table_name, verdict, content in parts:
+        if verdict:
+            yield (archive_id, table_name, verdict, None, None)
+            continue
+        try:
+            for fields in _picked_fields(content.decode(), columns[table_name]):
+                yield (archive_id, table_name, None, None, fields)
+        except (csv.Error, UnicodeDecodeError) as error:
+            yield (archive_id, table_name, MALFORMED, str(error), None)
+
+
+def _picked_fields(text: str, wanted: Sequence[str]) -> Iterator[list[str | None]]:
+    records = filter(None, csv.reader(io.StringIO(text, newline=""), strict=True))
+    header = next(records, [])
+    if missing := [name for name in wanted if name not in header]:
+        raise csv.Error(f"the header lacks {', '.join(missing)}")
+    positions = [header.index(name) for name in wanted]
+    for record in records:
+        if len(record) != len(header):
+            raise csv.Error(f"record {record[0]!r:.40} has {len(record)} fields, not {len(header)}")
+        yield [record[position] or None for position in positions]

@@ -17,7 +17,7 @@ from stopclock.ingest.upsert import import_facts
 from stopclock.operators.sizing import sized
 from stopclock.plans.inputs import inputs
 from stopclock.schemas import FACTS
-from stopclock.sources import feed_codec, schedule_files, snapshot_files
+from stopclock.sources import feed_codec, schedule_files, schedule_zips, snapshot_files
 from stopclock.sources.files import OwnFolder
 from stopclock.workspace import SHARED_FOLDER_SETTING, shared_folder, staged
 from tests.builders import MONDAY, fact, frame
@@ -69,7 +69,7 @@ def test_rows_above_the_limit_are_not_broadcast(spark, as_if_large, plan_of):
     assert "Broadcast" not in plan_of(spark.range(10).join(sized(spark.range(3)).rows, "id"))
 
 
-@pytest.mark.parametrize("module", [feed_codec, schedule_files, snapshot_files])
+@pytest.mark.parametrize("module", [feed_codec, schedule_files, schedule_zips, snapshot_files])
 def test_task_code_loads_where_the_package_is_not_installed(module):
     functions = [value for value in vars(module).values() if inspect.isfunction(value)]
     shipped = [function for function in functions if inspect.isgeneratorfunction(function)]

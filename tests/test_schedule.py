@@ -3,6 +3,7 @@
 import hashlib
 from contextlib import suppress
 from itertools import pairwise
+from random import Random
 
 import pytest
 
@@ -12,7 +13,9 @@ from stopclock.schedule.downloads import Downloads, scan_text
 from stopclock.schedule.refresh import load_text_rows, refresh_schedule
 from stopclock.schedule.timetable import Timetable
 from stopclock.schemas import ROUTES, SCHEDULE_ARCHIVES, SCHEDULE_FILES, STOPS, text_spec
-from stopclock.sources.schedule_files import MALFORMED, PARSED, folder_records, unpack_archives
+from stopclock.sources import schedule_files
+from stopclock.sources.schedule_files import FOUND, MALFORMED, folder_records
+from stopclock.sources.schedule_zips import unpack_archives
 from tests import brute_force
 from tests.builders import TIMETABLE, download, frame, read_rows, zipped
 from tests.comparison import assert_rows, rows_of
@@ -66,7 +69,9 @@ def sample_loads(sample_dir):
     return brute_force.loaded_files(read_rows(sample_dir, SCHEDULE_ARCHIVES))
 
 
-def test_zipped_files_are_read_by_header_or_refused_whole(spark, caplog):
+@pytest.mark.parametrize("part_bytes", [7, schedule_files.PART_BYTES])
+def test_zipped_files_are_read_by_header_or_refused_whole(spark, caplog, monkeypatch, part_bytes):
+    monkeypatch.setattr(schedule_files, "PART_BYTES", part_bytes)
     cases = list(enumerate(STOP_FILES.values()))
     downloads = (download(id, zipped({"stops.txt": encoded(text)})) for id, (text, _) in cases)
     records, refused = scan_text(archives_of(spark, *downloads), STOPS)
@@ -75,12 +80,36 @@ def test_zipped_files_are_read_by_header_or_refused_whole(spark, caplog):
     assert "the header lacks stop_lat" in caplog.text
 
 
+def test_cutting_files_into_parts_changes_no_record_and_no_verdict(spark, monkeypatch):
+    # Random records, some of them corrupt, made up for the test.
+    dice = Random(10)
+    fields = ["", "é", 'a"b', '""', '"\n"', '"a,""\r\n"""'] * 20 + ['"', '"a"b', ","]
+    files = [
+        HEADER
+        + "".join(
+            ",".join(dice.choices(fields, k=4)) + dice.choice(["\n", "\r\n", "\n\n"])
+            for _ in range(8)
+        )
+        for _ in range(200)
+    ]
+    expected = []
+    for id, text in enumerate(files):
+        with suppress(ValueError):
+            expected += [(id, *stop) for stop in brute_force.text_records(text.encode(), STOPS)]
+    monkeypatch.setattr(schedule_files, "PART_BYTES", 11)
+    downloads = (download(id, zipped({"stops.txt": text})) for id, text in enumerate(files))
+    records, refused = scan_text(archives_of(spark, *downloads), STOPS)
+    assert_rows(records, expected)
+    assert 50 < refused.count() < 150
+
+
 @pytest.mark.parametrize("case", STOP_FILES)
 def test_unpacked_files_are_read_like_zipped_ones(spark, tmp_path, case):
     text, rows = STOP_FILES[case]
     (tmp_path / "stops.txt").write_bytes(encoded(text))
     found = folder_records(spark, str(tmp_path), [STOPS], archive_id=0).collect()
-    assert [row.verdict for row in found if row.verdict] == [MALFORMED if rows is None else PARSED]
+    verdicts = sorted(row.verdict for row in found if row.verdict)
+    assert verdicts == ([FOUND, MALFORMED] if rows is None else [FOUND])
     if rows is not None:
         assert_rows([row.fields for row in found if row.fields], rows)
 
