@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.analytics.runs import in_run_order
@@ -54,15 +54,14 @@ def predict_delays_ahead(facts: DataFrame, train_until: date, stops_ahead: int =
 
 def prediction_errors(predictions: DataFrame) -> DataFrame:
     """One row: the mean capped error in seconds of the model, and of expecting no change."""
-    actual = F.col("actual_delay").cast("double")
+
+    def mean_error(guess: str) -> Column:
+        miss = F.abs(F.col("actual_delay").cast("double") - F.col(guess))
+        return F.avg(F.least(miss, F.lit(MAX_ERROR)))
+
     return predictions.agg(
-        *(
-            F.avg(F.least(F.abs(actual - F.col(guess)), F.lit(MAX_ERROR))).alias(name)
-            for name, guess in (
-                ("model_error", "predicted_delay"),
-                ("baseline_error", "current_delay"),
-            )
-        )
+        mean_error("predicted_delay").alias("model_error"),
+        mean_error("current_delay").alias("baseline_error"),
     )
 
 

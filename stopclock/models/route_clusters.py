@@ -1,6 +1,7 @@
 """Grouping routes by the shape of their delays."""
 
 import math
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -24,6 +25,8 @@ MIN_PARTITIONS = 2
 ROUTES_PER_PARTITION = 250_000
 DIGITS = 10
 
+type Centre = Sequence[float]
+
 
 def delay_profiles(facts: DataFrame, min_observations: int = 100) -> DataFrame:
     """The share of each route's arrival delays in each band."""
@@ -40,34 +43,34 @@ def delay_profiles(facts: DataFrame, min_observations: int = 100) -> DataFrame:
 def cluster_routes(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     """Add a ``cluster`` label by k-means, the best of a few starts. Higher labels run later."""
     profiles = checkpoint(profiles)
-    routes = profiles.count()
-    if not routes:
-        return profiles.withColumn("cluster", F.lit(0))
+    centres = profiles.select(*DELAY_BANDS).distinct().take(clusters + 1)
+    if len(centres) > clusters:
+        centres = _best_centres(profiles, clusters)
+    in_order = sorted(sorted(centres), key=_mean_band)
+    return profiles.withColumn("cluster", _nearest(in_order) if centres else F.lit(0))
+
 
+def _best_centres(profiles: DataFrame, clusters: int) -> list[Centre]:
     # k-means draws its starts partition by partition, so a fixed layout gives fixed groups.
-    partitions = max(MIN_PARTITIONS, math.ceil(routes / ROUTES_PER_PARTITION))
-    arranged = checkpoint(
-        profiles.repartition(partitions, "route_id").sortWithinPartitions("route_id")
-    )
-    points = VectorAssembler(inputCols=list(DELAY_BANDS), outputCol="features").transform(arranged)
+    partitions = max(MIN_PARTITIONS, math.ceil(profiles.count() / ROUTES_PER_PARTITION))
+    arranged = profiles.repartition(partitions, "route_id").sortWithinPartitions("route_id")
+    assembler = VectorAssembler(inputCols=list(DELAY_BANDS), outputCol="features")
+    points = assembler.transform(checkpoint(arranged))
     starts = (partial(KMeans(k=clusters, seed=seed, maxIter=50).fit, points) for seed in SEEDS)
     best = min(run_together(profiles.sparkSession, *starts), key=_badness)
-    centres = [
-        [round(float(share), DIGITS) for share in centre] for centre in best.clusterCenters()
-    ]
-    return profiles.withColumn("cluster", _nearest(sorted(centres, key=_mean_band)))
+    return [centre.round(DIGITS).tolist() for centre in best.clusterCenters()]
 
 
 def _badness(model: KMeansModel) -> tuple[int, float]:
     return model.summary.clusterSizes.count(0), round(model.summary.trainingCost, DIGITS)
 
 
-def _mean_band(centre: list[float]) -> float:
+def _mean_band(centre: Centre) -> float:
     return sum(band * share for band, share in enumerate(centre))
 
 
-def _nearest(centres: list[list[float]]) -> Column:
-    def distance(centre: list[float]) -> Column:
+def _nearest(centres: list[Centre]) -> Column:
+    def distance(centre: Centre) -> Column:
         return sum((F.col(name) - share) ** 2 for name, share in zip(DELAY_BANDS, centre))
 
     choices = (

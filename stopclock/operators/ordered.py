@@ -15,7 +15,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stopclock.operators.sizing import sized
+from stopclock.operators.sizing import lookup_table
 from stopclock.workspace import checkpoint
 
 GROUP_ROWS_SETTING = "spark.stopclock.maxGroupRows"
@@ -109,7 +109,7 @@ class OrderedGroups:
 
         piece_key = (*self.keys, IN_CUT_GROUP, PIECE)
         pieces_in_group = Window.partitionBy(*self.keys).orderBy(PIECE)
-        carried = checkpoint(
+        carried = lookup_table(
             self.frame.where(IN_CUT_GROUP)
             .groupBy(*piece_key)
             .agg(summarize_piece(value).alias("_summary"))
@@ -121,7 +121,7 @@ class OrderedGroups:
         in_piece = Window.partitionBy(*piece_key).orderBy(*self.order)
         frame = (
             self.frame.withColumn(name, within_piece(value, in_piece))
-            .join(sized(carried).rows, _identity(piece_key) == F.col("_identity"), "left")
+            .join(carried, _identity(piece_key) == F.col("_identity"), "left")
             .withColumn(name, combine(F.col(name), F.col("_carried")))
             .drop("_identity", "_carried")
         )

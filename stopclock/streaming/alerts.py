@@ -10,7 +10,7 @@ from stopclock.operators.ordered import ordered_groups
 from stopclock.schemas import POLL_ORDER, RUN_KEY, TableSpec
 from stopclock.settings import DEFAULT_WINDOW, OnTimeWindow
 from stopclock.streaming.job import StreamJob
-from stopclock.workspace import checkpoint
+from stopclock.workspace import checkpoint, run_together
 
 READINGS = TableSpec(
     "delay_readings",
@@ -81,18 +81,18 @@ class DelayAlerts(StreamJob):
     name = "delay_alerts"
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        readings = self.warehouse.table(READINGS)
+        readings, alerts = self.warehouse.table(READINGS), self.warehouse.table(ALERTS)
         fresh = checkpoint(delay_readings(flatten(batch, self.settings)))
-        readings.append(fresh)
         runs = fresh.select(*RUN_KEY)
-        # A redelivered poll or a repeated batch appends exact copies, which are dropped here.
-        history = checkpoint(
-            readings.read_partitions(readings.partitions_of(runs))
-            .join(runs, list(RUN_KEY), "left_semi")
-            .distinct()
-        )
-        alerts = alerts_from(history, self.settings.window)
-        self.warehouse.table(ALERTS).replace_groups(alerts, runs)
+        stored = readings.read_partitions(readings.partitions_of(runs))
+
+        def revise_alerts() -> None:
+            # A redelivered poll or a repeated batch brings exact copies, which are dropped here.
+            earlier = stored.join(runs, list(RUN_KEY), "left_semi")
+            history = checkpoint(earlier.unionByName(fresh).distinct())
+            alerts.replace_groups(alerts_from(history, self.settings.window), runs)
+
+        run_together(self.warehouse.spark, lambda: readings.append(fresh), revise_alerts)
 
     def result(self) -> DataFrame:
         return self.warehouse.table(ALERTS).read()

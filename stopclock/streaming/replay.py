@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.schemas import TableSpec
-from stopclock.sources.tables import Table
+from stopclock.sources.files import Location
 from stopclock.streaming.job import StreamJob, stream_table
 from stopclock.workspace import new_folder
 
@@ -19,18 +19,19 @@ def replay(job: StreamJob, polls: DataFrame, spec: TableSpec, batches: int = 3)
     as it would after a deployment.
     """
     spark = polls.sparkSession
-    landing = Table(spark, new_folder(spark, "landing"), spec)
+    landing = new_folder(spark, "landing")
+    Location(spark, landing).make_folder()
     *before_stop, after_stop = _deliveries(polls, batches)
     for delivery in before_stop:
-        landing.append(delivery)
-    files = len(landing.read().inputFiles())
-    first_batches = stream_table(spark, landing.path, spec, math.ceil(files / max(batches - 1, 1)))
-    # Files are about as large as a shuffle partition should be, so their number sizes the state.
+        delivery.write.parquet(landing, mode="append")
+    files = len(spark.read.schema(spec.ddl).parquet(landing).inputFiles())
+    first_batches = stream_table(spark, landing, spec, math.ceil(files / max(batches - 1, 1)))
+    # There is a file for each split of the input, so their number sizes the state.
     state_partitions = max(files, spark.sparkContext.defaultParallelism)
     job.start(first_batches, None, state_partitions).awaitTermination()
 
-    landing.append(after_stop)
-    job.start(stream_table(spark, landing.path, spec), None).awaitTermination()
+    after_stop.write.parquet(landing, mode="append")
+    job.start(stream_table(spark, landing, spec), None).awaitTermination()
     return job.result()
 
 

@@ -1,6 +1,8 @@
 """The commands, run the way an operator would."""
 
 import gzip
+import re
+from pathlib import Path
 
 from stopclock.cli import main
 from stopclock.ingest.archive import FeedArchive
@@ -37,6 +39,13 @@ def test_from_landed_files_to_a_route_report(spark, warehouse, tmp_path):
         assert named_queries()[name](spark, warehouse.root).count() == rows
 
 
+def test_facts_can_be_restored_from_the_archive(spark, warehouse):
+    FeedArchive(spark, warehouse.root).add(frame(spark, SNAPSHOTS, [wire.snapshot(POLL)]))
+    archived = ["--snapshots", f"{warehouse.root}/feed_archive", "--keep-newer"]
+    assert main(["ingest", "--warehouse", warehouse.root, *archived]) == 0
+    assert_rows(warehouse.facts.read().select("stop_id", "arrival_delay"), [("A", 200), ("B", 100)])
+
+
 def test_a_batch_ingest_on_top_of_imported_history(spark, warehouse, small_dir):
     stored = ["--warehouse", warehouse.root]
     facts, log = f"{small_dir}/stop_delay_events.parquet", f"{small_dir}/poll_log.parquet"
@@ -73,3 +82,8 @@ def test_listing_and_running_queries(spark, small_dir, capsys):
     assert listed == list(named_queries())
     assert main(["query", "route_otp", small_dir]) == 0
     assert "no-such-route" in capsys.readouterr().out
+
+
+def test_the_guide_lists_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^- \*\*`(\w+)`", guide, re.MULTILINE)) == set(named_queries())

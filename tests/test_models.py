@@ -146,6 +146,17 @@ def test_route_clusters_are_tight_and_repeatable(spark, sample_dir, measured, tm
     assert_rows(learned.route_delay_clusters(spark, reversed_dir), found)
 
 
+@pytest.mark.parametrize(("delays", "labels"), [([0, 0], [0, 0]), ([700, 0, 700], [1, 0, 1])])
+def test_fewer_profiles_than_clusters_are_each_their_own(spark, tmp_path, delays, labels):
+    visits = [
+        fact(f"T{route}", "A", stop, route_id=str(route), arrival_delay=delay)
+        for route, delay in enumerate(delays)
+        for stop in range(100)
+    ]
+    found = learned.route_delay_clusters(spark, write_dataset(tmp_path, stop_delay_events=visits))
+    assert [row.cluster for row in found.orderBy("route_id").collect()] == labels
+
+
 def test_intervals_agree_with_resampling_whole_runs(spark, measured, tmp_path):
     lopsided = [
         fact(
