@@ -90,7 +90,7 @@ def planned_against_achieved(
 ) -> DataFrame:
     """How reliably the timetable's journeys could be made, by origin, destination and start hour.
 
-    On every date, from each ``stop_id`` in ``origins`` and at each start hour, the quickest
+    On every observed date, from each ``stop_id`` in ``origins`` at each start hour, the quickest
     journey to every stop is found twice: over the timetable, and over the buses as the feed saw
     them. Both include the first wait and short walks. ``days`` counts the dates on which the
     timetable offered a journey with a ride. Of those, ``completed_days`` could be made before
@@ -104,7 +104,7 @@ def planned_against_achieved(
     stops, services = run_together(
         spark,
         lambda: checkpoint(places),
-        lambda: checkpoint(service_dates(timetable, *dates_spanned(facts))),
+        lambda: checkpoint(_services_on_observed_dates(facts, timetable)),
     )
     walks, origins, twins = run_together(
         spark,
@@ -157,6 +157,12 @@ def _compare(
     )
 
 
+def _services_on_observed_dates(facts: DataFrame, timetable: Timetable) -> DataFrame:
+    """A date without any fact says something about the collector, not about the buses."""
+    services = service_dates(timetable, *dates_spanned(facts))
+    return services.join(facts.select("service_date").distinct(), "service_date")
+
+
 def _twin_dates(services: DataFrame) -> DataFrame:
     """For each date the first one with the same services, and so the same planned journeys."""
     days = services.groupBy("service_date").agg(set_digest("service_id").alias("digest"))

@@ -8,12 +8,11 @@ from stopclock.analytics import predictions
 from stopclock.ingest import health, upsert
 from stopclock.ingest.archive import FeedArchive
 from stopclock.ingest.cycle import ingest
-from stopclock.ingest.flatten import flatten, latest_predictions, raw_fields
+from stopclock.ingest.flatten import latest_predictions, raw_fields
 from stopclock.ingest.validation import distinct_polls, rejected_items
 from stopclock.plans.inputs import inputs
 from stopclock.schemas import FACTS, VISIT_KEY
 from stopclock.settings import DEFAULT_INGEST, IngestSettings
-from stopclock.sources.feed_codec import decode_snapshots
 from stopclock.sources.snapshot_files import inspect_snapshot_files, write_snapshot_files
 from stopclock.sources.warehouse import Warehouse
 from stopclock.workspace import new_folder
@@ -35,7 +34,7 @@ def event_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits that the decoded feeds insert into the fact table or replace in it."""
     data, warehouse = inputs(spark, data_dir), Warehouse.scratch(spark)
     upsert.copy_facts(warehouse.facts, data.facts())
-    return upsert.upsert_with_changes(warehouse.facts, _predictions(spark, data_dir))
+    return upsert.upsert_with_changes(warehouse.facts, data.predictions())
 
 
 def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,17 +46,17 @@ def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of every raw snapshot as they were sent, one row per stop update."""
-    return raw_fields(_decoded(spark, data_dir))
+    return raw_fields(inputs(spark, data_dir).decoded_snapshots())
 
 
 def feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted prediction of the decoded feeds as a fact row, with its place in its feed."""
-    return _predictions(spark, data_dir).drop("observed_ts")
+    return inputs(spark, data_dir).predictions().drop("observed_ts")
 
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that ingest drops from the decoded feeds, and why."""
-    return rejected_items(inputs(spark, data_dir).feeds()).distinct()
+    return rejected_items(distinct_polls(inputs(spark, data_dir).feeds()))
 
 
 def feed_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +68,7 @@ def local_time_dimensions(
     spark: SparkSession, data_dir: str, *, time_zone: str = "Europe/London"
 ) -> DataFrame:
     """The local times, hour and weekday of each visit's last prediction, in any time zone."""
-    local = flatten(inputs(spark, data_dir).feeds(), IngestSettings(time_zone=time_zone))
+    local = inputs(spark, data_dir).predictions(time_zone)
     times = ("observed_at", "predicted_arrival", "predicted_departure", "feed_timestamp")
     return latest_predictions(local).select(
         *VISIT_KEY, "snapshot_id", *times, "hour_of_day", "day_of_week"
@@ -78,15 +77,15 @@ def local_time_dimensions(
 
 def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every raw snapshot: ok, fetch_failed or out_of_range."""
-    outcomes = health.poll_outcomes(_decoded(spark, data_dir))
+    outcomes = health.poll_outcomes(inputs(spark, data_dir).decoded_snapshots())
     return outcomes.select("snapshot_id", "polled_at", "outcome", *POLL_RESULT)
 
 
 def poll_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The poll log after a row is appended for each raw snapshot."""
-    log = Warehouse.scratch(spark).poll_log
-    health.import_poll_log(log, inputs(spark, data_dir).poll_log())
-    health.append_polls(log, health.poll_outcomes(_decoded(spark, data_dir)))
+    data, log = inputs(spark, data_dir), Warehouse.scratch(spark).poll_log
+    health.import_poll_log(log, data.poll_log())
+    health.append_polls(log, health.poll_outcomes(data.decoded_snapshots()))
     return log.read().select("poll_id", "snapshot_id", "polled_at", *POLL_RESULT)
 
 
@@ -104,27 +103,19 @@ def archive_expiry(
 
 def prediction_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far arrival predictions were from the final one, by route and horizon."""
-    return predictions.accuracy_by_horizon(_predictions(spark, data_dir))
+    return predictions.accuracy_by_horizon(inputs(spark, data_dir).predictions())
 
 
 def prediction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every version of each visit's delays, with the period it was current."""
     history = Warehouse.scratch(spark).table(predictions.PREDICTION_HISTORY)
-    history.overwrite_partitions(predictions.delay_versions(_predictions(spark, data_dir)))
+    history.overwrite_partitions(predictions.delay_versions(inputs(spark, data_dir).predictions()))
     return history.read()
 
 
 def arrival_board_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stop's next three arrivals as they were known at every quarter hour."""
-    return predictions.arrival_boards(flatten(inputs(spark, data_dir).feeds()))
-
-
-def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
-    return decode_snapshots(distinct_polls(inputs(spark, data_dir).snapshots()))
-
-
-def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flatten(distinct_polls(inputs(spark, data_dir).feeds()))
+    return predictions.arrival_boards(inputs(spark, data_dir).predictions())
 
 
 def _archive(spark: SparkSession, data_dir: str) -> FeedArchive:

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopclock import schemas
 from stopclock.ingest.archive import FeedArchive
+from stopclock.ingest.flatten import flatten
+from stopclock.ingest.validation import distinct_polls
 from stopclock.schedule.downloads import DEFAULT_AGENCY
 from stopclock.schedule.timetable import Timetable
 from stopclock.schemas import TableSpec, text_spec
+from stopclock.settings import IngestSettings
 from stopclock.sources.feed_codec import decode_snapshots
 from stopclock.sources.files import Location
 from stopclock.sources.warehouse import Warehouse
@@ -42,6 +45,14 @@ class Dataset:
         """Decoded polls, some of them delivered more than once."""
         return self.read(schemas.FEEDS)
 
+    def decoded_snapshots(self) -> DataFrame:
+        """Each raw poll once, decoded."""
+        return decode_snapshots(distinct_polls(self.snapshots()))
+
+    def predictions(self, time_zone: str = "UTC") -> DataFrame:
+        """The flattened rows of each decoded poll, once."""
+        return flatten(distinct_polls(self.feeds()), IngestSettings(time_zone=time_zone))
+
     def schedule_archives(self) -> DataFrame:
         """Downloaded timetable zips."""
         return self.read(schemas.SCHEDULE_ARCHIVES)

@@ -15,7 +15,6 @@ from stopclock.ingest.validation import distinct_polls
 from stopclock.plans.inputs import inputs
 from stopclock.schedule.checks import readings, typed_rows
 from stopclock.schemas import CALENDAR, FACTS, SCHEDULE_FILES, VISIT_KEY, WEEKDAYS
-from stopclock.settings import IngestSettings
 from stopclock.sources.snapshot_files import file_name
 
 ENTITY = ("snapshot_id", "entity_pos")
@@ -55,43 +54,43 @@ def valid_stop_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stop_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delays and times of each valid stop update."""
-    return _predictions(spark, data_dir).select(*STOP_UPDATE, *DELAYS, *PREDICTED)
+    return inputs(spark, data_dir).predictions().select(*STOP_UPDATE, *DELAYS, *PREDICTED)
 
 
 def effective_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delay by which each prediction is judged: the arrival's, else the departure's."""
     delay = punctuality.effective_delay().alias("effective_delay")
-    return _predictions(spark, data_dir).select(*STOP_UPDATE, *DELAYS, delay)
+    return inputs(spark, data_dir).predictions().select(*STOP_UPDATE, *DELAYS, delay)
 
 
 def on_time_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each prediction is on time; null if it has no delay."""
-    return _predictions(spark, data_dir).select(*STOP_UPDATE, *DELAYS, "is_on_time")
+    return inputs(spark, data_dir).predictions().select(*STOP_UPDATE, *DELAYS, "is_on_time")
 
 
 def local_timestamps(
     spark: SparkSession, data_dir: str, *, time_zone: str = "Europe/London"
 ) -> DataFrame:
     """The four times of each prediction as wall times in a time zone."""
-    predictions = _predictions(spark, data_dir, time_zone)
+    predictions = inputs(spark, data_dir).predictions(time_zone)
     return predictions.select(*STOP_UPDATE, "observed_at", *PREDICTED, "feed_timestamp")
 
 
 def hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hour under which each prediction is filed: that of its arrival, else of its poll."""
-    predictions = _predictions(spark, data_dir)
+    predictions = inputs(spark, data_dir).predictions()
     return predictions.select(*STOP_UPDATE, "observed_at", "predicted_arrival", "hour_of_day")
 
 
 def day_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekday under which each prediction is filed: that of its poll, with Monday as 0."""
-    predictions = _predictions(spark, data_dir)
+    predictions = inputs(spark, data_dir).predictions()
     return predictions.select(*STOP_UPDATE, "observed_at", "service_date", "day_of_week")
 
 
 def stop_delay_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows that the decoded feeds give, before repeated visits are merged."""
-    return _predictions(spark, data_dir).select(*FACTS.columns)
+    return inputs(spark, data_dir).predictions().select(*FACTS.columns)
 
 
 def archive_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,11 +169,6 @@ def _trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten.valid_trips(_updates(spark, data_dir))
 
 
-def _predictions(spark: SparkSession, data_dir: str, time_zone: str = "UTC") -> DataFrame:
-    feeds = distinct_polls(inputs(spark, data_dir).feeds())
-    return flatten.flatten(feeds, IngestSettings(time_zone=time_zone))
-
-
 def _readings(spark: SparkSession, data_dir: str, kinds: tuple[str, ...]) -> DataFrame:
     data = inputs(spark, data_dir)
     parts = (

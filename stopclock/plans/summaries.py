@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 from stopclock.analytics import aggregation, sketches, summaries
 from stopclock.ingest.flatten import flatten, latest_predictions
 from stopclock.ingest.upsert import copy_facts, upsert_predictions
-from stopclock.ingest.validation import distinct_polls
 from stopclock.plans.inputs import inputs
 from stopclock.settings import OnTimeWindow
-from stopclock.sources.feed_codec import decode_snapshots
 from stopclock.sources.warehouse import Warehouse
 from stopclock.workspace import run_together
 
@@ -83,7 +81,7 @@ def threshold_change_impact(
 
 def summary_rebuild_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return daily summaries made from the raw snapshots alone."""
-    feeds = decode_snapshots(distinct_polls(inputs(spark, data_dir).snapshots()))
+    feeds = inputs(spark, data_dir).decoded_snapshots()
     return _stored_days(latest_predictions(flatten(feeds)))
 
 
@@ -98,7 +96,7 @@ def summary_refresh_late_data(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: warehouse.hourly_summary.append(summaries.summarize_hours(facts)),
     )
 
-    touched = upsert_predictions(warehouse.facts, flatten(data.feeds()))
+    touched = upsert_predictions(warehouse.facts, data.predictions())
     aggregation.replace_summaries(warehouse, warehouse.facts.read_partitions(touched), touched)
     return warehouse.daily_summary.read().withColumn("refreshed", summaries.is_on(touched))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.operators.ranking import latest_per_key
-from stopclock.operators.sizing import lookup_table
+from stopclock.operators.sizing import sized
 from stopclock.schedule.checks import checked_rows
 from stopclock.schedule.downloads import DEFAULT_AGENCY, DOWNLOAD_ORDER, Downloads
 from stopclock.schemas import SCHEDULE_FILES, TableSpec
@@ -24,11 +24,11 @@ def refresh_schedule(warehouse: Warehouse, downloads: Downloads) -> DataFrame:
     A loaded file replaces its agency's table whole, and any other leaves it as it was. Only the
     last loaded file of each agency and table is therefore written.
     """
-    sources = lookup_table(_last_loaded(downloads))
+    sources = checkpoint(_last_loaded(downloads))
 
     def store(file: TableSpec) -> None:
         chosen = sources.where(F.col("table_name") == file.name).select("archive_id", "agency_id")
-        rows = downloads.typed_rows(file).join(chosen, "archive_id")
+        rows = downloads.typed_rows(file).join(sized(chosen).rows, "archive_id")
         _replace_agencies(warehouse.schedule(file), rows, chosen.select("agency_id"))
 
     run_together(warehouse.spark, *(partial(store, file) for file in SCHEDULE_FILES))

@@ -26,7 +26,7 @@ def replay(job: StreamJob, polls: DataFrame, spec: TableSpec, batches: int = 3)
         delivery.write.parquet(landing, mode="append")
     files = len(spark.read.schema(spec.ddl).parquet(landing).inputFiles())
     first_batches = stream_table(spark, landing, spec, math.ceil(files / max(batches - 1, 1)))
-    # There is a file for each split of the input, so their number sizes the state.
+    # Rebalanced files are as large as a partition should be, so their number sizes the state.
     state_partitions = max(files, spark.sparkContext.defaultParallelism)
     job.start(first_batches, None, state_partitions).awaitTermination()
 
@@ -40,4 +40,5 @@ def _deliveries(polls: DataFrame, count: int) -> list[DataFrame]:
     shares = [part / count for part in range(1, count)]
     bounds = [-math.inf, *polls.approxQuantile("snapshot_id", shares, 0.01), math.inf]
     position = F.col("snapshot_id").cast("double")
-    return [polls.where((position > low) & (position <= high)) for low, high in pairwise(bounds)]
+    parts = (polls.where((position > low) & (position <= high)) for low, high in pairwise(bounds))
+    return [part.hint("rebalance") for part in parts]
