@@ -1 +1,5 @@
-"""Reports over the facts, the poll log and the timetable: DataFrames in, a DataFrame out."""
+"""Reports over the facts, the poll log and the timetable: DataFrames in, a DataFrame out.
+
+Percentiles are exact. Spark computes them from a count per distinct value, which it builds in each
+map task, and the values here are whole seconds or milliseconds; a hot group is never gathered.
+"""

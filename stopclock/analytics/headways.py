@@ -85,7 +85,8 @@ def connections_held(
 
     Each departure is the first for one range of arrival times, which ends where the range of
     its route's next departure begins. Joining arrivals to those ranges yields the connections
-    themselves, not all pairs of buses at a stop.
+    themselves, not all pairs of buses at a stop. Departures planned for the same moment leave only
+    one range between them, which bounds what an arrival meets even on a very busy route.
     """
     stop_day = ["stop_id", "service_date"]
     departures = _timed(facts, "departure").select(

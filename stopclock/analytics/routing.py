@@ -7,6 +7,7 @@ changes on the longest useful journey, not its number of stops. Times are epoch
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ from stopclock.analytics.runs import in_run_order
 from stopclock.functions.times import to_micros
 from stopclock.operators.sizing import sized
 from stopclock.schemas import RUN_ORDER
-from stopclock.workspace import checkpoint
+from stopclock.workspace import checkpoint, stage
+
+MAX_SEPARATE_FINDINGS = 8
 
 CALL = "struct<stop_sequence: int, stop_id: string>"
 LEGS = f"array<struct<trip_id: string, boards: {CALL}, alights: {CALL}, walk: bigint>>"
@@ -75,18 +78,25 @@ class Router:
         journey = [*self.network, *traveller]
         place = [*journey, "stop_id"]
         on_foot = self._walk(starts).withColumn("legs", F.array().cast(LEGS))
-        found = improved = checkpoint(self._least(on_foot, place, "arrival"))
+        improved = stage(self._least(on_foot, place, "arrival"), "arrivals")
+        findings = [improved]
         while (waiting := sized(improved)).count:
-            unfinished = found.join(improved.select(journey).distinct(), journey, "left_semi")
-            known = unfinished.groupBy(place).agg(F.min("arrival").alias("known"))
-            improved = checkpoint(
-                self._ride(waiting.rows, journey)
-                .join(known, place, "left")
-                .where(F.col("known").isNull() | (F.col("arrival") < F.col("known")))
-                .drop("known")
+            if len(findings) > MAX_SEPARATE_FINDINGS:
+                findings = [stage(self._best_of(findings, place), "arrivals")]
+            known = (
+                reduce(DataFrame.unionByName, findings)
+                .join(improved.select(journey).distinct(), journey, "left_semi")
+                .groupBy(place)
+                .agg(F.min("arrival").alias("known"))
             )
-            found = found.unionByName(improved)
-        return self._least(found, place, "arrival")
+            offers = self._ride(waiting.rows, journey).join(known, place, "left")
+            better = offers.where("known IS NULL OR arrival < known").drop("known")
+            improved = stage(better, "arrivals")
+            findings.append(improved)
+        return self._best_of(findings, place)
+
+    def _best_of(self, findings: list[DataFrame], place: list[str]) -> DataFrame:
+        return self._least(reduce(DataFrame.unionByName, findings), place, "arrival")
 
     def _ride(self, waiting: DataFrame, journey: list[str]) -> DataFrame:
         """The earliest arrival at each stop after one more ride, and the walk after it."""

@@ -73,6 +73,8 @@ class DeferredUpserts:
     """
 
     def __init__(self, warehouse: Warehouse, slots: int) -> None:
+        if slots < 1:
+            raise ValueError(f"a merge must cover at least one batch, not {slots}")
         self._facts = warehouse.facts
         self._ring = warehouse.table(RECENT_FACTS)
         self._slots = slots

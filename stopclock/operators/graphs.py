@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.operators.sizing import lookup_table
-from stopclock.workspace import checkpoint
+from stopclock.workspace import checkpoint, stage
 
 PATH_STEPS_PER_CHECKPOINT = 6
 RANK_STEPS_PER_CHECKPOINT = 12
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in ("source", "target"):
             moved = edges.join(merge.toDF(end, "merged"), end)
             edges = moved.drop(end).withColumnRenamed("merged", end)
-        edges = checkpoint(edges.where("source != target").distinct())
+        edges = stage(edges.where("source != target").distinct(), "edges")
         if edges.isEmpty():
             break
 

@@ -25,6 +25,7 @@ def points_in_ranges(
     ranges = ranges.where(low <= high)
     if longest is None:
         ranges = ranges.withColumn("_width", _fitting_width(high - low))
+        # There are no more of these than CELL_WIDTHS.
         widths = [row[0] for row in ranges.select("_width").distinct().collect()]
     else:
         widths = [max(longest, 1)]

@@ -42,7 +42,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame, label: str, partition_by: str | None = None) -> DataFrame:
-    """Like ``checkpoint``, but as Parquet: readers can prune it and Spark knows its true size."""
+    """Like ``checkpoint``, but as Parquet: readers can prune it and Spark knows its true size.
+
+    Loops that join their state with itself need this. A checkpoint keeps the size that Spark
+    estimated, and that number's digits would multiply with every step.
+    """
     return _through_parquet(rows, new_folder(rows.sparkSession, label), partition_by)
 
 

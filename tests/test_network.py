@@ -5,7 +5,12 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from stopclock.analytics.journeys import JourneySettings, main_terminals, planned_against_achieved
+from stopclock.analytics.journeys import (
+    JourneySettings,
+    main_terminals,
+    planned_against_achieved,
+    reach_from_route,
+)
 from stopclock.analytics.routing import Router, hops_of
 from stopclock.functions.times import MICROS, from_micros, to_micros
 from stopclock.plans import network
@@ -32,6 +37,16 @@ def test_earliest_arrivals_equal_a_search_hop_by_hop(spark, data_dir):
     assert_rows(network.earliest_arrival(spark, data_dir), expected)
 
 
+def test_a_journey_may_take_any_number_of_changes(spark):
+    facts = [
+        visit
+        for leg in range(26)
+        for visit in run(f"T{leg}", [(f"S{leg}", leg), (f"S{leg + 1}", leg + 1)], route_id=str(leg))
+    ]
+    reached = reach_from_route(frame(spark, FACTS, facts), route_id="0", start_hour=8)
+    assert reached.where("stop_id = 'S26'").first().travel_seconds == 26 * 60
+
+
 def test_centrality_equals_the_solved_linear_system(spark, data_dir):
     expected = brute_force.page_rank(read_rows(data_dir, FACTS))
     assert_rows(network.stop_centrality(spark, data_dir), expected, tolerance=2e-8)

@@ -103,6 +103,12 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert groups_of(found) == brute_force.components(nodes, edges)
 
 
+def test_a_chain_that_takes_many_contractions_is_one_component(spark):
+    chain = spark.range(100_000).selectExpr("id AS source", "id + 1 AS target")
+    sizes = connected_components(chain).groupBy("component").count()
+    assert_rows(sizes.select("count"), [(100_001,)])
+
+
 def test_of_equally_short_paths_the_one_with_fewer_links_counts(spark, as_if_large):
     edges = [("a", "b", 1.0), ("b", "c", 1.0), ("a", "c", 2.0), ("c", "d", 0.5), ("a", "d", 9.0)]
     edges += [("d", "a", 1.0), ("unreached", "a", 1.0)]
