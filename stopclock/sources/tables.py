@@ -96,13 +96,13 @@ class Table:
         return self.spark.range(1).selectExpr(*nulls).where(F.lit(False))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         partition = [self.spec.partition_by] if self.spec.partition_by else []
         typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
-        arranged = (
-            rows.selectExpr(*typed)
-            .hint("rebalance", *partition)
-            .sortWithinPartitions(*partition, *self.spec.sort_by or self.spec.key)
-        )
+        rows = rows.selectExpr(*typed)
+        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        # It needs adaptive execution, which stateful streams turn off.
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            rows = rows.hint("rebalance", *partition)
+        arranged = rows.sortWithinPartitions(*partition, *(self.spec.sort_by or self.spec.key))
         writer = arranged.write.format("parquet").option("compression", self._compression)
         return writer.partitionBy(*partition)

@@ -25,7 +25,7 @@ HEADER = "stop_id,stop_name,stop_lat,stop_lon\n"
 # Stop files and their records. Those with None are corrupt, and made up for the tests.
 STOP_FILES = {
     "reordered": (
-        '﻿"stop_lon",extra,stop_id,stop_lat,stop_name\r\n\r\n2,x,007, 1 ,""\r\n',
+        '\ufeff"stop_lon",extra,stop_id,stop_lat,stop_name\r\n\r\n2,x,007, 1 ,""\r\n',
         [("007", None, " 1 ", "2")],
     ),
     "quoted": (HEADER + '#A,"Quay, ""Öst"" \\",,', [("#A", 'Quay, "Öst" \\', None, None)]),
