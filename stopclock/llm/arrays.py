@@ -54,6 +54,11 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in ascending order, and the place of each given value among them."""
+    return np.unique(values, return_inverse=True)
+
+
 def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that each weigh at most ``limit``, or hold one heavier item."""
     totals, start = bounds_of(weights), 0

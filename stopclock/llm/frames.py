@@ -49,11 +49,16 @@ def identified(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
     return rows.join(repeated, key, "left_anti").unionByName(chosen).to(rows.schema.toNullable())
 
 
-def document_texts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the bytes of ``text``, once for each id."""
-    return identified(docs.select(F.col("doc_id").cast("long"), "text")).select(
-        "doc_id", utf8("text")
-    )
+def document_texts(docs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id`` and the bytes of ``text``, once for each id, and any ``carried`` columns."""
+    carried = [F.struct(*carry).alias("carried")] if carry else []
+    chosen = docs.select(F.col("doc_id").cast("long"), "text", *carried)
+    return identified(chosen).withColumn("text", utf8("text"))
+
+
+def with_fields(rows: DataFrame, more: str) -> StructType:
+    """The schema of some rows, followed by more fields."""
+    return StructType([*rows.schema, *StructType.fromDDL(more)])
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:

@@ -5,9 +5,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopclock.llm.chunk_encoding import encode_documents
 from stopclock.llm.html_text import extract_main_text
+from stopclock.llm.jaccard import JaccardJoin, JoinSettings
 from stopclock.llm.licenses import scan_licenses
 from stopclock.llm.packing import pack_documents
+from stopclock.llm.quality import judge_quality
+from stopclock.llm.substring_dedup import remove_repeated_passages
+from stopclock.llm.suffix_dedup import remove_repeated_bytes
 from stopclock.llm.tokenizer import tokenizer_file
 from stopclock.llm.warc import read_archive, write_archive
 from stopclock.workspace import new_folder
@@ -29,6 +34,17 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(PAGES).parquet(f"{folder}/pages.parquet")
 
 
+def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur twice anywhere."""
+    return remove_repeated_bytes(read_documents(spark, folder), min_bytes=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages and describe the record that is read back for each."""
     archive = new_folder(spark, "warc")
@@ -55,12 +71,40 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def perplexity_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's measures of quality, and whether it is kept."""
+    return judge_quality(read_documents(spark, folder))
+
+
 def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page."""
     texts = extract_main_text(read_pages(spark, folder))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, linking those that are 90 % alike in their 3-word shingles."""
+    return JaccardJoin(read_documents(spark, folder), JoinSettings(words=3, threshold=0.9)).groups()
+
+
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 50-word passages of earlier documents."""
+    cut = remove_repeated_passages(read_documents(spark, folder), min_words=50)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode each document and decode its ids again."""
+    docs = read_documents(spark, folder)
+    return encode_documents(docs, tokenizer_file(WORD_TOKENIZER), decode=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.col("reused").alias("reused_bytes"),
+    )
+
+
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces of all documents in sequences of up to 2048 tokens, with a checksum for ids."""
     pieces = pack_documents(read_documents(spark, folder), tokenizer_file(BYTE_TOKENIZER))
