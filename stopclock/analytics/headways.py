@@ -12,6 +12,7 @@ from stopclock.functions.times import MICROS, floor_div, to_micros
 from stopclock.operators.intervals import points_in_ranges
 from stopclock.operators.ordered import ordered_groups
 from stopclock.schemas import VISIT_KEY
+from stopclock.workspace import checkpoint
 
 # The buses that a rider waits for: one route and direction at one stop.
 LINE_AT_STOP = ("route_id", "direction_id", "stop_id")
@@ -111,6 +112,7 @@ def connections_held(
         F.col("actual").alias("arrives"),
         planned.alias("at"),
     )
+    served = checkpoint(served)
     held = F.count_if(F.col("leaves") - F.col("arrives") >= min_actual * MICROS)
     return (
         points_in_ranges(arrivals, served, stop_day, longest=(max_planned - min_planned) * MICROS)

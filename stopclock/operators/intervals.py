@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.functions.times import floor_div
+from stopclock.operators.skew import spread_join
 
 # Cell widths grow by a factor of 8; the last is wider than the years 1 to 9999 in microseconds.
 CELL_WIDTHS = tuple(8**level for level in range(1, 21))
@@ -19,7 +20,8 @@ def points_in_ranges(
     The three columns are integers; the two sides share no column but the keys. A range is filed
     under the one or two cells that it touches on a grid about as coarse as it is long, and each
     point looks at its cell on every grid in use. If no range exceeds ``longest``, pass that to
-    use a single grid and save the pass that measures the ranges.
+    use a single grid and save the pass that measures the ranges. A crowded cell is shared by many
+    tasks. Both sides are read more than once, so checkpoint them first if they are costly.
     """
     low, high = F.col("low"), F.col("high")
     ranges = ranges.where(low <= high)
@@ -34,12 +36,9 @@ def points_in_ranges(
     touched = F.sequence(floor_div(low, width), floor_div(high, width))
     filed = ranges.withColumn("_cell", F.explode(touched))
     looking = points.withColumn("_width", F.explode(F.lit(widths).cast("array<bigint>")))
-    return (
-        looking.withColumn("_cell", floor_div(F.col("at"), width))
-        .join(filed, [*keys, "_width", "_cell"])
-        .where(F.col("at").between(low, high))
-        .drop("_width", "_cell")
-    )
+    looking = looking.withColumn("_cell", floor_div(F.col("at"), width))
+    pairs = spread_join(looking, filed, [*keys, "_width", "_cell"])
+    return pairs.where(F.col("at").between(low, high)).drop("_width", "_cell")
 
 
 def overlapping_periods(periods: DataFrame, keys: Sequence[str]) -> DataFrame:

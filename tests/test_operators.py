@@ -96,6 +96,18 @@ def test_overlaps_among_periods_of_very_different_lengths(spark):
     assert_rows(overlapping_periods(rows, ["key"]), expected)
 
 
+def test_the_pairs_of_a_hot_vehicle_are_whole_and_spread_over_tasks(spark):
+    vehicle = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("vehicle")
+    start = (F.col("id") % 7).alias("start")
+    periods = spark.range(4500).select("id", vehicle, start, F.lit(7).alias("end"))
+    pairs = overlapping_periods(periods, ["vehicle"])
+    by_task = pairs.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("overlap")).collect()
+    _, counts, overlaps = zip(*by_task)
+    expected = [7 - max(a % 7, b % 7) for a, b in combinations(range(0, 4500, 3), 2)]
+    assert (sum(counts), sum(overlaps)) == (len(expected), sum(expected))
+    assert len(counts) > 5 and max(counts) < len(expected) / 3
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [*pairwise(range(200)), *((1000, leaf) for leaf in range(1001, 1100)), (2001, 2000)]
     found = connected_components(spark.createDataFrame(edges, "source int, target int"))
