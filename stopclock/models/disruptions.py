@@ -12,6 +12,7 @@ from stopclock.functions.punctuality import effective_time
 from stopclock.functions.times import floor_div, from_seconds, time_stamp, to_seconds
 from stopclock.operators.graphs import connected_components
 from stopclock.operators.sizing import lookup_table
+from stopclock.schemas import RUN_KEY
 from stopclock.workspace import checkpoint
 
 SEGMENT = ["from_stop_id", "stop_id"]
@@ -28,7 +29,6 @@ class DisruptionSettings:
 
     min_lost_seconds: int = 60
     deviations: float = 3
-    max_gain_seconds: int = 1800
     min_norm_passes: int = 8
     cells_per_degree: int = 128
     slot_minutes: int = 20
@@ -48,8 +48,9 @@ def find_incidents(
     A segment's norm is the median and spread of the delay gained on it in that hour on that kind of
     day, so the daily rush is no incident; a thinly served hour uses the norm of all hours. A pass
     is slow if it lost far more. A zone, one map cell in one time slot, is disrupted if enough of
-    its passes are slow. Disrupted zones that touch in space and time form one incident, which is
-    reported if it slowed several routes.
+    its passes are slow. Disrupted zones form one incident if they touch in space and time, or if a
+    bus was slow in one right after the other, however long that took it. An incident is reported
+    if it slowed several routes, so one bus with an absurd delay makes none.
     """
     passes = checkpoint(_judged_passes(facts, placed_stops, settings))
     disrupted = checkpoint(
@@ -58,7 +59,9 @@ def find_incidents(
         .where(F.col("slow_share") >= settings.min_slow_share)
         .select("node")
     )
-    zones = disrupted.join(connected_components(_touching(disrupted)), "node", "left")
+    slow = passes.where("is_slow").join(lookup_table(disrupted), "node", "left_semi")
+    links = _touching(disrupted).union(_in_succession(slow))
+    zones = disrupted.join(connected_components(links), "node", "left")
     first = F.min("node")
     first_slot = from_seconds(first["slot"] * settings.slot_minutes * 60)
     incident_id = F.concat_ws("/", time_stamp(first_slot), first["cell_y"], first["cell_x"])
@@ -93,9 +96,9 @@ def _judged_passes(
     passes = checkpoint(
         delay_gains(facts)
         .withColumn("time", effective_time())
-        .where(F.col("time").isNotNull() & (F.abs("gain") <= settings.max_gain_seconds))
+        .where(F.col("time").isNotNull())
         .withColumns({"planned_hour": planned_hour, "is_weekend": F.weekday("service_date") >= 5})
-        .select(*SEGMENT_HOUR, "route_id", "gain", "time")
+        .select(*RUN_KEY, *SEGMENT_HOUR, "route_id", "gain", "time")
     )
     hourly = _norms(passes, SEGMENT_HOUR, settings).withColumnRenamed("norm", "hourly_norm")
     all_day = _norms(passes, SEGMENT, settings).join(placed_stops, "stop_id")
@@ -110,8 +113,9 @@ def _judged_passes(
     return passes.join(norms, SEGMENT_HOUR).select(
         F.struct(*(part.alias(name) for part, name in zip(zone, ZONE))).alias("node"),
         "time",
+        *RUN_KEY,
+        *SEGMENT,
         "route_id",
-        "stop_id",
         "stop_lat",
         "stop_lon",
         lost.alias("lost"),
@@ -129,6 +133,14 @@ def _norms(passes: DataFrame, keys: list[str], settings: DisruptionSettings) ->
     return passes.groupBy(keys).agg(F.when(is_known, norm).alias("norm"))
 
 
+def _in_succession(slow: DataFrame) -> DataFrame:
+    """Edges between the zones of slow passes that follow each other in a run."""
+    arrivals = slow.groupBy(*RUN_KEY, "stop_id").agg(F.min("node"))
+    earlier = arrivals.toDF(*RUN_KEY, "from_stop_id", "source")
+    pairs = slow.join(earlier, [*RUN_KEY, "from_stop_id"])
+    return pairs.select("source", F.col("node").alias("target"))
+
+
 def _touching(zones: DataFrame) -> DataFrame:
     """Edges between zones that are at most one step apart in time, latitude and longitude."""
     forward = [step for step in product((-1, 0, 1), repeat=len(ZONE)) if step > (0, 0, 0)]
