@@ -1,7 +1,8 @@
 """Feed snapshots as one gzip file per poll: YYYYMMDD/trip_updates_YYYYMMDD_HHMMSS_ID.pb.gz.
 
 A poll's time and id come from its file name, never from file times, which copying changes. The
-id may be left out of the name; the digits of the time then serve as the id.
+id may be left out of the name; the digits of the time then serve as the id. A file whose name
+gives no time can't be placed among the polls, so it counts as a failed fetch when it was written.
 """
 
 import gzip
@@ -68,10 +69,11 @@ def _as_snapshots(files: DataFrame, time_zone: str) -> DataFrame:
     *time_parts, given_id = (F.regexp_extract("path", FILE_NAME, group) for group in range(1, 8))
     polled_at = F.try_make_timestamp_ntz(*(part.try_cast("int") for part in time_parts))
     snapshot_id = F.coalesce(given_id.try_cast("bigint"), F.concat(*time_parts).try_cast("bigint"))
-    return files.where(polled_at.isNotNull()).select(
-        snapshot_id.alias("snapshot_id"),
-        to_instant(polled_at, time_zone).alias("observed_ts"),
-        F.col("content").alias("payload"),
+    is_named = polled_at.isNotNull()
+    return files.select(
+        F.when(is_named, snapshot_id).otherwise(F.xxhash64("path")).alias("snapshot_id"),
+        F.coalesce(to_instant(polled_at, time_zone), "modificationTime").alias("observed_ts"),
+        F.when(is_named, F.col("content")).alias("payload"),
         F.lit(None).cast("int").alias("fetch_duration_ms"),
     )
 
@@ -89,7 +91,7 @@ def _inspect(files: Records) -> Records:
     for *poll, payload in files:
         try:
             content = gzip.decompress(payload)
-        except GZIP_ERRORS:
+        except (TypeError, *GZIP_ERRORS):
             yield (*poll, False, None, None)
         else:
             yield (*poll, True, len(content), hashlib.sha256(content).hexdigest())

@@ -126,11 +126,11 @@ def test_snapshot_files_give_back_what_was_landed(spark, tmp_path):
     )
 
 
-def test_files_without_an_id_are_read_in_their_local_time(spark, tmp_path):
+def test_files_without_an_id_have_local_times_and_misnamed_ones_fail(spark, tmp_path):
     (tmp_path / "20241007").mkdir()
     for name in ("trip_updates_20241007_090000.pb.gz", "trip_updates_soon.pb.gz", "notes.txt"):
         (tmp_path / "20241007" / name).write_bytes(gzip.compress(WHOLE))
     found = read_snapshot_files(spark, str(tmp_path), "Europe/London").toArrow().to_pylist()
-    assert [(row["snapshot_id"], row["observed_ts"]) for row in found] == [
-        (20241007090000, EIGHT.replace(tzinfo=UTC))
-    ]
+    named, misnamed = sorted(found, key=lambda row: row["payload"] is None)
+    assert (named["snapshot_id"], named["observed_ts"]) == (20241007090000, EIGHT.replace(tzinfo=UTC))
+    assert misnamed["payload"] is None and misnamed["observed_ts"] is not None
