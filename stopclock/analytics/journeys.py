@@ -1,18 +1,18 @@
 """Whole journeys across the network: how early a rider could really get somewhere."""
 
-from collections.abc import Iterable, Sequence
+import math
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.analytics.adherence import dates_spanned
-from stopclock.analytics.routing import Router, hops_of
+from stopclock.analytics.connection_scan import LABELS_PER_BLOCK, quickest_ways
+from stopclock.analytics.routing import earliest_arrivals, hops_of
 from stopclock.analytics.stops import as_places
 from stopclock.analytics.summaries import is_on
 from stopclock.functions.digests import set_digest
-from stopclock.functions.parsing import parse_clock
+from stopclock.functions.parsing import has_text, parse_clock
 from stopclock.functions.punctuality import effective_time, percentage
 from stopclock.functions.times import (
     MICROS,
@@ -23,25 +23,22 @@ from stopclock.functions.times import (
     midnight_seconds,
     to_micros,
 )
+from stopclock.operators.graphs import connected_components
 from stopclock.operators.proximity import merge_crowded, nearby_pairs
-from stopclock.operators.ranking import top_per_group
-from stopclock.operators.sizing import sized
+from stopclock.operators.sizing import lookup_table, sized
 from stopclock.schedule.service import service_dates
 from stopclock.schedule.timetable import Timetable
-from stopclock.schemas import RUN_KEY, RUN_ORDER, VISIT_KEY
+from stopclock.schemas import RIDER_JOURNEYS, RUN_KEY, RUN_ORDER, VISIT_KEY
 from stopclock.workspace import checkpoint, run_together, stage
 
-DEPARTURE = ["service_date", "start_hour"]
-JOURNEY = [*DEPARTURE, "origin_stop_id", "stop_id"]
+ATTEMPT = ["service_date", "journey_id"]
+DAY_COUNTS = ["days", "completed_days", "change_days", "missed_connection_days"]
 
 
 @dataclass(frozen=True)
 class JourneySettings:
-    """Which journeys are compared, and what a rider can do and will accept."""
+    """What a rider can do and will accept."""
 
-    start_hours: Sequence[int] = (7, 12, 17)
-    max_planned_minutes: int = 60
-    give_up_minutes: int = 90
     same_place_m: float = 40
     walk_m: float = 150
     walk_m_per_second: float = 1.25
@@ -56,10 +53,10 @@ def reach_from_route(facts: DataFrame, route_id: str, start_hour: int = 7) -> Da
 
     The rider takes the buses as they really ran, changes in no time and doesn't walk.
     """
-    start = _start_time(F.lit(start_hour))
+    start = _start_time(F.lit(start_hour * 3600))
     starts = facts.where(F.col("route_id") == route_id).withColumn("arrival", start)
-    router = Router(stage(hops_of(facts).drop("boards", "alights"), "hops"), ["service_date"])
-    return router.earliest_arrivals(starts).select(
+    hops = stage(hops_of(facts).drop("boards", "alights"), "hops")
+    return earliest_arrivals(hops, starts).select(
         "service_date",
         "stop_id",
         from_micros(F.col("arrival")).alias("arrival"),
@@ -67,91 +64,86 @@ def reach_from_route(facts: DataFrame, route_id: str, start_hour: int = 7) -> Da
     )
 
 
-def main_terminals(timetable: Timetable) -> DataFrame:
-    """The ``stop_id`` at which most of each route's trips begin."""
-    first_stop = F.min_by("stop_id", "stop_sequence").alias("stop_id")
-    beginnings = (
-        timetable.stop_times()
-        .groupBy("trip_id")
-        .agg(first_stop)
-        .join(timetable.routed_trips(), "trip_id")
-        .groupBy("route_id", "stop_id")
-        .count()
-    )
-    busiest = top_per_group(beginnings, ["route_id"], [F.desc("count"), "stop_id"], 1, "rank")
-    return busiest.select("stop_id").distinct()
-
-
 def planned_against_achieved(
     facts: DataFrame,
     timetable: Timetable,
-    origins: DataFrame,
+    journeys: DataFrame,
     settings: JourneySettings = DEFAULT_JOURNEYS,
 ) -> DataFrame:
-    """How reliably the timetable's journeys could be made, by origin, destination and start hour.
+    """Each of the riders' ``journeys`` with how reliably it could be made.
 
-    On every observed date, from each ``stop_id`` in ``origins`` at each start hour, the quickest
-    journey to every stop is found twice: over the timetable, and over the buses as the feed saw
-    them. Both include the first wait and short walks. ``days`` counts the dates on which the
-    timetable offered a journey with a ride. Of those, ``completed_days`` could be made before
-    giving up, ``change_days`` planned a change of bus, and on ``missed_connection_days`` such a
-    change failed or one of its buses was never seen.
+    On every observed date its quickest way is found twice: over the timetable, and over the buses
+    as the feed saw them. Both include the first wait and short walks, and may take all of the
+    service day. ``days`` counts the dates on which the timetable offered a way; it is 0 for a
+    journey that lacks an end or a start. Of those, ``completed_days`` could be made, ``change_days``
+    planned a change of bus, and on ``missed_connection_days`` such a change failed or one of its
+    buses was never seen. A day that couldn't be completed ranks last among the achieved times, and
+    a percentile that falls on one is null.
 
-    Stops in one cell of a grid of ``same_place_m`` count as one place, named after the first.
+    Stops in one cell of a grid of ``same_place_m`` are no walk apart.
     """
-    spark, observed, hours = facts.sparkSession, _with_both_times(facts), settings.start_hours
-    places = merge_crowded(as_places(timetable.placed_stops()), settings.same_place_m)
+    spark, observed = facts.sparkSession, _with_both_times(facts)
     stops, services = run_together(
         spark,
-        lambda: checkpoint(places),
+        lambda: checkpoint(merge_crowded(as_places(timetable.placed_stops()), settings.same_place_m)),
         lambda: checkpoint(_services_on_observed_dates(facts, timetable)),
     )
-    walks, origins, twins = run_together(
+    places = sized(stops.select("id", "merged_id").toDF("stop_id", "place")).rows
+    twins = checkpoint(_twin_dates(services))
+    # There is one row per calendar date.
+    first_twin = dict(twins.collect())
+    is_planned = is_on(sorted(set(first_twin.values())))
+    walks, planned_hops, observed_hops = run_together(
         spark,
         lambda: _walks(stops, settings),
-        lambda: checkpoint(_with_place(origins, stops)),
-        lambda: checkpoint(_twin_dates(services)),
+        lambda: _numbered_hops(_scheduled_visits(timetable, services.where(is_planned)), places),
+        lambda: _numbered_hops(observed, places),
+    )
+
+    wanted = _between_places(journeys, places)
+    nodes = _nodes(planned_hops.union(observed_hops), walks, wanted)
+    starts = (
+        wanted.withColumn("service_date", each_date(first_twin))
+        .withColumns(dict.fromkeys(("departs", "arrives"), _start_time(F.col("start_seconds"))))
+        .join(nodes, "target")
     )
-    # There is one row per calendar date.
-    first_twin = dict(twins.collect())
 
-    def search(visits: DataFrame, dates: Iterable[date], minutes: int, legs: bool) -> DataFrame:
-        hops = _hops_in_reach(checkpoint(_with_place(visits, stops)), hours, minutes)
-        router = Router(hops, DEPARTURE, walks, keep_legs=legs)
-        arrivals = router.earliest_arrivals(_starts(origins, dates, hours), ["origin_stop_id"])
-        taken = F.col("arrival") - _start_time(F.col("start_hour"))
-        return arrivals.withColumn("seconds", floor_div(taken, MICROS))
+    def search(starts: DataFrame, hops: DataFrame, with_changes: bool) -> DataFrame:
+        moves = hops.withColumnRenamed("source", "place").join(nodes, "target")
+        return checkpoint(quickest_ways(starts, moves, with_changes))
 
-    plan_dates = sorted(set(first_twin.values()))
-    scheduled = _scheduled_visits(timetable, services.where(is_on(plan_dates)))
     plans, achieved = run_together(
         spark,
-        lambda: checkpoint(search(scheduled, plan_dates, settings.max_planned_minutes, legs=True)),
-        lambda: search(observed, first_twin, settings.give_up_minutes, legs=False),
+        lambda: search(starts.where(is_planned), planned_hops, with_changes=True),
+        lambda: search(starts, observed_hops, with_changes=False),
     )
     planned = plans.withColumnRenamed("service_date", "twin").join(F.broadcast(twins), "twin")
-    return _compare(planned, achieved, observed, settings.tolerance_seconds)
+    missed = _missed_connections(planned, planned_hops, observed)
+    figures = _compare(planned, achieved, missed, settings.tolerance_seconds)
+    listed = journeys.select(*RIDER_JOURNEYS.columns)
+    return listed.join(figures, "journey_id", "left").fillna(0, DAY_COUNTS)
 
 
 def _compare(
-    planned: DataFrame, achieved: DataFrame, observed: DataFrame, tolerance: int
+    planned: DataFrame, achieved: DataFrame, missed: DataFrame, tolerance: int
 ) -> DataFrame:
+    seconds = floor_div(F.col("micros"), MICROS)
     on_time = F.count_if(F.col("achieved") <= F.col("planned") + tolerance)
-    achieved_percentiles = F.percentile("achieved", [0.5, 0.95])
+    both = F.percentile(F.coalesce("achieved", F.lit(math.inf)), [0.5, 0.95])
+    median, p95 = (F.when(both[place] < math.inf, both[place]) for place in (0, 1))
     return (
-        planned.select(*JOURNEY, F.col("seconds").alias("planned"), F.size("legs").alias("rides"))
-        .where(F.col("rides") > 0)
-        .join(achieved.select(*JOURNEY, F.col("seconds").alias("achieved")), JOURNEY, "left")
-        .join(_missed_connections(planned, observed), JOURNEY, "left")
-        .groupBy("origin_stop_id", F.col("stop_id").alias("destination_stop_id"), "start_hour")
+        planned.select(*ATTEMPT, seconds.alias("planned"), "changes")
+        .join(achieved.select(*ATTEMPT, seconds.alias("achieved")), ATTEMPT, "left")
+        .join(missed, ATTEMPT, "left")
+        .groupBy("journey_id")
         .agg(
             F.count("*").alias("days"),
             F.count("achieved").alias("completed_days"),
-            F.count_if(F.col("rides") > 1).alias("change_days"),
+            F.count_if(F.size("changes") > 0).alias("change_days"),
             F.count_if("missed").alias("missed_connection_days"),
             F.median("planned").alias("median_planned_seconds"),
-            achieved_percentiles[0].alias("median_achieved_seconds"),
-            achieved_percentiles[1].alias("p95_achieved_seconds"),
+            median.alias("median_achieved_seconds"),
+            p95.alias("p95_achieved_seconds"),
             percentage(on_time, F.count("*")).alias("on_time_percentage"),
         )
     )
@@ -170,8 +162,8 @@ def _twin_dates(services: DataFrame) -> DataFrame:
     return days.select("service_date", twin.alias("twin"))
 
 
-def _start_time(hour: Column) -> Column:
-    return (midnight_seconds("service_date") + hour * 3600) * MICROS
+def _start_time(seconds: Column) -> Column:
+    return (midnight_seconds("service_date") + seconds) * MICROS
 
 
 def _with_both_times(visits: DataFrame) -> DataFrame:
@@ -194,48 +186,74 @@ def _scheduled_visits(timetable: Timetable, services: DataFrame) -> DataFrame:
     return _with_both_times(visits)
 
 
-def _hops_in_reach(visits: DataFrame, start_hours: Sequence[int], minutes: int) -> DataFrame:
-    start = _start_time(F.col("start_hour"))
-    hops = hops_of(visits, "place").withColumn("start_hour", F.explode(F.lit(list(start_hours))))
-    in_reach = (F.col("departs") >= start) & (F.col("arrives") <= start + minutes * 60 * MICROS)
-    return stage(hops.where(in_reach), "hops")
+def _numbered_hops(visits: DataFrame, places: DataFrame) -> DataFrame:
+    hops = hops_of(checkpoint(_with_place(visits, places)), "place")
+    names = {"id": F.monotonically_increasing_id(), "line": F.concat_ws(":", "stretch", "trip_id")}
+    return stage(hops.withColumns(names), "hops")
 
 
-def _with_place(rows: DataFrame, stops: DataFrame) -> DataFrame:
+def _with_place(rows: DataFrame, places: DataFrame) -> DataFrame:
     """A stop without a position is a place of its own."""
-    places = sized(stops.select("id", "merged_id").toDF("stop_id", "place")).rows
     return rows.join(places, "stop_id", "left").withColumn("place", F.coalesce("place", "stop_id"))
 
 
+def _between_places(journeys: DataFrame, places: DataFrame) -> DataFrame:
+    """Complete journeys as moves: they arrive at their origin, ``target``, bound for ``place``."""
+    origin, destination = F.col("origin_stop_id"), F.col("destination_stop_id")
+    complete = journeys.where(has_text(origin) & has_text(destination)).dropna(subset="start_seconds")
+    begun = _with_place(complete.withColumn("stop_id", origin), places)
+    bound = begun.withColumnRenamed("place", "target").withColumn("stop_id", destination)
+    moves = _with_place(bound, places).withColumn("line", F.lit(None).cast("string"))
+    return moves.select(F.col("journey_id").alias("id"), "start_seconds", "target", "place", "line")
+
+
 def _walks(stops: DataFrame, settings: JourneySettings) -> DataFrame:
-    pairs = nearby_pairs(stops.where("id = merged_id"), settings.walk_m)
+    pairs = nearby_pairs(stops.where("id = merged_id"), settings.walk_m).where("source != target")
     walk = F.ceil(F.col("distance_m") / settings.walk_m_per_second) * MICROS
-    walks = pairs.select("source", "target", walk).toDF("stop_id", "to_stop_id", "walk")
-    return stage(walks, "walks")
+    return stage(pairs.select("source", "target", walk.alias("walk")), "walks")
 
 
-def _starts(origins: DataFrame, dates: Iterable[date], hours: Sequence[int]) -> DataFrame:
-    return (
-        origins.selectExpr("stop_id AS origin_stop_id", "place AS stop_id")
-        .withColumn("service_date", each_date(dates))
-        .withColumn("start_hour", F.explode(F.lit(list(hours))))
-        .withColumn("arrival", _start_time(F.col("start_hour")))
+def _nodes(hops: DataFrame, walks: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each place, as ``target``, with its walks, its network and that network's number of blocks.
+
+    Places that no bus or walk joins are in different networks, which are searched apart.
+    """
+    links = hops.select("source", "target").union(walks.drop("walk")).distinct()
+    ends = hops.select("target", "line", F.lit(0).alias("journeys"))
+    ends = ends.union(wanted.select("target", "line", F.lit(1)))
+    components = lookup_table(connected_components(links).toDF("target", "network"))
+    placed = ends.join(components, "target", "left")
+    placed = placed.withColumn("network", F.coalesce("network", "target"))
+    size = F.count_distinct("target") + F.count_distinct("line")
+    blocks = F.ceil(F.sum("journeys") * F.least(size / LABELS_PER_BLOCK, F.lit(1))).alias("blocks")
+    networks = placed.groupBy("network").agg(blocks).where("blocks > 0")
+
+    # Crowded stops are one place, so only a few places are within a walk of each.
+    nearby = walks.groupBy("source").agg(F.collect_list(F.struct("target", "walk")).alias("near"))
+    stay = F.array(F.struct("target", F.lit(0).cast("bigint").alias("walk")))
+    near = F.coalesce(F.concat(stay, "near"), stay)
+    return lookup_table(
+        placed.select("target", "network")
+        .distinct()
+        .join(lookup_table(networks), "network")
+        .join(nearby.withColumnRenamed("source", "target"), "target", "left")
+        .withColumns({"reaches": near["target"], "walks": near["walk"]})
+        .drop("near")
     )
 
 
-def _missed_connections(planned: DataFrame, observed: DataFrame) -> DataFrame:
+def _missed_connections(planned: DataFrame, hops: DataFrame, observed: DataFrame) -> DataFrame:
     """For each planned journey with a change of bus, whether any of its changes failed."""
-    changes = (
-        planned.select("*", F.posexplode("legs").alias("position", "onward"))
-        .where(F.col("position") > 0)
-        .select(*JOURNEY, "onward", F.get("legs", F.col("position") - 1).alias("feeder"))
-    )
+    changes = planned.select(*ATTEMPT, F.inline("changes"))
     calls = observed.withColumn("call", F.struct(*RUN_ORDER))
-    for leg, call, time in (
+    for hop, call, time in (
         ("feeder", "alights", "predicted_arrival"),
         ("onward", "boards", "predicted_departure"),
     ):
-        changes = changes.withColumns({"trip_id": F.col(leg)["trip_id"], "call": F.col(leg)[call]})
-        changes = changes.join(calls.select(*RUN_KEY, "call", time), [*RUN_KEY, "call"], "left")
-    held = to_micros("predicted_arrival") + F.col("feeder.walk") <= to_micros("predicted_departure")
-    return changes.groupBy(JOURNEY).agg(F.bool_or(~held.eqNullSafe(True)).alias("missed"))
+        changes = (
+            changes.join(hops.select("id", "trip_id", call).toDF(hop, "trip_id", "call"), hop)
+            .join(calls.select(*RUN_KEY, "call", time), [*RUN_KEY, "call"], "left")
+            .drop("trip_id", "call")
+        )
+    held = to_micros("predicted_arrival") + F.col("walk") <= to_micros("predicted_departure")
+    return changes.groupBy(ATTEMPT).agg(F.bool_or(~held.eqNullSafe(True)).alias("missed"))

@@ -8,6 +8,7 @@ from stopclock.functions.times import MICROS, floor_div, from_micros, seconds_be
 from stopclock.operators.ordered import OrderedGroups, ordered_groups
 from stopclock.operators.ranking import latest_per_key, top_per_group
 from stopclock.schemas import FACTS, PREDICTION_ORDER, VISIT_KEY, TableSpec
+from stopclock.workspace import stage
 
 HORIZON_MINUTES = (0, 3, 6, 10, 15, 30)
 
@@ -92,7 +93,7 @@ def arrival_boards(predictions: DataFrame, every_minutes: int = 15, lines: int =
 def _one_per_poll(predictions: DataFrame) -> OrderedGroups:
     """Each visit's predictions in poll order. Where a poll lists a visit twice, the last counts."""
     return (
-        ordered_groups(predictions, VISIT_KEY, PREDICTION_ORDER)
+        ordered_groups(stage(predictions, "predictions"), VISIT_KEY, PREDICTION_ORDER)
         .with_next("following", "snapshot_id")
         .where(~F.col("snapshot_id").eqNullSafe(F.col("following.snapshot_id")))
     )

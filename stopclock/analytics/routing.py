@@ -1,12 +1,11 @@
-"""Earliest arrivals over timed hops, for any number of travellers at once.
+"""Earliest arrivals at all stops, over timed hops.
 
 The search follows RAPTOR (Delling, Pajor and Werneck, 2012): each step boards every line that
-the travellers can now catch and rides it to its end. The number of steps is thus the number of
-changes on the longest useful journey, not its number of stops. Times are epoch microseconds.
+can now be caught and rides it to its end. The number of steps is thus the number of changes on the
+longest useful journey, not its number of stops. A date has one label for each stop, so no join
+makes more rows than there are hops. Times are epoch microseconds.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -14,14 +13,13 @@ from pyspark.sql import functions as F
 
 from stopclock.analytics.runs import in_run_order
 from stopclock.functions.times import to_micros
-from stopclock.operators.sizing import sized
+from stopclock.operators.sizing import lookup_table, sized
 from stopclock.schemas import RUN_ORDER
-from stopclock.workspace import checkpoint, stage
+from stopclock.workspace import stage
 
 MAX_SEPARATE_FINDINGS = 8
-
-CALL = "struct<stop_sequence: int, stop_id: string>"
-LEGS = f"array<struct<trip_id: string, boards: {CALL}, alights: {CALL}, walk: bigint>>"
+PLACE = ["service_date", "stop_id"]
+LINE = ["service_date", "trip_id", "stretch"]
 
 
 def hops_of(visits: DataFrame, place: str = "stop_id") -> DataFrame:
@@ -57,80 +55,33 @@ def hops_of(visits: DataFrame, place: str = "stop_id") -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class Router:
-    """Searches ``hops``, which the ``network`` columns divide into separate networks, such as days.
+def earliest_arrivals(hops: DataFrame, starts: DataFrame) -> DataFrame:
+    """On each date, the earliest ``arrival`` at each ``stop_id`` from any of the ``starts``."""
+    improved = stage(_least(starts, PLACE, "arrival"), "arrivals")
+    findings = [improved]
+    while (waiting := sized(improved)).count:
+        if len(findings) > MAX_SEPARATE_FINDINGS:
+            findings = [stage(_best_of(findings), "arrivals")]
+        known = _best_of(findings).withColumnRenamed("arrival", "known")
+        offers = _ride(hops, waiting.rows).join(known, PLACE, "left")
+        improved = stage(offers.where("known IS NULL OR arrival < known").drop("known"), "arrivals")
+        findings.append(improved)
+    return _best_of(findings)
 
-    ``walks`` (``stop_id``, ``to_stop_id``, ``walk``) allows one walk at the start and one after
-    each ride. With ``keep_legs`` the result also lists the rides of each journey as ``legs``.
-    """
 
-    hops: DataFrame
-    network: Sequence[str]
-    walks: DataFrame | None = None
-    keep_legs: bool = False
-
-    def earliest_arrivals(self, starts: DataFrame, traveller: Sequence[str] = ()) -> DataFrame:
-        """The earliest ``arrival`` of each traveller at each ``stop_id`` that they can reach.
-
-        ``starts`` has the network and traveller columns, and where and when each one sets out.
-        """
-        journey = [*self.network, *traveller]
-        place = [*journey, "stop_id"]
-        on_foot = self._walk(starts).withColumn("legs", F.array().cast(LEGS))
-        improved = stage(self._least(on_foot, place, "arrival"), "arrivals")
-        findings = [improved]
-        while (waiting := sized(improved)).count:
-            if len(findings) > MAX_SEPARATE_FINDINGS:
-                findings = [stage(self._best_of(findings, place), "arrivals")]
-            known = (
-                reduce(DataFrame.unionByName, findings)
-                .join(improved.select(journey).distinct(), journey, "left_semi")
-                .groupBy(place)
-                .agg(F.min("arrival").alias("known"))
-            )
-            offers = self._ride(waiting.rows, journey).join(known, place, "left")
-            better = offers.where("known IS NULL OR arrival < known").drop("known")
-            improved = stage(better, "arrivals")
-            findings.append(improved)
-        return self._best_of(findings, place)
-
-    def _best_of(self, findings: list[DataFrame], place: list[str]) -> DataFrame:
-        return self._least(reduce(DataFrame.unionByName, findings), place, "arrival")
-
-    def _ride(self, waiting: DataFrame, journey: list[str]) -> DataFrame:
-        """The earliest arrival at each stop after one more ride, and the walk after it."""
-        line, place = ["trip_id", "stretch"], [*journey, "stop_id"]
-        departures = self.hops.withColumnRenamed("source", "stop_id")
-        catchable = waiting.join(departures, [*self.network, "stop_id"]).where("departs >= arrival")
-        aboard = self._least(catchable, [*journey, *line], "position", "boards")
-        aboard = checkpoint(aboard.withColumnRenamed("position", "boarded_at"))
-        passed = (
-            self.hops.drop("boards")
-            .join(sized(aboard).rows, [*self.network, *line])
-            .where("position >= boarded_at")
-            .withColumnsRenamed({"target": "stop_id", "arrives": "arrival"})
-        )
-        offers = self._walk(self._least(passed, place, "arrival", "trip_id", "boards", "alights"))
-        if self.keep_legs:
-            leg = F.struct("trip_id", "boards", "alights", "walk")
-            offers = offers.withColumn("legs", F.concat("legs", F.array(leg)))
-        return self._least(offers, place, "arrival")
-
-    def _walk(self, standing: DataFrame) -> DataFrame:
-        if self.walks is None:
-            return standing.withColumn("walk", F.lit(0))
-        return standing.join(self.walks, "stop_id", "left").withColumns(
-            {
-                "stop_id": F.coalesce("to_stop_id", "stop_id"),
-                "walk": F.zeroifnull("walk"),
-                "arrival": F.col("arrival") + F.zeroifnull("walk"),
-            }
-        )
+def _best_of(findings: list[DataFrame]) -> DataFrame:
+    return _least(reduce(DataFrame.unionByName, findings), PLACE, "arrival")
+
+
+def _ride(hops: DataFrame, waiting: DataFrame) -> DataFrame:
+    """The earliest arrival at each stop after one more ride."""
+    departures = hops.withColumnRenamed("source", "stop_id")
+    catchable = waiting.join(departures, PLACE).where("departs >= arrival")
+    aboard = _least(catchable, LINE, "position").withColumnRenamed("position", "boarded_at")
+    passed = hops.join(lookup_table(aboard), LINE).where("position >= boarded_at")
+    reached = passed.withColumnsRenamed({"target": "stop_id", "arrives": "arrival"})
+    return _least(reached, PLACE, "arrival")
+
 
-    def _least(self, rows: DataFrame, keys: list[str], value: str, *leg_parts: str) -> DataFrame:
-        """Each key's least value and, if legs are kept, the way that led to it."""
-        if not self.keep_legs:
-            return rows.groupBy(keys).agg(F.min(value).alias(value))
-        best = F.min(F.struct(value, "legs", *leg_parts)).alias("best")
-        return rows.groupBy(keys).agg(best).select(*keys, "best.*")
+def _least(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    return rows.groupBy(keys).agg(F.min(value).alias(value))

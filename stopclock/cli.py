@@ -19,6 +19,7 @@ from stopclock.ingest.health import import_poll_log
 from stopclock.ingest.upsert import import_facts
 from stopclock.operators.constraints import ConstraintViolation, constraint_report
 from stopclock.plans.catalog import named_queries
+from stopclock.plans.options import BadOption, parse_options
 from stopclock.schedule.downloads import DEFAULT_AGENCY, Downloads
 from stopclock.schedule.refresh import refresh_schedule
 from stopclock.schedule.timetable import Timetable
@@ -34,6 +35,7 @@ from stopclock.settings import (
 )
 from stopclock.sources.feed_codec import decode_snapshots
 from stopclock.sources.files import Location
+from stopclock.sources.layers import WriteConflict
 from stopclock.sources.snapshot_files import read_snapshot_files, stream_snapshot_files
 from stopclock.sources.warehouse import Warehouse
 from stopclock.streaming.alerts import DelayAlerts
@@ -69,7 +71,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("stopclock").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (FileNotFoundError, ConstraintViolation, JobFailed) as error:
+    except (FileNotFoundError, BadOption, ConstraintViolation, WriteConflict, JobFailed) as error:
         logger.error("%s: %s", type(error).__name__, error)
         return 1
     return 0
@@ -91,10 +93,9 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--keep-newer", action="store_true", help="keep rows written by later polls")
     sub.add_argument("--aggregate", action="store_true", help="refresh touched dates' summaries")
 
-    sub = command(
+    command(
         "stream", run_stream, _warehouse_option, _poll_options, _archive_option, _trigger_options
     )
-    sub.add_argument("--merge-every", type=int, default=1, help="batches per rewrite of the facts")
 
     sub = command(
         "watch", run_watch, _warehouse_option, _poll_options, _trigger_options, _output_options
@@ -117,6 +118,7 @@ def build_parser() -> ArgumentParser:
 
     sub = command("load-schedule", run_load_schedule, _warehouse_option, _output_options)
     sub.add_argument("location", help="a zip, a folder of zips or an unpacked timetable")
+    sub.add_argument("--roll-back", action="store_true", help="replace even a later download")
     agency = sub.add_mutually_exclusive_group()
     agency.add_argument("--agency", default=DEFAULT_AGENCY, help="whose timetable this is")
     agency.add_argument(
@@ -136,6 +138,7 @@ def build_parser() -> ArgumentParser:
     sub = command("query", run_query, _output_options)
     sub.add_argument("name", choices=named_queries(), metavar="NAME")
     sub.add_argument("data_dir", help="a warehouse, or a folder of input tables")
+    sub.add_argument("options", nargs="*", metavar="OPTION=VALUE", help="see docs/queries.md")
 
     command("list", run_list)
     return parser
@@ -155,9 +158,8 @@ def run_ingest(args: Namespace) -> None:
 
 def run_stream(args: Namespace) -> None:
     """Keep ingesting snapshots as they land."""
-    job = LiveIngest(_warehouse(args), _settings(args), _archive(args), args.merge_every)
+    job = LiveIngest(_warehouse(args), _settings(args), _archive(args))
     _run_job(job, _snapshots(args, streaming=True), args)
-    job.flush()
 
 
 def run_watch(args: Namespace) -> None:
@@ -189,7 +191,7 @@ def run_load_schedule(args: Namespace) -> None:
     warehouse = _warehouse(args)
     agency_id = None if args.agency_per_folder else args.agency
     downloads = Downloads.from_location(warehouse.spark, args.location, agency_id)
-    report = refresh_schedule(warehouse, downloads)
+    report = refresh_schedule(warehouse, downloads, args.roll_back)
     _emit(report, args)
     if report.isEmpty():
         raise JobFailed(f"{args.location} holds no timetable")
@@ -218,9 +220,12 @@ def run_check(args: Namespace) -> None:
 
 
 def run_maintain(args: Namespace) -> None:
-    """Compact last week's poll log and yesterday's archive, and list overdue archive dates."""
+    """Compact the recent facts, poll log and archive, and list the folders that can be deleted."""
     warehouse, today = _existing_warehouse(args), _today(args)
     warehouse.poll_log.compact([today - timedelta(days=today.weekday(), weeks=1)])
+    warehouse.facts.compact([today - timedelta(days=days) for days in range(1, 8)])
+    for folder in warehouse.facts.unused_folders() + warehouse.poll_log.unused_folders():
+        logger.warning("%s is unused and can be deleted once running jobs have ended", folder)
     archive = FeedArchive(warehouse.spark, warehouse.root, args.time_zone)
     archive.compact(today - timedelta(days=1))
     _emit(archive.expire(today, args.retention_days).orderBy("archive_date"), args)
@@ -228,7 +233,9 @@ def run_maintain(args: Namespace) -> None:
 
 def run_query(args: Namespace) -> None:
     """Run a ready-made query on a warehouse or a folder of input tables."""
-    _emit(named_queries()[args.name](build_session(), args.data_dir), args)
+    query = named_queries()[args.name]
+    options = parse_options(query, dict(option.partition("=")[::2] for option in args.options))
+    _emit(query(build_session(), args.data_dir, **options), args)
 
 
 def run_list(_: Namespace) -> None:
@@ -264,6 +271,9 @@ def _poll_options(parser: ArgumentParser) -> None:
         default="parquet",
         help="rows of a snapshot table (the default), or one gzip file per poll",
     )
+    parser.add_argument(
+        "--collector", default=DEFAULT_INGEST.collector, help="tells apart writers of one warehouse"
+    )
     _seconds_option(parser, "--max-feed-age", DEFAULT_INGEST.max_feed_age, "older feeds are stale")
     _punctuality_options(parser)
 
@@ -312,7 +322,7 @@ def _window(args: Namespace) -> OnTimeWindow:
 
 
 def _settings(args: Namespace) -> IngestSettings:
-    return IngestSettings(_window(args), args.max_feed_age, args.time_zone)
+    return IngestSettings(_window(args), args.max_feed_age, args.time_zone, args.collector)
 
 
 def _snapshots(args: Namespace, streaming: bool) -> DataFrame:

@@ -13,7 +13,7 @@ from stopclock.schemas import SNAPSHOTS
 from stopclock.settings import ARCHIVE_RETENTION_DAYS
 from stopclock.sources.files import OwnFolder
 from stopclock.sources.snapshot_files import file_name
-from stopclock.sources.tables import Table
+from stopclock.sources.tables import Table, partitions_of
 from stopclock.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
@@ -40,7 +40,7 @@ class FeedArchive:
         table = self._table
         poll_date = wall_time("observed_ts", self._time_zone).cast("date")
         fetched = snapshots.dropna(subset="payload").withColumn("archive_date", poll_date)
-        dates = table.partitions_of(fetched)
+        dates = partitions_of(fetched, ARCHIVE)
         archived = table.read_partitions(dates).select("snapshot_id")
         for day in set(dates).difference(table.stored_among(dates)):
             self._own_folders[day] = OwnFolder(table.spark, table.partition_path(day))
@@ -80,7 +80,7 @@ class FeedArchive:
         )
         oldest_kept = today - timedelta(days=retention_days)
         removed = []
-        for day in table.partitions_of(before.where(F.col("archive_date") < oldest_kept)):
+        for day in partitions_of(before.where(F.col("archive_date") < oldest_kept), ARCHIVE):
             if day in self._own_folders:
                 self._own_folders.pop(day).remove()
                 removed.append(day)

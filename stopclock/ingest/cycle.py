@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stopclock.ingest.flatten import flatten
-from stopclock.ingest.health import new_log_rows, poll_outcomes
+from stopclock.ingest.health import append_polls, poll_outcomes
 from stopclock.ingest.upsert import upsert_predictions
 from stopclock.ingest.validation import distinct_polls
 from stopclock.settings import DEFAULT_INGEST, IngestSettings
 from stopclock.sources.feed_codec import decode_snapshots
-from stopclock.sources.tables import Partitions, Table
+from stopclock.sources.layers import LayeredTable
+from stopclock.sources.tables import Partitions
 from stopclock.sources.warehouse import Warehouse
 from stopclock.workspace import checkpoint, run_together
 
@@ -40,34 +41,44 @@ def ingest(
 ) -> IngestReport:
     """Merge raw snapshots into the fact table and give each a row in the poll log.
 
-    ``keep_newer`` is that of ``upsert_predictions``.
+    ``keep_newer`` is that of ``upsert_predictions``. Collectors of different names may ingest into
+    one warehouse at the same time.
     """
-    upsert = partial(upsert_predictions, warehouse.facts, keep_newer=keep_newer)
-    return run_cycle(snapshots, upsert, warehouse.poll_log, settings)
+    return _ingest(warehouse, decode_snapshots(distinct_polls(snapshots)), settings, keep_newer)
+
+
+def ingest_decoded(
+    warehouse: Warehouse,
+    feeds: DataFrame,
+    settings: IngestSettings = DEFAULT_INGEST,
+    keep_newer: bool = False,
+) -> IngestReport:
+    """``ingest`` for a collector that hands its polls over decoded, without timings."""
+    untimed = dict.fromkeys(("fetch_duration_ms", "process_duration_ms"), F.lit(None).cast("int"))
+    return _ingest(warehouse, distinct_polls(feeds).withColumns(untimed), settings, keep_newer)
 
 
 def run_cycle(
-    snapshots: DataFrame,
+    feeds: DataFrame,
     store: Callable[[DataFrame], Partitions],
-    log: Table,
+    log: LayeredTable,
     settings: IngestSettings,
 ) -> IngestReport:
-    """Decode snapshots once, hand their predictions to ``store`` and then log them.
+    """Compute distinct decoded polls once, hand their predictions to ``store`` and then log them.
 
     A bad payload becomes a health row and never fails the job. Polls are logged only once their
     facts are stored, and both writes can be repeated, so a failed batch is simply run again.
     """
-    feeds = checkpoint(decode_snapshots(distinct_polls(snapshots)))
+    feeds = checkpoint(feeds)
 
-    def prepare_log() -> tuple[Row, DataFrame | None]:
+    def judge_polls() -> tuple[DataFrame, Row]:
         outcomes = checkpoint(poll_outcomes(feeds, settings))
-        return _totals(outcomes), new_log_rows(log, outcomes)
+        return outcomes, _totals(outcomes)
 
-    service_dates, (totals, log_rows) = run_together(
-        log.spark, lambda: store(flatten(feeds, settings)), prepare_log
+    service_dates, (outcomes, totals) = run_together(
+        log.spark, lambda: store(flatten(feeds, settings)), judge_polls
     )
-    if log_rows is not None:
-        log.append(log_rows)
+    append_polls(log, outcomes, settings)
 
     report = IngestReport(**totals.asDict(), service_dates=service_dates)
     if report.stale_polls:
@@ -81,6 +92,15 @@ def run_cycle(
     return report
 
 
+def _ingest(
+    warehouse: Warehouse, feeds: DataFrame, settings: IngestSettings, keep_newer: bool
+) -> IngestReport:
+    upsert = partial(
+        upsert_predictions, warehouse.facts, keep_newer=keep_newer, collector=settings.collector
+    )
+    return run_cycle(feeds, upsert, warehouse.poll_log, settings)
+
+
 def _totals(outcomes: DataFrame) -> Row:
     is_ok = F.col("outcome") == "ok"
     return outcomes.agg(

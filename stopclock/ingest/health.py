@@ -1,5 +1,7 @@
 """The outcome and age of every poll, and the log that keeps them."""
 
+from contextlib import suppress
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,13 +11,17 @@ from stopclock.operators.constraints import require_constraints
 from stopclock.operators.ordered import ordered_groups
 from stopclock.schemas import POLL_LOG, POLL_ORDER
 from stopclock.settings import DEFAULT_INGEST, MAX_FEED_AGE_SECONDS, IngestSettings
-from stopclock.sources.tables import Table
+from stopclock.sources.layers import Commit, LayeredTable, WriteConflict
+from stopclock.sources.tables import partitions_of
 from stopclock.workspace import checkpoint
 
 # Messages in the poll log. A payload that can't be decoded counts as a failed fetch.
 FETCH_FAILED = "Failed to fetch feed"
 OUT_OF_RANGE = "A time, direction or stop sequence in the feed is out of range"
 
+# Each commit to the poll log notes the highest id so far.
+LAST_ID = "last_poll_id"
+
 
 def is_stale(max_age: int = MAX_FEED_AGE_SECONDS) -> Column:
     """Whether a feed was more than ``max_age`` seconds old. One without a header time is fresh."""
@@ -57,34 +63,63 @@ def poll_outcomes(feeds: DataFrame, settings: IngestSettings = DEFAULT_INGEST) -
     )
 
 
-def new_log_rows(log: Table, outcomes: DataFrame) -> DataFrame | None:
-    """The polls that the log doesn't hold yet, numbered and checked; None if there are none.
+def unlogged_polls(
+    log: LayeredTable, polls: DataFrame, settings: IngestSettings, at: Commit | None = None
+) -> DataFrame:
+    """The collector's polls that the log doesn't hold. Only the weeks around them are read."""
+    day = wall_time("observed_ts").cast("date")
+    # A poll may have been logged in any time zone.
+    weeks = F.explode(F.array(*(week_start(F.date_add(day, shift)) for shift in (-1, 1))))
+    logged = log.read_partitions(partitions_of(polls.select(weeks.alias("poll_week")), log.spec), at)
+    own = logged.where(F.col("collector") == settings.collector).select("snapshot_id")
+    return polls.join(own, "snapshot_id", "left_anti")
 
-    Ids continue from the highest stored one, in poll order, so a retry adds and changes nothing.
-    ``outcomes`` is read several times, so checkpoint it first.
-    """
-    stored = log.read()
-    lowest, highest = outcomes.agg(F.min("snapshot_id"), F.max("snapshot_id")).first()
-    # The range lets Parquet skip nearly all of a long log.
-    logged = stored.where(F.col("snapshot_id").between(lowest, highest))
-    unlogged = outcomes.join(logged, "snapshot_id", "left_anti")
-    last_id = stored.agg(F.max("poll_id")).first()[0] or 0
-    in_poll_order = ordered_groups(unlogged, [], POLL_ORDER).with_rank("poll_id").rows
-    numbered = _with_week(in_poll_order.withColumn("poll_id", F.col("poll_id") + last_id))
-    return numbered if require_constraints(numbered, log.spec) else None
 
+def append_polls(
+    log: LayeredTable, outcomes: DataFrame, settings: IngestSettings = DEFAULT_INGEST
+) -> None:
+    """Add the polls that the log doesn't hold yet, so a retry adds and changes nothing.
 
-def append_polls(log: Table, outcomes: DataFrame) -> None:
-    """Add the polls that the log doesn't hold yet."""
-    if (rows := new_log_rows(log, checkpoint(outcomes))) is not None:
-        log.append(rows)
+    Ids continue from the highest stored one, in poll order. If another writer takes them first,
+    the polls are numbered again. ``outcomes`` is read several times, so checkpoint it first.
+    """
+    while True:
+        seen = log.latest()
+        last_id = seen.notes.get(LAST_ID, 0)
+        unlogged = checkpoint(unlogged_polls(log, outcomes, settings, seen))
+        ranked = ordered_groups(unlogged, [], POLL_ORDER).with_rank("poll_id").rows
+        origin = {"poll_id": F.col("poll_id") + last_id, "collector": F.lit(settings.collector)}
+        rows = _with_week(ranked.withColumns(origin))
+        with suppress(WriteConflict):
+            if count := require_constraints(rows, log.spec):
+                log.commit(rows, notes={LAST_ID: last_id + count}, based_on=seen)
+            return
+
+
+def import_poll_log(log: LayeredTable, history: DataFrame) -> None:
+    """Add health rows that were logged elsewhere, under their own ids, which must be free."""
+    seen = log.latest()
+    no_origin = dict.fromkeys(("snapshot_id", "collector"), F.lit(None))
+    rows = _with_week(history.select(*POLL_LOG.columns).withColumns(no_origin))
+    whole = log.read().unionByName(rows)
+    require_constraints(whole, log.spec)
+    log.commit(rows, notes={LAST_ID: whole.agg(F.max("poll_id")).first()[0]}, based_on=seen)
 
 
-def import_poll_log(log: Table, history: DataFrame) -> None:
-    """Add health rows that were logged elsewhere, under their own ids, which must be free."""
-    rows = _with_week(history.select(*POLL_LOG.columns, F.lit(None).alias("snapshot_id")))
-    require_constraints(log.read().unionByName(rows), log.spec)
-    log.append(rows)
+def polls_with_visits(log: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each logged poll with the number of stored facts that it wrote.
+
+    An imported poll has the collector ``stored`` and its own id as ``source_id``.
+    """
+    poll = ["collector", "snapshot_id"]
+    return log.join(facts.groupBy(poll).count(), poll, "left").select(
+        F.coalesce("collector", F.lit("stored")).alias("collector"),
+        F.coalesce("snapshot_id", "poll_id").alias("source_id"),
+        "poll_id",
+        "polled_at",
+        F.col("error_message").isNotNull().alias("failed"),
+        F.zeroifnull("count").alias("visits_held"),
+    )
 
 
 def _with_week(rows: DataFrame) -> DataFrame:

@@ -1,132 +1,77 @@
-"""Merging predictions into the stored facts. Only service dates with new rows are rewritten."""
+"""Merging predictions into the stored facts. A batch writes only its own rows, all or nothing."""
 
-from dataclasses import replace
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.ingest.flatten import latest_predictions
-from stopclock.operators.constraints import require_constraints
-from stopclock.operators.ranking import latest_per_key
-from stopclock.schemas import FACTS, POLL_ORDER, PREDICTION_ORDER, STORED_FACTS, VISIT_KEY
-from stopclock.sources.tables import Partitions, Table
-from stopclock.sources.warehouse import Warehouse
-from stopclock.workspace import checkpoint, run_together, staged
-
-RECENT_FACTS = replace(
-    STORED_FACTS,
-    name="recent_stop_delay_events",
-    columns={**STORED_FACTS.columns, "slot": "int"},
-    partition_by="slot",
-)
+from stopclock.operators.constraints import require_constraints, require_values
+from stopclock.schemas import FACT_ORIGIN, FACTS, PREDICTION_ORDER, STORED_FACTS, VISIT_KEY
+from stopclock.settings import DEFAULT_COLLECTOR
+from stopclock.sources.layers import LayeredTable
+from stopclock.sources.tables import Partitions
+from stopclock.workspace import stage
 
 
 def upsert_predictions(
-    facts: Table, predictions: DataFrame, keep_newer: bool = False
+    facts: LayeredTable,
+    predictions: DataFrame,
+    keep_newer: bool = False,
+    collector: str = DEFAULT_COLLECTOR,
+    notes: Mapping[str, str] | None = None,
 ) -> Partitions:
     """Store each visit's last prediction, and return the service dates that were touched.
 
     A row is replaced whole: nulls replace values and the route may change. By default that happens
     whatever the stored row's age, as a correction needs. With ``keep_newer`` a row from a later
-    poll stays, so the order of arrival doesn't matter.
+    poll stays, so neither the order of arrival nor other writers matter.
     """
-    with staged(latest_predictions(predictions).select(*facts.spec.columns), "upsert") as latest:
-        return _store(facts, latest, keep_newer)
+    return _store(facts, latest_predictions(predictions), collector, keep_newer, notes)
 
 
-def import_facts(facts: Table, history: DataFrame) -> Partitions:
-    """Check and store facts that were collected elsewhere. Any poll counts as newer than these."""
-    return _store(facts, _without_poll(history), keep_newer=False)
+def import_facts(facts: LayeredTable, history: DataFrame) -> Partitions:
+    """Check and store facts that were collected elsewhere. Any new poll counts as newer."""
+    require_constraints(history, FACTS)
+    return copy_facts(facts, history)
 
 
-def copy_facts(facts: Table, stored: DataFrame) -> None:
-    """Fill an empty table from another fact table, whose rows need no second check."""
-    facts.append(_without_poll(stored))
+def copy_facts(facts: LayeredTable, stored: DataFrame) -> Partitions:
+    """Store the rows of another fact table, which need no second check."""
+    no_poll = (F.lit(None).cast(STORED_FACTS.columns[name]).alias(name) for name in FACT_ORIGIN)
+    return facts.commit(stored.select(*FACTS.columns, *no_poll))
 
 
-def upsert_with_changes(facts: Table, predictions: DataFrame) -> DataFrame:
+def upsert_with_changes(facts: LayeredTable, predictions: DataFrame) -> DataFrame:
     """Upsert, then return each incoming visit as stored, with what the upsert did to it."""
     visit_key = list(VISIT_KEY)
     values = F.struct(*(name for name in predictions.columns if name not in VISIT_KEY))
     latest = F.max_by(values, F.struct(*PREDICTION_ORDER)).alias("latest")
-    incoming = checkpoint(predictions.groupBy(visit_key).agg(latest, F.count("*").alias("rows")))
-    before = facts.read_partitions(facts.partitions_of(incoming))
-    changes = checkpoint(
-        incoming.join(before, visit_key, "left").select(
-            *visit_key,
-            F.when(F.isnull("observed_at"), "inserted").otherwise("replaced").alias("action"),
-            F.col("rows").alias("incoming_rows"),
-            F.col("arrival_delay").alias("old_arrival_delay"),
-        )
-    )
-    touched = upsert_predictions(facts, incoming.select(*visit_key, "latest.*"))
-    after = facts.read_partitions(touched).join(changes, visit_key)
-    return after.select(*FACTS.columns, "action", "incoming_rows", "old_arrival_delay")
-
-
-class DeferredUpserts:
-    """Lets several batches share one rewrite of the fact table.
-
-    Batches take turns in a ring of partitions, which is merged into the facts whenever its last
-    slot is filled. The merge keeps the newer row, so it does no harm that merged slots linger
-    until they are overwritten.
-    """
-
-    def __init__(self, warehouse: Warehouse, slots: int) -> None:
-        if slots < 1:
-            raise ValueError(f"a merge must cover at least one batch, not {slots}")
-        self._facts = warehouse.facts
-        self._ring = warehouse.table(RECENT_FACTS)
-        self._slots = slots
-
-    def add(self, predictions: DataFrame, batch_id: int) -> Partitions:
-        """Take one batch, and return the service dates of the fact table that were touched."""
-        slot = batch_id % self._slots
-        latest = latest_predictions(predictions)
-        self._ring.overwrite_partitions(latest.withColumn("slot", F.lit(slot)))
-        return self.flush() if slot == self._slots - 1 else []
-
-    def flush(self) -> Partitions:
-        """Merge everything in the ring into the fact table now."""
-        if self._is_unused():
-            return []
-        with staged(self._recent(), "upsert") as recent:
-            return _store(self._facts, recent, keep_newer=True)
+    reduced = predictions.groupBy(visit_key).agg(latest, F.count("*").alias("incoming_rows"))
+    incoming = stage(reduced.select(*visit_key, "latest.*", "incoming_rows"), "incoming")
 
-    def current_facts(self) -> DataFrame:
-        """The facts as they will be after the next merge."""
-        stored = self._facts.read()
-        return stored if self._is_unused() else _merged(stored, self._recent(), keep_newer=True)
-
-    def _is_unused(self) -> bool:
-        return not self._ring.read().inputFiles()
-
-    def _recent(self) -> DataFrame:
-        return latest_per_key(self._ring.read(), VISIT_KEY, POLL_ORDER).drop("slot")
-
-
-def _without_poll(rows: DataFrame) -> DataFrame:
-    no_poll = (F.lit(None).cast(STORED_FACTS.columns[name]).alias(name) for name in POLL_ORDER)
-    return rows.select(*FACTS.columns, *no_poll)
-
-
-def _store(facts: Table, incoming: DataFrame, keep_newer: bool) -> Partitions:
-    # Stored rows passed this check when they came, and each key is taken from one side only.
-    _, service_dates = run_together(
-        facts.spark,
-        lambda: require_constraints(incoming, facts.spec),
-        lambda: facts.partitions_of(incoming),
+    earlier = facts.latest()
+    touched = _store(facts, incoming, DEFAULT_COLLECTOR)
+    before = facts.read_partitions(touched, earlier).select(
+        *visit_key, F.lit("replaced").alias("action"), F.col("arrival_delay").alias("old_delay")
+    )
+    changes = incoming.select(*visit_key, "incoming_rows").join(before, visit_key, "left")
+    return changes.join(facts.read_partitions(touched), visit_key).select(
+        *FACTS.columns,
+        F.coalesce("action", F.lit("inserted")).alias("action"),
+        "incoming_rows",
+        F.col("old_delay").alias("old_arrival_delay"),
     )
-    if service_dates:
-        stored = facts.read_partitions(service_dates)
-        facts.overwrite_partitions(_merged(stored, incoming, keep_newer))
-    return service_dates
 
 
-def _merged(stored: DataFrame, incoming: DataFrame, keep_newer: bool) -> DataFrame:
-    """Joins, unlike a window over both, let a small batch meet the stored rows where they lie."""
-    keys = incoming.select(*VISIT_KEY)
-    if keep_newer:
-        rivals = stored.join(keys, list(VISIT_KEY), "left_semi")
-        incoming = latest_per_key(incoming.unionByName(rivals), VISIT_KEY, POLL_ORDER)
-    return incoming.unionByName(stored.join(keys, list(VISIT_KEY), "left_anti"))
+def _store(
+    facts: LayeredTable,
+    latest: DataFrame,
+    collector: str,
+    keep_newer: bool = False,
+    notes: Mapping[str, str] | None = None,
+) -> Partitions:
+    """The rows were just reduced to one for each key, so only their nulls are left to check."""
+    rows = latest.withColumn("collector", F.lit(collector))
+    return facts.commit(rows, keep_newer, notes, check=partial(require_values, spec=facts.spec))

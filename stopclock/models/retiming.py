@@ -27,33 +27,47 @@ class RetimingSettings:
 
     window: OnTimeWindow = DEFAULT_WINDOW
     min_observations: int = 5
+    min_supporters: int = 2
     min_layover_seconds: int = 120
     step_seconds: int = 30
     soft_edge_seconds: int = 120
-    max_offset_seconds: int = 1800
 
 
 DEFAULT_RETIMING = RetimingSettings()
 
 
 def propose_stop_times(
-    facts: DataFrame, timetable: Timetable, settings: RetimingSettings = DEFAULT_RETIMING
+    facts: DataFrame,
+    timetable: Timetable,
+    blocks: DataFrame,
+    settings: RetimingSettings = DEFAULT_RETIMING,
 ) -> DataFrame:
-    """The stop times of the timetable with a proposed arrival and departure clock.
+    """Every stop time of the timetable with a proposed arrival and departure, and a ``status``.
 
     A stop's time moves to where most of the trip's observed arrivals there would be on time. A
     trip still starts when it did, and its times never run backwards. It ends at most
-    ``spare_seconds`` later: the layover that could be given up before every trip that its vehicle
-    was seen to run next. Each observed vehicle day thus stays possible, and no vehicle is added.
-    ``spare_seconds`` is null for a trip that always ended its vehicle's day, and 0 for one whose
-    vehicle is unknown. A trip whose clocks are out of order has to be repaired first, and gets no
-    proposal.
+    ``spare_seconds`` later: the layover that could be given up before the next trip of its block,
+    and before every trip that its vehicle was seen to run next. Each planned and each observed
+    vehicle day thus stays possible, and no vehicle is added. ``spare_seconds`` is null for a trip
+    that always ends its vehicle's day, and 0 for one whose vehicle is unknown.
+
+    The status is retimed, unchanged, untimed (it has no clock), or disordered: the trip's clocks
+    run backwards and have to be repaired first, so they are left as they are.
     """
-    stop_times = checkpoint(_stop_times_with_room(facts, timetable, settings))
-    shifts = _best_shifts(facts, stop_times, settings)
+    stop_times = checkpoint(_stop_times_with_room(facts, timetable, blocks, settings))
+    shifts = _best_shifts(facts, stop_times.where("NOT is_disordered"), settings)
     shifted = checkpoint(stop_times.join(shifts, STOP_TIME_MATCH, "left").fillna({"shift": 0}))
     is_timed = F.col("arrives").isNotNull()
-    arrival = F.when(is_timed, F.greatest(F.col("arrives") + F.col("shift"), "previous.departure"))
+    is_disordered, arrives, leaves = F.col("is_disordered"), F.col("arrives"), F.col("leaves")
+    in_order = F.greatest(arrives + F.col("shift"), "previous.departure")
+    arrival = F.when(is_disordered, arrives).when(is_timed, in_order)
+    departure = F.when(is_disordered, leaves).when(is_timed, F.col("departure"))
+    status = (
+        F.when(is_disordered, "disordered")
+        .when(~is_timed, "untimed")
+        .when((arrival == arrives) & (departure == leaves), "unchanged")
+        .otherwise("retimed")
+    )
     return (
         ordered_groups(shifted, ["trip_id"], ["stop_sequence"])
         .with_running_max("departure", F.col("leaves") + F.col("shift"))
@@ -65,9 +79,10 @@ def propose_stop_times(
             "arrival_time",
             "departure_time",
             format_clock(arrival).alias("proposed_arrival_time"),
-            format_clock(F.when(is_timed, F.col("departure"))).alias("proposed_departure_time"),
-            (arrival - F.col("arrives")).alias("shift_seconds"),
+            format_clock(departure).alias("proposed_departure_time"),
+            (arrival - arrives).alias("shift_seconds"),
             "spare_seconds",
+            status.alias("status"),
         )
     )
 
@@ -92,13 +107,13 @@ def score_proposal(
 
 
 def _stop_times_with_room(
-    facts: DataFrame, timetable: Timetable, settings: RetimingSettings
+    facts: DataFrame, timetable: Timetable, blocks: DataFrame, settings: RetimingSettings
 ) -> DataFrame:
     arrives, leaves = parse_clock(F.col("arrival_time")), parse_clock(F.col("departure_time"))
     clocks = {"arrives": F.coalesce(arrives, leaves), "leaves": F.coalesce(leaves, arrives)}
     loaded = checkpoint(timetable.stop_times())
     disordered = clock_faults(loaded).where(F.col("fault").isin(*ORDER_FAULTS))
-    stop_times = checkpoint(loaded.join(disordered, "trip_id", "left_anti").withColumns(clocks))
+    stop_times = loaded.withColumns(clocks)
     spans = stop_times.groupBy("trip_id").agg(
         F.min(F.when(F.col("arrives").isNotNull(), F.col("stop_sequence"))).alias("first_sequence"),
         F.min("arrives").alias("starts"),
@@ -106,28 +121,41 @@ def _stop_times_with_room(
     )
     spare = F.col("layover") - settings.min_layover_seconds
     has_no_room = F.col("duties").isNull() | (spare < 0)
-    trips = spans.join(_shortest_layovers(facts, spans), "trip_id", "left").select(
-        "trip_id", "first_sequence", F.when(has_no_room, 0).otherwise(spare).alias("spare_seconds")
+    trips = (
+        spans.join(_shortest_layovers(facts, blocks, spans), "trip_id", "left")
+        .join(disordered.groupBy("trip_id").count(), "trip_id", "left")
+        .select(
+            "trip_id",
+            "first_sequence",
+            F.when(has_no_room, 0).otherwise(spare).alias("spare_seconds"),
+            F.col("count").isNotNull().alias("is_disordered"),
+        )
     )
     return stop_times.join(lookup_table(trips), "trip_id")
 
 
-def _shortest_layovers(facts: DataFrame, spans: DataFrame) -> DataFrame:
-    """The least scheduled time between each trip and one that its vehicle ran next."""
-    duties = (
-        summarize_runs(facts)
-        .where(has_text(F.col("vehicle_id")))
-        .join(spans.dropna(subset="starts"), "trip_id")
-        .select("vehicle_id", "service_date", "trip_id", "starts", "ends")
+def _shortest_layovers(facts: DataFrame, blocks: DataFrame, spans: DataFrame) -> DataFrame:
+    """The least scheduled time from each trip's end to the next start in any of its duties.
+
+    A duty is a block, or the trips that one vehicle was seen on in a day. Trips of a duty that
+    overlap can't be one vehicle's anyway, and don't hold each other back.
+    """
+    seen = summarize_runs(facts).where(has_text(F.col("vehicle_id")))
+    duties = seen.select(F.concat_ws("/", "service_date", "vehicle_id").alias("duty"), "trip_id")
+    duties = duties.union(blocks.select(F.col("block_id").cast("string"), "trip_id").distinct())
+    edges = F.stack(F.lit(2), F.lit(False), -F.col("starts"), F.lit(True), -F.col("ends"))
+    events = duties.join(spans.dropna(subset="starts"), "trip_id").select(
+        "duty", "trip_id", edges.alias("is_end", "countdown")
     )
-    # Overlapping trips point to a wrong vehicle id, so they count only if nothing else is known.
-    gap = F.col("next.starts") - F.col("ends")
-    layover = F.coalesce(F.min(F.when(gap >= 0, gap)), F.min(gap))
     return (
-        ordered_groups(checkpoint(duties), ["vehicle_id", "service_date"], ["starts", "trip_id"])
-        .with_next("next", "starts")
-        .rows.groupBy("trip_id")
-        .agg(layover.alias("layover"), F.count("*").alias("duties"))
+        ordered_groups(checkpoint(events), ["duty"], ["countdown", "is_end", "trip_id"])
+        .with_last_known("next_start", F.when(~F.col("is_end"), F.col("countdown")))
+        .rows.where("is_end")
+        .groupBy("trip_id")
+        .agg(
+            F.min(F.col("countdown") - F.col("next_start")).alias("layover"),
+            F.count("*").alias("duties"),
+        )
     )
 
 
@@ -141,11 +169,8 @@ def _offsets(facts: DataFrame, stop_times: DataFrame) -> DataFrame:
 def _best_shifts(facts: DataFrame, stop_times: DataFrame, settings: RetimingSettings) -> DataFrame:
     """Each arrival votes for the shifts that would put it on time; the smallest best one wins."""
     step = settings.step_seconds
-    arrivals = (
-        _offsets(facts, stop_times.where(F.col("stop_sequence") > F.col("first_sequence")))
-        .where(F.abs("offset") <= settings.max_offset_seconds)
-        .withColumn("offset", F.round(F.col("offset") / step).cast("int") * step)
-    )
+    offsets = _offsets(facts, stop_times.where(F.col("stop_sequence") > F.col("first_sequence")))
+    arrivals = offsets.withColumn("offset", F.round(F.col("offset") / step).cast("bigint") * step)
     # A stop time has one arrival per date at most, so this window stays small.
     evidence = F.count("*").over(Window.partitionBy(STOP_TIME_MATCH))
     shift = F.col("shift")
@@ -156,7 +181,8 @@ def _best_shifts(facts: DataFrame, stop_times: DataFrame, settings: RetimingSett
         .withColumn("shift", F.col("offset") - F.col("remaining"))
         .where(shift <= F.coalesce("spare_seconds", shift))
         .groupBy(*STOP_TIME_MATCH, shift)
-        .agg(F.sum("vote").alias("votes"))
+        .agg(F.sum("vote").alias("votes"), F.count("*").alias("supporters"))
+        .where(F.col("supporters") >= settings.min_supporters)
         .groupBy(STOP_TIME_MATCH)
         .agg(F.max_by(shift, F.struct("votes", -F.abs(shift), shift)).alias("shift"))
     )

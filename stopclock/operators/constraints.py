@@ -40,6 +40,12 @@ def constraint_report(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return totals.withColumn("passes", (F.col("null_rows") == 0) & (F.col("repeated_keys") == 0))
 
 
+def require_values(rows: DataFrame, spec: TableSpec) -> None:
+    """Raise ``ConstraintViolation`` if a required column holds a null."""
+    if lacking := rows.where(any_null(spec.required)).count():
+        raise ConstraintViolation(f"{spec.name}: {lacking} rows lack a required value")
+
+
 def require_constraints(rows: DataFrame, spec: TableSpec) -> int:
     """Return the number of rows, or raise ``ConstraintViolation`` if they may not be stored."""
     report = constraint_report(rows, spec).first()

@@ -17,13 +17,14 @@ class Sized:
 
     rows: DataFrame
     count: int
+    is_broadcast: bool
 
 
 def sized(rows: DataFrame) -> Sized:
     """Count checkpointed, narrow rows against the setting ``spark.stopclock.maxBroadcastRows``."""
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
     count = rows.count()
-    return Sized(F.broadcast(rows) if count <= limit else rows, count)
+    return Sized(F.broadcast(rows) if count <= limit else rows, count, count <= limit)
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Queries that take in the realtime feed."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,25 +8,34 @@ from pyspark.sql import DataFrame, SparkSession
 from stopclock.analytics import predictions
 from stopclock.ingest import health, upsert
 from stopclock.ingest.archive import FeedArchive
-from stopclock.ingest.cycle import ingest
+from stopclock.ingest.cycle import ingest, ingest_decoded
 from stopclock.ingest.flatten import latest_predictions, raw_fields
 from stopclock.ingest.validation import distinct_polls, rejected_items
 from stopclock.plans.inputs import inputs
+from stopclock.plans.options import Example
 from stopclock.schemas import FACTS, VISIT_KEY
-from stopclock.settings import DEFAULT_INGEST, IngestSettings
+from stopclock.settings import DEFAULT_INGEST, IngestSettings, OnTimeWindow
 from stopclock.sources.snapshot_files import inspect_snapshot_files, write_snapshot_files
 from stopclock.sources.warehouse import Warehouse
-from stopclock.workspace import new_folder
+from stopclock.streaming.replay import deliveries
+from stopclock.workspace import checkpoint, new_folder, run_together
 
 POLL_RESULT = ("trip_updates_count", "fetch_duration_ms", "error_message", "trip_feed_timestamp")
 
 
 def ingest_snapshots(
-    spark: SparkSession, data_dir: str, *, settings: IngestSettings = DEFAULT_INGEST
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    early: int = DEFAULT_INGEST.window.early,
+    late: int = DEFAULT_INGEST.window.late,
+    max_feed_age: int = DEFAULT_INGEST.max_feed_age,
+    time_zone: str = DEFAULT_INGEST.time_zone,
 ) -> DataFrame:
     """The fact table after the raw snapshots are decoded, merged into it and logged."""
     data, warehouse = inputs(spark, data_dir), Warehouse.scratch(spark)
     upsert.copy_facts(warehouse.facts, data.facts())
+    settings = IngestSettings(OnTimeWindow(early, late), max_feed_age, time_zone)
     ingest(warehouse, data.snapshots(), settings)
     return warehouse.facts.read().select(*FACTS.columns)
 
@@ -37,6 +47,24 @@ def event_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert.upsert_with_changes(warehouse.facts, data.predictions())
 
 
+def concurrent_ingest(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
+    """The poll log after the raw and the decoded collector ingest into one store side by side."""
+    data, warehouse = inputs(spark, data_dir), Warehouse.scratch(spark)
+    health.import_poll_log(warehouse.poll_log, data.poll_log())
+
+    def collect(name: str, take_in: Callable, polls: DataFrame) -> None:
+        own_view, settings = Warehouse(spark, warehouse.root), IngestSettings(collector=name)
+        for batch in deliveries(polls, batches):
+            take_in(own_view, batch, settings, keep_newer=True)
+
+    run_together(
+        spark,
+        lambda: collect("raw", ingest, data.snapshots()),
+        lambda: collect("decoded", ingest_decoded, data.feeds()),
+    )
+    return health.polls_with_visits(warehouse.poll_log.read(), warehouse.facts.read())
+
+
 def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the snapshots as gzip files in date folders, and read those back as a table."""
     folder = new_folder(spark, "snapshots")
@@ -65,7 +93,7 @@ def feed_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def local_time_dimensions(
-    spark: SparkSession, data_dir: str, *, time_zone: str = "Europe/London"
+    spark: SparkSession, data_dir: str, *, time_zone: Example[str] = "Europe/London"
 ) -> DataFrame:
     """The local times, hour and weekday of each visit's last prediction, in any time zone."""
     local = inputs(spark, data_dir).predictions(time_zone)
@@ -85,7 +113,7 @@ def poll_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The poll log after a row is appended for each raw snapshot."""
     data, log = inputs(spark, data_dir), Warehouse.scratch(spark).poll_log
     health.import_poll_log(log, data.poll_log())
-    health.append_polls(log, health.poll_outcomes(data.decoded_snapshots()))
+    health.append_polls(log, checkpoint(health.poll_outcomes(data.decoded_snapshots())))
     return log.read().select("poll_id", "snapshot_id", "polled_at", *POLL_RESULT)
 
 
@@ -95,7 +123,7 @@ def feed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_expiry(
-    spark: SparkSession, data_dir: str, *, today: date = date(2025, 1, 24)
+    spark: SparkSession, data_dir: str, *, today: Example[date] = date(2025, 1, 24)
 ) -> DataFrame:
     """Archive the payloads, remove the dates past retention, and report on each date."""
     return _archive(spark, data_dir).expire(today)

@@ -14,6 +14,7 @@ from stopclock.schemas import TableSpec, text_spec
 from stopclock.settings import IngestSettings
 from stopclock.sources.feed_codec import decode_snapshots
 from stopclock.sources.files import Location
+from stopclock.sources.tables import no_rows
 from stopclock.sources.warehouse import Warehouse
 
 
@@ -57,6 +58,16 @@ class Dataset:
         """Downloaded timetable zips."""
         return self.read(schemas.SCHEDULE_ARCHIVES)
 
+    def rider_journeys(self) -> DataFrame:
+        """The journeys that riders want to make."""
+        return self.read(schemas.RIDER_JOURNEYS)
+
+    def trip_blocks(self) -> DataFrame:
+        """The vehicle plan; empty if the folder has none."""
+        spec = schemas.TRIP_BLOCKS
+        is_given = Location(self.spark, f"{self.folder}/{spec.name}.parquet").exists()
+        return self.read(spec) if is_given else no_rows(self.spark, spec)
+
     def schedule_text(self, file: TableSpec) -> DataFrame:
         """The records of one timetable file, as text."""
         return self.read(text_spec(file))

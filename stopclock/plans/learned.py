@@ -4,6 +4,7 @@ import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stopclock.analytics.runs import summarize_runs
 from stopclock.models import arrival_delay, late_runs, retiming, route_clusters
@@ -11,34 +12,47 @@ from stopclock.models.confidence import on_time_intervals
 from stopclock.models.disruptions import find_incidents
 from stopclock.models.forecast import forecast_punctuality
 from stopclock.plans.inputs import inputs
-from stopclock.workspace import checkpoint
+from stopclock.plans.options import Example
+from stopclock.workspace import checkpoint, store_report
 
 logger = logging.getLogger(__name__)
 
 
 def arrival_delay_model(
-    spark: SparkSession, data_dir: str, *, train_until: date = date(2024, 10, 17)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    train_until: Example[date] = date(2024, 10, 17),
+    report: str | None = None,
 ) -> DataFrame:
-    """Predicted arrival delays three stops ahead, on the dates after the training period."""
+    """Predicted arrival delays three stops ahead, on the dates after the training period.
+
+    The mean error in seconds, beside that of expecting no change, is stored in ``report``.
+    """
     predictions = arrival_delay.predict_delays_ahead(inputs(spark, data_dir).facts(), train_until)
-    errors = arrival_delay.prediction_errors(predictions).first()
-    logger.info("Mean error on later dates: %s seconds; expecting no change gives %s", *errors)
+    _report_errors(arrival_delay.prediction_errors(predictions), "arrival-delay-errors", report)
     return predictions
 
 
 def late_run_model(
-    spark: SparkSession, data_dir: str, *, train_until: date = date(2024, 10, 17)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    train_until: Example[date] = date(2024, 10, 17),
+    report: str | None = None,
 ) -> DataFrame:
-    """The chance that each run ends late, on the dates after the training period."""
+    """The chance that each run ends late, on the dates after the training period.
+
+    The mean squared error, beside that of always giving the usual share, is stored in ``report``.
+    """
     runs = summarize_runs(inputs(spark, data_dir).facts())
     predictions = late_runs.predict_late_runs(runs, train_until)
-    errors = late_runs.probability_errors(predictions).first()
-    logger.info("Mean squared error on later dates: %s; the usual share gives %s", *errors)
+    _report_errors(late_runs.probability_errors(predictions), "late-run-errors", report)
     return predictions.drop("usual_share")
 
 
 def route_otp_forecast(
-    spark: SparkSession, data_dir: str, *, train_until: date = date(2024, 10, 16)
+    spark: SparkSession, data_dir: str, *, train_until: Example[date] = date(2024, 10, 16)
 ) -> DataFrame:
     """Each route's forecast on-time percentage for the week after the training period."""
     return forecast_punctuality(inputs(spark, data_dir).facts(), train_until)
@@ -61,8 +75,16 @@ def disruption_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_incidents(data.facts(), data.timetable().placed_stops())
 
 
-def timetable_retiming(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Proposed stop times that need no more vehicles, and the punctuality they would give."""
-    data = inputs(spark, data_dir)
-    proposal = checkpoint(retiming.propose_stop_times(data.facts(), data.timetable()))
-    return retiming.score_proposal(proposal, data.facts())
+def timetable_retiming(
+    spark: SparkSession, data_dir: str, *, train_until: Example[date] = date(2024, 10, 17)
+) -> DataFrame:
+    """Proposed stop times that need no more vehicles, scored on the dates after training."""
+    data, is_training = inputs(spark, data_dir), F.col("service_date") <= train_until
+    earlier, later = data.facts().where(is_training), data.facts().where(~is_training)
+    proposal = retiming.propose_stop_times(earlier, data.timetable(), data.trip_blocks())
+    return retiming.score_proposal(checkpoint(proposal), later)
+
+
+def _report_errors(errors: DataFrame, label: str, folder: str | None) -> None:
+    stored, folder = store_report(errors, label, folder)
+    logger.info("Error on later dates: %s; of the baseline: %s. See %s", *stored.first(), folder)

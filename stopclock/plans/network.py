@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.analytics import headways, journeys, segments
 from stopclock.plans.inputs import inputs
+from stopclock.plans.options import Example
 
 TRUNK_ROUTE = "1"
 
@@ -14,14 +15,14 @@ def transfer_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def travel_time_from_trunk(
-    spark: SparkSession, data_dir: str, *, route_id: str = TRUNK_ROUTE
+    spark: SparkSession, data_dir: str, *, route_id: Example[str] = TRUNK_ROUTE
 ) -> DataFrame:
     """The shortest typical riding time from the trunk route to every stop."""
     return segments.riding_times_from(inputs(spark, data_dir).facts(), route_id)
 
 
 def earliest_arrival(
-    spark: SparkSession, data_dir: str, *, route_id: str = TRUNK_ROUTE, start_hour: int = 7
+    spark: SparkSession, data_dir: str, *, route_id: Example[str] = TRUNK_ROUTE, start_hour: int = 7
 ) -> DataFrame:
     """For each day, how early a rider who starts on the trunk route could reach each stop."""
     return journeys.reach_from_route(inputs(spark, data_dir).facts(), route_id, start_hour)
@@ -32,15 +33,7 @@ def stop_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.central_stops(inputs(spark, data_dir).facts())
 
 
-def journey_reliability(
-    spark: SparkSession, data_dir: str, *, from_all_stops: bool = False
-) -> DataFrame:
-    """Planned and achievable journey times through the day, with walks and missed connections.
-
-    Journeys lead from each route's main terminal to every stop in reach. Starting from all stops
-    multiplies the work and the result by the number of stops on a route.
-    """
+def journey_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned and achievable times of the riders' journeys, with walks and missed connections."""
     data = inputs(spark, data_dir)
-    timetable = data.timetable()
-    origins = timetable.stops() if from_all_stops else journeys.main_terminals(timetable)
-    return journeys.planned_against_achieved(data.facts(), timetable, origins)
+    return journeys.planned_against_achieved(data.facts(), data.timetable(), data.rider_journeys())

@@ -13,6 +13,7 @@ from stopclock.functions.times import date_stamp, wall_time
 from stopclock.ingest import flatten
 from stopclock.ingest.validation import distinct_polls
 from stopclock.plans.inputs import inputs
+from stopclock.plans.options import Example
 from stopclock.schedule.checks import readings, typed_rows
 from stopclock.schemas import CALENDAR, FACTS, SCHEDULE_FILES, VISIT_KEY, WEEKDAYS
 from stopclock.sources.snapshot_files import file_name
@@ -69,7 +70,7 @@ def on_time_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def local_timestamps(
-    spark: SparkSession, data_dir: str, *, time_zone: str = "Europe/London"
+    spark: SparkSession, data_dir: str, *, time_zone: Example[str] = "Europe/London"
 ) -> DataFrame:
     """The four times of each prediction as wall times in a time zone."""
     predictions = inputs(spark, data_dir).predictions(time_zone)
@@ -114,7 +115,7 @@ def early_late_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_day_slice(
-    spark: SparkSession, data_dir: str, *, day: date = date(2024, 10, 23)
+    spark: SparkSession, data_dir: str, *, day: Example[date] = date(2024, 10, 23)
 ) -> DataFrame:
     """The visits behind one service date's summaries."""
     return measured_on(inputs(spark, data_dir).facts(), [day])
@@ -125,8 +126,8 @@ def route_range_slice(
     data_dir: str,
     *,
     route_id: str | None = None,
-    start: date = date(2024, 9, 30),
-    end: date = date(2024, 10, 20),
+    start: Example[date] = date(2024, 9, 30),
+    end: Example[date] = date(2024, 10, 20),
 ) -> DataFrame:
     """The visits behind a report over a range of dates, for one route or for all."""
     route_ids = None if route_id is None else [route_id]

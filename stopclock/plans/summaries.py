@@ -9,6 +9,7 @@ from stopclock.analytics import aggregation, sketches, summaries
 from stopclock.ingest.flatten import flatten, latest_predictions
 from stopclock.ingest.upsert import copy_facts, upsert_predictions
 from stopclock.plans.inputs import inputs
+from stopclock.plans.options import Example
 from stopclock.settings import OnTimeWindow
 from stopclock.sources.warehouse import Warehouse
 from stopclock.workspace import run_together
@@ -30,7 +31,7 @@ def daily_aggregation(
     spark: SparkSession,
     data_dir: str,
     *,
-    today: date = date(2024, 10, 24),
+    today: Example[date] = date(2024, 10, 24),
     target: date | None = None,
 ) -> DataFrame:
     """The nightly job: rebuild and count one date's summaries, by default yesterday's."""
@@ -42,8 +43,8 @@ def backfill(
     spark: SparkSession,
     data_dir: str,
     *,
-    today: date = date(2024, 10, 28),
-    start: date = date(2024, 9, 24),
+    today: Example[date] = date(2024, 10, 28),
+    start: Example[date] = date(2024, 9, 24),
     end: date | None = None,
 ) -> DataFrame:
     """Rebuild and count the summaries of a range of dates, by default up to yesterday."""
@@ -51,22 +52,29 @@ def backfill(
     return aggregation.aggregate(Warehouse.scratch(spark), inputs(spark, data_dir).facts(), dates)
 
 
-def backfill_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_totals(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    today: Example[date] = date(2024, 10, 28),
+    start: Example[date] = date(2024, 9, 24),
+    end: date | None = None,
+) -> DataFrame:
     """The days that a backfill processed and the daily and hourly rows that it wrote."""
-    return aggregation.report_totals(backfill(spark, data_dir))
+    return aggregation.report_totals(backfill(spark, data_dir, today=today, start=start, end=end))
 
 
 def route_otp(
     spark: SparkSession,
     data_dir: str,
     *,
-    start: date = date(2024, 9, 30),
-    end: date = date(2024, 10, 20),
-    extra_route: str = "no-such-route",
+    start: Example[date] = date(2024, 9, 30),
+    end: Example[date] = date(2024, 10, 20),
+    extra_route: Example[str | None] = "no-such-route",
 ) -> DataFrame:
-    """On-time performance over a range of dates, for every route in the facts and one more id."""
+    """On-time performance over a range of dates, for every route in the facts and any extra."""
     facts = inputs(spark, data_dir).facts()
-    routes = facts.select("route_id").union(spark.range(1).select(F.lit(extra_route)))
+    routes = facts.select("route_id").union(spark.range(1).select(F.lit(extra_route))).dropna()
     return summaries.route_performance(facts, routes, start, end)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopclock import schemas
 from stopclock.plans.inputs import inputs
-from stopclock.schedule import refresh, service
+from stopclock.schedule import export, refresh, service
 from stopclock.schedule.diff import changes_between_editions
 from stopclock.schedule.downloads import Downloads, scan_text
 from stopclock.schemas import TableSpec
@@ -33,12 +33,23 @@ def schedule_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(unpack_archives(archives, new_folder(spark, "unpacked")))
 
 
-def schedule_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stop file of every downloaded zip, as text. Files that don't parse are logged."""
-    records, _ = scan_text(inputs(spark, data_dir).schedule_archives(), schemas.STOPS)
+def schedule_csv_scan(
+    spark: SparkSession, data_dir: str, *, report: str | None = None
+) -> DataFrame:
+    """The stop file of every downloaded zip, as text. All refused files are listed in ``report``."""
+    records, _ = scan_text(inputs(spark, data_dir).schedule_archives(), schemas.STOPS, report)
     return records
 
 
+def operated_timetable_export(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None
+) -> DataFrame:
+    """Write the service that really ran as GTFS files, and return the stop times in them."""
+    folder = folder or new_folder(spark, "operated-timetable")
+    export.export_operated_timetable(inputs(spark, data_dir).facts(), folder)
+    return export.exported_stop_times(spark, folder)
+
+
 def schedule_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each edition of an agency's timetable added, removed or changed."""
     return changes_between_editions(

@@ -20,14 +20,13 @@ from stopclock.sources.schedule_files import (
     zipped_records,
 )
 from stopclock.sources.schedule_zips import read_zip_files
-from stopclock.workspace import checkpoint, stage
+from stopclock.workspace import checkpoint, stage, store_report
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_AGENCY = "default"
 DOWNLOAD_ORDER = ("downloaded_ts", "archive_id")
 UNPACKED_ARCHIVE_ID = 0
-REFUSALS_LOGGED = 20
 
 
 def record_text(file: TableSpec) -> dict[str, Column]:
@@ -61,15 +60,16 @@ class Downloads:
     def from_location(
         cls, spark: SparkSession, location: str, agency_id: str | None = None
     ) -> Self:
-        """Parse a zip, a folder of zips or an unpacked timetable; fail if there is no such path."""
+        """Parse a zip, a folder of zips or an unpacked timetable, dated by its file times."""
         Location(spark, location).require()
         members = (Location(spark, f"{location}/{file.name}.txt") for file in SCHEDULE_FILES)
-        if not any(member.exists() for member in members):
+        file_times = [member.modified_millis() for member in members if member.exists()]
+        if not file_times:
             return cls.from_archives(read_zip_files(spark, location, agency_id))
         edition = spark.range(1).select(
             F.lit(UNPACKED_ARCHIVE_ID).cast("bigint").alias("archive_id"),
             F.lit(agency_id or DEFAULT_AGENCY).alias("agency_id"),
-            F.lit(None).cast("timestamp").alias("downloaded_ts"),
+            F.timestamp_millis(F.lit(max(file_times))).alias("downloaded_ts"),
         )
         records = folder_records(spark, location, SCHEDULE_FILES, UNPACKED_ARCHIVE_ID)
         return cls(edition, stage(records, "timetables", "table_name"))
@@ -133,16 +133,19 @@ class Downloads:
         )
 
 
-def scan_text(archives: DataFrame, file: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """Read one file of every zip as text. Returns its records and the files that were refused."""
+def scan_text(
+    archives: DataFrame, file: TableSpec, report: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Read one file of every zip as text. Returns its records and the files that were refused.
+
+    The refusals are also stored in the folder ``report``, by default a new one.
+    """
     records = stage(zipped_records(archives, [file]), "timetable-text")
-    faults = records.where(F.col("verdict") == MALFORMED)
-    refused = faults.groupBy("archive_id").agg(F.min("detail").alias("detail"))
-    examples = refused.orderBy("archive_id").take(REFUSALS_LOGGED)
-    for archive_id, detail in examples:
-        logger.warning("Refused %s.txt of archive %d: %s", file.name, archive_id, detail)
-    if len(examples) == REFUSALS_LOGGED:
-        logger.warning("Refused %s.txt of %d archives in all", file.name, refused.count())
+    faults = records.where(F.col("verdict").isin(MALFORMED, UNREADABLE))
+    detail = F.min(F.coalesce("detail", F.lit("the zip is not intact"))).alias("detail")
+    refused, report = store_report(faults.groupBy("archive_id").agg(detail), "refused", report)
+    if count := refused.count():
+        logger.warning("Refused %s.txt of %d archives, all listed in %s", file.name, count, report)
     text = (value.alias(name) for name, value in record_text(file).items())
     accepted = records.where(F.col("verdict").isNull()).join(faults, "archive_id", "left_anti")
     return accepted.select("archive_id", *text), refused

@@ -11,25 +11,36 @@ from stopclock.operators.sizing import sized
 from stopclock.schedule.checks import checked_rows
 from stopclock.schedule.downloads import DEFAULT_AGENCY, DOWNLOAD_ORDER, Downloads
 from stopclock.schemas import SCHEDULE_FILES, TableSpec
-from stopclock.sources.tables import Table
-from stopclock.sources.warehouse import Warehouse, agency_bucket
+from stopclock.sources.tables import partitions_of
+from stopclock.sources.warehouse import Warehouse, agency_key
 from stopclock.workspace import checkpoint, run_together
 
 logger = logging.getLogger(__name__)
 
 
-def refresh_schedule(warehouse: Warehouse, downloads: Downloads) -> DataFrame:
+def refresh_schedule(
+    warehouse: Warehouse, downloads: Downloads, roll_back: bool = False
+) -> DataFrame:
     """Apply downloads in time order, and return the status and row count of each of their files.
 
     A loaded file replaces its agency's table whole, and any other leaves it as it was. Only the
-    last loaded file of each agency and table is therefore written.
+    last loaded file of each agency and table is therefore written, and not even that if the stored
+    table is from a later download, unless the call is to ``roll_back``. The files of other agencies
+    are not touched.
     """
-    sources = checkpoint(_last_loaded(downloads))
+    sources = _last_loaded(downloads)
+    if not roll_back:
+        sources = _not_superseded(sources, warehouse.schedule_sources.read())
+    sources = checkpoint(sources.withColumn("agency_key", agency_key("agency_id")))
+    # Sources go first, so that after a failure the same download applies again but no older one.
+    warehouse.schedule_sources.commit(sources)
+    chosen = sized(sources).rows
+    agencies = dict(sources.groupBy("table_name").agg(F.collect_list("agency_key")).collect())
 
     def store(file: TableSpec) -> None:
-        chosen = sources.where(F.col("table_name") == file.name).select("archive_id", "agency_id")
-        rows = downloads.typed_rows(file).join(sized(chosen).rows, "archive_id")
-        _replace_agencies(warehouse.schedule(file), rows, chosen.select("agency_id"))
+        own = chosen.where(F.col("table_name") == file.name)
+        rows = downloads.typed_rows(file).join(own, "archive_id")
+        warehouse.schedule(file).replace_partitions(rows, agencies.get(file.name, []))
 
     run_together(warehouse.spark, *(partial(store, file) for file in SCHEDULE_FILES))
     return downloads.statuses.drop("downloaded_ts")
@@ -45,9 +56,10 @@ def load_text_rows(
     if problems := dict(faulty.groupBy("problem").count().collect()):
         logger.warning("Kept the stored %s; the new rows have problems: %s", file.name, problems)
     else:
-        agency = F.lit(agency_id).alias("agency_id")
-        rows = checked.select(*file.columns, agency, F.lit(None).alias("archive_id"))
-        _replace_agencies(table, rows, warehouse.spark.range(1).select(agency))
+        agency = {"agency_id": F.lit(agency_id), "agency_key": agency_key(F.lit(agency_id))}
+        rows = checked.withColumns({**agency, "archive_id": F.lit(None)})
+        partition = partitions_of(warehouse.spark.range(1).withColumns(agency), table.spec)
+        table.replace_partitions(rows, partition)
     return checked
 
 
@@ -81,9 +93,10 @@ def stored_row_counts(warehouse: Warehouse, downloads: Downloads) -> DataFrame:
 
 def _last_loaded(downloads: Downloads) -> DataFrame:
     latest = latest_per_key(downloads.loaded_files(), ["agency_id", "table_name"], DOWNLOAD_ORDER)
-    return latest.select("agency_id", "table_name", "archive_id")
+    return latest.select("agency_id", "table_name", *DOWNLOAD_ORDER)
 
 
-def _replace_agencies(table: Table, rows: DataFrame, agencies: DataFrame) -> None:
-    bucket = agency_bucket("agency_id").alias("agency_bucket")
-    table.replace_groups(rows.select("*", bucket), agencies.select("agency_id", bucket))
+def _not_superseded(sources: DataFrame, stored: DataFrame) -> DataFrame:
+    agency_table, download = ["agency_id", "table_name"], F.struct(*DOWNLOAD_ORDER)
+    both = sources.join(stored.select(*agency_table, download.alias("stored")), agency_table, "left")
+    return both.where(F.col("stored").isNull() | (download >= F.col("stored"))).drop("stored")

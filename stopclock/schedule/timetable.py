@@ -11,7 +11,7 @@ from stopclock import schemas
 from stopclock.functions.geo import is_position
 from stopclock.schedule.checks import sound_rows
 from stopclock.schemas import TableSpec
-from stopclock.sources.warehouse import Warehouse, agency_bucket
+from stopclock.sources.warehouse import Warehouse, agency_key
 from stopclock.workspace import checkpoint
 
 
@@ -29,11 +29,9 @@ class Timetable:
     @classmethod
     def stored(cls, warehouse: Warehouse, agency_id: str) -> Self:
         """The timetable last loaded for an agency."""
-        is_agency = (F.col("agency_bucket") == agency_bucket(F.lit(agency_id))) & (
-            F.col("agency_id") == agency_id
-        )
+        partition = [warehouse.spark.range(1).select(agency_key(F.lit(agency_id))).first()[0]]
         return cls(
-            lambda file: warehouse.schedule(file).read().where(is_agency).select(*file.columns)
+            lambda file: warehouse.schedule(file).read_partitions(partition).select(*file.columns)
         )
 
     def checkpointed(self) -> Self:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from typing import Self
 
 # A visit is one call of a trip at a stop; a run is all visits of a trip on one service date.
 VISIT_KEY = ("trip_id", "stop_id", "stop_sequence", "service_date")
@@ -11,6 +12,7 @@ RUN_ORDER = ("stop_sequence", "stop_id")
 # Polls are ordered by the instant of the fetch, since local time repeats when clocks go back.
 POLL_ORDER = ("observed_ts", "snapshot_id")
 PREDICTION_ORDER = (*POLL_ORDER, "entity_pos", "update_pos")
+FACT_ORIGIN = (*POLL_ORDER, "collector")
 
 WEEKDAYS = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
@@ -36,6 +38,10 @@ class TableSpec:
         """The columns that may not be null."""
         return self.key + self.not_null
 
+    def with_columns(self, **columns: str) -> Self:
+        """The same table with more columns."""
+        return replace(self, columns={**self.columns, **columns})
+
 
 SNAPSHOTS = TableSpec(
     "feed_snapshots",
@@ -96,8 +102,7 @@ FACTS = TableSpec(
 
 # Stored facts also name the poll that wrote them; imported history has nulls there.
 STORED_FACTS = replace(
-    FACTS,
-    columns={**FACTS.columns, "observed_ts": "timestamp", "snapshot_id": "bigint"},
+    FACTS.with_columns(observed_ts="timestamp", snapshot_id="bigint", collector="string"),
     partition_by="service_date",
     sort_by=("route_id", "trip_id", "stop_sequence"),
 )
@@ -118,8 +123,7 @@ POLL_LOG = TableSpec(
 )
 
 STORED_POLL_LOG = replace(
-    POLL_LOG,
-    columns={**POLL_LOG.columns, "snapshot_id": "bigint", "poll_week": "date"},
+    POLL_LOG.with_columns(snapshot_id="bigint", collector="string", poll_week="date"),
     partition_by="poll_week",
 )
 
@@ -182,6 +186,34 @@ SCHEDULE_ARCHIVES = TableSpec(
     key=("archive_id",),
 )
 
+# The download that each of an agency's stored tables comes from.
+SCHEDULE_SOURCES = TableSpec(
+    "gtfs_sources",
+    {
+        "agency_id": "string",
+        "table_name": "string",
+        "archive_id": "bigint",
+        "downloaded_ts": "timestamp",
+    },
+    key=("agency_id", "table_name"),
+)
+
+# The journeys that riders want to make on any day. Starts count from the service date's midnight.
+RIDER_JOURNEYS = TableSpec(
+    "rider_journeys",
+    {
+        "journey_id": "bigint",
+        "origin_stop_id": "string",
+        "destination_stop_id": "string",
+        "start_seconds": "int",
+        "riders": "int",
+    },
+    key=("journey_id",),
+)
+
+# A block is the trips that one vehicle is planned to work on a day.
+TRIP_BLOCKS = TableSpec("trip_blocks", {"block_id": "bigint", "trip_id": "string"}, ("trip_id",))
+
 ROUTES = TableSpec(
     "routes",
     {

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 MAX_FEED_AGE_SECONDS = 300
 POLL_INTERVAL_SECONDS = 60
 ARCHIVE_RETENTION_DAYS = 90
+DEFAULT_COLLECTOR = "default"
 
 
 @dataclass(frozen=True)
@@ -24,11 +25,15 @@ DEFAULT_WINDOW = OnTimeWindow()
 
 @dataclass(frozen=True)
 class IngestSettings:
-    """How polls become facts. Stored times are wall times in ``time_zone``."""
+    """How polls become facts. Stored times are wall times in ``time_zone``.
+
+    Each ``collector`` numbers its snapshots by itself, so those that share a store need own names.
+    """
 
     window: OnTimeWindow = DEFAULT_WINDOW
     max_feed_age: int = MAX_FEED_AGE_SECONDS
     time_zone: str = "UTC"
+    collector: str = DEFAULT_COLLECTOR
 
 
 DEFAULT_INGEST = IngestSettings()

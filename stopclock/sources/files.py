@@ -1,10 +1,11 @@
 """Paths on shared storage: reached through Hadoop when a job is set up, through Arrow in tasks."""
 
+import os
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -15,7 +16,7 @@ class Location:
     """A file or folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -40,6 +41,39 @@ class Location:
         """The names directly inside the folder."""
         return [entry.getPath().getName() for entry in self._file_system.listStatus(self._path)]
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files in the folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
+    def modified_millis(self) -> int:
+        """When the file was last written, in milliseconds since the epoch."""
+        return self._file_system.getFileStatus(self._path).getModificationTime()
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._file_system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def create_once(self, text: str) -> bool:
+        """Make a small file appear whole, unless it exists. Of rival callers, one gets True.
+
+        This relies on a rename that refuses to overwrite, as in HDFS. A local disk's rename does
+        overwrite, so there a hard link takes its place.
+        """
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        try:
+            with closing(self._file_system.create(draft, False)) as stream:
+                stream.write(bytearray(text.encode()))
+            if self._file_system.getUri().getScheme() != "file":
+                return self._file_system.rename(draft, self._path)
+            ends = (self._file_system.makeQualified(path) for path in (draft, self._path))
+            os.link(*(path.toUri().getPath() for path in ends))
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            self._file_system.delete(draft, False)
+
 
 class OwnFolder(Location):
     """A folder that this run creates, which is the only kind that the library removes."""

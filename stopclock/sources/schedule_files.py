@@ -1,28 +1,36 @@
 """The CSV files of GTFS timetables, zipped or unpacked, read into untyped records.
 
 A file is UTF-8 with a header, an optional byte-order mark and LF or CRLF line ends. Columns are
-picked by name, file by file, and an empty field is null.
+picked by name, file by file, and an empty field is null. Text after a closing quote continues its
+field, and a carriage return that no line feed follows is part of its field.
 
 Both readers give rows of ``RECORD_SCHEMA``. A record has ``fields``, in the order of the file's
 ``TableSpec``. Every file also has a row whose ``verdict`` says if it was found, and one more with
-``MALFORMED`` for each fault in it; the records of such a file don't count.
+``MALFORMED`` for each fault in it, or ``UNREADABLE`` if its zip turns out to be damaged; the records
+of such a file don't count.
 """
 
 import codecs
 import csv
 import io
 import re
+import zipfile
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
 from typing import IO
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stopclock.schemas import TableSpec
 from stopclock.sources.files import Location, TaskFolder
-from stopclock.sources.schedule_zips import open_intact
+from stopclock.sources.schedule_zips import ZIP_ERRORS, check_members
 from stopclock.sources.tasks import Records, map_records
 
 FOUND, ABSENT, UNREADABLE, MALFORMED = "found", "absent", "unreadable", "malformed"
@@ -31,18 +39,20 @@ RECORD_SCHEMA = (
     "archive_id bigint, table_name string, verdict string, detail string, fields array<string>"
 )
 PART_SCHEMA = "archive_id bigint, table_name string, verdict string, content binary"
-RECORDS_PER_BATCH = 16_384
 PARTS_PER_BATCH = 64
 PART_BYTES = 1 << 20
-LONGEST_FIELD = 2**31 - 1
 
 # A record up to its line end, sound or not.
-ANY_FIELD = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+'
-ANY_RECORD = ANY_FIELD + rb"(?:," + ANY_FIELD + rb")*+[\r\n]"
-FIRST_RECORD = re.compile(rb"[\r\n]*+" + ANY_RECORD)
-WHOLE_RECORDS = re.compile(rb"(?:" + ANY_RECORD + rb")*+")
+ANY_FIELD = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+'
+ANY_RECORD = ANY_FIELD + rb"(?:," + ANY_FIELD + rb")*+\n"
+FIRST_RECORD = re.compile(rb"(?:\r?\n)*+(" + ANY_RECORD + rb")")
+WHOLE_RECORDS = re.compile(rb'(?:[^"\n]*+\n|' + ANY_RECORD + rb")*+")
+ENDED_FIELD = re.compile(ANY_FIELD + rb"[,\n]")
 
-SOUND_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# Arrow would end a line at a lone carriage return, so a byte that UTF-8 never uses stands in.
+LONE_RETURN, STAND_IN = re.compile(rb"\r(?!\n)"), b"\xff"
+
+SOUND_FIELD = r'(?:"(?:[^"\r]++|"")*+"|[^",\r]*+)'
 
 
 def zipped_records(archives: DataFrame, files: Sequence[TableSpec]) -> DataFrame:
@@ -73,7 +83,7 @@ def _file_records(spark: SparkSession, folder: str, file: TableSpec, archive_id:
     if not Location(spark, path).exists():
         return this_file.withColumn("verdict", F.lit(ABSENT)).to(record_type)
 
-    header = _header_if_splittable(spark.read.text(path))
+    header = _header_if_splittable(spark.read.text(path, lineSep="\n"))
     if header is None or not set(file.columns) <= set(header):
         cut = partial(_cut_files, Location(spark, folder).uri)
         return _parsed(map_records(this_file, cut, PART_SCHEMA, PARTS_PER_BATCH), [file])
@@ -86,32 +96,39 @@ def _file_records(spark: SparkSession, folder: str, file: TableSpec, archive_id:
 
 
 def _header_if_splittable(lines: DataFrame) -> list[str] | None:
-    lines = lines.where(F.col("value") != "")
+    lines = lines.where(~F.col("value").isin("", "\r"))
     first = lines.where("_metadata.file_block_start = 0").select(F.make_valid_utf8("value")).first()
-    header = next(csv.reader(first)) if first else []
+    header = next(csv.reader(first[0].splitlines())) if first else []
     is_plain = all(name.isidentifier() for name in header)
     if not header or not is_plain or len({name.lower() for name in header}) < len(header):
         return None
-    record = rf"\A{SOUND_FIELD}(?:,{SOUND_FIELD}){{{len(header) - 1}}}\z"
+    record = rf"\A{SOUND_FIELD}(?:,{SOUND_FIELD}){{{len(header) - 1}}}\r?\z"
     is_sound = F.is_valid_utf8("value") & F.col("value").rlike(record)
     return header if lines.where(~is_sound).count() == 0 else None
 
 
 def _parsed(parts: DataFrame, files: Sequence[TableSpec]) -> DataFrame:
-    parse = partial(_parse, {file.name: list(file.columns) for file in files})
-    return map_records(parts.hint("rebalance"), parse, RECORD_SCHEMA, RECORDS_PER_BATCH)
+    schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
+    parse = partial(_parse, {file.name: list(file.columns) for file in files}, schema)
+    return parts.hint("rebalance").mapInArrow(parse, RECORD_SCHEMA)
 
 
 def _cut_members(table_names: Sequence[str], archives: Records) -> Records:
+    """Every member is inflated once: reading a wanted one to its end checks it as well."""
     for archive_id, payload in archives:
-        archive = open_intact(payload)
-        for table_name in table_names:
-            if archive is None:
-                yield (archive_id, table_name, UNREADABLE, None)
-            elif f"{table_name}.txt" not in archive.namelist():
-                yield (archive_id, table_name, ABSENT, None)
-            else:
-                yield from _cut(archive_id, table_name, archive.open(f"{table_name}.txt"))
+        try:
+            archive = zipfile.ZipFile(io.BytesIO(payload or b""))
+            unchecked = set(archive.infolist())
+            for table_name in table_names:
+                if f"{table_name}.txt" not in archive.namelist():
+                    yield (archive_id, table_name, ABSENT, None)
+                    continue
+                member = archive.getinfo(f"{table_name}.txt")
+                unchecked.remove(member)
+                yield from _cut(archive_id, table_name, archive.open(member))
+            check_members(archive, unchecked)
+        except ZIP_ERRORS:
+            yield from ((archive_id, table_name, UNREADABLE, None) for table_name in table_names)
 
 
 def _cut_files(folder_uri: str, files: Records) -> Records:
@@ -136,26 +153,51 @@ def _cut(archive_id: int, table_name: str, stream: IO[bytes]) -> Records:
     yield (archive_id, table_name, None, header + pending)
 
 
-def _parse(columns: Mapping[str, Sequence[str]], parts: Records) -> Records:
-    csv.field_size_limit(LONGEST_FIELD)
-    for archive_id, table_name, verdict, content in parts:
-        if verdict:
-            yield (archive_id, table_name, verdict, None, None)
-            continue
-        try:
-            for fields in _picked_fields(content.decode(), columns[table_name]):
-                yield (archive_id, table_name, None, None, fields)
-        except (csv.Error, UnicodeDecodeError) as error:
-            yield (archive_id, table_name, MALFORMED, str(error), None)
-
-
-def _picked_fields(text: str, wanted: Sequence[str]) -> Iterator[list[str | None]]:
-    records = filter(None, csv.reader(io.StringIO(text, newline=""), strict=True))
-    header = next(records, [])
-    if missing := [name for name in wanted if name not in header]:
-        raise csv.Error(f"the header lacks {', '.join(missing)}")
-    positions = [header.index(name) for name in wanted]
-    for record in records:
-        if len(record) != len(header):
-            raise csv.Error(f"record {record[0]!r:.40} has {len(record)} fields, not {len(header)}")
-        yield [record[position] or None for position in positions]
+def _parse(
+    columns: Mapping[str, Sequence[str]], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        verdicts = batch.filter(batch["verdict"].is_valid()).to_pylist()
+        for part in batch.filter(batch["verdict"].is_null()).to_pylist():
+            try:
+                fields = _picked_fields(part["content"], columns[part["table_name"]])
+            except ValueError as error:
+                verdicts.append(part | {"verdict": MALFORMED, "detail": f"{error!s:.200}"})
+            else:
+                same = (pa.scalar(part.get(field.name), field.type) for field in list(schema)[:-1])
+                yield pa.record_batch([*(pa.repeat(v, len(fields)) for v in same), fields], schema)
+        yield pa.RecordBatch.from_pylist(verdicts, schema)
+
+
+def _picked_fields(content: bytes, wanted: Sequence[str]) -> pa.ListArray:
+    """The wanted fields of each record of a part; raises ``ValueError`` if it doesn't parse."""
+    table = _all_fields(content)
+    header = [column[0].as_py() for column in table.columns]
+    if missing := [name for name in wanted if name.encode() not in header]:
+        raise ValueError(f"the header lacks {', '.join(missing)}")
+    picked = [table[header.index(name.encode())][1:].combine_chunks() for name in wanted]
+    by_record = np.arange(len(picked[0]) * len(wanted)).reshape(len(wanted), -1).T.ravel()
+    values = pc.replace_substring(pa.concat_arrays(picked).take(by_record), STAND_IN, b"\r")
+    bounds = np.arange(0, len(values) + 1, len(wanted), dtype=np.int32)
+    return pa.ListArray.from_arrays(bounds, values.cast(pa.string()))
+
+
+def _all_fields(content: bytes) -> pa.Table:
+    """The header and the records as columns of bytes."""
+    content.decode()
+    content = LONE_RETURN.sub(STAND_IN, content) + b"\n"
+    if not WHOLE_RECORDS.fullmatch(content):
+        raise ValueError("a quote is not closed")
+    if not (first := FIRST_RECORD.match(content)):
+        raise ValueError("there is no header")
+    names = [str(place) for place, _ in enumerate(ENDED_FIELD.finditer(first[1]))]
+    return arrow_csv.read_csv(
+        pa.py_buffer(content),
+        arrow_csv.ReadOptions(use_threads=False, block_size=len(content) + 1, column_names=names),
+        arrow_csv.ParseOptions(newlines_in_values=True),
+        arrow_csv.ConvertOptions(
+            column_types=dict.fromkeys(names, pa.binary()),
+            null_values=[""],
+            strings_can_be_null=True,
+        ),
+    )

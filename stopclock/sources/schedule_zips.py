@@ -7,7 +7,7 @@ import re
 import struct
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from pathlib import PurePosixPath
 
@@ -73,14 +73,19 @@ def open_intact(payload: bytes | None) -> zipfile.ZipFile | None:
         return None
     try:
         archive = zipfile.ZipFile(io.BytesIO(payload))
-        for member in archive.infolist():
-            for _ in _blocks(archive, member):
-                pass
+        check_members(archive, archive.infolist())
     except ZIP_ERRORS:
         return None
     return archive
 
 
+def check_members(archive: zipfile.ZipFile, members: Iterable[zipfile.ZipInfo]) -> None:
+    """Raise one of ``ZIP_ERRORS`` unless the members pass their checksums."""
+    for member in members:
+        for _ in _blocks(archive, member):
+            pass
+
+
 def _blocks(archive: zipfile.ZipFile, member: zipfile.ZipInfo) -> Iterator[bytes]:
     with archive.open(member) as stream:
         yield from iter(partial(stream.read, BLOCK_BYTES), b"")

@@ -1,7 +1,7 @@
-"""Parquet tables whose partitions are replaced whole.
+"""Parquet tables whose partitions are replaced whole, for rows that can be worked out again.
 
 New files take the place of old ones only when every task of a write has succeeded, so a failed
-write leaves the table as it was. A table takes one writer at a time.
+write leaves the table as it was. A partition takes one writer at a time.
 """
 
 from collections.abc import Collection
@@ -14,8 +14,33 @@ from stopclock.schemas import TableSpec
 from stopclock.sources.files import Location
 from stopclock.workspace import checkpoint
 
-# Tables are partitioned by date or into a fixed number of buckets, so these lists stay short.
-type Partitions = Collection[date | int]
+# Tables are partitioned by date or by agency, so these lists stay short.
+type Partitions = Collection[date | str]
+
+
+def partitions_of(rows: DataFrame, spec: TableSpec) -> Partitions:
+    """The partitions that rows belong to."""
+    return sorted(row[0] for row in rows.select(spec.partition_by).distinct().collect())
+
+
+def no_rows(spark: SparkSession, spec: TableSpec) -> DataFrame:
+    """An empty table."""
+    nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in spec.columns.items()]
+    return spark.range(1).selectExpr(*nulls).where(F.lit(False))
+
+
+def table_writer(rows: DataFrame, spec: TableSpec, compression: str = "snappy") -> DataFrameWriter:
+    """Writes rows with a table's types, partitions and order."""
+    partition = [spec.partition_by] if spec.partition_by else []
+    typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in spec.columns.items()]
+    rows = rows.selectExpr(*typed)
+    # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    # It needs adaptive execution, which stateful streams turn off.
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        rows = rows.hint("rebalance", *partition)
+    arranged = rows.sortWithinPartitions(*partition, *(spec.sort_by or spec.key))
+    writer = arranged.write.format("parquet").option("compression", compression)
+    return writer.partitionBy(*partition)
 
 
 class Table:
@@ -38,7 +63,7 @@ class Table:
     def read_partitions(self, partitions: Partitions) -> DataFrame:
         """The rows of some partitions, without listing the files of the others."""
         folders = [self.partition_path(value) for value in self.stored_among(partitions)]
-        return self._read(folders) if folders else self._no_rows()
+        return self._read(folders) if folders else no_rows(self.spark, self.spec)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -54,55 +79,32 @@ class Table:
         emptied = set(self.stored_among(partitions))
         if emptied:
             rows = checkpoint(rows)
-            emptied -= set(self.partitions_of(rows))
+            emptied -= set(partitions_of(rows, self.spec))
         if partitions:
             self.overwrite_partitions(rows)
         for value in sorted(emptied):
-            nothing = self._no_rows().drop(self.spec.partition_by)
+            nothing = no_rows(self.spark, self.spec).drop(self.spec.partition_by)
             nothing.write.mode("overwrite").parquet(self.partition_path(value))
 
-    def replace_groups(self, rows: DataFrame, groups: DataFrame) -> None:
-        """Put ``rows`` in place of those that match ``groups``, which has the partition column."""
-        partitions = self.partitions_of(groups)
-        others = self.read_partitions(partitions).join(groups, groups.columns, "left_anti")
-        self.replace_partitions(others.unionByName(rows), partitions)
-
     def compact(self, partitions: Partitions) -> None:
         """Rewrite partitions that grew by many small appends into few files."""
         self.overwrite_partitions(self.read_partitions(partitions))
 
-    def partitions_of(self, rows: DataFrame) -> Partitions:
-        """The partitions that rows belong to."""
-        return sorted(row[0] for row in rows.select(self.spec.partition_by).distinct().collect())
-
     def stored_among(self, partitions: Partitions) -> Partitions:
         """Those of the partitions that have a folder."""
         folders = set(self._location.names())
         return [value for value in partitions if self._folder_name(value) in folders]
 
-    def partition_path(self, value: date | int) -> str:
+    def partition_path(self, value: date | str) -> str:
         """The folder of one partition."""
         return f"{self.path}/{self._folder_name(value)}"
 
-    def _folder_name(self, value: date | int) -> str:
+    def _folder_name(self, value: date | str) -> str:
         return f"{self.spec.partition_by}={value}"
 
     def _read(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(self.spec.ddl).option("basePath", self.path)
         return reader.parquet(*folders).select(*self.spec.columns)
 
-    def _no_rows(self) -> DataFrame:
-        nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
-        return self.spark.range(1).selectExpr(*nulls).where(F.lit(False))
-
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        partition = [self.spec.partition_by] if self.spec.partition_by else []
-        typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.columns.items()]
-        rows = rows.selectExpr(*typed)
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        # It needs adaptive execution, which stateful streams turn off.
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            rows = rows.hint("rebalance", *partition)
-        arranged = rows.sortWithinPartitions(*partition, *(self.spec.sort_by or self.spec.key))
-        writer = arranged.write.format("parquet").option("compression", self._compression)
-        return writer.partitionBy(*partition)
+        return table_writer(rows, self.spec, self._compression)

@@ -1,5 +1,6 @@
 """The stored tables of one installation."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
@@ -9,17 +10,14 @@ from pyspark.sql import functions as F
 
 from stopclock import schemas
 from stopclock.schemas import TableSpec
+from stopclock.sources.layers import LayeredTable
 from stopclock.sources.tables import Table
 from stopclock.workspace import new_folder
 
-# Agencies share a fixed number of timetable partitions: a refresh rewrites only those it touches,
-# and no agency id has to serve as a folder name.
-AGENCY_BUCKETS = 16
 
-
-def agency_bucket(agency_id: Column | str) -> Column:
-    """The timetable partition that holds an agency."""
-    return F.pmod(F.hash(agency_id), F.lit(AGENCY_BUCKETS))
+def agency_key(agency_id: Column | str) -> Column:
+    """The timetable partition of an agency: a digest, since not every id can name a folder."""
+    return F.substring(F.sha2(agency_id, 256), 1, 32)
 
 
 @dataclass(frozen=True)
@@ -35,23 +33,29 @@ class Warehouse:
         return cls(spark, new_folder(spark, "warehouse"))
 
     def table(self, spec: TableSpec) -> Table:
-        """Any table of this warehouse."""
+        """A table whose partitions are replaced whole."""
         return Table(self.spark, self.root, spec)
 
-    def core_tables(self) -> list[Table]:
+    def layered(
+        self, spec: TableSpec, replace_by: Sequence[str] = (), newest_by: Sequence[str] = ()
+    ) -> LayeredTable:
+        """A table that takes batches all or nothing."""
+        return LayeredTable(self.spark, self.root, spec, replace_by, newest_by)
+
+    def core_tables(self) -> list[Table | LayeredTable]:
         """The facts, the poll log, both summaries and the six timetable tables."""
         timetable = [self.schedule(file) for file in schemas.SCHEDULE_FILES]
         return [self.facts, self.poll_log, self.daily_summary, self.hourly_summary, *timetable]
 
     @cached_property
-    def facts(self) -> Table:
+    def facts(self) -> LayeredTable:
         """The last prediction for every stop visit."""
-        return self.table(schemas.STORED_FACTS)
+        return self.layered(schemas.STORED_FACTS, schemas.VISIT_KEY, schemas.FACT_ORIGIN)
 
     @cached_property
-    def poll_log(self) -> Table:
+    def poll_log(self) -> LayeredTable:
         """The outcome of every poll."""
-        return self.table(schemas.STORED_POLL_LOG)
+        return self.layered(schemas.STORED_POLL_LOG)
 
     @cached_property
     def daily_summary(self) -> Table:
@@ -63,15 +67,20 @@ class Warehouse:
         """Punctuality by service date, route and hour."""
         return self.table(schemas.HOURLY_SUMMARY)
 
+    @cached_property
+    def schedule_sources(self) -> LayeredTable:
+        """The download behind each agency's timetable tables."""
+        return self.layered(schemas.SCHEDULE_SOURCES, schemas.SCHEDULE_SOURCES.key)
+
     def schedule(self, file: TableSpec) -> Table:
         """The typed rows of one timetable file for all agencies, with their source download."""
-        origin = {"agency_id": "string", "archive_id": "bigint", "agency_bucket": "int"}
+        origin = {"agency_id": "string", "archive_id": "bigint", "agency_key": "string"}
         return self.table(
             replace(
                 file,
                 name=f"gtfs_{file.name}",
                 columns={**file.columns, **origin},
                 key=("agency_id", *file.key),
-                partition_by="agency_bucket",
+                partition_by="agency_key",
             )
         )

@@ -1,5 +1,7 @@
 """One alert for each stretch of polls in which a run was predicted late."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,11 @@ from stopclock.analytics.runs import run_visits
 from stopclock.functions.punctuality import effective_delay, is_late
 from stopclock.ingest.flatten import flatten
 from stopclock.operators.ordered import ordered_groups
+from stopclock.operators.sizing import lookup_table
 from stopclock.schemas import POLL_ORDER, RUN_KEY, TableSpec
 from stopclock.settings import DEFAULT_WINDOW, OnTimeWindow
+from stopclock.sources.layers import LayeredTable
+from stopclock.sources.tables import partitions_of
 from stopclock.streaming.job import StreamJob
 from stopclock.workspace import checkpoint, run_together
 
@@ -80,19 +85,28 @@ class DelayAlerts(StreamJob):
 
     name = "delay_alerts"
 
+    @cached_property
+    def readings(self) -> LayeredTable:
+        """Every reading, some of them more than once."""
+        return self.warehouse.layered(READINGS)
+
+    @cached_property
+    def alerts(self) -> LayeredTable:
+        """A run's alerts are replaced together. One that has had an alert always keeps some."""
+        return self.warehouse.layered(ALERTS, RUN_KEY)
+
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        readings, alerts = self.warehouse.table(READINGS), self.warehouse.table(ALERTS)
         fresh = checkpoint(delay_readings(flatten(batch, self.settings)))
-        runs = fresh.select(*RUN_KEY)
-        stored = readings.read_partitions(readings.partitions_of(runs))
+        stored = self.readings.read_partitions(partitions_of(fresh, READINGS))
 
         def revise_alerts() -> None:
-            # A redelivered poll or a repeated batch brings exact copies, which are dropped here.
+            runs = lookup_table(fresh.select(*RUN_KEY).distinct())
             earlier = stored.join(runs, list(RUN_KEY), "left_semi")
+            # A redelivered poll or a repeated batch brings exact copies, which are dropped here.
             history = checkpoint(earlier.unionByName(fresh).distinct())
-            alerts.replace_groups(alerts_from(history, self.settings.window), runs)
+            self.alerts.commit(alerts_from(history, self.settings.window))
 
-        run_together(self.warehouse.spark, lambda: readings.append(fresh), revise_alerts)
+        run_together(self.warehouse.spark, lambda: self.readings.commit(fresh), revise_alerts)
 
     def result(self) -> DataFrame:
-        return self.warehouse.table(ALERTS).read()
+        return self.alerts.read()

@@ -1,71 +1,102 @@
 """Streams that keep the latest prediction of every stop visit, and a summary of those."""
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.analytics.summaries import summarize_hours
+from stopclock.functions.punctuality import has_arrival_delay, percentage
 from stopclock.ingest.archive import FeedArchive
 from stopclock.ingest.cycle import run_cycle
-from stopclock.ingest.flatten import flatten
-from stopclock.ingest.upsert import DeferredUpserts, upsert_predictions
-from stopclock.schemas import FACTS, PREDICTION_ORDER, VISIT_KEY, TableSpec
-from stopclock.streaming.job import BatchLog, StreamJob
-
-VISIT_UPDATES = TableSpec("visit_updates", {**FACTS.columns, "snapshot_id": "bigint"}, VISIT_KEY)
+from stopclock.ingest.flatten import flatten, latest_predictions
+from stopclock.ingest.health import unlogged_polls
+from stopclock.ingest.upsert import upsert_predictions
+from stopclock.ingest.validation import distinct_polls
+from stopclock.operators.ranking import latest_per_key
+from stopclock.operators.sizing import sized
+from stopclock.schemas import (
+    FACTS,
+    HOURLY_SUMMARY,
+    POLL_ORDER,
+    PREDICTION_ORDER,
+    STORED_FACTS,
+    VISIT_KEY,
+    TableSpec,
+)
+from stopclock.sources.feed_codec import decode_snapshots
+from stopclock.sources.layers import LayeredTable
+from stopclock.sources.tables import Partitions, partitions_of
+from stopclock.streaming.job import StreamJob
+from stopclock.workspace import checkpoint
+
+VISIT_UPDATES = TableSpec(
+    "visit_updates",
+    {**FACTS.columns, "snapshot_id": "bigint"},
+    VISIT_KEY,
+    partition_by="service_date",
+)
+
+COUNTED = (*VISIT_KEY, *POLL_ORDER, "route_id", "hour_of_day", "arrival_delay", "is_on_time")
+COUNTED_VISITS = TableSpec(
+    "live_hourly_visits",
+    {name: STORED_FACTS.columns[name] for name in COUNTED},
+    VISIT_KEY,
+    partition_by="service_date",
+)
+
+SUMS = ("total_observations", "on_time_count", "delay_seconds")
+HOURLY_TOTALS = TableSpec(
+    "live_hourly_summary",
+    {name: FACTS.columns[name] for name in HOURLY_SUMMARY.key} | dict.fromkeys(SUMS, "bigint"),
+    HOURLY_SUMMARY.key,
+    partition_by="service_date",
+)
 
 
 @dataclass(frozen=True)
 class LiveIngest(StreamJob):
     """The poll cycle on raw snapshots. The fact table itself is the state.
 
-    A poll that lands late doesn't replace what a newer one wrote. With an ``archive``, payloads
-    are kept there before they are decoded.
-
-    Each merge rewrites the service dates that it touches. Where a day is too large to rewrite with
-    every batch, raise ``merge_every``: the fact table then lags by fewer than that many batches,
-    while ``result`` stays current.
+    A poll that lands late doesn't replace what a newer one wrote. Every poll is applied once, so
+    neither a restart nor a redelivery undoes a correction. With an ``archive``, payloads are kept
+    there before they are decoded.
     """
 
     name = "ingest"
 
     archive: FeedArchive | None = None
-    merge_every: int = 1
 
-    def prepare(self) -> None:
-        # The last run may have used a ring of another size, whose slots would now be overwritten.
-        self.flush()
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        facts, log, note = self.warehouse.facts, self.warehouse.poll_log, self.note(batch_id)
 
-    def flush(self) -> None:
-        """Bring the fact table up to date while the stream isn't running."""
-        self._deferred().flush()
+        def store(predictions: DataFrame) -> Partitions:
+            if self.has_stored(facts, batch_id):
+                return []
+            return upsert_predictions(facts, predictions, True, self.settings.collector, note)
 
-    def write(self, batch: DataFrame, batch_id: int) -> None:
         if self.archive:
             self.archive.add(batch)
-        if self.merge_every == 1:
-            store = partial(upsert_predictions, self.warehouse.facts, keep_newer=True)
-        else:
-            store = partial(self._deferred().add, batch_id=batch_id)
-        run_cycle(batch, store, self.warehouse.poll_log, self.settings)
+        polls = unlogged_polls(log, distinct_polls(batch), self.settings)
+        run_cycle(decode_snapshots(polls), store, log, self.settings)
 
     def result(self) -> DataFrame:
-        return self._deferred().current_facts().select(*FACTS.columns)
-
-    def _deferred(self) -> DeferredUpserts:
-        return DeferredUpserts(self.warehouse, self.merge_every)
+        return self.warehouse.facts.read().select(*FACTS.columns)
 
 
 class LatestState(StreamJob):
     """The latest prediction of each visit in decoded feeds, as keyed state.
 
-    Each batch emits only the visits that it mentions, so nothing stored is ever rewritten.
+    Each batch emits only the visits that it mentions.
     """
 
     name = "latest_state"
 
+    @cached_property
+    def visits(self) -> LayeredTable:
+        """What the job emitted."""
+        return self.warehouse.layered(VISIT_UPDATES, VISIT_KEY)
+
     def transform(self, polls: DataFrame) -> DataFrame:
         values = [name for name in VISIT_UPDATES.columns if name not in VISIT_KEY]
         latest = F.max_by(F.struct(*values), F.struct(*PREDICTION_ORDER)).alias("latest")
@@ -73,25 +104,60 @@ class LatestState(StreamJob):
         return visits.select(*VISIT_KEY, "latest.*")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        BatchLog(self.warehouse, VISIT_UPDATES).write(batch, batch_id)
+        self.visits.commit(batch)
 
     def result(self) -> DataFrame:
-        return BatchLog(self.warehouse, VISIT_UPDATES).current()
+        return self.visits.read()
 
 
 class LiveHourlySummary(StreamJob):
-    """Merges decoded feeds into the facts and keeps the hourly summary in step with them.
+    """Keeps an hourly summary of decoded feeds in step with their revisions.
 
-    A revision can move a visit to another route or hour, which a running total can't undo, so
-    the service dates that a batch touches are summarised again.
+    A revision can move a visit to another route or hour. So the job remembers how it counted each
+    visit, and a batch takes the old rows of its visits out of the totals and puts the new ones in.
     """
 
     name = "hourly_summary"
 
+    @cached_property
+    def visits(self) -> LayeredTable:
+        """Each visit as it is counted."""
+        return self.warehouse.layered(COUNTED_VISITS, VISIT_KEY)
+
+    @cached_property
+    def totals(self) -> LayeredTable:
+        """The sums of each route and hour."""
+        return self.warehouse.layered(HOURLY_TOTALS, HOURLY_TOTALS.key)
+
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        facts, hourly = self.warehouse.facts, self.warehouse.hourly_summary
-        dates = upsert_predictions(facts, flatten(batch, self.settings), keep_newer=True)
-        hourly.replace_partitions(summarize_hours(facts.read_partitions(dates)), dates)
+        fresh = checkpoint(latest_predictions(flatten(batch, self.settings)).select(*COUNTED))
+        dates, keys = partitions_of(fresh, COUNTED_VISITS), sized(fresh.select(*VISIT_KEY)).rows
+        old = checkpoint(self.visits.read_partitions(dates).join(keys, [*VISIT_KEY], "left_semi"))
+        new = latest_per_key(fresh.unionByName(old), VISIT_KEY, POLL_ORDER)
+
+        # The totals go first: once the visits are stored, their old rows can't be had again.
+        if not self.has_stored(self.totals, batch_id):
+            hour = list(HOURLY_TOTALS.key)
+            changes = _summed(_shares(new, 1).union(_shares(old, -1)))
+            stored = self.totals.read_partitions(dates).join(changes, hour, "left_semi")
+            self.totals.commit(_summed(changes.unionByName(stored)), notes=self.note(batch_id))
+        self.visits.commit(new)
 
     def result(self) -> DataFrame:
-        return self.warehouse.hourly_summary.read()
+        visits, on_time = F.col("total_observations"), F.col("on_time_count")
+        figures = {
+            "avg_delay_seconds": F.col("delay_seconds") / visits,
+            "on_time_percentage": percentage(on_time, visits),
+        }
+        filled = self.totals.read().where(visits > 0)
+        return filled.withColumns(figures).select(*HOURLY_SUMMARY.columns)
+
+
+def _shares(visits: DataFrame, sign: int) -> DataFrame:
+    values = F.lit(1), F.zeroifnull(F.col("is_on_time").cast("int")), F.col("arrival_delay")
+    signed = ((sign * value.cast("bigint")).alias(name) for name, value in zip(SUMS, values))
+    return visits.where(has_arrival_delay()).select(*HOURLY_TOTALS.key, *signed)
+
+
+def _summed(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*HOURLY_TOTALS.key).agg(*(F.sum(name).alias(name) for name in SUMS))

@@ -1,20 +1,21 @@
-"""What the streaming jobs share: their source, how they are run, and a sink for updates."""
+"""What the streaming jobs share: their source, how they are run, and how a batch counts once."""
 
+import json
 import signal
 import time
 from abc import ABC, abstractmethod
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from threading import Event, Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stopclock.operators.ranking import latest_per_key
 from stopclock.schemas import TableSpec
 from stopclock.session import overridden
 from stopclock.settings import DEFAULT_INGEST, POLL_INTERVAL_SECONDS, IngestSettings
+from stopclock.sources.files import Location
+from stopclock.sources.layers import LayeredTable
 from stopclock.sources.warehouse import Warehouse
 
 # A query copies its session's settings as it starts, so starts take turns.
@@ -73,22 +74,18 @@ class StreamJob(ABC):
         The first start fixes the number of state partitions, by default the session's number of
         shuffle partitions.
         """
-        self.prepare()
         trigger = {"processingTime": f"{interval_seconds} seconds"}
         writer = (
             self.transform(polls)
             .writeStream.outputMode("update")
             .foreachBatch(self.write)
-            .option("checkpointLocation", f"{self.warehouse.root}/_progress/{self.name}")
+            .option("checkpointLocation", self._progress_folder())
             .trigger(**({"availableNow": True} if interval_seconds is None else trigger))
         )
         sizing = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
         with _starting, overridden(polls.sparkSession, sizing):
             return writer.start()
 
-    def prepare(self) -> None:
-        """Whatever has to happen before the first batch of a run."""
-
     def transform(self, polls: DataFrame) -> DataFrame:
         """The streaming steps before the sink, with any state that they keep."""
         return polls
@@ -101,24 +98,18 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of the last batch."""
 
+    def note(self, batch_id: int) -> dict[str, str]:
+        """What to commit along with a batch that must not be applied twice.
 
-class BatchLog:
-    """What a stream emitted, one partition per batch. A repeated batch overwrites its own."""
-
-    def __init__(self, warehouse: Warehouse, spec: TableSpec) -> None:
-        self._key = spec.key
-        self._table = warehouse.table(
-            replace(spec, columns={**spec.columns, "batch_id": "bigint"}, partition_by="batch_id")
-        )
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Record one batch. This costs no more than the batch, however long the log is."""
-        self._table.overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
+        It names the run of the stream too, since batches count from 0 again without its progress.
+        """
+        metadata = Location(self.warehouse.spark, f"{self._progress_folder()}/metadata")
+        stream_id = json.loads(metadata.read_text())["id"]
+        return {f"{self.name}/{self.settings.collector}": f"{stream_id}/{batch_id}"}
 
-    def entries(self) -> DataFrame:
-        """Every emitted row, with its ``batch_id``."""
-        return self._table.read()
+    def has_stored(self, table: LayeredTable, batch_id: int) -> bool:
+        """Whether a batch was committed with its ``note`` before the stream failed."""
+        return self.note(batch_id).items() <= table.latest().notes.items()
 
-    def current(self) -> DataFrame:
-        """The last row emitted for each key."""
-        return latest_per_key(self.entries(), self._key, ["batch_id"]).drop("batch_id")
+    def _progress_folder(self) -> str:
+        return f"{self.warehouse.root}/_progress/{self.name}/{self.settings.collector}"

@@ -1,6 +1,7 @@
 """Streams that watch the feed itself: its health, and its agreement with the timetable."""
 
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +10,11 @@ from stopclock.analytics.runs import run_visits
 from stopclock.functions.times import wall_time
 from stopclock.ingest.flatten import flatten
 from stopclock.ingest.health import is_stale
-from stopclock.ingest.validation import distinct_polls
 from stopclock.schedule.service import with_schedule
 from stopclock.schedule.timetable import Timetable
 from stopclock.schemas import RUN_KEY, TableSpec
-from stopclock.streaming.job import BatchLog, StreamJob
+from stopclock.sources.layers import LayeredTable
+from stopclock.streaming.job import StreamJob
 
 HEALTH_WINDOWS = TableSpec(
     "feed_health_windows",
@@ -39,6 +40,7 @@ UNEXPLAINED_TRIPS = TableSpec(
         "stop_rows": "bigint",
     },
     key=(*RUN_KEY, "reason", "snapshot_id"),
+    partition_by="service_date",
 )
 
 
@@ -51,6 +53,11 @@ class FeedHealth(StreamJob):
     window: str = "15 minutes"
     slide: str = "5 minutes"
 
+    @cached_property
+    def windows(self) -> LayeredTable:
+        """What the job emitted."""
+        return self.warehouse.layered(HEALTH_WINDOWS, HEALTH_WINDOWS.key)
+
     def transform(self, polls: DataFrame) -> DataFrame:
         is_decoded = F.col("decode_error").isNull()
         outcomes = polls.select(
@@ -60,7 +67,7 @@ class FeedHealth(StreamJob):
             F.when(is_decoded, F.zeroifnull(F.array_size("entity"))).alias("entities"),
         )
         return (
-            distinct_polls(outcomes)
+            outcomes.dropDuplicates(["snapshot_id"])
             .groupBy(F.window("observed_ts", self.window, self.slide))
             .agg(
                 F.count("*").alias("polls"),
@@ -73,10 +80,10 @@ class FeedHealth(StreamJob):
         )
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        BatchLog(self.warehouse, HEALTH_WINDOWS).write(batch, batch_id)
+        self.windows.commit(batch)
 
     def result(self) -> DataFrame:
-        return BatchLog(self.warehouse, HEALTH_WINDOWS).current()
+        return self.windows.read()
 
 
 @dataclass(frozen=True)
@@ -91,24 +98,31 @@ class UnscheduledTrips(StreamJob):
 
     timetable: Timetable = field(kw_only=True)
 
+    @cached_property
+    def findings(self) -> LayeredTable:
+        """What each poll showed."""
+        return self.warehouse.layered(UNEXPLAINED_TRIPS, UNEXPLAINED_TRIPS.key)
+
     def write(self, batch: DataFrame, batch_id: int) -> None:
         sighting = (*RUN_KEY, "snapshot_id", "observed_at")
-        predictions = run_visits(flatten(distinct_polls(batch), self.settings))
+        # Counting places in the feed makes copies of a poll count once.
+        stop_rows = F.count_distinct("entity_pos", "update_pos").alias("count")
+        predictions = run_visits(flatten(batch, self.settings))
         reason = (
             F.when(~F.col("is_known"), "unknown_trip")
             .when(~F.col("is_running"), "not_running")
             .when(~F.col("route_id").eqNullSafe(F.col("scheduled_route_id")), "other_route")
         )
         findings = (
-            with_schedule(predictions.groupBy(*sighting, "route_id").count(), self.timetable)
+            with_schedule(predictions.groupBy(*sighting, "route_id").agg(stop_rows), self.timetable)
             .where(reason.isNotNull())
             .groupBy(*sighting, reason.alias("reason"))
             .agg(F.sum("count").alias("stop_rows"))
         )
-        BatchLog(self.warehouse, UNEXPLAINED_TRIPS).write(findings, batch_id)
+        self.findings.commit(findings)
 
     def result(self) -> DataFrame:
-        findings = BatchLog(self.warehouse, UNEXPLAINED_TRIPS).current()
+        findings = self.findings.read()
         return findings.groupBy(*RUN_KEY, "reason").agg(
             F.sum("stop_rows").alias("stop_rows"),
             F.min("observed_at").alias("first_seen"),

@@ -21,7 +21,7 @@ def replay(job: StreamJob, polls: DataFrame, spec: TableSpec, batches: int = 3)
     spark = polls.sparkSession
     landing = new_folder(spark, "landing")
     Location(spark, landing).make_folder()
-    *before_stop, after_stop = _deliveries(polls, batches)
+    *before_stop, after_stop = (part.hint("rebalance") for part in deliveries(polls, batches))
     for delivery in before_stop:
         delivery.write.parquet(landing, mode="append")
     files = len(spark.read.schema(spec.ddl).parquet(landing).inputFiles())
@@ -35,10 +35,9 @@ def replay(job: StreamJob, polls: DataFrame, spec: TableSpec, batches: int = 3)
     return job.result()
 
 
-def _deliveries(polls: DataFrame, count: int) -> list[DataFrame]:
+def deliveries(polls: DataFrame, count: int) -> list[DataFrame]:
     """All polls in about equal parts by snapshot id, which is given out on landing."""
     shares = [part / count for part in range(1, count)]
     bounds = [-math.inf, *polls.approxQuantile("snapshot_id", shares, 0.01), math.inf]
     position = F.col("snapshot_id").cast("double")
-    parts = (polls.where((position > low) & (position <= high)) for low, high in pairwise(bounds))
-    return [part.hint("rebalance") for part in parts]
+    return [polls.where((position > low) & (position <= high)) for low, high in pairwise(bounds)]

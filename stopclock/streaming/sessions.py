@@ -1,6 +1,7 @@
 """Each vehicle's spells in service, from its appearances in the feed."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,9 +10,9 @@ from stopclock.functions.parsing import has_text
 from stopclock.functions.punctuality import is_late
 from stopclock.functions.times import MICROS, floor_div, from_micros
 from stopclock.ingest.flatten import flatten
-from stopclock.ingest.validation import distinct_polls
 from stopclock.schemas import TableSpec
-from stopclock.streaming.job import BatchLog, StreamJob
+from stopclock.sources.layers import LayeredTable
+from stopclock.streaming.job import StreamJob
 
 COUNTS = ("polls", "stop_rows", "late_rows")
 
@@ -41,10 +42,19 @@ class VehicleSessions(StreamJob):
 
     max_gap_seconds: int = 1800
 
+    @cached_property
+    def sightings(self) -> LayeredTable:
+        """What each batch saw, to be added up."""
+        return self.warehouse.layered(SIGHTINGS)
+
     def transform(self, polls: DataFrame) -> DataFrame:
-        return distinct_polls(polls)
+        return polls.dropDuplicates(["snapshot_id"])
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
+        if self.has_stored(self.sightings, batch_id):
+            # The batch must still run through, so that the stream remembers its polls.
+            batch.write.format("noop").mode("append").save()
+            return
         seen = F.unix_micros("observed_ts")
         late = is_late(F.col("arrival_delay"), self.settings.window)
         sightings = (
@@ -59,11 +69,10 @@ class VehicleSessions(StreamJob):
                 F.count_if(late).alias("late_rows"),
             )
         )
-        BatchLog(self.warehouse, SIGHTINGS).write(sightings, batch_id)
+        self.sightings.commit(sightings, notes=self.note(batch_id))
 
     def result(self) -> DataFrame:
-        sightings = BatchLog(self.warehouse, SIGHTINGS).entries()
-        slots = sightings.groupBy(*SIGHTINGS.key).agg(*_merged())
+        slots = self.sightings.read().groupBy(*SIGHTINGS.key).agg(*_merged())
         # However often a vehicle is seen, it has only one row per slot in this window.
         in_time_order = Window.partitionBy("vehicle_id").orderBy("slot")
         silence = F.col("first_micros") - F.lag("last_micros").over(in_time_order)

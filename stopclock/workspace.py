@@ -61,6 +61,12 @@ def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
         folder.remove()
 
 
+def store_report(rows: DataFrame, label: str, folder: str | None = None) -> tuple[DataFrame, str]:
+    """Write a job's side result to a new folder, by default in the shared one, and say where."""
+    folder = folder or new_folder(rows.sparkSession, label)
+    return _through_parquet(rows, folder), folder
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

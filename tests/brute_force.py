@@ -121,11 +121,12 @@ def open_zip(payload: bytes | None) -> zipfile.ZipFile | None:
 
 def text_records(content: bytes, file: TableSpec) -> list[tuple]:
     """The used columns of a CSV file; raises ``ValueError`` if it is refused."""
-    try:
-        lines = io.StringIO(content.decode("utf-8-sig"), newline="")
-        header, *records = [record for record in csv.reader(lines, strict=True) if record]
-    except csv.Error as error:
-        raise ValueError from error
+    # The csv module would end a line at a lone return, and would accept a quote left open.
+    text = re.sub("\r(?!\n)", "\ud800", content.decode("utf-8-sig"))
+    lines = csv.reader(io.StringIO(text + "\nthe end", newline=""))
+    header, *records, last = [[f.replace("\ud800", "\r") for f in line] for line in lines if line]
+    if last != ["the end"]:
+        raise ValueError("unclosed quote")
     if not set(file.columns) <= set(header):
         raise ValueError("missing column")
     named = [dict(zip(header, record, strict=True)) for record in records]

@@ -26,6 +26,8 @@ INPUT_TABLES = (
     schemas.SNAPSHOTS,
     schemas.FEEDS,
     schemas.SCHEDULE_ARCHIVES,
+    schemas.RIDER_JOURNEYS,
+    schemas.TRIP_BLOCKS,
     *map(text_spec, schemas.SCHEDULE_FILES),
 )
 
@@ -92,6 +94,12 @@ def run(
     ]
 
 
+def journey(journey_id: int, origin: str | None, destination: str | None, minutes: int) -> dict:
+    """A rider's journey that starts the given number of minutes after 08:00."""
+    values = journey_id, origin, destination, 8 * 3600 + 60 * minutes, 1
+    return dict(zip(schemas.RIDER_JOURNEYS.columns, values))
+
+
 def stop_update(
     stop_id: str | None = "A", sequence: int | None = 1, delay: int | None = 0, **events
 ) -> dict:

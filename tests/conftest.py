@@ -35,12 +35,12 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -59,6 +59,12 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def large_input_paths(spark: SparkSession) -> AbstractContextManager:
     """Makes small inputs take the paths of large ones: groups are cut and nothing is broadcast."""
     settings = {

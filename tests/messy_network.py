@@ -9,7 +9,7 @@ from random import Random
 
 from stopclock.schemas import WEEKDAYS
 from tests import wire
-from tests.builders import feed
+from tests.builders import feed, journey
 
 DAYS = [date(2024, 10, 10) + timedelta(days=offset) for offset in (*range(9), 11, 12, 13)]
 ROUTES = ["1", "1", "1", "01", "2", "é", " 2"]
@@ -41,6 +41,11 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "feed_messages": feeds,
         "feed_snapshots": [wire.snapshot(poll) for poll in feeds if not poll["decode_error"]],
         **_timetable(dice),
+        "rider_journeys": [
+            journey(id, *dice.choices([*STOPS, None, "", "nowhere"], k=2), dice.randrange(-90, 60))
+            for id in range(60)
+        ],
+        "trip_blocks": [{"block_id": len(trip_id), "trip_id": trip_id} for trip_id in TRIPS * 2],
     }
 
 

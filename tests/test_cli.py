@@ -7,9 +7,9 @@ from pathlib import Path
 from stopclock.cli import main
 from stopclock.ingest.archive import FeedArchive
 from stopclock.plans.catalog import named_queries
-from stopclock.schemas import SNAPSHOTS
+from stopclock.schemas import FACTS, SNAPSHOTS
 from tests import wire
-from tests.builders import MONDAY, TIMETABLE, entity, feed, frame, stop_update, zipped
+from tests.builders import MONDAY, TIMETABLE, entity, feed, frame, read_rows, stop_update, zipped
 from tests.comparison import assert_rows
 
 POLL = feed(1, entity(stop_update("A", delay=200), stop_update("B", delay=100)))
@@ -80,8 +80,18 @@ def test_listing_and_running_queries(spark, small_dir, capsys):
     assert main(["list"]) == 0
     listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
     assert listed == list(named_queries())
-    assert main(["query", "route_otp", small_dir]) == 0
-    assert "no-such-route" in capsys.readouterr().out
+
+
+def test_queries_take_options_and_never_fall_back_on_the_examples(spark, small_dir, tmp_path):
+    query, dates = ["query", "route_otp", small_dir], ["start=2024-10-01", "end=2024-10-01"]
+    for wrong in [], [*dates, "colour=red"], ["start=soon", "end=2024-10-01"]:
+        assert main([*query, *wrong]) == 1
+    assert main([*query, *dates, "--output", str(tmp_path / "report")]) == 0
+    report = spark.read.parquet(str(tmp_path / "report")).collect()
+    facts = read_rows(small_dir, FACTS)
+    assert {row.route_id for row in report} == {row["route_id"] for row in facts}
+    on_the_day = [row for row in facts if str(row["service_date"]) == "2024-10-01"]
+    assert sum(row.total_observations for row in report) == len(on_the_day)
 
 
 def test_the_guide_lists_every_query():

@@ -11,10 +11,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark import cloudpickle
 
+from stopclock.analytics import connection_scan
 from stopclock.analytics.summaries import route_performance, summarize_days
 from stopclock.ingest.flatten import flatten, latest_predictions
 from stopclock.ingest.upsert import import_facts
 from stopclock.operators.sizing import sized
+from stopclock.plans import feeds
 from stopclock.plans.inputs import inputs
 from stopclock.schemas import FACTS
 from stopclock.sources import feed_codec, schedule_files, schedule_zips, snapshot_files
@@ -42,6 +44,14 @@ def test_flattening_needs_neither_a_shuffle_nor_python(spark, small_dir, plan_of
     assert set(operators) <= {"Scan", "ColumnarToRow", "Filter", "Project", "Generate"}
 
 
+@pytest.mark.parametrize("query", [feeds.feed_flatten, feeds.feed_decode])
+def test_only_redelivered_polls_are_shuffled(spark, messy_dir, plan_of, query):
+    tree = plan_of(query(spark, messy_dir)).split("\n\n")[0]
+    above, below = re.split(r"\bExchange\b", tree)
+    assert "BroadcastHashJoin LeftAnti" in above
+    assert re.findall(r"\w+Join \w+", below) == ["BroadcastHashJoin LeftSemi"]
+
+
 def test_superseded_predictions_are_dropped_before_the_shuffle(spark, small_dir, plan_of):
     operators = operators_in(
         plan_of(latest_predictions(flatten(inputs(spark, small_dir).feeds())))
@@ -69,7 +79,9 @@ def test_rows_above_the_limit_are_not_broadcast(spark, as_if_large, plan_of):
     assert "Broadcast" not in plan_of(spark.range(10).join(sized(spark.range(3)).rows, "id"))
 
 
-@pytest.mark.parametrize("module", [feed_codec, schedule_files, schedule_zips, snapshot_files])
+@pytest.mark.parametrize(
+    "module", [connection_scan, feed_codec, schedule_files, schedule_zips, snapshot_files]
+)
 def test_task_code_loads_where_the_package_is_not_installed(module):
     functions = [value for value in vars(module).values() if inspect.isfunction(value)]
     shipped = [function for function in functions if inspect.isgeneratorfunction(function)]

@@ -1,21 +1,25 @@
 """Flattening, the upsert, the poll log and the raw archive."""
 
 import logging
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from stopclock.ingest.archive import FeedArchive
-from stopclock.ingest.cycle import IngestReport, ingest
+from stopclock.ingest.cycle import IngestReport, ingest, ingest_decoded
 from stopclock.ingest.flatten import flatten, latest_predictions
-from stopclock.ingest.health import import_poll_log
+from stopclock.ingest.health import import_poll_log, unlogged_polls
 from stopclock.ingest.upsert import import_facts, upsert_predictions
 from stopclock.operators.constraints import ConstraintViolation
 from stopclock.plans import feeds, streams, summaries
 from stopclock.plans.statements import statement
 from stopclock.schemas import FACTS, FEEDS, POLL_LOG, SNAPSHOTS
 from stopclock.settings import IngestSettings, OnTimeWindow
+from stopclock.sources.layers import LayeredTable
+from stopclock.sources.warehouse import Warehouse
 from tests import wire
 from tests.builders import (
     EIGHT,
@@ -87,7 +91,7 @@ def test_an_upsert_replaces_whole_rows_and_only_touched_dates(spark, warehouse):
     facts, sunday = warehouse.facts, date(2024, 10, 6)
     history = [fact(arrival_delay=400), fact("T2", arrival_delay=7), fact(service_date=sunday)]
     import_facts(facts, frame(spark, FACTS, history))
-    untouched = files_in(facts.partition_path(sunday))
+    untouched = facts.read_partitions([sunday]).inputFiles()
     revised = entity(stop_update(delay=9), stop_update(delay=None), stop_update("B"), route_id="R2")
 
     for _ in range(2):
@@ -99,7 +103,7 @@ def test_an_upsert_replaces_whole_rows_and_only_touched_dates(spark, warehouse):
             ),
             [("T1", "A", "R2", None), ("T1", "B", "R2", 0), ("T2", "A", "R1", 7)],
         )
-    assert files_in(facts.partition_path(sunday)) == untouched != set()
+    assert facts.read_partitions([sunday]).inputFiles() == untouched != []
 
     stored = files_in(facts.path)
     assert upsert_predictions(facts, predictions(spark, feed(2))) == []
@@ -122,6 +126,67 @@ def test_history_that_breaks_a_constraint_is_not_stored(spark, warehouse):
     assert not files_in(warehouse.root)
 
 
+def test_predictions_that_lack_a_required_value_are_not_stored(spark, warehouse):
+    unrouted = predictions(spark, feed(1, entity(stop_update()))).withColumn("route_id", F.lit(None))
+    with pytest.raises(ConstraintViolation):
+        upsert_predictions(warehouse.facts, unrouted)
+    assert warehouse.facts.read().isEmpty()
+
+
+def test_new_polls_are_looked_up_only_in_their_own_weeks(spark, warehouse):
+    history = [{"poll_id": month, "polled_at": EIGHT.replace(month=month)} for month in range(1, 11)]
+    import_poll_log(warehouse.poll_log, frame(spark, POLL_LOG, history))
+    unlogged = unlogged_polls(warehouse.poll_log, frame(spark, FEEDS, [feed(1)]), IngestSettings())
+    assert [Path(file).parent.name for file in unlogged.inputFiles()] == [f"poll_week={MONDAY}"]
+
+
+def test_a_collector_that_is_overtaken_numbers_its_polls_again(spark, warehouse, monkeypatch):
+    def take_in(collector: str, delay: int) -> None:
+        polls = frame(spark, FEEDS, [feed(1, entity(stop_update(delay=delay)))])
+        own_view = Warehouse(spark, warehouse.root)
+        ingest_decoded(own_view, polls, IngestSettings(collector=collector), keep_newer=True)
+
+    def overtaken(table, rows, *args, **options):
+        if options.get("based_on"):
+            monkeypatch.undo()
+            take_in("b", delay=2)
+        return commit(table, rows, *args, **options)
+
+    commit = LayeredTable.commit
+    monkeypatch.setattr(LayeredTable, "commit", overtaken)
+    take_in("a", delay=1)
+    assert_rows(warehouse.poll_log.read().select("poll_id", "collector"), [(1, "b"), (2, "a")])
+    assert_rows(warehouse.facts.read().select("collector", "arrival_delay"), [("b", 2)])
+
+
+def test_two_collectors_share_the_sample_store(spark, sample_dir, decoded_dir):
+    holders, polls = {}, []
+    for collector, data_dir in ("raw", decoded_dir), ("decoded", sample_dir):
+        with connect(data_dir) as connection:
+            polls += connection.sql(f"""
+                SELECT DISTINCT '{collector}', snapshot_id, decode_error IS NOT NULL
+                    OR snapshot_id IN ({statement("out_of_range_polls")}) FROM feed_messages
+            """).fetchall()
+            latest = connection.sql(f"""
+                SELECT observed_at, snapshot_id, trip_id, stop_id, stop_sequence, service_date
+                FROM ({statement("stream_latest_state")})
+            """).fetchall()
+        for row in latest:
+            holders.setdefault(row[2:], []).append((*row[:2], collector))
+    held = Counter(max(rivals)[1:] for rivals in holders.values())
+    stored = read_rows(sample_dir, POLL_LOG)
+
+    log = feeds.concurrent_ingest(spark, sample_dir)
+    assert_rows(
+        log.select("collector", "source_id", "failed", "visits_held"),
+        [(name, id, failed, held[id, name]) for name, id, failed in polls]
+        + [("stored", row["poll_id"], row["error_message"] is not None, 0) for row in stored],
+    )
+    new_ids = sorted(row.poll_id for row in log.where("collector != 'stored'").collect())
+    first_id = max(row["poll_id"] for row in stored) + 1
+    assert new_ids == list(range(first_id, first_id + len(polls)))
+
+
 def test_the_cycle_applies_its_settings_warns_and_can_be_repeated(spark, warehouse, caplog):
     import_poll_log(
         warehouse.poll_log, frame(spark, POLL_LOG, [{"poll_id": 41, "polled_at": EIGHT}])

@@ -26,7 +26,7 @@ LEARNED_KEYS = {
     "otp_confidence": ("route_id",),
     "disruption_detection": ("incident_id",),
     "timetable_retiming": ("trip_id", "stop_sequence"),
-    "journey_reliability": ("origin_stop_id", "destination_stop_id", "start_hour"),
+    "journey_reliability": ("journey_id",),
 }
 
 

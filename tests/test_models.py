@@ -1,18 +1,18 @@
 """The learned results: accuracy on held-out dates, no peeking at those, and planted patterns."""
 
+import re
 from datetime import date, timedelta
 from itertools import pairwise
 from random import Random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from stopclock.models.retiming import propose_stop_times, score_proposal
 from stopclock.plans import learned
 from stopclock.plans.inputs import inputs
-from stopclock.schemas import FACTS, VISIT_KEY
-from stopclock.workspace import checkpoint
+from stopclock.schemas import FACTS, TRIP_BLOCKS, VISIT_KEY
 from tests.brute_force import grouped, runs_of
 from tests.builders import EIGHT, MONDAY, fact, read_rows, run, timetable_text, write_dataset
 from tests.comparison import assert_rows, rows_of
@@ -48,7 +48,8 @@ def test_delays_ahead_beat_no_change_without_seeing_later_stops(spark, sample_di
     later_runs = [
         visits for visits in runs_of(facts) if visits[0]["service_date"] > LAST_TRAINING_DAY
     ]
-    found = rows_of(learned.arrival_delay_model(spark, sample_dir))
+    report = str(tmp_path / "errors")
+    found = rows_of(learned.arrival_delay_model(spark, sample_dir, report=report))
     examples = [
         (
             *(now[name] for name in VISIT_KEY),
@@ -65,6 +66,7 @@ def test_delays_ahead_beat_no_change_without_seeing_later_stops(spark, sample_di
         np.minimum(abs(actual - guess), 600).mean() for guess in (predicted, current)
     )
     assert model < 0.8 * baseline
+    assert_rows(spark.read.parquet(report), [(model, baseline)])
 
     changed = [
         delayed(row)
@@ -89,14 +91,17 @@ def test_late_runs_beat_the_usual_share_without_seeing_their_day(
             outcomes.append(
                 (first["trip_id"], first["service_date"], first["route_id"], known[-1] > 300)
             )
-    found = learned.late_run_model(spark, sample_dir)
+    report = str(tmp_path / "errors")
+    found = learned.late_run_model(spark, sample_dir, report=report)
     assert_rows(
         found.drop("late_probability"), [row for row in outcomes if row[1] > LAST_TRAINING_DAY]
     )
     usual_share = np.mean([row[3] for row in outcomes if row[1] <= LAST_TRAINING_DAY])
     late, probability = np.array(rows_of(found.select("ended_late", "late_probability"))).T
     assert 0 <= probability.min() and probability.max() <= 1
-    assert np.mean((late - probability) ** 2) < 0.8 * np.mean((late - usual_share) ** 2)
+    model, baseline = (np.mean((late - guess) ** 2) for guess in (probability, usual_share))
+    assert model < 0.8 * baseline
+    assert_rows(spark.read.parquet(report), [(model, baseline)])
 
     changed = [delayed(row) if row["service_date"] > LAST_TRAINING_DAY else row for row in facts]
     again = learned.late_run_model(spark, write_dataset(tmp_path, stop_delay_events=changed))
@@ -197,7 +202,10 @@ def test_intervals_agree_with_resampling_whole_runs(spark, measured, tmp_path):
         assert bounds[0] <= low <= bounds[1] and bounds[2] <= high <= bounds[3], route_id
 
 
-def test_a_planted_incident_is_found_and_a_habit_or_one_slow_bus_is_not(spark, tmp_path):
+@pytest.mark.parametrize(("loss", "is_seen_later"), [(200, False), (2000, False), (3000, True)])
+def test_a_planted_incident_is_found_and_a_habit_or_one_slow_bus_is_not(
+    spark, tmp_path, loss, is_seen_later
+):
     dice, stops = Random(6), "ABCDEFGH"
     incident_day, breakdown_day = MONDAY + timedelta(days=3), MONDAY + timedelta(days=6)
     facts = []
@@ -209,16 +217,20 @@ def test_a_planted_incident_is_found_and_a_habit_or_one_slow_bus_is_not(spark, t
                 is_habit = visit["stop_id"] == "H"
                 is_hit = day == incident_day and visit["stop_id"] in "CDE"
                 is_broken = day == breakdown_day and route == 0
-                delay += dice.randrange(-10, 10) + 200 * (is_habit + is_hit + is_broken)
+                is_a_day_off = day == MONDAY and route == 1 and visit["stop_id"] == "D"
+                delay += dice.randrange(-10, 10) + 200 * is_habit + loss * (is_hit + is_broken)
+                delay += 86_400 * is_a_day_off
+                visit["predicted_arrival"] += timedelta(seconds=delay * is_seen_later)
                 facts.append(visit | {"arrival_delay": delay})
     tables = timetable_text({}, {stop: 10 + position / 200 for position, stop in enumerate(stops)})
     data_dir = write_dataset(tmp_path, stop_delay_events=facts, **tables)
 
     (incident,) = learned.disruption_detection(spark, data_dir).collect()
-    assert incident.start_time == EIGHT + timedelta(days=3, minutes=2)
+    begins = EIGHT + timedelta(days=3, minutes=2, seconds=loss * is_seen_later)
+    assert abs(incident.start_time - begins) <= timedelta(seconds=30 * is_seen_later)
     assert (incident.routes, incident.stops, incident.slow_passes) == (3, 3, 9)
     assert incident.centre_lat == pytest.approx(10.015)
-    assert incident.lost_seconds == pytest.approx(9 * 200, rel=0.1)
+    assert incident.lost_seconds == pytest.approx(9 * loss, rel=0.1)
 
 
 def test_retiming_adds_time_only_as_far_as_the_layover_allows(spark, tmp_path):
@@ -226,7 +238,7 @@ def test_retiming_adds_time_only_as_far_as_the_layover_allows(spark, tmp_path):
     driven = {"out": [("A", 0), ("B", 16), ("C", 30)], "back": [("C", 30), ("A", 60)]}
     facts = [
         visit
-        for offset in range(6)
+        for offset in (*range(6), *range(14, 20))
         for trip_id, calls in driven.items()
         for visit in run(trip_id, calls, MONDAY + timedelta(days=offset), vehicle_id="V")
     ]
@@ -244,15 +256,52 @@ def test_retiming_adds_time_only_as_far_as_the_layover_allows(spark, tmp_path):
     )
 
 
-def test_retiming_raises_punctuality_on_held_out_dates(spark, sample_dir):
-    data, is_training = inputs(spark, sample_dir), F.col("service_date") <= LAST_TRAINING_DAY
-    proposal = checkpoint(
-        propose_stop_times(data.facts().where(is_training), data.timetable())
+def test_retiming_follows_a_large_steady_delay_and_lists_trips_it_cannot_mend(spark, tmp_path):
+    plan = {"slow": [("A", 0), ("B", 10)], "backwards": [("A", 90), ("B", 80)]}
+    facts = [
+        visit
+        for offset in range(6)
+        for visit in run("slow", [("A", 0), ("B", 45)], MONDAY + timedelta(days=offset))
+    ]
+    tables = timetable_text(plan, {}) | {"trip_blocks": [{"block_id": 1, "trip_id": "slow"}]}
+    data_dir = write_dataset(tmp_path, stop_delay_events=facts, **tables)
+    assert_rows(
+        learned.timetable_retiming(spark, data_dir).select("proposed_arrival_time", "status"),
+        [
+            ("08:00:00", "unchanged"),
+            ("08:42:00", "retimed"),
+            ("09:30:00", "disordered"),
+            ("09:20:00", "disordered"),
+        ],
     )
-    scored = score_proposal(proposal, data.facts().where(~is_training)).toPandas()
+
+
+def vehicles_needed(spans: list[tuple[int, int]]) -> int:
+    return max(sum(start <= moment < end for start, end in spans) for moment, _ in spans)
+
+
+def clock_span(clocks: pd.DataFrame) -> tuple[int, int]:
+    parts = (re.fullmatch(r"(\d\d?):([0-5]\d):([0-5]\d)", clock) for clock in clocks.stack())
+    seconds = [3600 * int(part[1]) + 60 * int(part[2]) + int(part[3]) for part in parts if part]
+    return min(seconds, default=0), max(seconds, default=0)
+
+
+def test_retiming_raises_punctuality_on_later_dates_with_no_more_vehicles(spark, sample_dir):
+    scored = learned.timetable_retiming(spark, sample_dir).toPandas()
+    assert len(scored) == inputs(spark, sample_dir).timetable().stop_times().count()
+    clocks = ["arrival_time", "departure_time"]
+    old, new = (
+        {trip_id: clock_span(trip[columns]) for trip_id, trip in scored.groupby("trip_id")}
+        for columns in (clocks, [f"proposed_{clock}" for clock in clocks])
+    )
+    planned = [row for row in read_rows(sample_dir, TRIP_BLOCKS) if row["trip_id"] in old]
+    for block in grouped(planned, lambda row: row["block_id"]).values():
+        trips = {row["trip_id"] for row in block}
+        assert vehicles_needed([new[id] for id in trips]) <= vehicles_needed([old[id] for id in trips])
+
     gained = scored.proposed_on_time_count.sum() - scored.on_time_count.sum()
     assert gained > 0.05 * scored.observations.sum()
     assert not (scored.shift_seconds > scored.spare_seconds).any()
-    for _, trip in scored.sort_values("stop_sequence").groupby("trip_id"):
+    for _, trip in scored[scored.status != "disordered"].sort_values("stop_sequence").groupby("trip_id"):
         clocks = trip[["proposed_arrival_time", "proposed_departure_time"]].dropna().to_numpy()
         assert all(earlier <= later for earlier, later in pairwise(clocks.ravel()))

@@ -1,24 +1,25 @@
 """Paths, journeys and centrality."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
+from random import Random
 
 import pytest
-from pyspark.sql import functions as F
 
-from stopclock.analytics.journeys import (
-    JourneySettings,
-    main_terminals,
-    planned_against_achieved,
-    reach_from_route,
-)
-from stopclock.analytics.routing import Router, hops_of
-from stopclock.functions.times import MICROS, from_micros, to_micros
+from stopclock.analytics import journeys
+from stopclock.analytics.journeys import reach_from_route
 from stopclock.plans import network
-from stopclock.plans.inputs import inputs
-from stopclock.schemas import FACTS
-from stopclock.workspace import checkpoint
+from stopclock.schemas import FACTS, RIDER_JOURNEYS
 from tests import brute_force
-from tests.builders import MONDAY, frame, read_rows, run, timetable_text, write_dataset
+from tests.builders import (
+    EIGHT,
+    MONDAY,
+    frame,
+    journey,
+    read_rows,
+    run,
+    timetable_text,
+    write_dataset,
+)
 from tests.comparison import assert_rows
 
 
@@ -52,32 +53,32 @@ def test_centrality_equals_the_solved_linear_system(spark, data_dir):
     assert_rows(network.stop_centrality(spark, data_dir), expected, tolerance=2e-8)
 
 
-@pytest.mark.parametrize("keep_legs", [False, True])
-def test_many_travellers_with_walks_equal_one_search_each(spark, messy_dir, as_if_large, keep_legs):
-    start, origins = datetime(2024, 10, 11, 7, 20), ["hub", "S1", "S7", "unserved"]
-    walks = [("S1", "S2", 60), ("S2", "S3", 60), ("S9", "hub", 200), ("unserved", "S5", 30)]
-    walks += [(source, source, 0) for source, _, _ in walks]
-    visits = [row for row in read_rows(messy_dir, FACTS) if row["service_date"] == start.date()]
-    hops = brute_force.neighbours(visits)
-    expected = [
-        (origin, *reached)
-        for origin in origins
-        for reached in brute_force.reachable(hops, {origin: start}, walks).items()
+def test_journeys_in_many_blocks_equal_one_search_each(spark, tmp_path, as_if_large, monkeypatch):
+    # Two towns. In each, a third of all calls are at stop 0, and 1, 2 and 3 are 111 m apart in a row.
+    monkeypatch.setattr(journeys, "LABELS_PER_BLOCK", 1000)
+    dice, towns = Random(3), [[f"{town}{n}" for n in [0] * 5 + [*range(12)]] for town in "XY"]
+    latitudes = {f"{t}{n}": lat + n / 1000 for t, lat in zip("XY", (10, 20)) for n in (1, 2, 3)}
+    walks = [(f"{t}{a}", f"{t}{b}", 89) for t in "XY" for a, b in ("12", "21", "23", "32")]
+    plan = {}
+    for trip in range(60):
+        stops, start = dice.choices(dice.choice(towns), k=5), dice.randrange(60)
+        plan[f"T{trip}"] = list(zip(stops, sorted(start + dice.randrange(9) for _ in stops)))
+    facts = [visit for trip_id, calls in plan.items() for visit in run(trip_id, calls)]
+    wanted = [
+        (id, *dice.choices(dice.choice([*towns, sum(towns, ["far"])]), k=2), dice.randrange(60))
+        for id in range(200)
     ]
+    expected = []
+    for id, origin, destination, minutes in wanted:
+        start = EIGHT + timedelta(minutes=minutes)
+        reached = brute_force.reachable(brute_force.neighbours(facts), {origin: start}, walks)
+        seconds = (reached[destination] - start).total_seconds() if destination in reached else None
+        expected.append((id, seconds, seconds, 0))
 
-    footpaths = spark.createDataFrame(walks, "stop_id string, to_stop_id string, walk bigint")
-    router = Router(
-        checkpoint(hops_of(frame(spark, FACTS, visits))),
-        ["service_date"],
-        footpaths.withColumn("walk", F.col("walk") * MICROS),
-        keep_legs,
-    )
-    starts = spark.createDataFrame(
-        [(start.date(), origin, origin, start) for origin in origins],
-        "service_date date, origin string, stop_id string, start timestamp_ntz",
-    )
-    found = router.earliest_arrivals(starts.withColumn("arrival", to_micros("start")), ["origin"])
-    assert_rows(found.select("origin", "stop_id", from_micros(F.col("arrival"))), expected)
+    tables = timetable_text(plan, latitudes) | {"rider_journeys": [journey(*row) for row in wanted]}
+    data_dir = write_dataset(tmp_path, stop_delay_events=facts, **tables)
+    columns = "median_planned_seconds", "median_achieved_seconds", "missed_connection_days"
+    assert_rows(network.journey_reliability(spark, data_dir).select("journey_id", *columns), expected)
 
 
 def test_a_late_feeder_costs_the_connection_across_the_street(spark, tmp_path):
@@ -86,7 +87,8 @@ def test_a_late_feeder_costs_the_connection_across_the_street(spark, tmp_path):
     plan = {
         "in": [("A", 0), ("B", 10)],
         "out": [("C", 13), ("D", 20)],
-        "next": [("C", 43), ("D", 50)],
+        "next": [("C", 103), ("D", 110), ("E", 125), ("F", 130)],
+        "night": [("A", 770), ("E", 785), ("F", 790)],
     }
     days = [
         plan,
@@ -99,28 +101,32 @@ def test_a_late_feeder_costs_the_connection_across_the_street(spark, tmp_path):
         for trip_id, calls in trips.items()
         for visit in run(trip_id, calls, MONDAY + timedelta(days=offset))
     ]
+    wanted = [("A", "B", 0), ("A", "C", 0), ("A", "D", 0), ("A", "E", 0), ("E", "F", 780)]
+    wanted += [("B", "C", 0), ("F", "A", 0), (None, "A", 0)]
     tables = timetable_text(plan, latitudes)
-    data = inputs(spark, write_dataset(tmp_path, stop_delay_events=facts, **tables))
-    timetable = data.timetable()
-    assert_rows(main_terminals(timetable), [("C",)])
-
-    origins = timetable.stops().where("stop_id = 'A'")
+    tables["rider_journeys"] = [journey(id, *row) for id, row in enumerate(wanted)]
+    data_dir = write_dataset(tmp_path, stop_delay_events=facts, **tables)
     assert_rows(
-        planned_against_achieved(
-            data.facts(), timetable, origins, JourneySettings(start_hours=[8])
-        ),
+        network.journey_reliability(spark, data_dir).drop("journey_id", "start_seconds", "riders"),
         [
-            ("A", "B", 8, 3, 3, 0, 0, 600.0, 600.0, 708.0, 100.0),
-            ("A", "C", 8, 3, 3, 0, 0, 689.0, 689.0, 797.0, 100.0),
-            ("A", "D", 8, 3, 2, 3, 2, 1200.0, 2100.0, 2910.0, 100 / 3),
+            ("A", "B", 3, 3, 0, 0, 600.0, 600.0, 708.0, 100.0),
+            ("A", "C", 3, 3, 0, 0, 689.0, 689.0, 797.0, 100.0),
+            ("A", "D", 3, 2, 3, 2, 1200.0, 6600.0, None, 100 / 3),
+            ("A", "E", 3, 2, 3, 1, 7500.0, 7500.0, None, 200 / 3),
+            ("E", "F", 3, 2, 0, 0, 600.0, 600.0, None, 200 / 3),
+            ("B", "C", 3, 3, 0, 0, 89.0, 89.0, 89.0, 100.0),
+            ("F", "A", 0, 0, 0, 0, None, None, None, None),
+            (None, "A", 0, 0, 0, 0, None, None, None, None),
         ],
     )
 
 
 def test_journeys_of_the_sample_are_consistent(spark, small_dir):
-    journeys = network.journey_reliability(spark, small_dir).collect()
-    assert len({row[:3] for row in journeys}) == len(journeys) > 0
-    for row in journeys:
+    found = network.journey_reliability(spark, small_dir).collect()
+    wanted = [tuple(row.values()) for row in read_rows(small_dir, RIDER_JOURNEYS)]
+    assert_rows([row[:5] for row in found], wanted)
+    assert any(row.days for row in found)
+    for row in (row for row in found if row.days):
         assert row.missed_connection_days <= row.change_days <= row.days
-        assert 0 < row.median_planned_seconds
+        assert 0 <= row.median_planned_seconds
         assert row.on_time_percentage <= 100 * row.completed_days / row.days <= 100

@@ -3,6 +3,7 @@
 import hashlib
 from contextlib import suppress
 from itertools import pairwise
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -32,6 +33,8 @@ STOP_FILES = {
     "line break": (HEADER + 'A,"Two\r\n\nlines",1,2\n', [("A", "Two\r\n\nlines", "1", "2")]),
     "long field": (HEADER + f'A,"{"x" * 200_000}",1,2\n', [("A", "x" * 200_000, "1", "2")]),
     "header again": ("\n" + HEADER * 2, [tuple(STOPS.columns)]),
+    "after a quote": (HEADER + 'A,"Main" St,1"2,3\n', [("A", "Main St", '1"2', "3")]),
+    "lone return": (HEADER + 'A,B\rC,"\r",2\r\n', [("A", "B\rC", "\r", "2")]),
     "header alone": (HEADER, []),
     "no header": ("", None),
     "missing column": ("stop_id,stop_name,STOP_LAT,stop_lon\nA,B,1,2\n", None),
@@ -70,20 +73,32 @@ def sample_loads(sample_dir):
 
 
 @pytest.mark.parametrize("part_bytes", [7, schedule_files.PART_BYTES])
-def test_zipped_files_are_read_by_header_or_refused_whole(spark, caplog, monkeypatch, part_bytes):
+def test_zipped_files_are_read_by_header_or_refused_whole(spark, monkeypatch, part_bytes):
     monkeypatch.setattr(schedule_files, "PART_BYTES", part_bytes)
     cases = list(enumerate(STOP_FILES.values()))
     downloads = (download(id, zipped({"stops.txt": encoded(text)})) for id, (text, _) in cases)
     records, refused = scan_text(archives_of(spark, *downloads), STOPS)
     assert_rows(records, [(id, *row) for id, (_, rows) in cases for row in rows or []])
     assert_rows(refused.select("archive_id"), [(id,) for id, (_, rows) in cases if rows is None])
-    assert "the header lacks stop_lat" in caplog.text
+    assert ("the header lacks stop_lat",) in rows_of(refused.select("detail"))
+
+
+def test_every_refused_file_is_reported(spark, tmp_path, caplog):
+    # Made-up faults: stop files without their columns, and zips damaged in either member.
+    whole = zipped({"stops.txt": HEADER + "A,Quay,1,2\n", "notes.txt": "remark"})
+    payloads = [zipped({"stops.txt": "broken"})] * 25
+    payloads += [whole.replace(b"Quay", b"QUAY"), whole.replace(b"remark", b"REMARK")]
+    archives = archives_of(spark, *(download(id, payload) for id, payload in enumerate(payloads)))
+    report = str(tmp_path / "refused")
+    records, _ = scan_text(archives, STOPS, report)
+    assert_rows(spark.read.parquet(report).select("archive_id"), [(id,) for id in range(27)])
+    assert records.isEmpty() and f"27 archives, all listed in {report}" in caplog.text
 
 
 def test_cutting_files_into_parts_changes_no_record_and_no_verdict(spark, monkeypatch):
     # Random records, some of them corrupt, made up for the test.
     dice = Random(10)
-    fields = ["", "é", 'a"b', '""', '"\n"', '"a,""\r\n"""'] * 20 + ['"', '"a"b', ","]
+    fields = ["", "é", 'a"b', '""', '"\n"', '"a,""\r\n"""'] * 20 + ['"', '"a"b', "a\rb", ","]
     files = [
         HEADER
         + "".join(
@@ -180,6 +195,20 @@ def test_downloads_apply_by_time_and_the_last_member_of_a_name_counts(spark, war
     assert_rows(Timetable.stored(warehouse, "north").stops(), [("new", None, None, None)])
 
 
+def test_an_older_download_replaces_a_newer_only_in_a_roll_back(spark, warehouse):
+    def route_name() -> str:
+        return Timetable.stored(warehouse, "north").routes().first().route_long_name
+
+    older = edition(2, day=1, routes=TIMETABLE["routes.txt"].replace("Harbour", "Old"))
+    refresh(warehouse, edition(1, day=9), *(edition(id, f"other {id}") for id in range(3, 23)))
+    files = set(Path(warehouse.schedule(ROUTES).path).rglob("*.parquet"))
+    refresh(warehouse, older)
+    assert route_name() == "Harbour"
+    refresh_schedule(warehouse, Downloads.from_archives(archives_of(spark, older)), roll_back=True)
+    assert route_name() == "Old"
+    assert sorted(file.exists() for file in files) == [False] + [True] * 20
+
+
 def test_text_rows_replace_the_table_only_if_all_are_sound(spark, warehouse, caplog):
     def load(*routes):
         rows = ({"route_id": route_id, "route_type": kind} for route_id, kind in routes)

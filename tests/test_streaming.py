@@ -2,21 +2,25 @@
 
 import os
 import signal
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 from threading import Timer
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from stopclock.schemas import FEEDS, SNAPSHOTS
-from stopclock.sources.tables import Table
+from stopclock.ingest.upsert import import_facts
+from stopclock.plans.inputs import inputs
+from stopclock.schemas import FACTS, FEEDS, SNAPSHOTS
+from stopclock.sources.layers import LayeredTable
 from stopclock.streaming.alerts import DelayAlerts
-from stopclock.streaming.facts import VISIT_UPDATES, LatestState, LiveHourlySummary, LiveIngest
-from stopclock.streaming.job import BatchLog, StreamJob, run_until_signalled, stream_table
-from stopclock.streaming.monitors import FeedHealth
+from stopclock.streaming.facts import LatestState, LiveHourlySummary, LiveIngest
+from stopclock.streaming.job import StreamJob, run_until_signalled, stream_table
+from stopclock.streaming.monitors import FeedHealth, UnscheduledTrips
 from stopclock.streaming.sessions import VehicleSessions
 from tests import wire
-from tests.builders import EIGHT, EIGHT_EPOCH, entity, feed, frame, stop_update
+from tests.builders import EIGHT, EIGHT_EPOCH, entity, fact, feed, frame, stop_update, write_dataset
 from tests.comparison import assert_rows
 
 
@@ -39,27 +43,33 @@ def at(minute: int):
     return EIGHT + timedelta(minutes=minute)
 
 
-def fail_after(monkeypatch, owner: type, method: str) -> None:
-    """Let a method do its work and then raise, as if the process had died just then."""
-    original = getattr(owner, method)
+@contextmanager
+def dying_after(step: str, table_name: str) -> Iterator[None]:
+    """Expect a stream to fail as if its process had died right after one step on a table."""
+    original = getattr(LayeredTable, step)
 
-    def failing(*args, **options):
-        original(*args, **options)
-        raise OSError("storage went away")
+    def failing(table, *args, **options):
+        result = original(table, *args, **options)
+        if table.spec.name == table_name:
+            raise OSError("storage went away")
+        return result
 
-    monkeypatch.setattr(owner, method, failing)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(LayeredTable, step, failing)
+        with pytest.raises(StreamingQueryException, match="went away"):
+            yield
 
 
-@pytest.mark.parametrize("last_write", ["overwrite_partitions", "append"])
-def test_ingest_resumes_after_a_failed_batch_without_loss_or_doubles(
-    warehouse, monkeypatch, last_write
-):
+@pytest.mark.parametrize(
+    "last_step",
+    [("_write", "stop_delay_events"), ("commit", "stop_delay_events"), ("commit", "poll_log")],
+)
+def test_ingest_resumes_after_a_failed_batch_without_loss_or_doubles(warehouse, last_step):
     job = LiveIngest(warehouse)
     deliver(job, wire.snapshot(poll(1, 10, delay=100)))
     late = wire.snapshot(poll(2, 5, delay=50))
     failed_fetch = wire.snapshot(poll(3, 11), payload=None)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="went away"):
-        fail_after(patch, Table, last_write)
+    with dying_after(*last_step):
         deliver(job, late, late, failed_fetch, wire.snapshot(poll(4, 12, stop_id="B")))
 
     assert_rows(deliver(job).select("stop_id", "arrival_delay"), [("A", 100), ("B", 0)])
@@ -67,30 +77,24 @@ def test_ingest_resumes_after_a_failed_batch_without_loss_or_doubles(
     assert_rows(logged, [(1, 1, 1), (2, 2, 1), (3, 3, None), (4, 4, 1)])
 
 
-def test_deferred_merges_keep_the_result_current_and_survive_a_new_setting(warehouse):
-    def delays(facts):
-        return facts.select("stop_id", "arrival_delay")
-
-    job = LiveIngest(warehouse, merge_every=2)
-    assert_rows(delays(deliver(job, wire.snapshot(poll(1, 10, delay=100)))), [("A", 100)])
-    assert warehouse.facts.read().isEmpty()
-    deliver(job, wire.snapshot(poll(2, 5, delay=50)), wire.snapshot(poll(3, 5, stop_id="B")))
-    latest = deliver(job, wire.snapshot(poll(4, 6, delay=7, stop_id="B")))
-    assert_rows(delays(latest), [("A", 100), ("B", 7)])
-    assert_rows(delays(warehouse.facts.read()), [("A", 100), ("B", 0)])
-
-    deliver(LiveIngest(warehouse, merge_every=3), wire.snapshot(poll(5, 7, stop_id="C")))
-    assert_rows(delays(warehouse.facts.read()), [("A", 100), ("B", 7)])
+def test_neither_a_restart_nor_a_redelivery_undoes_a_correction(spark, warehouse):
+    wrong = wire.snapshot(poll(1, 0, delay=9999))
+    with dying_after("commit", "stop_delay_events"):
+        deliver(LiveIngest(warehouse), wrong)
+    import_facts(warehouse.facts, frame(spark, FACTS, [fact(arrival_delay=5)]))
+    for landed in [], [], [wrong]:
+        assert_rows(deliver(LiveIngest(warehouse), *landed).select("arrival_delay"), [(5,)])
+    assert warehouse.poll_log.read().count() == 1
 
 
 def test_a_signal_stops_a_live_stream_after_its_batch(spark, warehouse, monkeypatch):
-    write = BatchLog.write
+    write = LayeredTable.commit
 
     def interrupted_write(*args):
         os.kill(os.getpid(), signal.SIGINT)
         write(*args)
 
-    monkeypatch.setattr(BatchLog, "write", interrupted_write)
+    monkeypatch.setattr(LayeredTable, "commit", interrupted_write)
     job, landing = LatestState(warehouse), warehouse.table(FEEDS)
     query = job.start(stream_table(spark, landing.path, FEEDS), interval_seconds=1)
     Timer(1, landing.append, [frame(spark, FEEDS, [poll(1, 0)])]).start()
@@ -100,28 +104,30 @@ def test_a_signal_stops_a_live_stream_after_its_batch(spark, warehouse, monkeypa
 
 def test_latest_state_emits_only_the_visits_of_each_batch(warehouse):
     job = LatestState(warehouse)
-    deliver(job, poll(1, 10, delay=100), poll(2, 10, stop_id="B"), poll(3, 10, stop_id="C"))
+    first = deliver(job, poll(1, 10, delay=100), poll(2, 10, stop_id="B"), poll(3, 10, stop_id="C"))
     state = deliver(job, poll(4, 5, delay=50), poll(5, 11, delay=None, stop_id="B"))
     assert_rows(state.select("stop_id", "arrival_delay"), [("A", 100), ("B", None), ("C", 0)])
-    emitted = BatchLog(warehouse, VISIT_UPDATES).entries().where("batch_id = 1")
+    emitted = warehouse.spark.read.parquet(*set(state.inputFiles()) - set(first.inputFiles()))
     assert_rows(emitted.select("stop_id"), [("A",), ("B",)])
+    assert_rows(deliver(job, poll(2, 10, stop_id="B")), state)
 
 
 def test_a_revision_moves_a_visit_between_summary_rows(warehouse):
     job = LiveHourlySummary(warehouse)
     columns = ("route_id", "hour_of_day", "total_observations")
     assert_rows(deliver(job, poll(1, 0)).select(*columns), [("R1", 8, 1)])
-    assert_rows(deliver(job, poll(2, 70, route_id="R2")).select(*columns), [("R2", 9, 1)])
+    with dying_after("commit", "live_hourly_summary"):
+        deliver(job, poll(2, 70, route_id="R2"))
+    assert_rows(deliver(job, poll(1, 0)).select(*columns), [("R2", 9, 1)])
     assert_rows(deliver(job, poll(3, 80, delay=None)), [])
 
 
-def test_a_late_reading_splits_an_alert(warehouse, monkeypatch):
+def test_a_late_reading_splits_an_alert(warehouse):
     job = DelayAlerts(warehouse)
     columns = ("raised_snapshot_id", "cleared_at", "readings", "peak_delay")
     first = deliver(job, poll(1, 0, delay=301), poll(2, 1, delay=None), poll(3, 4, delay=500))
     assert_rows(first.select(*columns), [(1, None, 2, 500)])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="went away"):
-        fail_after(patch, Table, "append")
+    with dying_after("commit", "delay_readings"):
         deliver(job, poll(4, 2, delay=300), poll(3, 4, delay=500))
     assert_rows(deliver(job).select(*columns), [(1, at(2), 1, 301), (3, None, 1, 500)])
 
@@ -130,13 +136,21 @@ def test_a_late_poll_joins_two_sessions(warehouse):
     job = VehicleSessions(warehouse)
     apart = deliver(job, poll(1, 0), poll(2, 60, delay=301))
     assert_rows(apart, [("V", at(0), at(0), 1, 1, 0), ("V", at(60), at(60), 1, 1, 1)])
-    assert_rows(deliver(job, poll(3, 30), poll(1, 0)), [("V", at(0), at(60), 3, 3, 1)])
+    with dying_after("commit", "vehicle_sightings"):
+        deliver(job, poll(3, 30), poll(1, 0))
+    assert_rows(deliver(job, poll(3, 30)), [("V", at(0), at(60), 3, 3, 1)])
+
+
+def test_a_redelivered_poll_adds_no_finding(spark, warehouse, tmp_path):
+    job = UnscheduledTrips(warehouse, timetable=inputs(spark, write_dataset(tmp_path)).timetable())
+    deliver(job, poll(1, 0), poll(1, 0))
+    found = deliver(job, poll(1, 0), poll(2, 5)).drop("service_date")
+    assert_rows(found, [("T1", "unknown_trip", 2, at(0), at(5))])
 
 
-def test_window_counts_survive_a_repeated_batch(warehouse, monkeypatch):
+def test_window_counts_survive_a_repeated_batch(warehouse):
     job = FeedHealth(warehouse)
     deliver(job, poll(1, 0))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="went away"):
-        fail_after(patch, BatchLog, "write")
+    with dying_after("commit", "feed_health_windows"):
         deliver(job, poll(1, 0), feed(2, decode_error="cut off"), feed(3))
     assert_rows(deliver(job), [(at(minute), 3, 1, 0, 1, 1) for minute in (-10, -5, 0)])
