@@ -75,17 +75,18 @@ def planned_against_achieved(
     On every observed date its quickest way is found twice: over the timetable, and over the buses
     as the feed saw them. Both include the first wait and short walks, and may take all of the
     service day. ``days`` counts the dates on which the timetable offered a way; it is 0 for a
-    journey that lacks an end or a start. Of those, ``completed_days`` could be made, ``change_days``
-    planned a change of bus, and on ``missed_connection_days`` such a change failed or one of its
-    buses was never seen. A day that couldn't be completed ranks last among the achieved times, and
-    a percentile that falls on one is null.
+    journey that lacks an end or a start. Of those, ``completed_days`` could be made,
+    ``change_days`` planned a change of bus, and on ``missed_connection_days`` such a change failed
+    or one of its buses was never seen. A day that couldn't be completed ranks last among the
+    achieved times, and a percentile that falls on one is null.
 
     Stops in one cell of a grid of ``same_place_m`` are no walk apart.
     """
     spark, observed = facts.sparkSession, _with_both_times(facts)
+    positions = as_places(timetable.placed_stops())
     stops, services = run_together(
         spark,
-        lambda: checkpoint(merge_crowded(as_places(timetable.placed_stops()), settings.same_place_m)),
+        lambda: checkpoint(merge_crowded(positions, settings.same_place_m)),
         lambda: checkpoint(_services_on_observed_dates(facts, timetable)),
     )
     places = sized(stops.select("id", "merged_id").toDF("stop_id", "place")).rows
@@ -200,7 +201,8 @@ def _with_place(rows: DataFrame, places: DataFrame) -> DataFrame:
 def _between_places(journeys: DataFrame, places: DataFrame) -> DataFrame:
     """Complete journeys as moves: they arrive at their origin, ``target``, bound for ``place``."""
     origin, destination = F.col("origin_stop_id"), F.col("destination_stop_id")
-    complete = journeys.where(has_text(origin) & has_text(destination)).dropna(subset="start_seconds")
+    has_start = F.col("start_seconds").isNotNull()
+    complete = journeys.where(has_text(origin) & has_text(destination) & has_start)
     begun = _with_place(complete.withColumn("stop_id", origin), places)
     bound = begun.withColumnRenamed("place", "target").withColumn("stop_id", destination)
     moves = _with_place(bound, places).withColumn("line", F.lit(None).cast("string"))

@@ -15,7 +15,7 @@ from stopclock.analytics.runs import in_run_order
 from stopclock.functions.times import to_micros
 from stopclock.operators.sizing import lookup_table, sized
 from stopclock.schemas import RUN_ORDER
-from stopclock.workspace import stage
+from stopclock.workspace import checkpoint, scratch_space, stage
 
 MAX_SEPARATE_FINDINGS = 8
 PLACE = ["service_date", "stop_id"]
@@ -57,6 +57,11 @@ def hops_of(visits: DataFrame, place: str = "stop_id") -> DataFrame:
 
 def earliest_arrivals(hops: DataFrame, starts: DataFrame) -> DataFrame:
     """On each date, the earliest ``arrival`` at each ``stop_id`` from any of the ``starts``."""
+    with scratch_space(hops.sparkSession):
+        return checkpoint(_search(hops, starts))
+
+
+def _search(hops: DataFrame, starts: DataFrame) -> DataFrame:
     improved = stage(_least(starts, PLACE, "arrival"), "arrivals")
     findings = [improved]
     while (waiting := sized(improved)).count:

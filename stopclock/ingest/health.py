@@ -69,8 +69,9 @@ def unlogged_polls(
     """The collector's polls that the log doesn't hold. Only the weeks around them are read."""
     day = wall_time("observed_ts").cast("date")
     # A poll may have been logged in any time zone.
-    weeks = F.explode(F.array(*(week_start(F.date_add(day, shift)) for shift in (-1, 1))))
-    logged = log.read_partitions(partitions_of(polls.select(weeks.alias("poll_week")), log.spec), at)
+    week = F.explode(F.array(*(week_start(F.date_add(day, shift)) for shift in (-1, 1))))
+    weeks = partitions_of(polls.select(week.alias("poll_week")), log.spec)
+    logged = log.read_partitions(weeks, at)
     own = logged.where(F.col("collector") == settings.collector).select("snapshot_id")
     return polls.join(own, "snapshot_id", "left_anti")
 

@@ -5,13 +5,14 @@ checkpoints, so hub nodes and lost executors are both harmless.
 """
 
 import math
+from collections.abc import Iterator
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.operators.sizing import lookup_table
-from stopclock.workspace import checkpoint, stage
+from stopclock.workspace import checkpoint, scratch_space, stage
 
 PATH_STEPS_PER_CHECKPOINT = 6
 RANK_STEPS_PER_CHECKPOINT = 12
@@ -24,21 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     its neighbourhood under a fresh hash order. The graph shrinks by a constant factor each time,
     so even a long chain takes only logarithmically many steps.
     """
-    merges = []
-    edges = checkpoint(edges.select("source", "target").where("source != target"))
-    for step in count():
-        ends = F.explode(F.array("source", "target"))
-        neighbourhoods = edges.withColumn("node", ends).select("node", ends.alias("near"))
-        first = F.min_by("near", F.xxhash64(F.lit(step), "near")).alias("component")
-        merge = checkpoint(neighbourhoods.groupBy("node").agg(first))
-        merges.append(merge)
-        for end in ("source", "target"):
-            moved = edges.join(merge.toDF(end, "merged"), end)
-            edges = moved.drop(end).withColumnRenamed("merged", end)
-        edges = stage(edges.where("source != target").distinct(), "edges")
-        if edges.isEmpty():
-            break
-
+    with scratch_space(edges.sparkSession):
+        merges = list(_contractions(edges))
     components = merges.pop()
     for merge in reversed(merges):
         later = components.toDF("component", "final")
@@ -100,6 +88,23 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     return ranks.select("node", (rank / F.lit(total)).alias("score"))
 
 
+def _contractions(edges: DataFrame) -> Iterator[DataFrame]:
+    """For each step until no edge is left, the ``component`` that each ``node`` merges into."""
+    edges = checkpoint(edges.select("source", "target").where("source != target"))
+    for step in count():
+        ends = F.explode(F.array("source", "target"))
+        neighbourhoods = edges.withColumn("node", ends).select("node", ends.alias("near"))
+        first = F.min_by("near", F.xxhash64(F.lit(step), "near")).alias("component")
+        merge = checkpoint(neighbourhoods.groupBy("node").agg(first))
+        yield merge
+        for end in ("source", "target"):
+            moved = edges.join(merge.toDF(end, "merged"), end)
+            edges = moved.drop(end).withColumnRenamed("merged", end)
+        edges = stage(edges.where("source != target").distinct(), "edges")
+        if edges.isEmpty():
+            return
+
+
 def _with_stays(edges: DataFrame, value: str, more_nodes: DataFrame | None = None) -> DataFrame:
     """Edges from ``node``, plus a move of value 0 from every node to itself.
 

@@ -36,7 +36,7 @@ def schedule_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
 def schedule_csv_scan(
     spark: SparkSession, data_dir: str, *, report: str | None = None
 ) -> DataFrame:
-    """The stop file of every downloaded zip, as text. All refused files are listed in ``report``."""
+    """The stop file of every downloaded zip, as text. Refused files are listed in ``report``."""
     records, _ = scan_text(inputs(spark, data_dir).schedule_archives(), schemas.STOPS, report)
     return records
 

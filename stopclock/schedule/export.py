@@ -38,9 +38,8 @@ def export_operated_timetable(facts: DataFrame, folder: str) -> dict[str, int]:
         to_seconds(time) - midnight_seconds("service_date")
         for time in ("predicted_arrival", "predicted_departure")
     )
-    times = F.coalesce(arrives, leaves).alias("arrives"), F.coalesce(leaves, arrives).alias("leaves")
-    timed = facts.select(*RUN_KEY, *RUN_ORDER, "route_id", "direction_id", *times)
-    judged = timed.withColumn("reason", _rejection())
+    times = {"arrives": F.coalesce(arrives, leaves), "leaves": F.coalesce(leaves, arrives)}
+    judged = facts.withColumns(times).withColumn("reason", _rejection())
     calls = stage(_in_trips(judged.where("reason IS NULL")), "calls")
 
     stop_times = calls.where("reason IS NULL")

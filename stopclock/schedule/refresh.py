@@ -98,5 +98,6 @@ def _last_loaded(downloads: Downloads) -> DataFrame:
 
 def _not_superseded(sources: DataFrame, stored: DataFrame) -> DataFrame:
     agency_table, download = ["agency_id", "table_name"], F.struct(*DOWNLOAD_ORDER)
-    both = sources.join(stored.select(*agency_table, download.alias("stored")), agency_table, "left")
+    stored = stored.select(*agency_table, download.alias("stored"))
+    both = sources.join(stored, agency_table, "left")
     return both.where(F.col("stored").isNull() | (download >= F.col("stored"))).drop("stored")

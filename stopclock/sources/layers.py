@@ -76,7 +76,7 @@ class LayeredTable:
         for part in ("commits", "layers"):
             Location(spark, f"{self.path}/{part}").make_folder()
         if any("=" in name for name in Location(spark, self.path).names()):
-            raise ValueError(f"{self.path} holds plain partitions; import them into a new warehouse")
+            raise ValueError(f"{self.path} has plain partitions; import them into a new warehouse")
 
     def latest(self) -> Commit:
         """The last commit, found by doubling steps rather than by listing all markers."""

@@ -6,8 +6,8 @@ field, and a carriage return that no line feed follows is part of its field.
 
 Both readers give rows of ``RECORD_SCHEMA``. A record has ``fields``, in the order of the file's
 ``TableSpec``. Every file also has a row whose ``verdict`` says if it was found, and one more with
-``MALFORMED`` for each fault in it, or ``UNREADABLE`` if its zip turns out to be damaged; the records
-of such a file don't count.
+``MALFORMED`` for each fault in it, or ``UNREADABLE`` if its zip turns out to be damaged; the
+records of such a file don't count.
 """
 
 import codecs

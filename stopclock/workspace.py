@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -15,6 +16,8 @@ from stopclock.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may do without the setting."""
@@ -30,7 +33,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    parent = _scratch_folder.get() or shared_folder(spark).rstrip("/")
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, all that this thread staged or put in a new folder within it."""
+    path = new_folder(spark, "scratch")
+    folder, token = OwnFolder(spark, path), _scratch_folder.set(path)
+    try:
+        yield
+    finally:
+        _scratch_folder.reset(token)
+        folder.remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -50,17 +66,6 @@ def stage(rows: DataFrame, label: str, partition_by: str | None = None) -> DataF
     return _through_parquet(rows, new_folder(rows.sparkSession, label), partition_by)
 
 
-@contextmanager
-def staged(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """``stage`` for the length of a block, for jobs that run again and again."""
-    path = new_folder(rows.sparkSession, label)
-    folder = OwnFolder(rows.sparkSession, path)
-    try:
-        yield _through_parquet(rows, f"{path}/rows")
-    finally:
-        folder.remove()
-
-
 def store_report(rows: DataFrame, label: str, folder: str | None = None) -> tuple[DataFrame, str]:
     """Write a job's side result to a new folder, by default in the shared one, and say where."""
     folder = folder or new_folder(rows.sparkSession, label)

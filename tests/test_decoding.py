@@ -132,5 +132,6 @@ def test_files_without_an_id_have_local_times_and_misnamed_ones_fail(spark, tmp_
         (tmp_path / "20241007" / name).write_bytes(gzip.compress(WHOLE))
     found = read_snapshot_files(spark, str(tmp_path), "Europe/London").toArrow().to_pylist()
     named, misnamed = sorted(found, key=lambda row: row["payload"] is None)
-    assert (named["snapshot_id"], named["observed_ts"]) == (20241007090000, EIGHT.replace(tzinfo=UTC))
+    assert named["snapshot_id"] == 20241007090000
+    assert named["observed_ts"] == EIGHT.replace(tzinfo=UTC)
     assert misnamed["payload"] is None and misnamed["observed_ts"] is not None

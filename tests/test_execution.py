@@ -21,7 +21,7 @@ from stopclock.plans.inputs import inputs
 from stopclock.schemas import FACTS
 from stopclock.sources import feed_codec, schedule_files, schedule_zips, snapshot_files
 from stopclock.sources.files import OwnFolder
-from stopclock.workspace import SHARED_FOLDER_SETTING, shared_folder, staged
+from stopclock.workspace import SHARED_FOLDER_SETTING, scratch_space, shared_folder, stage
 from tests.builders import MONDAY, fact, frame
 
 
@@ -98,7 +98,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_staged_rows_lie_in_the_shared_folder_until_their_block_ends(spark):
-    with staged(spark.range(3), "test") as rows:
+    with scratch_space(spark):
+        rows = stage(spark.range(3), "test")
         files = [Path(uri.removeprefix("file://")) for uri in rows.inputFiles()]
         assert all(file.exists() for file in files) and rows.count() == 3
     assert all(file.is_relative_to(shared_folder(spark).removeprefix("file:")) for file in files)

@@ -8,7 +8,7 @@ from tests import brute_force
 from tests.builders import fact, frame, run
 from tests.comparison import assert_rows
 
-ODD_IDS = [" spaced ", 'Quay, "Öst" \\', "two\r\nlines\n", "#\x00", '""', "﻿null"]
+ODD_IDS = [" spaced ", 'Quay, "Öst" \\', "two\r\nlines\n", "#\x00", '""', "\ufeffnull"]
 
 
 def test_odd_ids_survive_and_the_files_pass_a_load(spark, tmp_path):

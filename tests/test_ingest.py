@@ -127,14 +127,14 @@ def test_history_that_breaks_a_constraint_is_not_stored(spark, warehouse):
 
 
 def test_predictions_that_lack_a_required_value_are_not_stored(spark, warehouse):
-    unrouted = predictions(spark, feed(1, entity(stop_update()))).withColumn("route_id", F.lit(None))
+    sound = predictions(spark, feed(1, entity(stop_update())))
     with pytest.raises(ConstraintViolation):
-        upsert_predictions(warehouse.facts, unrouted)
+        upsert_predictions(warehouse.facts, sound.withColumn("route_id", F.lit(None)))
     assert warehouse.facts.read().isEmpty()
 
 
 def test_new_polls_are_looked_up_only_in_their_own_weeks(spark, warehouse):
-    history = [{"poll_id": month, "polled_at": EIGHT.replace(month=month)} for month in range(1, 11)]
+    history = [{"poll_id": n, "polled_at": EIGHT.replace(month=n)} for n in range(1, 11)]
     import_poll_log(warehouse.poll_log, frame(spark, POLL_LOG, history))
     unlogged = unlogged_polls(warehouse.poll_log, frame(spark, FEEDS, [feed(1)]), IngestSettings())
     assert [Path(file).parent.name for file in unlogged.inputFiles()] == [f"poll_week={MONDAY}"]

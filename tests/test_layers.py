@@ -45,7 +45,8 @@ def test_mixed_batches_read_like_one_upsert_after_another_across_merges(warehous
         keep_newer = dice.random() < 0.6
         keys = {(dice.choice([MONDAY, TUESDAY]), dice.randrange(8)) for _ in range(12)}
         rows = {key: (dice.randrange(10), str(batch)) for key in sorted(keys)}
-        table.commit(notes(warehouse.spark, *((*key, *row) for key, row in rows.items())), keep_newer)
+        written = notes(warehouse.spark, *((*key, *row) for key, row in rows.items()))
+        table.commit(written, keep_newer)
         for key, row in rows.items():
             if not keep_newer or row[0] >= expected.get(key, row)[0]:
                 expected[key] = row
@@ -72,13 +73,13 @@ def test_merging_rewrites_each_row_only_a_few_times_in_a_day_of_polls():
 
 
 def test_one_poll_writes_as_little_into_a_large_day_as_into_a_small_one(spark, tmp_path):
-    written = []
+    written, poll = [], frame(spark, FEEDS, [feed(1, entity(stop_update()))])
     for visits in 1000, 20_000:
         facts = Warehouse(spark, str(tmp_path / str(visits))).facts
         sequences = F.explode(F.sequence(F.lit(1), F.lit(visits)))
         copy_facts(facts, frame(spark, FACTS, [fact()]).withColumn("stop_sequence", sequences))
         before = bytes_in(facts.path)
-        upsert_predictions(facts, flatten(frame(spark, FEEDS, [feed(1, entity(stop_update()))])), True)
+        upsert_predictions(facts, flatten(poll), keep_newer=True)
         written.append(bytes_in(facts.path) - before)
         assert_rows(facts.read().selectExpr("count(*)", "count(arrival_delay)"), [(visits, 1)])
     assert written[0] == written[1]

@@ -8,7 +8,6 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from stopclock.plans import learned
 from stopclock.plans.inputs import inputs
@@ -297,11 +296,13 @@ def test_retiming_raises_punctuality_on_later_dates_with_no_more_vehicles(spark,
     planned = [row for row in read_rows(sample_dir, TRIP_BLOCKS) if row["trip_id"] in old]
     for block in grouped(planned, lambda row: row["block_id"]).values():
         trips = {row["trip_id"] for row in block}
-        assert vehicles_needed([new[id] for id in trips]) <= vehicles_needed([old[id] for id in trips])
+        before, after = (vehicles_needed([spans[id] for id in trips]) for spans in (old, new))
+        assert after <= before
 
     gained = scored.proposed_on_time_count.sum() - scored.on_time_count.sum()
     assert gained > 0.05 * scored.observations.sum()
     assert not (scored.shift_seconds > scored.spare_seconds).any()
-    for _, trip in scored[scored.status != "disordered"].sort_values("stop_sequence").groupby("trip_id"):
+    sound = scored[scored.status != "disordered"]
+    for _, trip in sound.sort_values("stop_sequence").groupby("trip_id"):
         clocks = trip[["proposed_arrival_time", "proposed_departure_time"]].dropna().to_numpy()
         assert all(earlier <= later for earlier, later in pairwise(clocks.ravel()))

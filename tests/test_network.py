@@ -54,7 +54,7 @@ def test_centrality_equals_the_solved_linear_system(spark, data_dir):
 
 
 def test_journeys_in_many_blocks_equal_one_search_each(spark, tmp_path, as_if_large, monkeypatch):
-    # Two towns. In each, a third of all calls are at stop 0, and 1, 2 and 3 are 111 m apart in a row.
+    # Two towns, each with a third of its calls at stop 0, and stops 1 to 3 in steps of 111 m.
     monkeypatch.setattr(journeys, "LABELS_PER_BLOCK", 1000)
     dice, towns = Random(3), [[f"{town}{n}" for n in [0] * 5 + [*range(12)]] for town in "XY"]
     latitudes = {f"{t}{n}": lat + n / 1000 for t, lat in zip("XY", (10, 20)) for n in (1, 2, 3)}
@@ -78,7 +78,8 @@ def test_journeys_in_many_blocks_equal_one_search_each(spark, tmp_path, as_if_la
     tables = timetable_text(plan, latitudes) | {"rider_journeys": [journey(*row) for row in wanted]}
     data_dir = write_dataset(tmp_path, stop_delay_events=facts, **tables)
     columns = "median_planned_seconds", "median_achieved_seconds", "missed_connection_days"
-    assert_rows(network.journey_reliability(spark, data_dir).select("journey_id", *columns), expected)
+    found = network.journey_reliability(spark, data_dir)
+    assert_rows(found.select("journey_id", *columns), expected)
 
 
 def test_a_late_feeder_costs_the_connection_across_the_street(spark, tmp_path):
