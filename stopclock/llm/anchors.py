@@ -117,7 +117,7 @@ def covered_spans(stretches: DataFrame, begins: Column, ends: Column) -> DataFra
     placed = parts.select("doc_id", "begin", "end", F.explode("starts").alias("start"))
     begin, end = (F.collect_list(F.col("start") + F.col(edge)) for edge in ("begin", "end"))
     by_document = placed.repartition("doc_id").groupBy("doc_id")
-    return stage(by_document.agg(begin.alias("begins"), end.alias("ends")), "spans")
+    return by_document.agg(begin.alias("begins"), end.alias("ends"))
 
 
 def merged_spans(batch: pa.RecordBatch, bounds: np.ndarray) -> tuple[np.ndarray, pa.ListArray]:

@@ -28,6 +28,7 @@ from stopclock.llm.frames import (
     map_slices,
     slices,
     stage,
+    staged_result,
 )
 from stopclock.llm.rolling import rolling_hashes
 from stopclock.llm.texts import Texts
@@ -82,11 +83,13 @@ def chunk_bounds(texts: Texts, chunk_bytes: int) -> np.ndarray:
     return np.union1d(texts.bounds, cuts[texts.data[cuts] & 0xC0 != 0x80])
 
 
+@staged_result
 def _ready_chunks(docs: DataFrame, shared: SharedCodec, chunk_bytes: int) -> DataFrame:
     """For documents with shared chunks: the ``start`` and packed ``ids`` of each, as ``ready``."""
     listed = "doc_id long, start int, end int, digest binary"
     chunks = stage(map_batches(docs, partial(_list_chunks, chunk_bytes), listed), "chunks")
-    holders = chunks.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    first, last = F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+    holders = chunks.groupBy("digest").agg(first, last)
     uses = stage(chunks.join(lookup(holders.where("first < last")), "digest"), "uses")
 
     place = F.struct("start", "end", "digest")
@@ -96,7 +99,7 @@ def _ready_chunks(docs: DataFrame, shared: SharedCodec, chunk_bytes: int) -> Dat
     encoded = map_batches(sources, partial(_encode_wanted, shared), "digest binary, ids binary")
     delivered = uses.join(stage(encoded, "encoded"), "digest").repartition("doc_id")
     ready = F.collect_list(F.struct("start", "ids")).alias("ready")
-    return stage(delivered.groupBy("doc_id").agg(ready), "ready")
+    return delivered.groupBy("doc_id").agg(ready)
 
 
 def _list_chunks(chunk_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -117,7 +120,8 @@ def _encode_wanted(shared: SharedCodec, batches: Iterator[pa.RecordBatch]) -> It
         texts = Texts.of(batch["text"])
         wanted, shift = _listed(batch["wanted"], texts)
         starts, ends = (wanted.field(edge).to_numpy() + shift for edge in ("start", "end"))
-        yield {"digest": wanted.field("digest"), "ids": _packed(shared.get(), texts.cut(starts, ends))}
+        ids = _packed(shared.get(), texts.cut(starts, ends))
+        yield {"digest": wanted.field("digest"), "ids": ids}
 
 
 def _listed(lists: pa.ListArray, texts: Texts) -> tuple[pa.StructArray, np.ndarray]:

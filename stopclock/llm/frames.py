@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import wraps
 from typing import Any
 
 import pyarrow as pa
@@ -14,12 +15,13 @@ from pyspark.sql.types import StructType
 from stopclock.llm.arrays import portions
 from stopclock.operators.sizing import sized
 from stopclock.session import overridden
-from stopclock.workspace import new_folder
+from stopclock.workspace import new_folder, scratch_space
 
 # A task works on this much text at a time, which bounds its arrays. A longer text comes alone.
 SLICE_BYTES = 1 << 20
 BLOCK_BYTES = 4 << 20
 ROW_BYTES = 64
+ROW_GROUP_BYTES = 16 << 20
 
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -63,11 +65,19 @@ def with_fields(rows: DataFrame, more: str) -> StructType:
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Write rows to the shared folder and read them back, releasing the shuffles behind them."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, label)
-    with overridden(spark, RELEASE_SHUFFLES):
-        rows.write.option("parquet.block.size", 16 << 20).parquet(folder, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _through_parquet(rows, new_folder(rows.sparkSession, label))
+
+
+def staged_result(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Stage what a function of some rows returns, and remove all that it staged on the way."""
+
+    @wraps(function)
+    def run(rows: DataFrame, *arguments: Any) -> DataFrame:
+        folder = new_folder(rows.sparkSession, function.__name__.strip("_"))
+        with scratch_space(rows.sparkSession):
+            return _through_parquet(function(rows, *arguments), folder)
+
+    return run
 
 
 def lookup(rows: DataFrame) -> DataFrame:
@@ -80,12 +90,11 @@ def attach(docs: DataFrame, notes: DataFrame) -> DataFrame:
 
     If the noted ids are few enough to broadcast, the other documents skip the shuffle.
     """
-    ids = notes.select("doc_id")
-    noted = sized(ids).rows
-    if noted is ids:
+    ids = sized(notes.select("doc_id"))
+    if not ids.is_broadcast:
         return docs.join(notes, "doc_id", "left")
-    joined = docs.join(noted, "doc_id", "left_semi").join(notes.hint("merge"), "doc_id")
-    return joined.unionByName(docs.join(noted, "doc_id", "left_anti"), allowMissingColumns=True)
+    joined = docs.join(ids.rows, "doc_id", "left_semi").join(notes.hint("merge"), "doc_id")
+    return joined.unionByName(docs.join(ids.rows, "doc_id", "left_anti"), allowMissingColumns=True)
 
 
 def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
@@ -157,6 +166,13 @@ def columns_of(batch: pa.RecordBatch) -> dict[str, pa.Array]:
     return dict(zip(batch.schema.names, batch.columns))
 
 
+def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
+    with overridden(spark, RELEASE_SHUFFLES):
+        rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def _output(schema: str | StructType) -> tuple[StructType, Callable[[Columns], pa.RecordBatch]]:
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
     fields = to_arrow_schema(schema)

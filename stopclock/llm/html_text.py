@@ -51,6 +51,8 @@ SIBLING_SHARE = 0.2
 SHORT_CHARS, PROSE_CHARS = 25, 80
 PROSE_LINK_SHARE, MENU_LINK_SHARE = 0.25, 0.8
 
+Containers = dict[Element, Element]
+
 
 class Paragraph(NamedTuple):
     """A block's visible text and how many of its characters are in links."""
@@ -78,13 +80,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The article of one page."""
-    page = Page(html.removeprefix("﻿"))
+    page = Page(html.removeprefix("\ufeff"))
     paragraphs = list(_paragraphs(page, _surroundings(page)))
     if not paragraphs:
         return ""
-    link_shares = _link_shares(page, paragraphs)
-    scores = _scores(paragraphs, link_shares)
-    kept = _with_siblings(_best_container(scores), paragraphs, scores, link_shares)
+    outer, link_shares = _outer_containers(page), _link_shares(page, paragraphs)
+    scores = _scores(paragraphs, outer, link_shares)
+    kept = _with_siblings(_best_container(scores, outer), paragraphs, scores, link_shares)
     for element in page.elements:
         is_menu = element.tag in ("div", "ol", "ul") and link_shares[element] > MENU_LINK_SHARE
         if element.parent in kept and not is_menu:
@@ -156,21 +158,32 @@ def _link_shares(page: Page, paragraphs: list[Paragraph]) -> dict[Element, float
     return shares
 
 
-def _containers(element: Element | None) -> Iterator[Element]:
-    """The element and its ancestors that could be the article, innermost first."""
-    while element is not None:
-        element = element.holder or element
-        if element.tag not in PARAGRAPH_TAGS:
-            yield element
-        element = element.parent
+def _outer_containers(page: Page) -> Containers:
+    """For every element but the root, its nearest ancestor that could be the article."""
+    outer = {}
+    for element in page.elements[1:]:
+        parent = element.parent
+        is_container = parent.holder is None and parent.tag not in PARAGRAPH_TAGS
+        outer[element] = parent if is_container else outer[parent]
+    return outer
+
+
+def _containers(block: Element, outer: Containers) -> Iterator[Element]:
+    """The containers that hold a block element's text, innermost first."""
+    if block.tag not in PARAGRAPH_TAGS:
+        yield block
+    while block := outer.get(block):
+        yield block
 
 
-def _scores(paragraphs: list[Paragraph], link_shares: dict[Element, float]) -> dict[Element, float]:
+def _scores(
+    paragraphs: list[Paragraph], outer: Containers, link_shares: dict[Element, float]
+) -> dict[Element, float]:
     points = defaultdict(float)
     for holder, text, _ in paragraphs:
         commas = text.count(",") + text.count("，") + text.count("、") + text.count("،")
         earned = min(len(text) / SHORT_CHARS, 1) + min(len(text) / 100, 3) + commas
-        for share, container in zip(ANCESTOR_SHARES, _containers(holder)):
+        for share, container in zip(ANCESTOR_SHARES, _containers(holder, outer)):
             points[container] += share * earned
     for container in points:
         if container.tag in ARTICLE_TAGS or _names(container) & ARTICLE_NAMES:
@@ -178,10 +191,10 @@ def _scores(paragraphs: list[Paragraph], link_shares: dict[Element, float]) -> d
     return {container: total * (1 - link_shares[container]) for container, total in points.items()}
 
 
-def _best_container(scores: dict[Element, float]) -> Element:
+def _best_container(scores: dict[Element, float], outer: Containers) -> Element:
     """The top scorer, or the article element that it is only a part of."""
     best = max(scores, key=scores.get)
-    return next((outer for outer in _containers(best) if outer.tag == "article"), best)
+    return next((around for around in _containers(best, outer) if around.tag == "article"), best)
 
 
 def _with_siblings(

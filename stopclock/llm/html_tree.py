@@ -133,4 +133,4 @@ def decode_references(text: str) -> str:
     try:
         return unescape(text)
     except ValueError:
-        return unescape(re.sub(r"&#\d{100,};?", "�", text))
+        return unescape(re.sub(r"&#\d{100,};?", "\ufffd", text))

@@ -83,7 +83,7 @@ class JaccardJoin:
         self._indexed = signed.join(firsts, F.col("doc_id") == F.col("representative"), "left_semi")
 
     def members(self) -> DataFrame:
-        """Each document's ``n_shingles`` and its ``representative``, the first with an equal set."""
+        """Each document's ``n_shingles`` and ``representative``, the first with an equal set."""
         representative = F.coalesce("representative", "doc_id").alias("representative")
         members = self._sets.select("doc_id", "size").join(self._copies, "doc_id", "left")
         return members.select("doc_id", F.col("size").alias("n_shingles"), representative)
@@ -94,9 +94,9 @@ class JaccardJoin:
         A group of n different texts can have n * (n - 1) / 2 links; ``groups`` needs far fewer.
         """
         postings = self._postings().withColumn("label", F.col("doc_id"))
-        links = self._verified(self._candidates(postings))
-        ends = F.least("doc_id", "other").alias("doc_id"), F.greatest("doc_id", "other").alias("other")
-        return links.select(*ends, "similarity")
+        first, second = F.least("doc_id", "other"), F.greatest("doc_id", "other")
+        pairs = self._candidates(postings).select(first.alias("doc_id"), second.alias("other"))
+        return self._verified(pairs.distinct())
 
     def groups(self) -> DataFrame:
         """Each document's ``n_shingles`` and ``component_id``, the least id that links lead to.
@@ -104,11 +104,11 @@ class JaccardJoin:
         Every document is first verified against the most central of its candidates, which settles
         most of a group in linear time. All candidates that this leaves apart are verified next.
         """
-        stars = lookup(self._verified(self._pivots()).select("doc_id", F.col("other").alias("star")))
+        stars = lookup(self._verified(self._pivots()).selectExpr("doc_id", "other AS star"))
         label = F.coalesce("star", "doc_id")
         postings = self._postings().join(stars, "doc_id", "left").withColumn("label", label)
         bridges = self._verified(self._candidates(postings)).select("label", "other_label")
-        absorbed_pivots = stars.join(stars.select(F.col("star").alias("doc_id")), "doc_id", "left_semi")
+        absorbed_pivots = stars.join(stars.selectExpr("star AS doc_id"), "doc_id", "left_semi")
         merged = connected_components(bridges.union(absorbed_pivots).toDF("source", "target"))
 
         labelled = (

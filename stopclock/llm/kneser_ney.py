@@ -33,6 +33,7 @@ from stopclock.llm.frames import (
     map_groups,
     slices,
     stage,
+    staged_result,
 )
 from stopclock.llm.shards import answers, packets, replies, shard_of
 from stopclock.llm.texts import LOW_BYTES, Texts
@@ -71,22 +72,9 @@ def fit(
     """Estimate the model from every n-gram of every document that ``admits`` marks, or of all."""
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 1 to {MAX_ORDER}")
-    count, counted = partial(_count, order, admits), "language long, gram long, count long"
-    seen = map_batches(docs.select("language", "text"), count, counted)
-    counts = [stage(seen.groupBy("language", "gram").agg(F.sum("count").alias("count")), "grams")]
-    while len(counts) < order:
-        # A shorter n-gram counts the different bytes that precede it.
-        suffixes = counts[0].groupBy("language", F.shiftright("gram", 8).alias("gram"))
-        counts.insert(0, suffixes.count())
-    by_order = (rows.withColumn("order", F.lit(n)) for n, rows in enumerate(counts, 1))
-    entries = stage(_estimates(stage(reduce(DataFrame.union, by_order), "counts")), "estimates")
-
-    size = entries.count()
-    shards = max(math.ceil(size / shard_entries), 1)
-    hashed = map_batches(entries, partial(_hashed, shards), "shard long, hash long, value float")
-    stored = "shard long, hashes array<long>, values array<float>"
-    arrays = stage(map_groups("shard", _sorted_arrays, stored, hashed), "model")
-    return LanguageModel(arrays, order, shards, size)
+    arrays = _model_arrays(docs, order, admits, shard_entries)
+    shards, entries = arrays.agg(F.max("shards"), F.sum(F.size("values"))).first()
+    return LanguageModel(arrays, order, shards or 1, entries or 0)
 
 
 def score(
@@ -131,14 +119,35 @@ def score(
     return map_groups("block", finish, schema, blocks, values)
 
 
+@staged_result
+def _model_arrays(
+    docs: DataFrame, order: int, admits: Admission | None, shard_entries: int
+) -> DataFrame:
+    count, counted = partial(_count, order, admits), "language long, gram long, count long"
+    seen = map_batches(docs.select("language", "text"), count, counted)
+    counts = [stage(seen.groupBy("language", "gram").agg(F.sum("count").alias("count")), "grams")]
+    while len(counts) < order:
+        # A shorter n-gram counts the different bytes that precede it.
+        suffixes = counts[0].groupBy("language", F.shiftright("gram", 8).alias("gram"))
+        counts.insert(0, suffixes.count())
+    by_order = (rows.withColumn("order", F.lit(n)) for n, rows in enumerate(counts, 1))
+    entries = stage(_estimates(stage(reduce(DataFrame.union, by_order), "counts")), "estimates")
+
+    shards = max(math.ceil(entries.count() / shard_entries), 1)
+    hashed = map_batches(entries, partial(_hashed, shards), "shard long, hash long, value float")
+    stored = "shard long, hashes array<long>, values array<float>"
+    return map_groups("shard", _sorted_arrays, stored, hashed).withColumn("shards", F.lit(shards))
+
+
 def _estimates(counts: DataFrame) -> DataFrame:
     """A row for each n-gram and each context, with its ``kind`` and ``value``."""
     count = F.col("count")
     spectrum = counts.groupBy("language", "order").agg(
         *(F.count_if(count == n).cast("double").alias(f"seen_{n}") for n in (1, 2, 3, 4))
     )
-    discounts = spectrum.select("language", "order", F.array(*map(_discount, (1, 2, 3))).alias("by"))
-    discount = F.element_at("by", F.least(count, F.lit(3)).cast("int"))
+    by_count = F.array(*map(_discount, (1, 2, 3))).alias("by_count")
+    discounts = spectrum.select("language", "order", by_count)
+    discount = F.element_at("by_count", F.least(count, F.lit(3)).cast("int"))
     context = F.expr("gram & (shiftleft(1L, 8 * (order - 1)) - 1)")
     siblings = Window.partitionBy("language", "order", "context")
     total = F.sum(count).over(siblings)
@@ -158,7 +167,7 @@ def _estimates(counts: DataFrame) -> DataFrame:
 
 
 def _discount(count: int) -> Column:
-    """The discount of n-grams with this count; a fixed one where the data give none that is usable."""
+    """The discount of n-grams with this count; a fixed one if the data give no usable one."""
     once, twice, these, more = (F.col(f"seen_{n}") for n in (1, 2, count, count + 1))
     estimate = count - (count + 1) * F.try_divide(once * more, (once + 2 * twice) * these)
     usable = (estimate > 0) & (estimate < count)

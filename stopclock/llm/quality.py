@@ -1,10 +1,10 @@
 """Reject documents that are too short, too repetitive, or of unusual perplexity for their language.
 
-A language model (``kneser_ney``) is counted on every document that passes the plain rules and is not
-strewn with symbols; junk would otherwise teach the model its own style. A model knows its own texts
-by heart, so the corpus is split in two halves by a hash of the text, and each half is scored by the
-model of the other. Noise surprises a model more than prose does, and templates less, so there is an
-upper and a lower limit. Both come from the perplexities of all documents that the model scored.
+A language model (``kneser_ney``) is counted on every document that passes the plain rules and is
+not strewn with symbols; junk would otherwise teach the model its own style. A model knows its own
+texts by heart, so each language is split in two halves by a hash of the text, and each half is
+scored by the model of the other. Noise surprises a model more than prose does, and templates less,
+so there is an upper and a lower limit. Both come from all documents that the model scored.
 """
 
 import math

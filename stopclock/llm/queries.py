@@ -1,6 +1,7 @@
 """Each operator over a whole table of a folder, reported as counts and digests for comparison."""
 
 from datetime import UTC, datetime
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,11 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(PAGES).parquet(f"{folder}/pages.parquet")
 
 
+def statement(name: str) -> str:
+    """DuckDB SQL over ``documents`` that states the leading columns of a query a second time."""
+    return files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+
+
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur twice anywhere."""
     return remove_repeated_bytes(read_documents(spark, folder), min_bytes=200).select(

@@ -50,7 +50,7 @@ def prefix_signatures(
 
 
 def _lane_count(smallest: int, threshold: Fraction, higher_arities: int) -> int:
-    """About a lane for each token that a set may lack, yet so few that every set can prove enough."""
+    """About a lane for each token that a set may lack, but so few that any set proves enough."""
     overlap = math.ceil(threshold * smallest)
     unproven_per_lane = sum(range(higher_arities + 1))
     return min(smallest - overlap + 1, (overlap - 1) // max(unproven_per_lane, 1))

@@ -23,7 +23,7 @@ from stopclock.llm.anchors import (
     word_symbols,
 )
 from stopclock.llm.arrays import bounds_of, owners, portions, ranges, row_sums, run_bounds
-from stopclock.llm.frames import Columns, attach, document_texts, map_slices
+from stopclock.llm.frames import Columns, attach, document_texts, map_slices, staged_result
 from stopclock.llm.texts import Spans, Texts
 
 CUT = (
@@ -48,15 +48,19 @@ def remove_repeated_passages(
     """
     docs = document_texts(docs)
     anchoring = Anchoring(word_symbols, min_words, max(min_words // 3, 1), group_limit, False)
-    extend = partial(_extend_seeds, min_words)
+    return map_slices(attach(docs, _repeated_spans(docs, anchoring)), _cut, CUT)
+
+
+@staged_result
+def _repeated_spans(docs: DataFrame, anchoring: Anchoring) -> DataFrame:
+    extend = partial(_extend_seeds, anchoring.span)
     stretches = shared_stretches(docs, anchoring)
     matched = compare_groups(stretches, extend, "first_doc long, begin int, end int")
 
     is_copy = F.col("doc_id") > F.col("first_doc")
     begin = F.when(is_copy, 0).otherwise(F.col("begin"))
     end = F.when(is_copy, F.col("length")).otherwise(F.col("end"))
-    spans = covered_spans(matched.where(begin < end), F.array(begin), F.array(end))
-    return map_slices(attach(docs, spans), _cut, CUT)
+    return covered_spans(matched.where(begin < end), F.array(begin), F.array(end))
 
 
 def _extend_seeds(min_words: int, stretches: pa.RecordBatch) -> Columns:

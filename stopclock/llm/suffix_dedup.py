@@ -7,6 +7,7 @@ arrays of its collections with ``bwt``. A suffix starts a repeat if it has enoug
 neighbour in the array, or if its stretch stands for several equal ones.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -25,7 +26,14 @@ from stopclock.llm.anchors import (
 )
 from stopclock.llm.arrays import bounds_of, owners, ranges, row_sums, run_bounds, to_lists
 from stopclock.llm.bwt import suffix_array
-from stopclock.llm.frames import Columns, attach, document_texts, map_slices, with_fields
+from stopclock.llm.frames import (
+    Columns,
+    attach,
+    document_texts,
+    map_slices,
+    staged_result,
+    with_fields,
+)
 from stopclock.llm.task_files import TaskFiles
 from stopclock.llm.texts import Texts
 from stopclock.sources.files import OwnFolder
@@ -33,6 +41,8 @@ from stopclock.workspace import new_folder
 
 CUT = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary, kept_text string"
 
+ANCHOR_SHARE = 5 / 9
+
 # An anchor's code is a byte that UTF-8 never uses, and three digits of seven bits.
 CODE_START, CODE_BYTES = 254, 4
 
@@ -49,18 +59,22 @@ def remove_repeated_bytes(
     ``carried``, and others are ignored. No rows give no rows. ``group_limit`` only shapes the plan.
     """
     docs = document_texts(docs, carry)
-    anchoring = Anchoring(byte_symbols, min_bytes, (min_bytes * 5 + 8) // 9, group_limit, True)
-    stretches = shared_stretches(docs.select("doc_id", "text"), anchoring)
-    scratch = OwnFolder(docs.sparkSession, new_folder(docs.sparkSession, "transforms"))
-    try:
-        find = partial(_repeated_ranges, anchoring, scratch.uri)
-        judged = compare_groups(stretches, find, "begins array<int>, ends array<int>")
-    finally:
-        scratch.remove()
-    spans = covered_spans(judged, F.col("begins"), F.col("ends"))
+    # A long anchor lets few chance matches through and leaves less to sort, but cuts more often.
+    k = math.ceil(ANCHOR_SHARE * min_bytes)
+    anchoring = Anchoring(byte_symbols, min_bytes, k, group_limit, within_document=True)
+    spans = _repeated_spans(docs.select("doc_id", "text"), anchoring)
     return map_slices(attach(docs, spans), _cut, with_fields(docs.drop("text"), CUT))
 
 
+@staged_result
+def _repeated_spans(docs: DataFrame, anchoring: Anchoring) -> DataFrame:
+    scratch = OwnFolder(docs.sparkSession, new_folder(docs.sparkSession, "transforms"))
+    find = partial(_repeated_ranges, anchoring, scratch.uri)
+    stretches = shared_stretches(docs, anchoring)
+    judged = compare_groups(stretches, find, "begins array<int>, ends array<int>")
+    return covered_spans(judged, F.col("begins"), F.col("ends"))
+
+
 def _repeated_ranges(anchoring: Anchoring, scratch_uri: str, stretches: pa.RecordBatch) -> Columns:
     texts = Texts.of(stretches["content"])
     is_copied = stretches["copies"].to_numpy() > 1

@@ -38,7 +38,9 @@ RECORDS = (
     "payload_digest string, payload binary"
 )
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 HTTP_LENGTH = re.compile(rb"(?i)\ncontent-length:\s*(\d+)")
 UNFIT_FOR_HEADER = re.compile(r"[\x00-\x20\x7f]")
 NO_URL = "about:blank"

@@ -64,7 +64,8 @@ def jaccard_links(texts: Corpus, size: int, threshold: float) -> dict[tuple[int,
     sets = {key: shingle_set(texts[key], size) for key in sorted(texts)}
     pairs = combinations((key for key in sets if sets[key]), 2)
     alike = {(a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs}
-    return {pair: float(value) for pair, value in alike.items() if value >= Fraction(str(threshold))}
+    least = Fraction(str(threshold))
+    return {pair: float(value) for pair, value in alike.items() if value >= least}
 
 
 def jaccard_components(texts: Corpus, size: int, threshold: float) -> dict[int, tuple]:

@@ -16,7 +16,7 @@ ODD_TEXTS = [
     "x",
     "two words",
     "\x00 nul \x00\x00 and \x1c controls\x0b\x0c",
-    "É é é ß İ ΣΑΣ     　 \u0085 spaces",
+    "É é e\u0301 ß İ ΣΑΣ \u00a0 \u2003 \u3000 \u0085 spaces",
     "日本語の文章には空白がありません。" * 30,
     "🙂" * 120 + " 🙃 " + "🙂" * 70,
     "a" * 700,
@@ -87,7 +87,7 @@ def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 
 def write_documents(folder: Path, texts: dict[int, str | None]) -> str:
     """A folder with a table of these documents."""
-    rows = [(doc_id, text, "xx", "made-up", text and len(text) or 0) for doc_id, text in texts.items()]
+    rows = [(doc_id, text, "xx", "made-up", len(text or "")) for doc_id, text in texts.items()]
     pq.write_table(_table(rows, DOCUMENTS), folder / "documents.parquet")
     return str(folder)
 

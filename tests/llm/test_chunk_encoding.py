@@ -27,8 +27,8 @@ from tests.llm.corpora import (
 
 TRICKY = [
     *" " * 6,
-    *"\n\n\t\r\x00\x1c\x85\xa0    　",
-    *"aeÉΣİß1２.!'́̈각日🙂",
+    *"\n\n\t\r\x00\x1c\x85\xa0    \u3000",
+    *"aeÉΣİß1２.!'\u0301\u0308각日🙂",
     *["the", "'ll", "'s", "<|endoftext|>", "<|startoftext|>", "<|end", "x" * 22],
 ]
 
@@ -41,7 +41,7 @@ def tricky_texts(seed: int, count: int) -> list[str]:
 def by_library(path: str, texts: dict[int, str | None]) -> dict[int, tuple]:
     tokenizer = Tokenizer.from_file(path)
     ids = {key: tokenizer.encode(t or "", add_special_tokens=False).ids for key, t in texts.items()}
-    return {key: (row, tokenizer.decode(row, skip_special_tokens=False)) for key, row in ids.items()}
+    return {key: (ids[key], tokenizer.decode(ids[key], skip_special_tokens=False)) for key in ids}
 
 
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
@@ -71,7 +71,8 @@ def test_the_query_matches_the_library_and_reuses_shared_chunks(spark, small_dir
     found = by_id(bpe_round_trip(spark, write_documents(tmp_path, texts)))
     for key, (ids, decoded) in by_library(tokenizer_file(WORD_TOKENIZER), texts).items():
         written = " ".join(map(str, ids)), decoded
-        assert found[key][:3] == (len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in written))
+        digests = (hashlib.sha256(text.encode()).hexdigest() for text in written)
+        assert found[key][:3] == (len(ids), *digests)
     assert found.keys() == texts.keys()
     assert found[11][3] > 45_000
 

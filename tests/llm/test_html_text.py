@@ -11,7 +11,7 @@ from stopclock.llm.html_text import extract_main_text, main_text
 from stopclock.llm.queries import html_extraction
 from tests.llm.corpora import by_id, pages, stored
 
-FIRST = "The night bus, which had left on time, lost eleven minutes at the bridge, as it often does."
+FIRST = "The night bus, which had left on time, lost ten minutes at the bridge, as it often does."
 SECOND = "Riders, drivers and planners agree on the cause, though not on who should pay for a cure."
 NOISE = "Lorem, ipsum, dolor, sit, amet, and a great many other words, none of them about any bus."
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
@@ -33,7 +33,7 @@ SURROUNDINGS = (
         f"<body>{SURROUNDINGS}<div>{BODY}</div></body>",
         f"<div><ul>{LINKS}</ul></div><div>{BODY}</div><div>Short note</div>",
         f"<main>{BODY}<div class='ad-slot'>{NOISE}</div><ul>{LINKS}</ul></main><p>{NOISE}",
-        f"<div><div class=post><p>{FIRST}</div><div>Buy</div><div class=post><p>{SECOND}</div></div>",
+        f"<div><div class=post><p>{FIRST}</div><div>Buy</div><div class=post><p>{SECOND}</div>",
         f"<div><div class=story><p>{FIRST}</p></div><p>{SECOND}</p><p><a href=x>More.</a></div>",
         f"<article><header><h1>{FIRST}</h1></header><div class=content><p>{SECOND}</div></article>",
         f"<form><div class='layout has-sidebar'><main>{BODY}</main></div></form>",
@@ -50,14 +50,16 @@ def test_only_the_article_is_kept(page):
 
 def test_references_white_space_and_inline_markup():
     page = (
-        "<article><h2> A &amp;amp; B </h2><p>un<b>bro</b>ken <i> caf&eacute;</i>\n\t&#x1F642;<br>1 < 2"
-        "<ul><li>one<li>two <a href=x>link</a> here</ul>after<pre>a\n  b</pre></article>"
+        "<article><h2> A &amp;amp; B </h2><p>un<b>bro</b>ken <i> caf&eacute;</i>\n\t&#x1F642;"
+        "<br>1 < 2<ul><li>one<li>two <a href=x>link</a> here</ul>after<pre>a\n  b</pre></article>"
     )
     blocks = ["A &amp; B", "unbroken café 🙂 1 < 2", "one", "two link here", "after", "a b"]
     assert main_text(page) == "\n\n".join(blocks)
 
 
-@pytest.mark.parametrize("piece", ["<", "<a ", '<a x="', "<!--", "<b>x", "</p>", "<p><b>x", "1"])
+@pytest.mark.parametrize(
+    "piece", ["<", "<a ", '<a x="', "<!--", "<b>x", "</p>", "<p><b>x", "<ul><li>x", "1"]
+)
 def test_long_runs_of_broken_markup_end(piece):
     assert isinstance(main_text("<p>&#" + piece * 20_000), str)
 

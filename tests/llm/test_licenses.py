@@ -78,7 +78,7 @@ def test_every_row_gives_a_row(spark):
         ("(MIT OR GPL-3.0) AND BUSL-1.1", "MIT GPL-3.0 OR BUSL-1.1 AND", Terms.RESTRICTED),
         ("ISC and GPL-2.0 with Classpath", "ISC GPL-2.0 Classpath WITH AND", Terms.WEAK_COPYLEFT),
         ("MIT AND Mitre AND GPLv3", "MIT Mitre AND GPLv3 AND", Terms.UNKNOWN),
-        pytest.param("(" * 5000 + "CC0-1.0" + ")" * 5000, "CC0-1.0", Terms.PUBLIC_DOMAIN, id="deep"),
+        pytest.param("(" * 5000 + "CC0" + ")" * 5000, "CC0", Terms.PUBLIC_DOMAIN, id="deep"),
     ],
 )
 def test_expressions_follow_precedence_and_brackets(expression, postfix, terms):

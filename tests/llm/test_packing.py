@@ -26,10 +26,8 @@ from tests.llm.corpora import documents, numbered, prose, repetitive_texts, stor
 
 def packed_ids(texts: dict[int, str | None]) -> dict[int, bytes]:
     tokenizer = Tokenizer.from_file(tokenizer_file(BYTE_TOKENIZER))
-    return {
-        key: np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4").tobytes()
-        for key, text in texts.items()
-    }
+    encoded = {key: tokenizer.encode(t or "", add_special_tokens=False) for key, t in texts.items()}
+    return {key: np.array([*found.ids, 1], "<u4").tobytes() for key, found in encoded.items()}
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
@@ -55,11 +53,12 @@ def test_the_ranks_of_a_step_get_equal_tokens_at_like_cost():
     lengths = [int(rng.lognormvariate(6, 1)) + 1 for _ in range(5000)]
     steps = defaultdict(lambda: np.zeros((layout.ranks, 2)))
     tiers = defaultdict(set)
-    for step, rank, window in balance_steps(close_gaps(fill_windows(lengths, layout.tiers)), layout):
+    windows = close_gaps(fill_windows(lengths, layout.tiers))
+    for step, rank, window in balance_steps(windows, layout):
         steps[step][rank] += window.tier, window.cost
         tiers[step].add(window.tier)
     tokens, costs = np.array(list(steps.values())).T
-    assert sorted(map(list, {frozenset(found) for found in tiers.values()})) == [[512], [1024], [2048]]
+    assert set(map(tuple, tiers.values())) == {(512,), (1024,), (2048,)}
     assert (tokens.min(axis=0) < 2048).sum() <= len(layout.tiers)
     assert costs.mean(axis=0).sum() > 0.96 * costs.max(axis=0).sum()
 

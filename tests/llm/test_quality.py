@@ -41,7 +41,7 @@ def test_seen_and_unseen_texts_score_as_in_the_plain_model(spark, order):
     rng = random.Random(order)
     training = [*ODD_TEXTS, *(prose(rng, 60) for _ in range(18))]
     scored = [*training, *(prose(rng, 40) + " unseen" for _ in range(6))]
-    plain = [KneserNey(training[0::2], order), KneserNey(training[1::2], order), KneserNey([], order)]
+    plain = [KneserNey(texts, order) for texts in (training[0::2], training[1::2], [])]
     expected = {place: plain[place % 3].entropy(text) for place, text in enumerate(scored)}
 
     model = kneser_ney.fit(in_languages(spark, training, 2), order, shard_entries=50)

@@ -57,8 +57,8 @@ def test_crowded_anchors_are_split_without_loss(spark, min_bytes, group_limit):
     texts = numbered(repetitive_texts(2))
     with large_input_paths(spark):
         cut = remove_repeated_bytes(documents(spark, texts), min_bytes, group_limit=group_limit)
-        removed = F.col("n_bytes") - F.length("kept")
-        found = by_id(cut.select("doc_id", "n_bytes", removed, F.size("spans"), F.sha2("kept", 256)))
+        removed, digest = F.col("n_bytes") - F.length("kept"), F.sha2("kept", 256)
+        found = by_id(cut.select("doc_id", "n_bytes", removed, F.size("spans"), digest))
     assert found == byte_dedup(texts, min_bytes)
 
 
