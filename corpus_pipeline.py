@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in four stages.
 
-Every stage takes ``(spark, docs, sf_dir)`` and, but for the last, returns documents with the columns
-that it got. Rows without a ``doc_id`` are left out, rows that share one count once, and no
-documents give no rows.
+Every stage takes ``(spark, docs, sf_dir)`` and, but for the last, returns documents with the
+columns that it got. Rows without a ``doc_id`` are left out, rows that share one count once, a null
+text is read as empty, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +39,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the documents and return their pieces, placed in sequences of up to 2048 tokens."""
-    return pack_documents(docs, tokenizer_file(BYTE_TOKENIZER))
+    pieces = pack_documents(docs, tokenizer_file(BYTE_TOKENIZER))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
