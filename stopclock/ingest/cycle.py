@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stopclock.ingest.flatten import flatten
-from stopclock.ingest.health import append_polls, poll_outcomes
+from stopclock.ingest.health import poll_outcomes, prepare_append
 from stopclock.ingest.upsert import upsert_predictions
 from stopclock.ingest.validation import distinct_polls
 from stopclock.settings import DEFAULT_INGEST, IngestSettings
@@ -71,14 +71,16 @@ def run_cycle(
     """
     feeds = checkpoint(feeds)
 
-    def judge_polls() -> tuple[DataFrame, Row]:
+    def prepare_log() -> list:
         outcomes = checkpoint(poll_outcomes(feeds, settings))
-        return outcomes, _totals(outcomes)
+        return run_together(
+            log.spark, lambda: _totals(outcomes), lambda: prepare_append(log, outcomes, settings)
+        )
 
-    service_dates, (outcomes, totals) = run_together(
-        log.spark, lambda: store(flatten(feeds, settings)), judge_polls
+    service_dates, (totals, finish_log) = run_together(
+        log.spark, lambda: store(flatten(feeds, settings)), prepare_log
     )
-    append_polls(log, outcomes, settings)
+    finish_log()
 
     report = IngestReport(**totals.asDict(), service_dates=service_dates)
     if report.stale_polls:

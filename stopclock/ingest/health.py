@@ -1,6 +1,7 @@
 """The outcome and age of every poll, and the log that keeps them."""
 
-from contextlib import suppress
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,17 +85,31 @@ def append_polls(
     Ids continue from the highest stored one, in poll order. If another writer takes them first,
     the polls are numbered again. ``outcomes`` is read several times, so checkpoint it first.
     """
-    while True:
+    prepare_append(log, outcomes, settings)()
+
+
+def prepare_append(
+    log: LayeredTable, outcomes: DataFrame, settings: IngestSettings
+) -> Callable[[], None]:
+    """Do all of ``append_polls`` that writes nothing, and return the function that ends it."""
+
+    def numbered() -> tuple[Commit, DataFrame, int]:
         seen = log.latest()
-        last_id = seen.notes.get(LAST_ID, 0)
         unlogged = checkpoint(unlogged_polls(log, outcomes, settings, seen))
-        ranked = ordered_groups(unlogged, [], POLL_ORDER).with_rank("poll_id").rows
-        origin = {"poll_id": F.col("poll_id") + last_id, "collector": F.lit(settings.collector)}
-        rows = _with_week(ranked.withColumns(origin))
-        with suppress(WriteConflict):
-            if count := require_constraints(rows, log.spec):
-                log.commit(rows, notes={LAST_ID: last_id + count}, based_on=seen)
-            return
+        ranked = ordered_groups(unlogged, [], POLL_ORDER).with_rank("rank").rows
+        poll_id = F.col("rank") + seen.notes.get(LAST_ID, 0)
+        rows = ranked.withColumns({"poll_id": poll_id, "collector": F.lit(settings.collector)})
+        return seen, _with_week(rows), require_constraints(rows, log.spec)
+
+    def finish(seen: Commit, rows: DataFrame, count: int) -> None:
+        while count:
+            try:
+                log.commit(rows, notes={LAST_ID: seen.notes.get(LAST_ID, 0) + count}, based_on=seen)
+                return
+            except WriteConflict:
+                seen, rows, count = numbered()
+
+    return partial(finish, *numbered())
 
 
 def import_poll_log(log: LayeredTable, history: DataFrame) -> None:

@@ -65,7 +65,9 @@ class Location:
             with closing(self._file_system.create(draft, False)) as stream:
                 stream.write(bytearray(text.encode()))
             if self._file_system.getUri().getScheme() != "file":
-                return self._file_system.rename(draft, self._path)
+                is_first = self._file_system.rename(draft, self._path)
+                self.require()
+                return is_first
             ends = (self._file_system.makeQualified(path) for path in (draft, self._path))
             os.link(*(path.toUri().getPath() for path in ends))
             return True
