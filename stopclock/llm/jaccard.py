@@ -13,7 +13,8 @@ import hashlib
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial
+from functools import cached_property, partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,9 @@ SETS = (
     "signatures array<long>, reaches array<long>"
 )
 
+# Pivots are tried until this many attempts in a row each leave over this share of the open pairs.
+IDLE_ATTEMPTS, IDLE_SHARE = 2, 0.9
+
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -51,6 +55,7 @@ class JoinSettings:
     arity_levels: tuple[int, ...] = ARITY_LEVELS
     block_bytes: int = BLOCK_BYTES
     postings_per_salt: int = 500
+    pairs_per_posting: int = 500
 
     def __post_init__(self) -> None:
         if self.words < 1 or not 0 < self.threshold <= 1:
@@ -93,21 +98,19 @@ class JaccardJoin:
 
         A group of n different texts can have n * (n - 1) / 2 links; ``groups`` needs far fewer.
         """
-        postings = self._postings().withColumn("label", F.col("doc_id"))
+        candidates = self._candidates(self._contested(self._postings()))
         first, second = F.least("doc_id", "other"), F.greatest("doc_id", "other")
-        pairs = self._candidates(postings).select(first.alias("doc_id"), second.alias("other"))
+        pairs = candidates.select(first.alias("doc_id"), second.alias("other"))
         return self._verified(pairs.distinct())
 
     def groups(self) -> DataFrame:
         """Each document's ``n_shingles`` and ``component_id``, the least id that links lead to.
 
-        Every document is first verified against the most central of its candidates, which settles
-        most of a group in linear time. All candidates that this leaves apart are verified next.
+        Documents are first verified against a few pivots, which settles most of a group in linear
+        time. All candidates that this leaves apart are verified next.
         """
-        stars = lookup(self._verified(self._pivots()).selectExpr("doc_id", "other AS star"))
-        label = F.coalesce("star", "doc_id")
-        postings = self._postings().join(stars, "doc_id", "left").withColumn("label", label)
-        bridges = self._verified(self._candidates(postings)).select("label", "other_label")
+        stars, contested = self._settled_by_pivots()
+        bridges = self._verified(self._candidates(contested)).select("label", "other_label")
         absorbed_pivots = stars.join(stars.selectExpr("star AS doc_id"), "doc_id", "left_semi")
         merged = connected_components(bridges.union(absorbed_pivots).toDF("source", "target"))
 
@@ -125,62 +128,123 @@ class JaccardJoin:
         return renamed.select("doc_id", "n_shingles", component_id)
 
     def _postings(self) -> DataFrame:
+        """Each signature of each representative. Equal labels say that two are known to connect."""
         signed = F.inline(F.arrays_zip("signatures", "reaches")).alias("signature", "reach")
-        return self._indexed.select("doc_id", "size", "centrality", signed)
+        label = F.col("doc_id").alias("label")
+        return self._indexed.select("doc_id", label, "size", "centrality", signed)
 
-    def _pivots(self) -> DataFrame:
-        """Each document with the most central ``other`` that shares a signature with it."""
+    @cached_property
+    def _bearings(self) -> DataFrame:
+        """Each document measured against the most central one that shares a signature with it."""
         postings = self._postings()
-        heads = postings.groupBy("signature").agg(
-            F.max_by("doc_id", "centrality").alias("head"),
-            F.max("centrality").alias("best"),
-            F.count("*").alias("count"),
-        )
-        offers = postings.join(lookup(heads.where("count > 1")), "signature")
-        pivots = offers.groupBy("doc_id").agg(F.max_by("head", "best").alias("other"))
-        return pivots.where("doc_id != other")
+        return lookup(self._measured(_pivots(postings, postings, F.col("centrality"))))
 
-    def _candidates(self, postings: DataFrame) -> DataFrame:
-        """All pairs with different labels that share a signature and may reach the threshold.
+    def _settled_by_pivots(self) -> tuple[DataFrame, DataFrame]:
+        """The ``star`` that each document is found to connect to, and the postings still contested.
 
-        Only a signature's strays, which lack the label of its most central document, look for
-        partners, and a long list of partners is spread over several tasks.
+        The first pivots are the most central documents. Where that leaves far more pairs than
+        postings, as in a group with several centres, random and central pivots take turns.
         """
-        suffices = self._settings.suffices
-        mixed = postings.groupBy("signature").agg(
-            (F.min("label") < F.max("label")).alias("is_mixed"),
-            F.max_by("label", "centrality").alias("main_label"),
-            F.min("size").alias("least_size"),
-            F.ceil(F.count("*") / self._settings.postings_per_salt).alias("salts"),
+        stars = self._bearings.where("is_link").selectExpr("doc_id", "other AS star")
+        tried = self._bearings.selectExpr("other AS doc_id")
+        open_before, idle = math.inf, 0
+        for attempt in count():
+            labelled = self._postings().join(stars, "doc_id", "left")
+            contested = self._contested(labelled.withColumn("label", F.coalesce("star", "doc_id")))
+            postings, open_pairs = _open_pairs(contested)
+            idle = idle + 1 if open_pairs > IDLE_SHARE * open_before else 0
+            if open_pairs <= self._settings.pairs_per_posting * postings or idle == IDLE_ATTEMPTS:
+                return stars, contested
+
+            tried = lookup(tried.distinct())
+            eligible = contested.where("label != main_label").join(tried, "doc_id", "left_anti")
+            rank = F.col("centrality") if attempt % 2 else F.xxhash64("doc_id", F.lit(attempt))
+            pivots = _pivots(contested, eligible, rank)
+            edges = self._verified(pivots).select("doc_id", "other").union(stars)
+            merged = connected_components(edges.toDF("source", "target"))
+            stars = lookup(merged.toDF("doc_id", "star"))
+            tried, open_before = tried.union(pivots.select("other")), open_pairs
+
+    def _contested(self, postings: DataFrame) -> DataFrame:
+        """Of signatures that have several labels, the postings that may reach the threshold."""
+        by_label = postings.groupBy("signature", "label").agg(
+            F.count("*").alias("count"), F.min("size").alias("size")
         )
-        hopeful = postings.join(lookup(mixed.where("is_mixed")), "signature").where(
-            suffices(F.col("reach"), F.col("size") + F.col("least_size"))
-        )
-        strays = hopeful.where("label != main_label").withColumn(
-            "salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
-        )
-        partners = hopeful.select(
-            "signature",
-            F.pmod(F.xxhash64("doc_id"), "salts").alias("salt"),
-            F.col("doc_id").alias("other"),
-            *(F.col(name).alias(f"other_{name}") for name in ("label", "size", "reach")),
+        mixed = by_label.groupBy("signature").agg(
+            (F.count("*") > 1).alias("is_mixed"),
+            F.max_by("label", "count").alias("main_label"),
+            F.min("size").alias("least_size"),
+            F.ceil(F.sum("count") / self._settings.postings_per_salt).alias("salts"),
         )
+        may_link = self._settings.suffices(F.col("reach"), F.col("size") + F.col("least_size"))
+        contested = postings.join(lookup(mixed.where("is_mixed")), "signature").where(may_link)
+        return stage(contested, "contested")
+
+    def _candidates(self, contested: DataFrame) -> DataFrame:
+        """All pairs with different labels that share a signature and may reach the threshold.
+
+        Only a signature's strays, which lack its commonest label, look for partners, and a long
+        list of partners is spread over several tasks. Two documents that were measured against the
+        same pivot differ in as many shingles at least as their distances from it do.
+        """
+        bearings = self._bearings.selectExpr("doc_id", "other AS pivot", "distance")
+        known = F.struct("doc_id", "label", "size", "reach", "pivot", "distance")
+        placed = contested.join(bearings, "doc_id", "left")
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt")
+        one_salt = F.pmod(F.xxhash64("doc_id"), "salts").alias("salt")
+        strays = placed.where("label != main_label")
+        strays = strays.select("signature", every_salt, "main_label", known.alias("a"))
+        partners = placed.select("signature", one_salt, known.alias("b"))
+
+        sizes = F.col("a.size") + F.col("b.size")
+        apart = F.expr("if(a.pivot = b.pivot, abs(a.distance - b.distance), 0)")
+        most_shared = F.least("a.reach", "b.reach", F.shiftright(sizes - apart, 1))
+        first, second = F.least("a", "b"), F.greatest("a", "b")
         return (
             strays.join(partners.hint("merge"), ["signature", "salt"])
-            .where("other_label = main_label OR label < other_label")
-            .where(suffices(F.least("reach", "other_reach"), F.col("size") + F.col("other_size")))
-            .select("doc_id", "other", "label", "other_label")
+            .where("b.label = main_label OR a.label < b.label")
+            .where(self._settings.suffices(most_shared, sizes))
+            .select(first["doc_id"], second["doc_id"], first["label"], second["label"])
+            .toDF("doc_id", "other", "label", "other_label")
             .distinct()
         )
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
+        return self._measured(pairs).where("is_link").drop("is_link", "distance")
+
+    def _measured(self, pairs: DataFrame) -> DataFrame:
+        """Compare whole sets. The ``distance`` is the number of shingles that only one has."""
         sets = self._sets.where("digest IS NOT NULL").select("doc_id", "shingles")
         others = sets.toDF("other", "other_shingles")
         both = stage(pairs, "candidates").join(sets, "doc_id").join(others, "other")
         overlap = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
         sizes = F.size("shingles").cast("long") + F.size("other_shingles")
-        linked = both.where(self._settings.suffices(overlap, sizes))
-        return linked.select(*pairs.columns, (overlap / (sizes - overlap)).alias("similarity"))
+        return both.select(
+            *pairs.columns,
+            (overlap / (sizes - overlap)).alias("similarity"),
+            (sizes - 2 * overlap).alias("distance"),
+            self._settings.suffices(overlap, sizes).alias("is_link"),
+        )
+
+
+def _pivots(postings: DataFrame, eligible: DataFrame, rank: Column) -> DataFrame:
+    """Each document with the highest-ranking eligible ``other`` that shares a signature with it."""
+    heads = eligible.groupBy("signature").agg(
+        F.max_by("doc_id", rank).alias("head"),
+        F.max(rank).alias("best"),
+        F.count("*").alias("count"),
+    )
+    offers = postings.join(lookup(heads.where("count > 1")), "signature")
+    pivots = offers.groupBy("doc_id").agg(F.max_by("head", "best").alias("other"))
+    return pivots.where("doc_id != other")
+
+
+def _open_pairs(contested: DataFrame) -> tuple[float, float]:
+    """The number of postings, and of their pairs with one signature and different labels."""
+    sizes = contested.groupBy("signature", "label").count()
+    pairs = (F.sum("count") ** 2 - F.sum(F.col("count") ** 2)) / 2
+    lists = sizes.groupBy("signature").agg(F.sum("count").alias("postings"), pairs.alias("pairs"))
+    return tuple(lists.agg(*(F.zeroifnull(F.sum(name)) for name in ("postings", "pairs"))).first())
 
 
 def _signed_sets(docs: DataFrame, settings: JoinSettings) -> DataFrame:

@@ -12,7 +12,7 @@ from stopclock.llm.queries import html_extraction
 from tests.llm.corpora import by_id, pages, stored
 
 FIRST = "The night bus, which had left on time, lost ten minutes at the bridge, as it often does."
-SECOND = "Riders, drivers and planners agree on the cause, though not on who should pay for a cure."
+SECOND = "Riders, crews and planners agree on the cause, though not on who should pay for a cure."
 NOISE = "Lorem, ipsum, dolor, sit, amet, and a great many other words, none of them about any bus."
 BODY = f"<p>{FIRST}</p><p>{SECOND}</p>"
 LINKS = "".join(f'<li><a href="/{n}">{NOISE}</a>' for n in range(9))

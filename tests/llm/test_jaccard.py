@@ -77,6 +77,22 @@ def test_a_hot_loose_group_keeps_every_link_on_the_paths_of_large_data(spark):
     assert sorted(links) == [link for link in expected if set(link[:2]) <= representatives]
 
 
+def test_a_hot_group_with_two_centres_takes_linear_work(spark, monkeypatch):
+    words = [f"w{number}" for number in range(300)]
+    centres = [" ".join(words[:260]), " ".join(words[40:])]
+    texts = {n: f"{centres[n % 2]} own{n}" for n in range(300)}
+    verify, verified = JaccardJoin._measured, []
+
+    def counting(join, pairs):
+        verified.append(pairs.count())
+        return verify(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_measured", counting)
+    join = JaccardJoin(documents(spark, texts), JoinSettings(pairs_per_posting=20))
+    assert by_id(join.groups()) == {n: (257, n % 2) for n in texts}
+    assert len(verified) > 2 and sum(verified) < 5 * len(texts)
+
+
 def test_long_null_and_repeated_rows(spark):
     long = " ".join(map(str, range(200_004)))
     rows = [(1, long), (2, long + " more"), (3, None), (4, None), (5, "a"), (5, "a"), (None, "a")]
