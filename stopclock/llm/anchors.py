@@ -74,8 +74,8 @@ class Anchoring:
 def shared_stretches(docs: DataFrame, anchoring: Anchoring) -> DataFrame:
     """The stretches that may repeat, each with its ``starts`` in a document and a ``digest``.
 
-    ``offset`` is where the anchor stands in the stretch. Only anchors are counted over the whole
-    corpus; text moves for the documents that have a shared one.
+    ``offset`` is where the anchor stands in the stretch. Anchors are counted over the whole
+    corpus without their text, and each document is then told which of its own are alone.
     """
     found = map_batches(docs, partial(_anchors, anchoring), "doc_id long, anchor long, count int")
     uses = F.sum("count") if anchoring.within_document else F.count("*")
