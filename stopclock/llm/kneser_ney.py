@@ -22,12 +22,20 @@ from numpy.typing import ArrayLike
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stopclock.llm.arrays import bounds_of, distinct, from_lists, mix, row_sums, to_lists
+from stopclock.llm.arrays import (
+    bounds_of,
+    distinct,
+    from_lists,
+    mix,
+    row_sums,
+    sorted_set,
+    to_lists,
+)
 from stopclock.llm.frames import (
     BLOCK_BYTES,
+    ROW_BYTES,
     Columns,
     columns_of,
-    in_blocks,
     lookup,
     map_batches,
     map_groups,
@@ -48,6 +56,8 @@ GRAM, CONTEXT = 0, 1
 SHARD_ENTRIES = 1 << 18
 # Twelve bytes each, so a broadcast model has 48 MB at most.
 BROADCAST_ENTRIES = 4_000_000
+# The more text of one language asks the shards at once, the fewer distinct n-grams each byte costs.
+ASKING_BYTES = 32 << 20
 
 Admission = Callable[[pa.RecordBatch], np.ndarray]
 Lookup = Callable[[np.ndarray], np.ndarray]
@@ -80,7 +90,7 @@ def fit(
 def score(
     docs: DataFrame,
     model: LanguageModel,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int = ASKING_BYTES,
     broadcast_entries: int = BROADCAST_ENTRIES,
 ) -> DataFrame:
     """Each document's ``entropy``: the mean negative log probability of its bytes and its end.
@@ -96,7 +106,7 @@ def score(
         shared = docs.sparkSession.sparkContext.broadcast(_flat(lists))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in slices(batches, limit=block_bytes):
+            for batch in batches:
                 yield _entropies(order, batch, partial(_find, *shared.value))
 
         return map_batches(docs, run, schema)
@@ -112,7 +122,7 @@ def score(
     def finish(block: pa.RecordBatch, received: pa.RecordBatch) -> Columns:
         return _entropies(order, block, partial(_find, _wanted(order, block), answers(received)))
 
-    blocks, _ = in_blocks(docs, block_bytes)
+    blocks = _in_language_blocks(docs, block_bytes)
     requests = map_groups("block", ask, "block long, shard long, hashes array<long>", blocks)
     answered = "block long, shard long, values array<float>"
     values = map_groups("shard", reply, answered, requests, model.arrays)
@@ -139,6 +149,13 @@ def _model_arrays(
     return map_groups("shard", _sorted_arrays, stored, hashed).withColumn("shards", F.lit(shards))
 
 
+def _in_language_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
+    size = F.sum(F.octet_length("text").cast("long") + ROW_BYTES)
+    counts = lookup(docs.groupBy("language").agg(F.ceil(size / block_bytes).alias("blocks")))
+    block = F.xxhash64("language", F.pmod(F.xxhash64("doc_id"), "blocks"))
+    return docs.join(counts, "language").withColumn("block", block).drop("blocks")
+
+
 def _estimates(counts: DataFrame) -> DataFrame:
     """A row for each n-gram and each context, with its ``kind`` and ``value``."""
     count = F.col("count")
@@ -251,22 +268,25 @@ def _probabilities(language: int, order: int, grams: np.ndarray, find: Lookup) -
 
 
 def _entropies(order: int, batch: pa.RecordBatch, find: Lookup) -> Columns:
-    entropies = np.empty(len(batch))
-    for language, rows, grams, bounds in _by_language(order, batch):
-        kinds = pa.array(grams).dictionary_encode()
-        costs = -np.log(_probabilities(language, order, kinds.dictionary.to_numpy(), find))
-        totals = row_sums(costs.take(kinds.indices.to_numpy()), bounds, np.float64)
-        entropies[rows] = totals / np.diff(bounds)
+    entropies, done = np.empty(len(batch)), 0
+    for part in slices([batch], limit=BLOCK_BYTES):
+        for language, rows, grams, bounds in _by_language(order, part):
+            kinds = pa.array(grams).dictionary_encode()
+            costs = -np.log(_probabilities(language, order, kinds.dictionary.to_numpy(), find))
+            totals = row_sums(costs.take(kinds.indices.to_numpy()), bounds, np.float64)
+            entropies[done + rows] = totals / np.diff(bounds)
+        done += len(part)
     return {"doc_id": batch["doc_id"], "entropy": entropies}
 
 
 def _wanted(order: int, block: pa.RecordBatch) -> np.ndarray:
     """The ascending hashes that scoring a block looks up."""
     hashes = []
-    for language, _, grams, _ in _by_language(order, block):
-        for length in range(order, 0, -1):
-            grams = np.unique(grams)
-            hashes.append(_hash(language, length, GRAM, grams))
-            hashes.append(_hash(language, length, CONTEXT, grams & LOW_BYTES[length - 1]))
-            grams = grams >> 8
-    return np.unique(np.concatenate(hashes))
+    for part in slices([block], limit=BLOCK_BYTES):
+        for language, _, grams, _ in _by_language(order, part):
+            for length in range(order, 0, -1):
+                grams = sorted_set(grams)
+                hashes.append(_hash(language, length, GRAM, grams))
+                hashes.append(_hash(language, length, CONTEXT, grams & LOW_BYTES[length - 1]))
+                grams = grams >> 8
+    return sorted_set(np.concatenate(hashes))
