@@ -1,11 +1,14 @@
 """A tokenizer of the ``tokenizers`` library, made fast on whole batches by remembering words.
 
 The library decides every id. Where its pre-tokenizer never joins text across the start of white
-space, a text's ids are those of its words end to end, and most words have been seen before.
+space, a text's ids are those of its words end to end, and most words have been seen before. Where
+it also parts letters from the punctuation after them, "word" and "word," are the same word.
 """
 
 import os
-from itertools import chain
+from collections.abc import Callable
+from functools import partial
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -17,12 +20,18 @@ from tokenizers import Tokenizer
 from stopclock.llm.arrays import bounds_of, mix, ranges
 from stopclock.llm.texts import LOW_BYTES, Texts
 
-# The cache holds words of up to 23 bytes and 12 ids, in about 50 MB.
-CACHE_SLOTS = 1 << 20
+# The cache holds words of up to 23 bytes and 12 ids, in about 100 MB.
+CACHE_SLOTS = 1 << 21
 KEY_OCTETS = 3
 CACHED_IDS = 12
+# The library's result objects are large, so they are made and freed a few at a time.
+TEXTS_PER_CALL = 8
 
-PROBE = "It's 12 o'clock,  we said \n\n and\tleft . É a\nb  "
+PUNCTUATION = ".,:;!?)*#$%&"
+IS_PUNCTUATION = bytes(chr(byte) in PUNCTUATION for byte in range(256))
+PROBE = "It's 12 o'clock,  we said \n\n and\tleft . É a\nb  " + "word".join(" " + PUNCTUATION)
+
+Cut = Callable[[Texts], np.ndarray]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -30,14 +39,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def word_bounds(texts: Texts) -> np.ndarray:
-    """Where texts start and end, and where a space or line feed follows a visible character."""
+def word_bounds(texts: Texts, at_punctuation: bool = False) -> np.ndarray:
+    """Where texts start and end, and where a space or line feed follows a visible character.
+
+    ``at_punctuation`` adds the places where a punctuation mark follows an ASCII letter.
+    """
     data = texts.data
     is_bound = np.zeros(len(data) + 1, bool)
     is_bound[1:-1] = ((data[1:] == 32) | (data[1:] == 10)) & (data[:-1] > 32)
     # All white space beyond ASCII starts with the byte C2, E1, E2 or E3.
     is_bound[2:-1] &= data[:-2] != 0xC2
     is_bound[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    if at_punctuation:
+        is_mark = np.frombuffer(data.tobytes().translate(IS_PUNCTUATION), bool)
+        is_bound[1:-1] |= is_mark[1:] & ((data[:-1] | 32) - ord("a") < 26)
     is_bound[texts.bounds] = True
     return np.flatnonzero(is_bound)
 
@@ -55,11 +70,12 @@ class Codec:
         self._keys = np.zeros((CACHE_SLOTS, KEY_OCTETS), np.uint64)
         self._ids = np.zeros((CACHE_SLOTS, CACHED_IDS), self.id_type)
         self._counts = np.zeros(CACHE_SLOTS, np.uint8)
-        self._words_stand_alone = self._splits_at_white_space()
+        cuts = partial(word_bounds, at_punctuation=True), word_bounds
+        self._cut = next(filter(self._changes_no_id, cuts), None)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their bounds."""
-        return self._encode_words(texts) if self._words_stand_alone else self._encode_whole(texts)
+        return self._encode_words(texts, self._cut) if self._cut else self._encode_whole(texts)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids. Without a decoder, the library joins tokens by spaces."""
@@ -70,27 +86,31 @@ class Codec:
         tokens = pa.ListArray.from_arrays(bounds, self._tokens.take(ids.flatten()))
         return pc.binary_join(tokens, " ")
 
-    def _splits_at_white_space(self) -> bool:
+    def _changes_no_id(self, cut: Cut) -> bool:
+        """Whether texts are cut only where the library would cut them too."""
         splitter = self._tokenizer.pre_tokenizer
         added = self._tokenizer.get_added_tokens_decoder().values()
         if splitter is None or any(t.rstrip or len(t.content.split()) != 1 for t in added):
             return False
-        probe = Texts.of(pa.array([PROBE]))
-        words = Texts(probe.data, word_bounds(probe)).to_arrow().cast(pa.large_string()).tolist()
+        text = " ".join([PROBE, *(token.content for token in added)])
+        probe = Texts.of(pa.array([text]))
+        words = Texts(probe.data, cut(probe)).to_arrow().cast(pa.large_string()).tolist()
         apart = [piece for word in words for piece, _ in splitter.pre_tokenize_str(word)]
-        return apart == [piece for piece, _ in splitter.pre_tokenize_str(PROBE)] and np.array_equal(
-            self._encode_words(probe)[0], self._encode_whole(probe)[0]
+        return apart == [piece for piece, _ in splitter.pre_tokenize_str(text)] and np.array_equal(
+            self._encode_words(probe, cut)[0], self._encode_whole(probe)[0]
         )
 
     def _encode_whole(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         strings = texts.to_arrow().cast(pa.large_string()).tolist()
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        rows = [encoding.ids for encoding in encodings]
-        counts = np.fromiter(map(len, rows), np.int64, len(rows))
-        return np.fromiter(chain.from_iterable(rows), self.id_type), bounds_of(counts)
-
-    def _encode_words(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        words = Texts(texts.data, word_bounds(texts))
+        ids, bounds = [], [0]
+        for some in batched(strings, TEXTS_PER_CALL):
+            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
+                ids += encoding.ids
+                bounds.append(len(ids))
+        return np.array(ids, self.id_type), np.array(bounds)
+
+    def _encode_words(self, texts: Texts, cut: Cut) -> tuple[np.ndarray, np.ndarray]:
+        words = Texts(texts.data, cut(texts))
         keys, slots = _cache_keys(words)
         differs = self._keys.take(slots, axis=0) ^ keys
         missed = np.flatnonzero(differs[:, 0] | differs[:, 1] | differs[:, 2])

@@ -29,7 +29,7 @@ TRICKY = [
     *" " * 6,
     *"\n\n\t\r\x00\x1c\x85\xa0    \u3000",
     *"aeÉΣİß1２.!'\u0301\u0308각日🙂",
-    *["the", "'ll", "'s", "<|endoftext|>", "<|startoftext|>", "<|end", "x" * 22],
+    *["the", "'ll", "'s", "<|endoftext|>", "<|startoftext|>", "<|end", "x" * 22, "s,", "Z#", "\u0338"],
 ]
 
 
