@@ -1,7 +1,9 @@
 """What the operators share on the Spark side: clean inputs, staging and the bridge to Arrow."""
 
+import ctypes
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import suppress
 from functools import wraps
 from typing import Any
 
@@ -23,7 +25,11 @@ BLOCK_BYTES = 4 << 20
 ROW_BYTES = 64
 ROW_GROUP_BYTES = 16 << 20
 
-RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+STAGING_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over, outside the heap and in Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES * 7 // 8),
+}
 
 Columns = Mapping[str, Any]
 
@@ -123,7 +129,12 @@ def map_batches(
 ) -> DataFrame:
     """Run a generator over each task's batches. It yields lists or arrays by column name."""
     schema, to_batch = _output(schema)
-    return rows.mapInArrow(lambda batches: map(to_batch, function(batches)), schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_memory()
+        return map(to_batch, function(batches))
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_slices(
@@ -148,6 +159,7 @@ def map_groups(
     schema, to_batch = _output(schema)
 
     def run(*tables: pa.Table) -> pa.Table:
+        _release_memory()
         batches = [
             pa.record_batch([column.combine_chunks() for column in table.columns], table.schema)
             for table in tables
@@ -166,9 +178,16 @@ def columns_of(batch: pa.RecordBatch) -> dict[str, pa.Array]:
     return dict(zip(batch.schema.names, batch.columns))
 
 
+def _release_memory() -> None:
+    """Give back what earlier work freed. A reused worker would keep the peak of each allocator."""
+    pa.default_memory_pool().release_unused()
+    with suppress(AttributeError, OSError, TypeError):
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _through_parquet(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    with overridden(spark, RELEASE_SHUFFLES):
+    with overridden(spark, STAGING_SETTINGS):
         rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -15,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,8 @@ MAX_ORDER = 7
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 GRAM, CONTEXT = 0, 1
 
+# A task adds up the counts of this many slices before it hands them to Spark.
+SLICES_PER_COUNT = 10
 SHARD_ENTRIES = 1 << 18
 # Twelve bytes each, so a broadcast model has 48 MB at most.
 BROADCAST_ENTRIES = 4_000_000
@@ -209,9 +212,10 @@ def _by_language(
 def _count(
     order: int, admits: Admission | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    for batch in batches:
+    rest = slices(batches, limit=BLOCK_BYTES)
+    for first in rest:
         found = defaultdict(list)
-        for part in slices([batch], limit=BLOCK_BYTES):
+        for part in chain([first], islice(rest, SLICES_PER_COUNT - 1)):
             if admits:
                 part = part.filter(np.concatenate([admits(some) for some in slices([part])]))
             for language, _, grams, _ in _by_language(order, part):

@@ -34,6 +34,7 @@ PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, "
     "offset long, tier int, step_id long, rank int"
 )
+ENCODED_AT_ONCE = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -99,7 +100,7 @@ def pack_documents(
     def pack_block(block: pa.RecordBatch) -> Columns:
         block = block.sort_by("doc_id")
         encoded = []
-        for part in slices([block]):
+        for part in slices([block], limit=ENCODED_AT_ONCE):
             ids, bounds = shared.get().encode(Texts.of(part["text"]))
             packed = Texts(ids.astype("<u4").view(np.uint8), 4 * bounds)
             encoded += [document + separator for document in packed.to_arrow().tolist()]
