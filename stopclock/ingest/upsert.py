@@ -43,15 +43,17 @@ def copy_facts(facts: LayeredTable, stored: DataFrame) -> Partitions:
     return facts.commit(stored.select(*FACTS.columns, *no_poll))
 
 
-def upsert_with_changes(facts: LayeredTable, predictions: DataFrame) -> DataFrame:
-    """Upsert, then return each incoming visit as stored, with what the upsert did to it."""
-    visit_key = list(VISIT_KEY)
+def incoming_visits(predictions: DataFrame) -> DataFrame:
+    """Stage each visit's last prediction with the number of its ``incoming_rows``."""
     values = F.struct(*(name for name in predictions.columns if name not in VISIT_KEY))
     latest = F.max_by(values, F.struct(*PREDICTION_ORDER)).alias("latest")
-    reduced = predictions.groupBy(visit_key).agg(latest, F.count("*").alias("incoming_rows"))
-    incoming = stage(reduced.select(*visit_key, "latest.*", "incoming_rows"), "incoming")
+    reduced = predictions.groupBy(*VISIT_KEY).agg(latest, F.count("*").alias("incoming_rows"))
+    return stage(reduced.select(*VISIT_KEY, "latest.*", "incoming_rows"), "incoming")
 
-    earlier = facts.latest()
+
+def upsert_with_changes(facts: LayeredTable, incoming: DataFrame) -> DataFrame:
+    """Upsert ``incoming_visits``, then return each as stored, with what the upsert did to it."""
+    visit_key, earlier = list(VISIT_KEY), facts.latest()
     touched = _store(facts, incoming, DEFAULT_COLLECTOR)
     before = facts.read_partitions(touched, earlier).select(
         *visit_key, F.lit("replaced").alias("action"), F.col("arrival_delay").alias("old_delay")

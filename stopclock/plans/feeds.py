@@ -43,8 +43,13 @@ def ingest_snapshots(
 def event_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits that the decoded feeds insert into the fact table or replace in it."""
     data, warehouse = inputs(spark, data_dir), Warehouse.scratch(spark)
-    upsert.copy_facts(warehouse.facts, data.facts())
-    return upsert.upsert_with_changes(warehouse.facts, data.predictions())
+    facts = warehouse.facts
+    _, incoming = run_together(
+        spark,
+        lambda: upsert.copy_facts(facts, data.facts()),
+        lambda: upsert.incoming_visits(data.predictions()),
+    )
+    return upsert.upsert_with_changes(facts, incoming)
 
 
 def concurrent_ingest(spark: SparkSession, data_dir: str, *, batches: int = 3) -> DataFrame:
