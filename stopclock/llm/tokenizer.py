@@ -1,8 +1,9 @@
 """A tokenizer of the ``tokenizers`` library, made fast on whole batches by remembering words.
 
-The library decides every id. Where its pre-tokenizer never joins text across the start of white
-space, a text's ids are those of its words end to end, and most words have been seen before. Where
-it also parts letters from the punctuation after them, "word" and "word," are the same word.
+Where the library's pre-tokenizer never joins text across the start of white space, a text's ids are
+those of its words end to end, and most words have been seen before. Where it also parts letters
+from the punctuation after them, "word" and "word," are the same word. A new word goes to the
+library, unless ``merges`` can give the same ids sooner.
 """
 
 import os
@@ -18,6 +19,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from stopclock.llm.arrays import bounds_of, mix, ranges
+from stopclock.llm.merges import PlainWords
 from stopclock.llm.texts import LOW_BYTES, Texts
 
 # The cache holds words of up to 23 bytes and 12 ids, in about 100 MB.
@@ -67,6 +69,7 @@ class Codec:
         size = max(self._tokenizer.get_vocab().values()) + 1
         self.id_type = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self._tokens = pa.array([self._tokenizer.id_to_token(number) for number in range(size)])
+        self._plain = PlainWords(self._tokenizer)
         self._keys = np.zeros((CACHE_SLOTS, KEY_OCTETS), np.uint64)
         self._ids = np.zeros((CACHE_SLOTS, CACHED_IDS), self.id_type)
         self._counts = np.zeros(CACHE_SLOTS, np.uint8)
@@ -109,6 +112,16 @@ class Codec:
                 bounds.append(len(ids))
         return np.array(ids, self.id_type), np.array(bounds)
 
+    def _encode_new(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of words in some order, with where each word's ids start and how many it has."""
+        is_plain = self._plain.are_plain(Texts.of(words))
+        plain_ids, plain_bounds = self._plain.encode(Texts.of(words.filter(is_plain)))
+        other_ids, other_bounds = self._encode_whole(Texts.of(words.filter(~is_plain)))
+        starts, counts = np.empty((2, len(words)), np.int64)
+        starts[is_plain], starts[~is_plain] = plain_bounds[:-1], other_bounds[:-1] + len(plain_ids)
+        counts[is_plain], counts[~is_plain] = np.diff(plain_bounds), np.diff(other_bounds)
+        return np.concatenate([plain_ids.astype(self.id_type), other_ids]), starts, counts
+
     def _encode_words(self, texts: Texts, cut: Cut) -> tuple[np.ndarray, np.ndarray]:
         words = Texts(texts.data, cut(texts))
         keys, slots = _cache_keys(words)
@@ -116,9 +129,9 @@ class Codec:
         missed = np.flatnonzero(differs[:, 0] | differs[:, 1] | differs[:, 2])
 
         distinct = words.to_arrow().take(missed).dictionary_encode()
-        new_ids, new_bounds = self._encode_whole(Texts.of(distinct.dictionary))
+        new_ids, new_starts, new_counts = self._encode_new(distinct.dictionary)
         kinds = distinct.indices.to_numpy()
-        new_starts, new_counts = new_bounds[kinds], np.diff(new_bounds)[kinds]
+        new_starts, new_counts = new_starts[kinds], new_counts[kinds]
 
         counts = self._counts[slots].astype(np.int64)
         starts = len(new_ids) + CACHED_IDS * np.arange(len(words))

@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
 from stopclock.llm.chunk_encoding import chunk_bounds, decode_documents, encode_documents
+from stopclock.llm.merges import LETTERS, PlainWords
 from stopclock.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, bpe_round_trip
 from stopclock.llm.texts import Texts
 from stopclock.llm.tokenizer import Codec, tokenizer_file
@@ -54,6 +55,22 @@ def test_remembered_words_give_the_ids_of_whole_texts(name):
         assert [row.tolist() for row in np.split(ids, bounds[1:-1])] == [row for row, _ in expected]
 
 
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_plain_words_merge_as_in_the_library(name):
+    rng, plain = random.Random(5), PlainWords(Tokenizer.from_file(tokenizer_file(name)))
+    alphabets = "a", "ab", "etaoinshr", "ÃÂéÉßÿaT", LETTERS
+    words = [
+        rng.choice(["", " "]) + "".join(rng.choices(rng.choice(alphabets), k=rng.randrange(1, 16)))
+        for _ in range(5000)
+    ]
+    batch = Texts.of(pa.array(words))
+    ids, bounds = plain.encode(batch)
+    expected = by_library(tokenizer_file(name), dict(enumerate(words))).values()
+    assert [row.tolist() for row in np.split(ids, bounds[1:-1])] == [row for row, _ in expected]
+    assert plain.are_plain(batch).all()
+    assert not plain.are_plain(Texts.of(pa.array([" ", "a b", "a1", "a×b", "ő", "a" * 33]))).any()
+
+
 def test_chunks_survive_a_shift_of_the_text():
     text = prose(random.Random(1), 5000)
     found = []
