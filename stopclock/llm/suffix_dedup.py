@@ -43,7 +43,7 @@ CUT = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary, k
 
 ANCHOR_SHARE = 5 / 9
 
-# An anchor's code is a byte that UTF-8 never uses, and three digits of seven bits.
+# A core's code is a byte that UTF-8 never uses, and three digits of seven bits.
 CODE_START, CODE_BYTES = 254, 4
 
 
@@ -83,12 +83,12 @@ def _repeated_ranges(anchoring: Anchoring, scratch_uri: str, stretches: pa.Recor
     is_open = (row_sums(~is_copied, groups) > 0) & (np.diff(groups) > 1)
     members = np.flatnonzero(is_open[owners(groups)])
 
-    collection = _with_short_anchors(stretches.take(members), anchoring.k)
-    needed = anchoring.span - anchoring.k + CODE_BYTES
-    starts, common = suffix_array(collection, needed, TaskFiles(scratch_uri))
-    matches = np.flatnonzero(common >= needed)
+    collection, needed = _with_short_cores(stretches.take(members), anchoring.span)
+    starts, common = suffix_array(collection, int(needed.max(initial=1)), TaskFiles(scratch_uri))
+    rows = owners(collection.bounds)
+    matches = np.flatnonzero(common >= needed[rows[starts]])
     starts = starts[np.union1d(matches - 1, matches)]
-    starts += (texts.bounds[members] - collection.bounds[:-1])[owners(collection.bounds)[starts]]
+    starts += (texts.bounds[members] - collection.bounds[:-1])[rows[starts]]
 
     begins = np.concatenate([starts, texts.bounds[:-1][is_copied]])
     ends = np.concatenate([starts + anchoring.span, texts.bounds[1:][is_copied]])
@@ -100,20 +100,27 @@ def _repeated_ranges(anchoring: Anchoring, scratch_uri: str, stretches: pa.Recor
     }
 
 
-def _with_short_anchors(stretches: pa.RecordBatch, k: int) -> Texts:
-    """Replace each anchor by a code for its bytes, which saves a pass for every byte spared.
+def _with_short_cores(stretches: pa.RecordBatch, span: int) -> tuple[Texts, np.ndarray]:
+    """Shorten the stretches, which saves a pass for every byte spared; also give their new spans.
 
-    Every window holds its whole anchor, so windows are equal afterwards just if they were before.
+    A stretch's core is the bytes around the anchor that every window of its group covers. It is
+    replaced by a code for those bytes, so windows are equal afterwards just if they were before.
     """
-    texts = Texts.of(stretches["content"])
-    anchors = texts.bounds[:-1] + stretches["offset"].to_numpy()
-    numbers = texts.cut(anchors, anchors + k).to_arrow().dictionary_encode().indices.to_numpy()
+    texts, offsets = Texts.of(stretches["content"]), stretches["offset"].to_numpy()
+    groups = run_bounds(stretches["anchor"].to_numpy())
+    most = np.maximum.reduceat(offsets, groups[:-1])[owners(groups)]
+    least = np.minimum.reduceat(offsets - (texts.lengths - span), groups[:-1])[owners(groups)]
+    cores, sizes = texts.bounds[:-1] + offsets - least, span - (most - least)
+    numbers = texts.cut(cores, cores + sizes).to_arrow().dictionary_encode().indices.to_numpy()
+
     digits = [np.full_like(numbers, CODE_START), numbers >> 14, numbers >> 7 & 127, numbers & 127]
     data = np.concatenate([texts.data, np.stack(digits, axis=1).astype(np.uint8).ravel()])
     codes = len(texts.data) + CODE_BYTES * np.arange(len(texts))
-    starts = np.stack([texts.bounds[:-1], codes, anchors + k], axis=1).ravel()
-    ends = np.stack([anchors, codes + CODE_BYTES, texts.bounds[1:]], axis=1).ravel()
-    return Texts(data[ranges(starts, ends - starts)], bounds_of(texts.lengths - k + CODE_BYTES))
+    starts = np.stack([texts.bounds[:-1], codes, cores + sizes], axis=1).ravel()
+    ends = np.stack([cores, codes + CODE_BYTES, texts.bounds[1:]], axis=1).ravel()
+    spared = sizes - CODE_BYTES
+    shortened = Texts(data[ranges(starts, ends - starts)], bounds_of(texts.lengths - spared))
+    return shortened, span - spared
 
 
 def _cut(batch: pa.RecordBatch) -> Columns:
