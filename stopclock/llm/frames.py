@@ -131,7 +131,7 @@ def map_batches(
     schema, to_batch = _output(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _release_memory()
+        release_memory()
         return map(to_batch, function(batches))
 
     return rows.mapInArrow(run, schema)
@@ -159,7 +159,7 @@ def map_groups(
     schema, to_batch = _output(schema)
 
     def run(*tables: pa.Table) -> pa.Table:
-        _release_memory()
+        release_memory()
         batches = [
             pa.record_batch([column.combine_chunks() for column in table.columns], table.schema)
             for table in tables
@@ -178,7 +178,7 @@ def columns_of(batch: pa.RecordBatch) -> dict[str, pa.Array]:
     return dict(zip(batch.schema.names, batch.columns))
 
 
-def _release_memory() -> None:
+def release_memory() -> None:
     """Give back what earlier work freed. A reused worker would keep the peak of each allocator."""
     pa.default_memory_pool().release_unused()
     with suppress(AttributeError, OSError, TypeError):

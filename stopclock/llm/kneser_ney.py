@@ -36,10 +36,10 @@ from stopclock.llm.frames import (
     BLOCK_BYTES,
     ROW_BYTES,
     Columns,
-    columns_of,
     lookup,
     map_batches,
     map_groups,
+    release_memory,
     slices,
     stage,
     staged_result,
@@ -104,9 +104,8 @@ def score(
     schema, order, shards = "doc_id long, entropy double", model.order, model.shards
     docs = docs.select("doc_id", "language", "text")
     if model.entries <= broadcast_entries:
-        whole = model.arrays.toArrow().sort_by("shard")
-        lists = {name: whole[name].combine_chunks() for name in ("hashes", "values")}
-        shared = docs.sparkSession.sparkContext.broadcast(_flat(lists))
+        shared = docs.sparkSession.sparkContext.broadcast(_whole_arrays(model))
+        release_memory()
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             for batch in batches:
@@ -120,7 +119,7 @@ def score(
 
     def reply(requests: pa.RecordBatch, shard: pa.RecordBatch) -> Columns:
         hashes, bounds = from_lists(requests["hashes"])
-        return replies(requests, _find(*_flat(columns_of(shard)), hashes.view(np.uint64)), bounds)
+        return replies(requests, _find(*_flat(shard), hashes.view(np.uint64)), bounds)
 
     def finish(block: pa.RecordBatch, received: pa.RecordBatch) -> Columns:
         return _entropies(order, block, partial(_find, _wanted(order, block), answers(received)))
@@ -246,7 +245,14 @@ def _sorted_arrays(entries: pa.RecordBatch) -> Columns:
     return {"shard": entries["shard"][:1], "hashes": hashes, "values": values}
 
 
-def _flat(arrays: Columns) -> tuple[np.ndarray, np.ndarray]:
+def _whole_arrays(model: LanguageModel) -> tuple[np.ndarray, ...]:
+    batches = model.arrays.toArrow().to_batches(max_chunksize=1)
+    shards = sorted((batch for batch in batches if len(batch)), key=lambda b: b["shard"][0].as_py())
+    nothing = np.zeros(0, np.uint64), np.zeros(0, np.float32)
+    return tuple(map(np.concatenate, zip(nothing, *map(_flat, shards))))
+
+
+def _flat(arrays: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return from_lists(arrays["hashes"])[0].view(np.uint64), from_lists(arrays["values"])[0]
 
 
