@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.parsing import has_text, parse_date
 from stopclock.functions.times import is_storable
-from stopclock.operators.sizing import sized
-from stopclock.workspace import checkpoint
+from stopclock.operators.sieve import sieve
 
 NO_POSITION = -1
 
@@ -19,17 +18,12 @@ NO_POSITION = -1
 def distinct_polls(polls: DataFrame) -> DataFrame:
     """Drop redeliveries: rows that share a snapshot id are copies of one poll.
 
-    Ids are counted alone. If the repeated ones are few enough to broadcast, only their polls are
-    shuffled and all others pass straight through.
+    Ids are counted alone. The polls of repeated ones are shuffled, and the others pass straight
+    through, as do rows without an id.
     """
     key = ["snapshot_id"]
-    repeated = sized(checkpoint(polls.groupBy(key).count().where("count > 1").select(key)))
-    if not repeated.count:
-        return polls
-    if not repeated.is_broadcast:
-        return polls.dropDuplicates(key)
-    copies = polls.join(repeated.rows, key, "left_semi").dropDuplicates(key)
-    return polls.join(repeated.rows, key, "left_anti").union(copies)
+    copies, others = sieve(polls, polls.groupBy(key).count().where("count > 1").select(key))
+    return others.union(copies.dropDuplicates(key))
 
 
 def trip_fault(trip_update: Column) -> Column:

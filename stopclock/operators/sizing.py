@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.workspace import checkpoint
@@ -20,10 +20,14 @@ class Sized:
     is_broadcast: bool
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most narrow rows that are broadcast: the setting ``spark.stopclock.maxBroadcastRows``."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def sized(rows: DataFrame) -> Sized:
-    """Count checkpointed, narrow rows against the setting ``spark.stopclock.maxBroadcastRows``."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    count = rows.count()
+    """Count checkpointed, narrow rows against the ``broadcast_limit``."""
+    limit, count = broadcast_limit(rows.sparkSession), rows.count()
     return Sized(F.broadcast(rows) if count <= limit else rows, count, count <= limit)
 
 

@@ -46,6 +46,17 @@ def test_flattening_needs_neither_a_shuffle_nor_python(spark, small_dir, plan_of
 
 @pytest.mark.parametrize("query", [feeds.feed_flatten, feeds.feed_decode])
 def test_only_redelivered_polls_are_shuffled(spark, messy_dir, plan_of, query):
+    plan = plan_of(query(spark, messy_dir))
+    _, below = re.split(r"\bExchange\b", plan.split("\n\n")[0])
+    (scan,) = re.findall(r"Scan parquet\s+\((\d+)\)", below)
+    details = plan.split(f"\n({scan}) Scan parquet")[1].split("\n\n")[0]
+    assert re.search(r"PushedFilters: .*(?<!Not\()(In|EqualTo)\(snapshot_id", details)
+
+
+@pytest.mark.parametrize("query", [feeds.feed_flatten, feeds.feed_decode])
+def test_very_many_redeliveries_still_spare_the_other_polls(
+    spark, messy_dir, as_if_large, plan_of, query
+):
     tree = plan_of(query(spark, messy_dir)).split("\n\n")[0]
     above, below = re.split(r"\bExchange\b", tree)
     assert "BroadcastHashJoin LeftAnti" in above
