@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stopclock.llm.arrays import portions
+from stopclock.operators.sieve import bloom_sieve
 from stopclock.operators.sizing import sized
 from stopclock.session import overridden
 from stopclock.workspace import new_folder, scratch_space
@@ -94,13 +95,17 @@ def lookup(rows: DataFrame) -> DataFrame:
 def attach(docs: DataFrame, notes: DataFrame) -> DataFrame:
     """Left-join staged notes, one at most for each ``doc_id``, onto documents.
 
-    If the noted ids are few enough to broadcast, the other documents skip the shuffle.
+    Documents without a note skip the shuffle. They are told by the noted ids if those are few
+    enough to broadcast, and else by a Bloom filter of bounded size.
     """
     ids = sized(notes.select("doc_id"))
-    if not ids.is_broadcast:
-        return docs.join(notes, "doc_id", "left")
-    joined = docs.join(ids.rows, "doc_id", "left_semi").join(notes.hint("merge"), "doc_id")
-    return joined.unionByName(docs.join(ids.rows, "doc_id", "left_anti"), allowMissingColumns=True)
+    if ids.is_broadcast:
+        joined = docs.join(ids.rows, "doc_id", "left_semi").join(notes.hint("merge"), "doc_id")
+        others = docs.join(ids.rows, "doc_id", "left_anti")
+    else:
+        likely, others = bloom_sieve(docs, ids.rows)
+        joined = likely.join(notes.hint("merge"), "doc_id", "left")
+    return joined.unionByName(others, allowMissingColumns=True)
 
 
 def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:

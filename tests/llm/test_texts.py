@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from stopclock.llm.arrays import portions
 from stopclock.llm.frames import attach, identified, stage
@@ -77,3 +78,12 @@ def test_notes_attach_alike_with_and_without_a_broadcast(spark):
     assert by_id(attach(docs, notes)) == expected
     with large_input_paths(spark):
         assert by_id(attach(docs, notes)) == expected
+
+
+def test_documents_without_a_note_skip_the_shuffle_however_many_have_one(spark, capsys):
+    docs = spark.range(100).select(F.col("id").alias("doc_id"), F.hex("id").alias("text"))
+    notes = stage(docs.where("doc_id < 10").withColumnRenamed("text", "note"), "notes")
+    with large_input_paths(spark):
+        attach(docs, notes).explain()
+    _, bypass = capsys.readouterr().out.split("LeftAnti")
+    assert not re.search(r"\bExchange\b", bypass)
