@@ -44,7 +44,7 @@ from stopclock.llm.frames import (
     stage,
     staged_result,
 )
-from stopclock.llm.shards import answers, packets, replies, shard_of
+from stopclock.llm.shards import answers, packets, replies, shard_of, with_copies
 from stopclock.llm.texts import LOW_BYTES, Texts
 
 # Two bytes that UTF-8 never uses stand before and after every text.
@@ -124,10 +124,10 @@ def score(
     def finish(block: pa.RecordBatch, received: pa.RecordBatch) -> Columns:
         return _entropies(order, block, partial(_find, _wanted(order, block), answers(received)))
 
-    blocks = _in_language_blocks(docs, block_bytes)
+    blocks, count = _in_language_blocks(docs, block_bytes)
     requests = map_groups("block", ask, "block long, shard long, hashes array<long>", blocks)
-    answered = "block long, shard long, values array<float>"
-    values = map_groups("shard", reply, answered, requests, model.arrays)
+    sides = with_copies(requests, model.arrays, count, shards)
+    values = map_groups("copy", reply, "block long, shard long, values array<float>", *sides)
     return map_groups("block", finish, schema, blocks, values)
 
 
@@ -151,11 +151,13 @@ def _model_arrays(
     return map_groups("shard", _sorted_arrays, stored, hashed).withColumn("shards", F.lit(shards))
 
 
-def _in_language_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
+def _in_language_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Deal documents into blocks of one language each; also tell how many there are."""
     size = F.sum(F.octet_length("text").cast("long") + ROW_BYTES)
     counts = lookup(docs.groupBy("language").agg(F.ceil(size / block_bytes).alias("blocks")))
     block = F.xxhash64("language", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    return docs.join(counts, "language").withColumn("block", block).drop("blocks")
+    dealt = docs.join(counts, "language").withColumn("block", block).drop("blocks")
+    return dealt, counts.agg(F.sum("blocks")).first()[0] or 0
 
 
 def _estimates(counts: DataFrame) -> DataFrame:

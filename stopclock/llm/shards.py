@@ -2,15 +2,23 @@
 
 The table is cut into shards by ranges of hashes. A block sends each shard one packet with its
 distinct hashes of that range, and gets back one value for each, in the same order. However common
-a hash is, its shard sees it once for each block.
+a hash is, its shard sees it once for each block. The more blocks ask, the more copies of each shard
+share the work, so what one task answers doesn't grow with the corpus.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stopclock.llm.arrays import from_lists, run_bounds, to_lists
 from stopclock.llm.frames import Columns
 
+# One copy of a shard answers about as many hashes as this many blocks send to all shards.
+BLOCKS_PER_COPY = 2
+
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """The range that each hash falls in."""
@@ -27,6 +35,18 @@ def packets(block: pa.RecordBatch, shard: np.ndarray, **columns: np.ndarray) ->
     }
 
 
+def with_copies(
+    requests: DataFrame, table: DataFrame, blocks: int, shards: int
+) -> tuple[DataFrame, DataFrame]:
+    """Give each packet the ``copy`` of its shard that answers it, and each copy a table row."""
+    copies = max(math.ceil(blocks / (BLOCKS_PER_COPY * shards)), 1)
+    first = F.col("shard") * copies
+    return (
+        requests.withColumn("copy", first + F.pmod(F.xxhash64("block"), F.lit(copies))),
+        table.withColumn("copy", F.explode(F.sequence(first, first + copies - 1))),
+    )
+
+
 def replies(requests: pa.RecordBatch, values: np.ndarray, bounds: np.ndarray) -> Columns:
     """The rows that answer a shard's packets."""
     return {

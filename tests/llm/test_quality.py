@@ -9,6 +9,7 @@ from stopclock.llm import kneser_ney
 from stopclock.llm.frames import utf8
 from stopclock.llm.quality import judge_quality
 from stopclock.llm.queries import perplexity_quality
+from stopclock.llm.shards import BLOCKS_PER_COPY, with_copies
 from tests.conftest import large_input_paths
 from tests.llm.brute_force import KneserNey, quality_measures
 from tests.llm.corpora import (
@@ -51,6 +52,27 @@ def test_seen_and_unseen_texts_score_as_in_the_plain_model(spark, order):
     assert dict(sharded.collect()) == broadcast
 
 
+def test_copies_of_a_shard_answer_like_the_whole_model(spark):
+    rng = random.Random(3)
+    docs = in_languages(spark, [prose(rng, 30) for _ in range(24)], 2)
+    model = kneser_ney.fit(docs, 2)
+    copied = kneser_ney.score(docs, model, block_bytes=50, broadcast_entries=0)
+    assert model.shards == 1
+    assert sorted(copied.collect()) == sorted(kneser_ney.score(docs, model).collect())
+
+
+@pytest.mark.parametrize("blocks", [100, 10_000])
+def test_the_packets_for_one_task_do_not_grow_with_the_corpus(spark, blocks):
+    shards = 20
+    table = spark.range(shards).toDF("shard")
+    packets = spark.range(blocks * shards).selectExpr(f"id div {shards}", f"id % {shards}")
+    requests, copies = with_copies(packets.toDF("block", "shard"), table, blocks, shards)
+    loads = requests.join(copies, ["copy", "shard"]).groupBy("copy").count()
+    answered, most = loads.agg(F.sum("count"), F.max("count")).first()
+    assert answered == blocks * shards
+    assert most <= 2 * BLOCKS_PER_COPY * shards
+
+
 def test_measures_are_those_of_counting(spark):
     lines = "a b\n \n \na b\na b \na b\r\n\n#*$%&|<>!\na b"
     texts = numbered([*repetitive_texts(1), lines, "x x x x", prose(random.Random(1), 200_000)])
