@@ -1,10 +1,11 @@
 """Reject documents that are too short, too repetitive, or of unusual perplexity for their language.
 
-A language model (``kneser_ney``) is counted on every document that passes the plain rules and is
+A language model (``kneser_ney``) is counted on every text that passes the plain rules and is
 not strewn with symbols; junk would otherwise teach the model its own style. A model knows its own
 texts by heart, so each language is split in two halves by a hash of the text, and each half is
 scored by the model of the other. Noise surprises a model more than prose does, and templates less,
-so there is an upper and a lower limit. Both come from all documents that the model scored.
+so there is an upper and a lower limit. Both come from the scored texts that pass the same rules.
+A text counts once in its language, for the model and for the limits, however often it was copied.
 """
 
 import math
@@ -20,6 +21,8 @@ from stopclock.llm import kneser_ney
 from stopclock.llm.arrays import mix, owners, row_sums, run_bounds
 from stopclock.llm.frames import Columns, identified, lookup, map_slices, stage, utf8
 from stopclock.llm.texts import Spans, Texts, shingles
+from stopclock.operators.sieve import bloom_sieve
+from stopclock.operators.sizing import Sized, sized
 
 MEASURES = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
@@ -49,6 +52,11 @@ class QualitySettings:
         is_repetitive = 100 * measures["n_repeat_words"] > self.max_repeat_percent * words
         return (words < self.min_words) | is_repetitive
 
+    def may_teach(self, measures: Columns | DataFrame) -> np.ndarray | Column:
+        """Whether documents pass the plain rules and have few symbols."""
+        allowed = self.max_teaching_symbol_percent * measures["n_words"]
+        return ~self.base_failed(measures) & (100 * measures["n_symbols"] <= allowed)
+
 
 def judge_quality(docs: DataFrame, settings: QualitySettings = QualitySettings()) -> DataFrame:
     """Each document's measures, ``perplexity`` per byte, band, and whether it is ``kept``.
@@ -56,27 +64,46 @@ def judge_quality(docs: DataFrame, settings: QualitySettings = QualitySettings()
     Words stand between ASCII white space. ``n_dup_lines`` counts lines with a word that equal an
     earlier line, and ``n_repeat_words`` words in runs of three that occur twice. ``base_failed``
     says that a document is too short or repetitive, as a null or empty one is. A perplexity right
-    on a limit passes. A null ``lang`` is a language of its own. Documents are those of
+    on a limit passes. A half in which no text may teach has null limits, and there the plain rules
+    alone decide. A null ``lang`` is a language of its own. Documents are those of
     ``frames.identified``, other columns are ignored, and no rows give no rows.
     """
     docs = identified(docs.select(F.col("doc_id").cast("long"), "text", "lang"))
     docs = docs.withColumn("text", utf8("text")).withColumn("half", F.xxhash64("text") < 0)
-    teaching = docs.select("text", F.xxhash64("lang", "half").alias("language"))
+    copies = _later_copies(docs)
+    teaching = _without(docs, copies).select("text", F.xxhash64("lang", "half").alias("language"))
     model = kneser_ney.fit(teaching, settings.order, partial(_may_teach, settings))
     docs = docs.select("doc_id", "text", F.xxhash64("lang", ~F.col("half")).alias("language"))
     measures = map_slices(docs, _measures, MEASURES)
     measured = stage(measures.join(kneser_ney.score(docs, model), "doc_id"), "measures")
 
     base_failed, entropy = settings.base_failed(measured), F.col("entropy")
+    in_band = F.coalesce(entropy.between(F.col("lower"), F.col("upper")), F.lit(True))
     verdicts = {
         "base_failed": base_failed,
-        "kept": ~base_failed & entropy.between(F.col("lower"), F.col("upper")),
+        "kept": ~base_failed & in_band,
         "perplexity": F.exp(entropy),
         "min_perplexity": F.exp("lower"),
         "max_perplexity": F.exp("upper"),
     }
-    judged = measured.join(lookup(_bands(measured, settings)), "language").withColumns(verdicts)
-    return judged.drop("language", "entropy", "lower", "upper")
+    voters = measured.where(settings.may_teach(measured)).join(copies.rows, "doc_id", "left_anti")
+    judged = measured.join(lookup(_bands(voters, settings)), "language", "left")
+    return judged.withColumns(verdicts).drop("language", "entropy", "lower", "upper")
+
+
+def _later_copies(docs: DataFrame) -> Sized:
+    """The ids of documents whose text and language also stand under a smaller id."""
+    hashed = docs.select("doc_id", "lang", F.unhex(F.sha2("text", 256)).alias("content"))
+    firsts = hashed.groupBy("lang", "content").agg(F.min("doc_id").alias("doc_id"))
+    return sized(stage(docs.select("doc_id").join(firsts, "doc_id", "left_anti"), "copies"))
+
+
+def _without(docs: DataFrame, ids: Sized) -> DataFrame:
+    """The documents with other ids. Only those that a Bloom filter can't rule out are shuffled."""
+    if ids.is_broadcast:
+        return docs.join(ids.rows, "doc_id", "left_anti")
+    likely, others = bloom_sieve(docs, ids.rows)
+    return likely.join(ids.rows, "doc_id", "left_anti").unionByName(others)
 
 
 def _bands(measured: DataFrame, settings: QualitySettings) -> DataFrame:
@@ -89,9 +116,7 @@ def _bands(measured: DataFrame, settings: QualitySettings) -> DataFrame:
 
 
 def _may_teach(settings: QualitySettings, batch: pa.RecordBatch) -> np.ndarray:
-    measures = _measures(batch)
-    allowed = settings.max_teaching_symbol_percent * measures["n_words"]
-    return ~settings.base_failed(measures) & (100 * measures["n_symbols"] <= allowed)
+    return settings.may_teach(_measures(batch))
 
 
 def _measures(batch: pa.RecordBatch) -> Columns:

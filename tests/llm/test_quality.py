@@ -1,6 +1,7 @@
 """The language model against a plain one, the measures against counting, the verdicts by labels."""
 
 import random
+from contextlib import nullcontext
 
 import pytest
 from pyspark.sql import functions as F
@@ -103,6 +104,37 @@ def test_each_language_has_its_own_upper_and_lower_limit(spark):
     assert by_id(rejected) == {-1: (False, True)} | dict.fromkeys(range(200, 210), (False, False))
 
 
+@pytest.fixture(scope="module")
+def mixed(spark):
+    rng = random.Random(4)
+    # Junk made up for the test: an empty text, one strewn with symbols, and noise without any.
+    texts = {
+        -1: "",
+        -2: " ".join(f"#{rng.randbytes(3).hex()}" for _ in range(200)),
+        -3: " ".join(rng.randbytes(3).hex() for _ in range(200)),
+    }
+    texts |= {n: prose(rng, 200) for n in range(97)}
+    return texts, by_id(judge_quality(documents(spark, texts)))
+
+
+@pytest.mark.parametrize(("copied", "is_large"), [(-1, False), (-2, False), (-3, True)])
+def test_junk_in_a_third_of_the_rows_changes_no_verdict(spark, mixed, copied, is_large):
+    texts, alone = mixed
+    copies = range(1000, 1050)
+    flooded = documents(spark, texts | dict.fromkeys(copies, texts[copied]))
+    with large_input_paths(spark) if is_large else nullcontext():
+        found = by_id(judge_quality(flooded))
+    assert {key for key, row in found.items() if not row[6]} == {-1, -2, -3, *copies}
+    for key, row in (alone | dict.fromkeys(copies, alone[copied])).items():
+        assert found[key] == pytest.approx(row)
+
+
+def test_without_a_text_to_set_limits_the_plain_rules_decide(spark):
+    texts = {1: None, 2: "too short", 3: " ".join(f"#{n}" for n in range(60))}
+    judged = judge_quality(documents(spark, texts)).select("doc_id", "kept", "max_perplexity")
+    assert by_id(judged) == {1: (False, None), 2: (False, None), 3: (True, None)}
+
+
 def test_clean_documents_of_the_sample_stay_and_junk_goes(spark, sample_dir):
     labels = stored(sample_dir, "labels", "doc_id", "quality")
     passed = perplexity_quality(spark, sample_dir).where("NOT base_failed").collect()
