@@ -24,7 +24,7 @@ from stopclock.functions.times import (
     to_micros,
 )
 from stopclock.operators.graphs import connected_components
-from stopclock.operators.proximity import merge_crowded, nearby_pairs
+from stopclock.operators.proximity import merge_coincident, nearby_pairs
 from stopclock.operators.sizing import lookup_table, sized
 from stopclock.schedule.service import service_dates
 from stopclock.schedule.timetable import Timetable
@@ -39,7 +39,6 @@ DAY_COUNTS = ["days", "completed_days", "change_days", "missed_connection_days"]
 class JourneySettings:
     """What a rider can do and will accept."""
 
-    same_place_m: float = 40
     walk_m: float = 150
     walk_m_per_second: float = 1.25
     tolerance_seconds: int = 300
@@ -80,13 +79,13 @@ def planned_against_achieved(
     or one of its buses was never seen. A day that couldn't be completed ranks last among the
     achieved times, and a percentile that falls on one is null.
 
-    Stops in one cell of a grid of ``same_place_m`` are no walk apart.
+    Two stops within ``walk_m`` of each other are joined by a walk, timed by their own distance.
     """
     spark, observed = facts.sparkSession, _with_both_times(facts)
     positions = as_places(timetable.placed_stops())
     stops, services = run_together(
         spark,
-        lambda: checkpoint(merge_crowded(positions, settings.same_place_m)),
+        lambda: checkpoint(merge_coincident(positions)),
         lambda: checkpoint(_services_on_observed_dates(facts, timetable)),
     )
     places = sized(stops.select("id", "merged_id").toDF("stop_id", "place")).rows
@@ -230,7 +229,7 @@ def _nodes(hops: DataFrame, walks: DataFrame, wanted: DataFrame) -> DataFrame:
     blocks = F.ceil(F.sum("journeys") * F.least(size / LABELS_PER_BLOCK, F.lit(1))).alias("blocks")
     networks = placed.groupBy("network").agg(blocks).where("blocks > 0")
 
-    # Crowded stops are one place, so only a few places are within a walk of each.
+    # Stops that share a position are one place, so they take a single entry in these lists.
     nearby = walks.groupBy("source").agg(F.collect_list(F.struct("target", "walk")).alias("near"))
     stay = F.array(F.struct("target", F.lit(0).cast("bigint").alias("walk")))
     near = F.coalesce(F.concat(stay, "near"), stay)

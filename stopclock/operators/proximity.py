@@ -17,17 +17,16 @@ AXES = ("x", "y", "z")
 MAX_DIRECT_PAIRS = 1024
 
 
-def merge_crowded(places: DataFrame, cell_m: float) -> DataFrame:
-    """Add ``merged_id``, the smallest id in the place's cell of a fine grid."""
-    located = _in_space(places).select(*places.columns, _grid(cell_m).alias("cell"))
-    firsts = lookup_table(located.groupBy("cell").agg(F.min("id").alias("merged_id")))
-    return located.join(firsts, "cell").drop("cell")
+def merge_coincident(places: DataFrame) -> DataFrame:
+    """Add ``merged_id``, the smallest id of the places at exactly the same position."""
+    firsts = lookup_table(places.groupBy("lat", "lon").agg(F.min("id").alias("merged_id")))
+    return places.join(firsts, ["lat", "lon"])
 
 
 def nearby_pairs(places: DataFrame, radius_m: float) -> DataFrame:
     """``source``, ``target`` and ``distance_m`` of places within the radius, or the same.
 
-    Pass one place per cell of ``merge_crowded``; each then has a bounded number of neighbours.
+    The grid only finds candidates; each pair is decided by its own two positions.
     """
     corner = (F.col(axis).alias(f"min_{axis}") for axis in AXES)
     spots = _in_space(places).select(F.struct("id", "lat", "lon", *corner).alias("box"))

@@ -1,6 +1,8 @@
 """Paths, journeys and centrality."""
 
+import math
 from datetime import timedelta
+from itertools import product
 from random import Random
 
 import pytest
@@ -122,6 +124,23 @@ def test_a_late_feeder_costs_the_connection_across_the_street(spark, tmp_path):
     )
 
 
+def test_each_walk_is_decided_by_the_positions_of_its_own_stops(spark, tmp_path):
+    # A street with a stop every 11 m, and a second stop on the spot of the first.
+    latitudes = {f"S{n:02}": 10 + n / 10_000 for n in range(20)} | {"twin": 10.0}
+    wanted, expected = [], []
+    for id, ends in enumerate(product(latitudes, repeat=2)):
+        metres = brute_force.metres(*((latitudes[end], 20) for end in ends))
+        seconds = float(math.ceil(metres / 1.25)) if metres <= 150 else None
+        wanted.append(journey(id, *ends, 0))
+        expected.append((id, seconds, seconds))
+
+    calls = [("A", 0), ("B", 10)]
+    tables = timetable_text({"elsewhere": calls}, latitudes) | {"rider_journeys": wanted}
+    data_dir = write_dataset(tmp_path, stop_delay_events=run("elsewhere", calls), **tables)
+    columns = "journey_id", "median_planned_seconds", "median_achieved_seconds"
+    assert_rows(network.journey_reliability(spark, data_dir).select(*columns), expected)
+
+
 def test_journeys_of_the_sample_are_consistent(spark, small_dir):
     found = network.journey_reliability(spark, small_dir).collect()
     wanted = [tuple(row.values()) for row in read_rows(small_dir, RIDER_JOURNEYS)]
