@@ -10,11 +10,14 @@ of a few megabytes, which mixes their sources, and each block is encoded and pac
 3. The emptiest windows are cut up to close the remaining gaps, so that at most one sequence of a
    block needs padding.
 4. A tier's sequences are ordered by the cost of attention and grouped into steps, in which every
-   rank gets the same number of tokens at nearly the same cost.
+   rank gets the same number of tokens, padding included, at nearly the same cost.
+
+The sequences that fill no step of their block are then grouped in the same way across all blocks,
+so at most one step of each tier stays short.
 """
 
 from bisect import bisect_right
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import batched
@@ -26,13 +29,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.llm.frames import BLOCK_BYTES, Columns, document_texts, in_blocks, map_groups, slices
+from stopclock.llm.frames import (
+    BLOCK_BYTES,
+    Columns,
+    document_texts,
+    in_blocks,
+    lookup,
+    map_groups,
+    slices,
+    stage,
+)
 from stopclock.llm.texts import Texts
 from stopclock.llm.tokenizer import SharedCodec
+from stopclock.operators.ordered import ordered_groups
 
 PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, "
-    "offset long, tier int, step_id long, rank int"
+    "offset long, tier int, step_id long, rank int, leftover_cost long"
 )
 ENCODED_AT_ONCE = 1 << 18
 
@@ -51,6 +64,10 @@ class Layout:
         if self.tiers[0] < 1 or self.ranks < 1:
             raise ValueError("tiers and ranks must be positive")
 
+    def step_size(self, tier: int) -> int:
+        """The number of sequences in a full step of a tier."""
+        return self.ranks * (self.tiers[-1] // tier)
+
 
 class Piece(NamedTuple):
     """``length`` ids from ``start`` of the block's document number ``document``."""
@@ -108,18 +125,22 @@ def pack_documents(
         doc_ids, first_id = block["doc_id"].tolist(), block["block"][0].as_py() << 32
         lengths = [len(document) // 4 for document in encoded]
         windows = close_gaps(fill_windows(lengths, layout.tiers))
+        placed = list(balance_steps(windows, layout))
+        sizes = Counter(step for step, _, _ in placed)
         rows = []
-        for number, (step, rank, window) in enumerate(balance_steps(windows, layout)):
+        for number, (step, rank, window) in enumerate(placed):
+            cost = window.cost if sizes[step] < layout.step_size(window.tier) else None
             offset = 0
             for length, document, start in window.pieces:
                 ids = encoded[document][4 * start : 4 * (start + length)]
-                place = (first_id + number, offset, window.tier, first_id + step, rank)
+                place = (first_id + number, offset, window.tier, first_id + step, rank, cost)
                 rows.append((doc_ids[document], start, length, ids, lengths[document], *place))
                 offset += length
         return dict(zip((column.split()[0] for column in PIECES.split(", ")), zip(*rows)))
 
-    blocks, _ = in_blocks(document_texts(docs), block_bytes)
-    return map_groups("block", pack_block, PIECES, blocks)
+    blocks, count = in_blocks(document_texts(docs), block_bytes)
+    pieces = stage(map_groups("block", pack_block, PIECES, blocks), "pieces")
+    return _regroup_leftovers(pieces, layout, first_step=count << 32)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -171,8 +192,27 @@ def balance_steps(windows: list[Window], layout: Layout) -> Iterator[tuple[int,
     steps = []
     for tier in layout.tiers:
         by_cost = sorted((w for w in windows if w.tier == tier), key=lambda w: -w.cost)
-        steps += batched(by_cost, layout.ranks * (layout.tiers[-1] // tier))
+        steps += batched(by_cost, layout.step_size(tier))
     for step, members in enumerate(steps):
         for place, window in enumerate(members):
             turn, rank = divmod(place, layout.ranks)
             yield step, layout.ranks - 1 - rank if turn % 2 else rank, window
+
+
+def _regroup_leftovers(pieces: DataFrame, layout: Layout, first_step: int) -> DataFrame:
+    """``balance_steps`` across blocks, for the sequences that have a ``leftover_cost``."""
+    is_left = F.col("leftover_cost").isNotNull()
+    sequences = pieces.where(is_left & (F.col("offset") == 0)).select(
+        "sequence_id", "tier", (-F.col("leftover_cost")).alias("ease")
+    )
+    by_cost = ordered_groups(sequences, ["tier"], ["ease", "sequence_id"]).with_rank("position")
+
+    tier_number = F.array_position(F.lit(list(layout.tiers)), F.col("tier")).cast("int") - 1
+    size = F.get(F.lit([layout.step_size(tier) for tier in layout.tiers]), tier_number)
+    before = F.col("position") - 1
+    step = first_step + F.call_function("div", before, size) * len(layout.tiers) + tier_number
+    seat = before % size % (2 * layout.ranks)
+    rank = F.least(seat, 2 * layout.ranks - 1 - seat).cast("int")
+    places = lookup(by_cost.rows.select("sequence_id", step.alias("step_id"), rank.alias("rank")))
+    moved = pieces.where(is_left).drop("step_id", "rank").join(places, "sequence_id")
+    return pieces.where(~is_left).unionByName(moved).drop("leftover_cost")

@@ -3,6 +3,7 @@
 import random
 import zlib
 from collections import defaultdict
+from contextlib import nullcontext
 from itertools import accumulate
 
 import numpy as np
@@ -21,6 +22,7 @@ from stopclock.llm.packing import (
 )
 from stopclock.llm.queries import BYTE_TOKENIZER, sequence_packing
 from stopclock.llm.tokenizer import tokenizer_file
+from tests.conftest import large_input_paths
 from tests.llm.corpora import documents, numbered, prose, repetitive_texts, stored
 
 
@@ -79,6 +81,23 @@ def test_documents_can_be_read_back_from_their_sequences(spark):
     assert sorted(reordered.collect()) == pieces
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_many_blocks_leave_one_short_step_for_each_tier_at_most(spark, is_large):
+    rng, layout = random.Random(2), Layout(tiers=(32, 64, 128), ranks=3)
+    docs = documents(spark, {n: prose(rng, int(rng.lognormvariate(2, 1))) for n in range(600)})
+    with large_input_paths(spark) if is_large else nullcontext():
+        packed = pack_documents(docs, tokenizer_file(BYTE_TOKENIZER), layout, block_bytes=8000)
+        sequences = assemble_sequences(packed).collect()
+    tokens = defaultdict(lambda: [0] * layout.ranks)
+    for sequence in sequences:
+        tokens[sequence.step_id, sequence.tier][sequence.rank] += sequence.tier
+    short = [tier for (_, tier), by_rank in tokens.items() if by_rank != [128] * layout.ranks]
+    assert len(short) == len(set(short))
+    assert max(map(max, tokens.values())) == 128
+    assert len({step for step, _ in tokens}) == len(tokens)
+    assert len({sequence.sequence_id for sequence in sequences}) == len(sequences)
+
+
 def test_the_sample_is_packed_with_little_padding(spark, small_dir):
     expected = packed_ids(stored(small_dir, "documents", "doc_id", "text"))
     sequences = defaultdict(list)
