@@ -1,6 +1,6 @@
 """Write pages as dictionary-compressed WARC files, storing equal payloads once, and read them back.
 
-Each task writes its own files and trains each file's dictionary on the records that open it. An
+Each task writes its own files, which open with a dictionary trained on a sample of all pages. An
 archive is a folder of such files with a Parquet index of their records. Spark commits the index
 once, so a file that a lost or repeated task left behind is in no index and is never read.
 """
@@ -12,13 +12,15 @@ import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from itertools import chain
 from typing import Any, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressionDict
 
 from stopclock.llm.frames import SLICE_BYTES, Columns, identified, lookup, map_batches, slices, utf8
 from stopclock.llm.task_files import TaskFiles
@@ -44,11 +46,14 @@ HTTP_HEAD = (
 HTTP_LENGTH = re.compile(rb"(?i)\ncontent-length:\s*(\d+)")
 UNFIT_FOR_HEADER = re.compile(r"[\x00-\x20\x7f]")
 NO_URL = "about:blank"
+SAMPLED_PAGES = 1024
+# A sampled page gives this much at most, so that a long one can't crowd out the others.
+SAMPLED_PAGE_BYTES = 32 << 10
 
 
 @dataclass(frozen=True)
 class ArchiveSettings:
-    """Sizes in bytes. A file's dictionary is trained on its first ``training_bytes`` of records."""
+    """Sizes in bytes. The dictionary is trained on about ``training_bytes`` of sampled records."""
 
     min_revisit_bytes: int = 1000
     file_bytes: int = 256 << 20
@@ -83,15 +88,17 @@ def write_archive(
     location.make_folder()
     uri, date = location.uri, captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def write(dictionary: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         rows = (row for batch in slices(batches, "html") for row in batch.to_pylist())
         entries = (Entry(row["page_id"], _record(date, **row)) for row in rows)
-        while opening := _take(entries, settings.training_bytes):
-            yield _write_file(TaskFiles(uri), opening, entries, date, settings)
+        for first in entries:
+            yield _write_file(TaskFiles(uri), dictionary, first, entries, date, settings)
 
     columns = F.col("page_id").cast("long"), F.col("url").cast("string"), "html"
     rows = identified(pages.select(*columns), "page_id", "html").withColumn("html", utf8("html"))
-    index = map_batches(_with_originals(rows, settings.min_revisit_bytes), write, INDEX)
+    linked = _with_originals(rows, settings.min_revisit_bytes)
+    dictionary = _dictionary(linked.where(_is_sampled(rows)), date, settings)
+    index = map_batches(linked, partial(write, dictionary), INDEX)
     index.write.parquet(f"{folder}/index")
     return read_index(spark, folder)
 
@@ -147,6 +154,25 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     return pages.join(lookup(originals.drop("copies")), "content", "left").drop("content")
 
 
+def _is_sampled(pages: DataFrame) -> Column:
+    """Whether a page is among the ``SAMPLED_PAGES`` whose ids have the lowest hashes."""
+    draw = F.xxhash64("page_id")
+    lowest = pages.select(draw.alias("draw")).orderBy("draw").limit(SAMPLED_PAGES)
+    return draw <= F.lit(lowest.agg(F.max("draw")).first()[0])
+
+
+def _dictionary(sample: DataFrame, date: str, settings: ArchiveSettings) -> bytes:
+    """Train on the sample's records in the order of their ids' hashes. No pages give no bytes."""
+    cuts = {name: F.substring(name, 1, SAMPLED_PAGE_BYTES) for name in ("url", "html")}
+    rows = sample.withColumns(cuts).withColumn("draw", F.xxhash64("page_id")).toArrow()
+    drawn = rows.sort_by("draw").drop_columns("draw").to_pylist()
+    entries = (Entry(row["page_id"], _record(date, **row)) for row in drawn)
+    records = [entry.record for entry in _take(entries, settings.training_bytes)]
+    if not records:
+        return b""
+    return train_dictionary(records, settings.dictionary_bytes, settings.level).as_bytes()
+
+
 def _record(
     date: str, page_id: int, url: str | None, html: bytes, original: dict[str, Any] | None
 ) -> bytes:
@@ -195,14 +221,13 @@ def _take(items: Iterator[tuple[Any, bytes]], limit: int) -> list:
 
 def _write_file(
     files: TaskFiles,
-    opening: list[Entry],
+    dictionary: bytes,
+    first: Entry,
     more: Iterator[Entry],
     date: str,
     settings: ArchiveSettings,
 ) -> Columns:
-    """Write the opening entries, and more until the file is full. Return their index."""
-    samples = [entry.record[: settings.training_bytes] for entry in opening]
-    dictionary = train_dictionary(samples, settings.dictionary_bytes, settings.level)
+    """Write the first entry, and more until the file is full. Return their index."""
     name, stream = files.create(".warc.zst")
     info = {
         "WARC-Type": "warcinfo",
@@ -212,9 +237,9 @@ def _write_file(
         "Content-Type": "application/warc-fields",
     }
     with stream:
-        writer = ArchiveWriter(stream, dictionary, settings.level)
+        writer = ArchiveWriter(stream, ZstdCompressionDict(dictionary), settings.level)
         writer.add(serialize(info, b"software: stopclock\r\nformat: WARC File Format 1.1\r\n"))
-        index = [(page_id, name, *writer.add(record)) for page_id, record in opening]
+        index = [(first.page_id, name, *writer.add(first.record))]
         while writer.size < settings.file_bytes and (entry := next(more, None)):
             index.append((entry.page_id, name, *writer.add(entry.record)))
     return dict(zip(("page_id", "file", "offset", "length"), zip(*index)))

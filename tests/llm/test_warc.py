@@ -71,6 +71,17 @@ def test_each_record_is_a_frame_that_needs_the_leading_dictionary(archive):
         assert sought.fields["page-id"] == str(entry.page_id)
 
 
+def test_the_dictionary_learns_every_site_though_a_long_page_comes_first(spark, tmp_path):
+    rng = random.Random(1)
+    templates = [rng.randbytes(1000).hex() for _ in range(4)]
+    html = [prose(rng, 450_000), *(f"{site}<p>{n}</p>" for site in templates for n in range(300))]
+    assert len(html[0]) > ArchiveSettings().training_bytes
+    rows = [(place, f"https://example.com/{place}", page) for place, page in enumerate(html)]
+    index = write_archive(pages(spark, rows).coalesce(1), str(tmp_path), NOW)
+    # A template that the dictionary lacks takes 1000 bytes at least.
+    assert max(entry.length for entry in index.where("page_id > 0").collect()) < 500
+
+
 def test_leftover_files_are_ignored_and_damaged_ones_refused(spark, archive, tmp_path):
     folder, last = shutil.copytree(archive[0], tmp_path / "copy"), archive[1][-1]
     content = (folder / last.file).read_bytes()
