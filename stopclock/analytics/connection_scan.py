@@ -2,139 +2,269 @@
 
 The connection scan (Dibbelt, Pajor, Strasser and Wagner, 2018) goes once through a day's hops in
 order of departure. Spark deals the journeys of each network into blocks and streams the sorted hops
-of a day past each block, whose journeys advance side by side as arrays. Travellers are never paired
-with departures, so a hub costs no more than its hops. Times are epoch microseconds.
+of each day of a week past each block. A set of its journeys, ``riders``, is the bits of one
+integer, so all take a hop in one step. Travellers are never paired with departures, so a hub costs
+no more than its hops. Times are epoch microseconds.
 """
 
+import math
 import sys
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from bisect import bisect_right
+from collections import defaultdict, deque
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from datetime import date
 from functools import partial
-from itertools import groupby
-from operator import attrgetter
-from typing import NamedTuple
+from itertools import batched, chain, groupby, zip_longest
+from operator import itemgetter
 
-import numpy as np
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
-from stopclock.sources.tasks import Records, map_records
+from stopclock.functions.times import DAY_SECONDS, MICROS
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A block has a label for each of its journeys at each place and line, of 48 bytes at most.
-LABELS_PER_BLOCK = 2_000_000
-NEVER = np.iinfo(np.int64).max
-RIDES, BOARDED, BOARDED_AT, ALIGHTED, WALK = range(5)
+WALK, START, HOP = range(3)
+BLOCK, PART = ("network", "block", "week"), ("kind", "day")
+MOVE = ("departs", "arrives", "line", "source", "id", "target")
+# A ride is a list: who takes a hop, the hop, and how they came aboard. It is filled on departure.
+RIDERS, TAKEN, ABOARD = range(3)
 FOUND = (
-    "service_date date, journey_id bigint, micros bigint, "
+    "day int, journey_id bigint, micros bigint, "
     "changes array<struct<feeder: bigint, walk: bigint, onward: bigint>>"
 )
-ROWS_PER_BATCH = 4096
+HOPS_PER_STEP = 256
+EVENTS_PER_SWEEP = 100_000
 
 
-class Move(NamedTuple):
-    """A hop from ``place``, or the start of a journey to it, and the walks that may follow."""
+def quickest_ways(
+    dates: Collection[date],
+    starts: DataFrame,
+    hops: DataFrame,
+    walks: DataFrame,
+    tasks: int,
+    with_changes: bool = False,
+) -> DataFrame:
+    """The ``micros`` that each journey takes on each of the ``dates`` on which it can be made.
 
-    is_hop: bool
-    departs: int
-    arrives: int
-    id: int
-    place: str
-    line: str | None
-    reaches: list[str]
-    walks: list[int]
+    All inputs have a ``network``, ``blocks`` (how many that network has) and the places ``source``
+    and ``target``. A start also has its journey's ``id`` and ``start_seconds``, a hop its
+    ``service_date`` and when it ``departs`` and ``arrives``, and a walk its duration, ``walk``.
 
-
-def quickest_ways(starts: DataFrame, hops: DataFrame, with_changes: bool = False) -> DataFrame:
-    """The ``micros`` that each journey takes on each date on which it can be made.
-
-    Both inputs have ``service_date``, ``network``, ``blocks`` (how many that network has) and the
-    fields of ``Move`` but the first. ``changes`` names the two hops of every change of line, and
-    the walk between them.
+    ``changes`` names the two hops of every change of line, and the walk between them. It is filled
+    only ``with_changes``, for which the hops need an ``id`` and a ``line``.
     """
-    block = ["service_date", "network", "block"]
-    starts = starts.withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    hops = hops.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    starts, hops = (
-        rows.select(*block, F.lit(rows is hops).alias("is_hop"), *Move._fields[1:])
-        for rows in (starts, hops)
+    days = {(day - date(1970, 1, 1)).days for day in dates}
+    each_week = F.explode(F.lit(sorted({day // 7 for day in days})).cast("array<bigint>"))
+    each_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    one_block = F.pmod(F.xxhash64("id"), "blocks")
+    day, start = F.unix_date("service_date"), F.col("start_seconds").cast("bigint") * MICROS
+    row_type = to_arrow_type(StructType.fromDDL(FOUND))
+    return (
+        _moves(WALK, walks.withColumn("week", each_week), block=each_block, arrives=F.col("walk"))
+        .union(_moves(START, starts, block=one_block, week=each_week, departs=start))
+        .union(_moves(HOP, hops, block=each_block, week=F.floor(day / 7), day=day))
+        .repartition(tasks, *BLOCK)
+        .sortWithinPartitions(*BLOCK, *PART, *MOVE)
+        .mapInArrow(partial(_search, days, with_changes, row_type), FOUND)
+        .withColumn("day", F.date_from_unix_date("day"))
+        .withColumnRenamed("day", "service_date")
     )
-    tasks = int(starts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    moves = starts.union(hops).repartition(tasks, *block)
-    in_order = moves.sortWithinPartitions(*block, "is_hop", "departs", "arrives", "line", "place")
-    return map_records(in_order, partial(_search, with_changes), FOUND, ROWS_PER_BATCH)
 
 
-def _search(with_changes: bool, rows: Records) -> Records:
-    for (service_date, *_), block in groupby(rows, lambda row: row[:3]):
-        kinds = groupby((Move(*row[3:]) for row in block), attrgetter("is_hop"))
-        is_hop, journeys = next(kinds)
-        if not is_hop:
-            scan = _Scan(list(journeys), with_changes)
-            for _, hops in kinds:
-                scan.run(hops)
-            yield from ((service_date, *found) for found in scan.results())
+def _moves(kind: int, rows: DataFrame, **derived: Column) -> DataFrame:
+    """Rows in the shape that all kinds share, with 0 for the numbers that they lack."""
+    fields = {"kind": F.lit(kind), "line": F.lit(None).cast("string")}
+    fields |= {name: F.col(name) for name in rows.columns} | derived
+    return rows.select([fields.get(name, F.lit(0)).alias(name) for name in BLOCK + PART + MOVE])
+
+
+def _search(
+    days: set[int], with_changes: bool, row_type: pa.DataType, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def ways(day: int, hops: Iterable[tuple]) -> pa.RecordBatch:
+        scan = _Scan(day * DAY_SECONDS * MICROS, starts, walks, with_changes)
+        found = [(day, *way) for way in scan.run(hops)]
+        return pa.RecordBatch.from_struct_array(pa.array(found, row_type))
+
+    for (*_, week), block in groupby(chain.from_iterable(map(_rows, batches)), itemgetter(0)):
+        walks, starts, unsearched = {}, [], {day for day in days if day // 7 == week}
+        for (kind, day), rows in groupby(block, itemgetter(1)):
+            moves = map(itemgetter(2), rows)
+            if kind == WALK:
+                for _, walk, _, source, _, target in moves:
+                    walks.setdefault(source, [(source, 0)]).append((target, walk))
+            elif kind == START:
+                starts.extend(moves)
+            elif day in unsearched:
+                unsearched.remove(day)
+                yield ways(day, moves)
+        # Some journeys can be walked on a day without buses.
+        yield from (ways(day, []) for day in unsearched)
+
+
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Each row as its block, its part and its move."""
+
+    def values(name: str) -> list:
+        return batch[name].to_numpy(zero_copy_only=False).tolist()
+
+    return zip(*(zip(*map(values, names)) for names in (BLOCK, PART, MOVE)))
 
 
 class _Scan:
-    """For each place, when each journey first gets there and, if asked, by which ride."""
-
-    def __init__(self, journeys: Sequence[Move], with_changes: bool) -> None:
-        self._journeys, self._with_changes = journeys, with_changes
-        self._arrivals = defaultdict(partial(np.full, len(journeys), NEVER))
-        self._last_rides = defaultdict(partial(np.zeros, (len(journeys), WALK + 1), np.int64))
-        self._aboard = defaultdict(partial(np.full, (len(journeys), ALIGHTED), NEVER))
-        self._place_numbers: dict[str, int] = {}
-        for number, journey in enumerate(journeys):
-            for place, walk in zip(journey.reaches, journey.walks):
-                self._arrivals[place][number] = journey.arrives + walk
-
-    def run(self, hops: Iterable[Move]) -> None:
-        """Take all hops, in order of departure and then of arrival."""
-        for (departs, arrives), together in groupby(hops, attrgetter("departs", "arrives")):
-            together = list(together)
-            # Hops that take no time can lead to each other in any order.
-            while sum(map(self._take, together)) and departs == arrives:
-                pass
-
-    def results(self) -> Iterator[tuple]:
-        """The id, duration and changes of each journey that got to its place."""
-        places = list(self._place_numbers)
-        for number, journey in enumerate(self._journeys):
-            arrival = int(self._arrivals[journey.place][number])
-            if arrival == NEVER:
-                continue
-            changes = []
-            if self._with_changes:
-                ride = self._last_rides[journey.place][number].tolist()
-                while ride[RIDES] > 1:
-                    feeder = self._last_rides[places[ride[BOARDED_AT]]][number].tolist()
-                    changes.append((feeder[ALIGHTED], feeder[WALK], ride[BOARDED]))
-                    ride = feeder
-            yield journey.id, arrival - journey.departs, changes[::-1]
-
-    def _take(self, hop: Move) -> bool:
-        """Let all who are there in time take a hop, and tell whether any got anywhere sooner."""
-        if hop.place not in self._arrivals:
-            return False
-        in_time, improved = self._arrivals[hop.place] <= hop.departs, False
-        if self._with_changes:
-            self._board(hop, in_time)
-        for place, walk in zip(hop.reaches, hop.walks):
-            arrivals = self._arrivals[place]
-            sooner = (in_time & (arrivals > hop.arrives + walk)).nonzero()[0]
-            if len(sooner):
-                arrivals[sooner], improved = hop.arrives + walk, True
-                if self._with_changes:
-                    self._last_rides[place][sooner, :ALIGHTED] = self._aboard[hop.line][sooner]
-                    self._last_rides[place][sooner, ALIGHTED:] = hop.id, walk
-        return improved
-
-    def _board(self, hop: Move, in_time: np.ndarray) -> None:
-        """Of the places where a line can be caught, a rider takes that with the fewest rides."""
-        aboard, rides = self._aboard[hop.line], self._last_rides[hop.place][:, RIDES] + 1
-        here = (in_time & (rides < aboard[:, RIDES])).nonzero()[0]
-        place_number = self._place_numbers.setdefault(hop.place, len(self._place_numbers))
-        aboard[here, RIDES], aboard[here, BOARDED:] = rides[here], (hop.id, place_number)
+    """Which journeys have yet to get to each place, and the departures and arrivals still due."""
+
+    def __init__(self, midnight: int, starts: list[tuple], walks: dict, with_changes: bool) -> None:
+        self._walks, self._trace = walks, _Trace() if with_changes else None
+        self._unfinished = (1 << len(starts)) - 1
+        self._absent = defaultdict(partial(int, self._unfinished))
+        self._bound_for = defaultdict(int)
+        self._journeys, self._unstarted, self._due, self._found = [], deque(), [], []
+        for number, (departs, _, _, source, journey_id, target) in enumerate(starts):
+            self._journeys.append((journey_id, midnight + departs))
+            self._unstarted.append((midnight + departs, source, number))
+            self._bound_for[target] |= 1 << number
+
+    def run(self, hops: Iterable[tuple]) -> list[tuple]:
+        """The id, duration and changes of each journey that the sorted hops get to its target."""
+        for instant, together in groupby(hops, lambda hop: hop[0] if hop[0] == hop[1] else None):
+            if instant is None:
+                for step in batched(together, HOPS_PER_STEP):
+                    self._take([[0, hop, None] for hop in step])
+            else:
+                self._take_at_once(list(together))
+        self._advance(math.inf)
+        return self._found
+
+    def _take_at_once(self, hops: Sequence[tuple]) -> None:
+        """Hops that take no time can lead to each other in any order, so they are repeated."""
+        served = [0] * len(hops)
+        while self._take(rides := [[0, hop, None] for hop in hops]) and len(hops) > 1:
+            for number, ride in enumerate(rides):
+                ride[RIDERS], served[number] = ride[RIDERS] & ~served[number], ride[RIDERS]
+            self._due = [event for event in self._due if event[2][RIDERS]]
+
+    def _take(self, rides: Sequence[list]) -> bool:
+        """Announce each ride's departure and arrivals, and go on to the last departure."""
+        announce, walks = self._due.append, self._walks
+        for ride in rides:
+            departs, arrives, _, source, _, target = ride[TAKEN]
+            announce((departs, source, ride, None))
+            for place, walk in walks.get(target) or [(target, 0)]:
+                announce((arrives + walk, place, ride, walk))
+        return self._advance(departs)
+
+    def _advance(self, now: float) -> bool:
+        """Let all start, depart and arrive who do so by now; tell whether any got somewhere new."""
+        due = sorted(chain(self._set_out(now), self._due), key=itemgetter(0))
+        passed = bisect_right(due, now, key=itemgetter(0))
+        absent, bound_for, trace, moved = self._absent, self._bound_for, self._trace, False
+        for time, place, ride, walk in due[:passed]:
+            if walk is None:
+                ride[RIDERS] = self._unfinished ^ (self._unfinished & absent[place])
+                if trace and ride[RIDERS]:
+                    ride[ABOARD] = trace.board(ride[TAKEN], self._unfinished)
+            elif newcomers := ride[RIDERS] & absent[place]:
+                absent[place] ^= newcomers
+                moved = True
+                if trace:
+                    trace.recent[place].append((newcomers, ride[ABOARD], walk))
+                if arrived := newcomers & bound_for[place]:
+                    self._finish(place, arrived, time)
+        self._due = due[passed:]
+        if trace:
+            trace.tidy(passed, self._unfinished)
+        return moved
+
+    def _set_out(self, now: float) -> Iterator[tuple]:
+        while self._unstarted and self._unstarted[0][0] <= now:
+            departs, origin, number = self._unstarted.popleft()
+            on_foot = [1 << number, None, ([1 << number], None, None)]
+            for place, walk in self._walks.get(origin) or [(origin, 0)]:
+                yield departs + walk, place, on_foot, walk
+
+    def _finish(self, place: str, riders: int, time: int) -> None:
+        self._unfinished ^= riders
+        while riders:
+            number = riders.bit_length() - 1
+            riders ^= 1 << number
+            journey_id, departs = self._journeys[number]
+            changes = self._trace.changes(place, 1 << number) if self._trace else []
+            self._found.append((journey_id, time - departs, changes))
+
+
+class _Trace:
+    """How each unfinished journey first got to each place, and where it boards each line.
+
+    Item k of a list of ``levels`` is the riders who have taken k rides. A ``boarding`` is its
+    riders, its hop, its place and the line's boarding before it. The ``recent`` arrivals at a
+    place join its levels only when a bus leaves there; by then many of their riders have finished.
+    """
+
+    def __init__(self) -> None:
+        self.recent, self._earlier = defaultdict(list), defaultdict(list)
+        self._levels, self._until_sweep = defaultdict(list), EVENTS_PER_SWEEP
+        self._aboard: dict[str, tuple] = {}
+
+    def board(self, hop: tuple, unfinished: int) -> tuple:
+        """Of the places where a line can be caught, a rider takes the first with fewest rides."""
+        _, _, line, place, hop_id, _ = hop
+        before, boarding, _ = self._aboard.get(line, ([], None, None))
+        levels, boarders = [0], 0
+        here = self._levels_at(place, unfinished)
+        for seated, waiting in zip_longest(before[1:], here, fillvalue=0):
+            levels.append(riders := (seated | waiting) & unfinished)
+            unfinished ^= riders
+            if riders != seated:
+                boarders |= riders ^ (riders & seated)
+        while not levels[-1]:
+            levels.pop()
+        if boarders:
+            boarding = boarders, hop_id, place, boarding
+        aboard = self._aboard[line] = levels, boarding, hop_id
+        return aboard
+
+    def tidy(self, events: int, unfinished: int) -> None:
+        """Now and then forget the arrivals of finished journeys."""
+        self._until_sweep -= events
+        if self._until_sweep < 0:
+            for place in list(self.recent):
+                self._levels_at(place, unfinished)
+            for arrivals in self._earlier.values():
+                arrivals[:] = [arrival for arrival in arrivals if arrival[RIDERS] & unfinished]
+            self._until_sweep = EVENTS_PER_SWEEP + sum(map(len, self._earlier.values()))
+
+    def changes(self, place: str, rider: int) -> list[tuple]:
+        """The feeder hop, walk and onward hop of each change on one rider's way to a place."""
+        changes, onward = [], None
+        while True:
+            for riders, aboard, walk in reversed(self._earlier[place] + self.recent[place]):
+                if riders & rider:
+                    break
+            _, boarding, feeder = aboard
+            if boarding is None:
+                return changes[::-1]
+            if onward is not None:
+                changes.append((feeder, walk, onward))
+            while not boarding[RIDERS] & rider:
+                boarding = boarding[-1]
+            _, onward, place, _ = boarding
+
+    def _levels_at(self, place: str, unfinished: int) -> list[int]:
+        known = self._levels[place]
+        for arrival in self.recent.pop(place, ()):
+            newcomers, (levels, _, _), _ = arrival
+            if newcomers := newcomers & unfinished:
+                self._earlier[place].append(arrival)
+                known += [0] * (len(levels) - len(known))
+                for rides, riders in enumerate(levels):
+                    if riders := riders & newcomers:
+                        known[rides] |= riders
+                        if riders == newcomers:
+                            break
+        return known

@@ -2,13 +2,14 @@
 
 import math
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stopclock.analytics.adherence import dates_spanned
-from stopclock.analytics.connection_scan import LABELS_PER_BLOCK, quickest_ways
-from stopclock.analytics.routing import earliest_arrivals, hops_of
+from stopclock.analytics.connection_scan import quickest_ways
+from stopclock.analytics.routing import earliest_arrivals, hops_of, timed_hops
 from stopclock.analytics.stops import as_places
 from stopclock.analytics.summaries import is_on
 from stopclock.functions.digests import set_digest
@@ -16,7 +17,6 @@ from stopclock.functions.parsing import has_text, parse_clock
 from stopclock.functions.punctuality import effective_time, percentage
 from stopclock.functions.times import (
     MICROS,
-    each_date,
     floor_div,
     from_micros,
     from_seconds,
@@ -25,7 +25,7 @@ from stopclock.functions.times import (
 )
 from stopclock.operators.graphs import connected_components
 from stopclock.operators.proximity import merge_coincident, nearby_pairs
-from stopclock.operators.sizing import lookup_table, sized
+from stopclock.operators.sizing import lookup_table, sized, task_count
 from stopclock.schedule.service import service_dates
 from stopclock.schedule.timetable import Timetable
 from stopclock.schemas import RIDER_JOURNEYS, RUN_KEY, RUN_ORDER, VISIT_KEY
@@ -33,6 +33,10 @@ from stopclock.workspace import checkpoint, run_together, stage
 
 ATTEMPT = ["service_date", "journey_id"]
 DAY_COUNTS = ["days", "completed_days", "change_days", "missed_connection_days"]
+# A block has a label for each of its journeys at each place. Where changes are traced it also has
+# one at each line, and a label names a ride; otherwise a label is one bit, and far more fit.
+LABELS_PER_BLOCK, JOURNEYS_PER_BLOCK = 8_000_000, 2048
+BITS_PER_LABEL, UNTRACED_JOURNEYS_PER_BLOCK = 64, 16_384
 
 
 @dataclass(frozen=True)
@@ -88,37 +92,46 @@ def planned_against_achieved(
         lambda: checkpoint(merge_coincident(positions)),
         lambda: checkpoint(_services_on_observed_dates(facts, timetable)),
     )
-    places = sized(stops.select("id", "merged_id").toDF("stop_id", "place")).rows
+    merged = stops.where("id != merged_id").select("id", "merged_id")
+    places = sized(merged.toDF("stop_id", "place")).rows
     twins = checkpoint(_twin_dates(services))
     # There is one row per calendar date.
     first_twin = dict(twins.collect())
-    is_planned = is_on(sorted(set(first_twin.values())))
+    planned_dates = sorted(set(first_twin.values()))
+    runs = timetable.trips().join(services.where(is_on(planned_dates)), "service_id")
+    runs = stage(runs.select(*RUN_KEY), "runs")
     walks, planned_hops, observed_hops = run_together(
         spark,
         lambda: _walks(stops, settings),
-        lambda: _numbered_hops(_scheduled_visits(timetable, services.where(is_planned)), places),
-        lambda: _numbered_hops(observed, places),
+        lambda: _numbered_hops(_scheduled_visits(timetable, runs), places),
+        lambda: stage(timed_hops(_with_place(observed, places), "place"), "hops"),
     )
 
-    wanted = _between_places(journeys, places)
-    nodes = _nodes(planned_hops.union(observed_hops), walks, wanted)
-    starts = (
-        wanted.withColumn("service_date", each_date(first_twin))
-        .withColumns(dict.fromkeys(("departs", "arrives"), _start_time(F.col("start_seconds"))))
-        .join(nodes, "target")
-    )
+    wanted = stage(_between_places(journeys, places), "journeys")
+    nodes = _nodes(planned_hops, observed_hops, walks, wanted)
+
+    def in_network(moves: DataFrame) -> DataFrame:
+        return moves.join(nodes, "source")
+
+    ends = nodes.select("source", "network").toDF("target", "network")
+    starts = in_network(wanted).join(ends, ["target", "network"], "left_semi")
 
-    def search(starts: DataFrame, hops: DataFrame, with_changes: bool) -> DataFrame:
-        moves = hops.withColumnRenamed("source", "place").join(nodes, "target")
-        return checkpoint(quickest_ways(starts, moves, with_changes))
+    def search(dates: list[date], hops: DataFrame, hop_count: int, with_changes: bool) -> DataFrame:
+        blocks = F.col("traced_blocks" if with_changes else "untraced_blocks")
+        tasks = task_count(spark, hop_count * (nodes.agg(F.avg(blocks)).first()[0] or 0))
+        moves = (rows.withColumn("blocks", blocks) for rows in (starts, hops, in_network(walks)))
+        return stage(quickest_ways(dates, *moves, tasks, with_changes), "ways")
 
+    scheduled, driven = _on_each_run(in_network(planned_hops), runs), in_network(observed_hops)
+    most_scheduled = planned_hops.count() * len(planned_dates)
     plans, achieved = run_together(
         spark,
-        lambda: search(starts.where(is_planned), planned_hops, with_changes=True),
-        lambda: search(starts, observed_hops, with_changes=False),
+        lambda: search(planned_dates, scheduled, most_scheduled, with_changes=True),
+        lambda: search(list(first_twin), driven, observed_hops.count(), with_changes=False),
     )
-    planned = plans.withColumnRenamed("service_date", "twin").join(F.broadcast(twins), "twin")
-    missed = _missed_connections(planned, planned_hops, observed)
+    planned = _on_twin_dates(plans, twins)
+    calls = _on_twin_dates(stage(_change_calls(plans, planned_hops), "calls"), twins)
+    missed = _missed_connections(calls, observed)
     figures = _compare(planned, achieved, missed, settings.tolerance_seconds)
     listed = journeys.select(*RIDER_JOURNEYS.columns)
     return listed.join(figures, "journey_id", "left").fillna(0, DAY_COUNTS)
@@ -151,8 +164,8 @@ def _compare(
 
 def _services_on_observed_dates(facts: DataFrame, timetable: Timetable) -> DataFrame:
     """A date without any fact says something about the collector, not about the buses."""
-    services = service_dates(timetable, *dates_spanned(facts))
-    return services.join(facts.select("service_date").distinct(), "service_date")
+    dates = checkpoint(facts.select("service_date").distinct())
+    return service_dates(timetable, *dates_spanned(dates)).join(dates, "service_date")
 
 
 def _twin_dates(services: DataFrame) -> DataFrame:
@@ -162,6 +175,10 @@ def _twin_dates(services: DataFrame) -> DataFrame:
     return days.select("service_date", twin.alias("twin"))
 
 
+def _on_twin_dates(rows: DataFrame, twins: DataFrame) -> DataFrame:
+    return rows.withColumnRenamed("service_date", "twin").join(F.broadcast(twins), "twin")
+
+
 def _start_time(seconds: Column) -> Column:
     return (midnight_seconds("service_date") + seconds) * MICROS
 
@@ -175,21 +192,25 @@ def _with_both_times(visits: DataFrame) -> DataFrame:
     )
 
 
-def _scheduled_visits(timetable: Timetable, services: DataFrame) -> DataFrame:
-    runs = timetable.trips().join(services, "service_id")
+def _scheduled_visits(timetable: Timetable, runs: DataFrame) -> DataFrame:
+    """The visits of each trip that has a run, once, on the first day of the epoch."""
     times = {
-        f"predicted_{event}": from_seconds(midnight_seconds("service_date") + F.col(event))
+        f"predicted_{event}": from_seconds(parse_clock(F.col(f"{event}_time")))
         for event in ("arrival", "departure")
     }
-    clocks = {event: parse_clock(F.col(f"{event}_time")) for event in ("arrival", "departure")}
-    visits = timetable.stop_times().withColumns(clocks).join(runs, "trip_id").withColumns(times)
-    return _with_both_times(visits)
+    visits = timetable.stop_times().join(runs, "trip_id", "left_semi").withColumns(times)
+    return _with_both_times(visits.withColumn("service_date", F.date_from_unix_date(F.lit(0))))
+
+
+def _on_each_run(hops: DataFrame, runs: DataFrame) -> DataFrame:
+    times = {time: _start_time(F.lit(0)) + F.col(time) for time in ("departs", "arrives")}
+    return hops.drop("service_date").join(runs, "trip_id").withColumns(times)
 
 
 def _numbered_hops(visits: DataFrame, places: DataFrame) -> DataFrame:
-    hops = hops_of(checkpoint(_with_place(visits, places)), "place")
+    hops = hops_of(stage(_with_place(visits, places), "visits"), "place")
     names = {"id": F.monotonically_increasing_id(), "line": F.concat_ws(":", "stretch", "trip_id")}
-    return stage(hops.withColumns(names), "hops")
+    return stage(hops.withColumns(names).drop("stretch", "position"), "hops")
 
 
 def _with_place(rows: DataFrame, places: DataFrame) -> DataFrame:
@@ -198,14 +219,14 @@ def _with_place(rows: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _between_places(journeys: DataFrame, places: DataFrame) -> DataFrame:
-    """Complete journeys as moves: they arrive at their origin, ``target``, bound for ``place``."""
+    """Complete journeys as moves from the place ``source`` to the place ``target``."""
     origin, destination = F.col("origin_stop_id"), F.col("destination_stop_id")
     has_start = F.col("start_seconds").isNotNull()
     complete = journeys.where(has_text(origin) & has_text(destination) & has_start)
     begun = _with_place(complete.withColumn("stop_id", origin), places)
-    bound = begun.withColumnRenamed("place", "target").withColumn("stop_id", destination)
-    moves = _with_place(bound, places).withColumn("line", F.lit(None).cast("string"))
-    return moves.select(F.col("journey_id").alias("id"), "start_seconds", "target", "place", "line")
+    bound = begun.withColumnRenamed("place", "source").withColumn("stop_id", destination)
+    moves = _with_place(bound, places).withColumnsRenamed({"journey_id": "id", "place": "target"})
+    return moves.select("id", "start_seconds", "source", "target")
 
 
 def _walks(stops: DataFrame, settings: JourneySettings) -> DataFrame:
@@ -214,47 +235,71 @@ def _walks(stops: DataFrame, settings: JourneySettings) -> DataFrame:
     return stage(pairs.select("source", "target", walk.alias("walk")), "walks")
 
 
-def _nodes(hops: DataFrame, walks: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each place, as ``target``, with its walks, its network and that network's number of blocks.
+def _nodes(
+    planned: DataFrame, observed: DataFrame, walks: DataFrame, wanted: DataFrame
+) -> DataFrame:
+    """Each place, as ``source``, with its network and that network's numbers of blocks.
 
     Places that no bus or walk joins are in different networks, which are searched apart.
     """
-    links = hops.select("source", "target").union(walks.drop("walk")).distinct()
-    ends = hops.select("target", "line", F.lit(0).alias("journeys"))
-    ends = ends.union(wanted.select("target", "line", F.lit(1)))
-    components = lookup_table(connected_components(links).toDF("target", "network"))
-    placed = ends.join(components, "target", "left")
-    placed = placed.withColumn("network", F.coalesce("network", "target"))
-    size = F.count_distinct("target") + F.count_distinct("line")
-    blocks = F.ceil(F.sum("journeys") * F.least(size / LABELS_PER_BLOCK, F.lit(1))).alias("blocks")
-    networks = placed.groupBy("network").agg(blocks).where("blocks > 0")
-
-    # Stops that share a position are one place, so they take a single entry in these lists.
-    nearby = walks.groupBy("source").agg(F.collect_list(F.struct("target", "walk")).alias("near"))
-    stay = F.array(F.struct("target", F.lit(0).cast("bigint").alias("walk")))
-    near = F.coalesce(F.concat(stay, "near"), stay)
-    return lookup_table(
-        placed.select("target", "network")
-        .distinct()
-        .join(lookup_table(networks), "network")
-        .join(nearby.withColumnRenamed("source", "target"), "target", "left")
-        .withColumns({"reaches": near["target"], "walks": near["walk"]})
-        .drop("near")
+    ends = ["source", "target"]
+    links = planned.select(ends).union(observed.select(ends)).union(walks.select(ends)).distinct()
+    components = stage(connected_components(links).toDF("source", "component"), "components")
+    lines = planned.select("line", "source").distinct().groupBy("line").agg(F.min("source"))
+    loads = (
+        wanted.select("source", F.lit(1).alias("journeys"), F.lit(0).alias("lines"))
+        .union(lines.drop("line").select("*", F.lit(0), F.lit(1)))
+        .union(components.select("source", F.lit(0), F.lit(0)))
+        .groupBy("source")
+        .agg(F.sum("journeys").alias("journeys"), F.sum("lines").alias("lines"))
+        .join(components, "source", "left")
+    )
+    placed = checkpoint(loads.withColumn("component", F.coalesce("component", "source")))
+    traced = _blocks(F.count("*") + F.sum("lines"), JOURNEYS_PER_BLOCK)
+    untraced = _blocks(F.count("*") / BITS_PER_LABEL, UNTRACED_JOURNEYS_PER_BLOCK)
+    networks = lookup_table(
+        placed.groupBy("component")
+        .agg(traced.alias("traced_blocks"), untraced.alias("untraced_blocks"))
+        .where("traced_blocks > 0")
+        .withColumn("network", F.monotonically_increasing_id())
     )
+    nodes = placed.join(networks, "component").drop("component", "journeys", "lines")
+    nodes = sized(stage(nodes, "nodes"))
+    return nodes.rows if nodes.is_broadcast else nodes.rows.hint("shuffle_hash")
 
 
-def _missed_connections(planned: DataFrame, hops: DataFrame, observed: DataFrame) -> DataFrame:
+def _blocks(labels: Column, most_journeys: int) -> Column:
+    """How many blocks a network's journeys fill if each has so many ``labels``."""
+    share = F.greatest(labels / LABELS_PER_BLOCK, F.lit(1 / most_journeys))
+    return F.ceil(F.sum("journeys") * F.least(share, F.lit(1)))
+
+
+def _change_calls(plans: DataFrame, hops: DataFrame) -> DataFrame:
+    """Two calls for each planned ``change``: where the feeder is left and the next bus boarded."""
+    changes = plans.select(*ATTEMPT, F.posexplode("changes").alias("change", "hops"))
+    sides = F.stack(F.lit(2), F.lit(True), "hops.feeder", F.lit(False), "hops.onward")
+    call = F.when(F.col("is_feeder"), F.col("alights")).otherwise(F.col("boards"))
+    return (
+        changes.select(*ATTEMPT, "change", "hops.walk", sides.alias("is_feeder", "id"))
+        .join(hops.select("id", "trip_id", "boards", "alights"), "id")
+        .withColumns({name: call[name] for name in RUN_ORDER})
+        .drop("id", "boards", "alights")
+    )
+
+
+def _missed_connections(calls: DataFrame, observed: DataFrame) -> DataFrame:
     """For each planned journey with a change of bus, whether any of its changes failed."""
-    changes = planned.select(*ATTEMPT, F.inline("changes"))
-    calls = observed.withColumn("call", F.struct(*RUN_ORDER))
-    for hop, call, time in (
-        ("feeder", "alights", "predicted_arrival"),
-        ("onward", "boards", "predicted_departure"),
-    ):
-        changes = (
-            changes.join(hops.select("id", "trip_id", call).toDF(hop, "trip_id", "call"), hop)
-            .join(calls.select(*RUN_KEY, "call", time), [*RUN_KEY, "call"], "left")
-            .drop("trip_id", "call")
-        )
-    held = to_micros("predicted_arrival") + F.col("walk") <= to_micros("predicted_departure")
-    return changes.groupBy(ATTEMPT).agg(F.bool_or(~held.eqNullSafe(True)).alias("missed"))
+    is_feeder = F.col("is_feeder")
+    ready = F.max(F.when(is_feeder, to_micros("predicted_arrival") + F.col("walk")))
+    leaves = F.min(F.when(~is_feeder, to_micros("predicted_departure")))
+    tasks = task_count(calls.sparkSession, calls.count())
+    calls, observed = (rows.repartition(tasks, *VISIT_KEY) for rows in (calls, observed))
+    # A task's share of the calls fits a hash table, which spares sorting all visits.
+    return (
+        calls.hint("shuffle_hash")
+        .join(observed, list(VISIT_KEY), "left")
+        .groupBy(*ATTEMPT, "change")
+        .agg((ready <= leaves).eqNullSafe(True).alias("held"))
+        .groupBy(ATTEMPT)
+        .agg(F.bool_or(~F.col("held")).alias("missed"))
+    )

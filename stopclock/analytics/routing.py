@@ -55,6 +55,23 @@ def hops_of(visits: DataFrame, place: str = "stop_id") -> DataFrame:
     )
 
 
+def timed_hops(visits: DataFrame, place: str = "stop_id") -> DataFrame:
+    """The same moves as ``hops_of`` with only their ends and times, which shuffles far less."""
+    arrives, departs = F.col("predicted_arrival"), F.col("earlier.predicted_departure")
+    return (
+        in_run_order(visits)
+        .with_previous("earlier", place, "predicted_departure")
+        .rows.where(departs <= arrives)
+        .select(
+            "service_date",
+            F.col("earlier")[place].alias("source"),
+            F.col(place).alias("target"),
+            to_micros(departs).alias("departs"),
+            to_micros(arrives).alias("arrives"),
+        )
+    )
+
+
 def earliest_arrivals(hops: DataFrame, starts: DataFrame) -> DataFrame:
     """On each date, the earliest ``arrival`` at each ``stop_id`` from any of the ``starts``."""
     with scratch_space(hops.sparkSession):

@@ -1,5 +1,6 @@
-"""Broadcasting behind a count, for intermediate results whose size Spark can't estimate."""
+"""Broadcasts and shuffles sized by a count, for results whose size Spark can't estimate."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from stopclock.workspace import checkpoint
 
 BROADCAST_ROWS_SETTING = "spark.stopclock.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 200_000
+TASK_ROWS_SETTING = "spark.stopclock.rowsPerTask"
+DEFAULT_TASK_ROWS = 250_000
 
 
 @dataclass(frozen=True)
@@ -25,6 +28,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
+def task_count(spark: SparkSession, rows: float) -> int:
+    """The session's shuffle partitions, or more to keep to ``spark.stopclock.rowsPerTask``."""
+    limit = int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows / limit))
+
+
 def sized(rows: DataFrame) -> Sized:
     """Count checkpointed, narrow rows against the ``broadcast_limit``."""
     limit, count = broadcast_limit(rows.sparkSession), rows.count()

@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from stopclock.analytics import journeys
+from stopclock.analytics import connection_scan, journeys
 from stopclock.analytics.journeys import reach_from_route
 from stopclock.plans import network
 from stopclock.schemas import FACTS, RIDER_JOURNEYS
@@ -84,6 +84,30 @@ def test_journeys_in_many_blocks_equal_one_search_each(spark, tmp_path, as_if_la
     assert_rows(found.select("journey_id", *columns), expected)
 
 
+def test_a_towns_hops_are_not_copied_for_its_journeys(spark, tmp_path, monkeypatch):
+    blocks = []
+
+    def counted(dates, starts, *others):
+        blocks.extend(row.blocks for row in starts.select("blocks").distinct().collect())
+        return connection_scan.quickest_ways(dates, starts, *others)
+
+    monkeypatch.setattr(journeys, "quickest_ways", counted)
+    monkeypatch.setattr(connection_scan, "EVENTS_PER_SWEEP", 1)
+    # 1,200 stops and as many journeys, each with one change at the hub.
+    plan = {f"in{n}": [(f"A{n}", 0), ("hub", 5)] for n in range(600)}
+    plan |= {f"out{n}": [("hub", 6), (f"B{n}", 7 + n % 50)] for n in range(600)}
+    facts = [visit for trip_id, calls in plan.items() for visit in run(trip_id, calls)]
+    wanted = [journey(n, f"A{n // 2}", f"B{n % 600}", 0) for n in range(1200)]
+    tables = timetable_text(plan, {}) | {"rider_journeys": wanted}
+    data_dir = write_dataset(tmp_path, stop_delay_events=facts, **tables)
+    columns = "median_achieved_seconds", "change_days", "missed_connection_days"
+    assert_rows(
+        network.journey_reliability(spark, data_dir).select("journey_id", *columns),
+        [(n, 60.0 * (7 + n % 50), 1, 0) for n in range(1200)],
+    )
+    assert blocks == [1, 1]
+
+
 def test_a_late_feeder_costs_the_connection_across_the_street(spark, tmp_path):
     # B and C are 111 m apart, a walk of 89 seconds; all other stops are far from each other.
     latitudes = {"A": 10.0, "B": 10.1, "C": 10.101, "D": 10.2}
