@@ -11,7 +11,7 @@ from stopclock.functions.parsing import format_clock, has_text, parse_clock
 from stopclock.functions.punctuality import is_on_time
 from stopclock.functions.times import midnight_seconds, to_seconds
 from stopclock.operators.ordered import ordered_groups
-from stopclock.operators.sizing import lookup_table
+from stopclock.operators.sizing import lookup_table, task_count
 from stopclock.schedule.quality import clock_faults
 from stopclock.schedule.timetable import Timetable
 from stopclock.settings import DEFAULT_WINDOW, OnTimeWindow
@@ -160,8 +160,14 @@ def _shortest_layovers(facts: DataFrame, blocks: DataFrame, spans: DataFrame) ->
 
 
 def _offsets(facts: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """Each observed arrival with its ``offset`` in seconds from the stop time's ``arrives``."""
+    """Each observed arrival with its ``offset`` in seconds from the stop time's ``arrives``.
+
+    The arrivals are dealt by stop time to as many tasks as their number needs. Left to itself,
+    Spark sizes tasks by the few bytes that are shuffled, not by the votes that those grow into.
+    """
     observed = to_seconds("predicted_arrival") - midnight_seconds("service_date")
+    tasks = task_count(facts.sparkSession, facts.count() + stop_times.count())
+    facts, stop_times = (rows.repartition(tasks, *STOP_TIME_MATCH) for rows in (facts, stop_times))
     matched = facts.join(stop_times, STOP_TIME_MATCH)
     return matched.withColumn("offset", observed - F.col("arrives")).dropna(subset="offset")
 
@@ -170,9 +176,10 @@ def _best_shifts(facts: DataFrame, stop_times: DataFrame, settings: RetimingSett
     """Each arrival votes for the shifts that would put it on time; the smallest best one wins."""
     step = settings.step_seconds
     offsets = _offsets(facts, stop_times.where(F.col("stop_sequence") > F.col("first_sequence")))
-    arrivals = offsets.withColumn("offset", F.round(F.col("offset") / step).cast("bigint") * step)
+    rounded = (F.round(F.col("offset") / step).cast("bigint") * step).alias("offset")
+    arrivals = offsets.groupBy(*STOP_TIME_MATCH, "spare_seconds", rounded).count()
     # A stop time has one arrival per date at most, so this window stays small.
-    evidence = F.count("*").over(Window.partitionBy(STOP_TIME_MATCH))
+    evidence = F.sum("count").over(Window.partitionBy(STOP_TIME_MATCH))
     shift = F.col("shift")
     return (
         arrivals.withColumn("evidence", evidence)
@@ -181,7 +188,10 @@ def _best_shifts(facts: DataFrame, stop_times: DataFrame, settings: RetimingSett
         .withColumn("shift", F.col("offset") - F.col("remaining"))
         .where(shift <= F.coalesce("spare_seconds", shift))
         .groupBy(*STOP_TIME_MATCH, shift)
-        .agg(F.sum("vote").alias("votes"), F.count("*").alias("supporters"))
+        .agg(
+            F.sum(F.col("vote") * F.col("count")).alias("votes"),
+            F.sum("count").alias("supporters"),
+        )
         .where(F.col("supporters") >= settings.min_supporters)
         .groupBy(STOP_TIME_MATCH)
         .agg(F.max_by(shift, F.struct("votes", -F.abs(shift), shift)).alias("shift"))

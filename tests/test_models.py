@@ -8,10 +8,14 @@ from random import Random
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from stopclock.models import retiming
+from stopclock.operators.sizing import TASK_ROWS_SETTING
 from stopclock.plans import learned
 from stopclock.plans.inputs import inputs
 from stopclock.schemas import FACTS, TRIP_BLOCKS, VISIT_KEY
+from stopclock.session import overridden
 from tests.brute_force import grouped, runs_of
 from tests.builders import EIGHT, MONDAY, fact, read_rows, run, timetable_text, write_dataset
 from tests.comparison import assert_rows, rows_of
@@ -275,6 +279,30 @@ def test_retiming_follows_a_large_steady_delay_and_lists_trips_it_cannot_mend(sp
     )
 
 
+def test_retiming_counts_the_votes_of_few_stop_times_in_each_task(spark, tmp_path, monkeypatch):
+    best_shifts, shares = retiming._best_shifts, []
+
+    def counted(*arguments):
+        shifts = best_shifts(*arguments)
+        tasks = shifts.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        shares.extend(task["count"] for task in tasks.collect())
+        return shifts
+
+    monkeypatch.setattr(retiming, "_best_shifts", counted)
+    plan = {f"T{number}": [("A", 0), ("B", 10)] for number in range(60)}
+    facts = [
+        visit
+        for day in (MONDAY + timedelta(days=offset) for offset in range(6))
+        for trip_id in plan
+        for visit in run(trip_id, [("A", 0), ("B", 45)], day, vehicle_id=trip_id)
+    ]
+    data_dir = write_dataset(tmp_path, stop_delay_events=facts, **timetable_text(plan, {}))
+    with overridden(spark, {TASK_ROWS_SETTING: "24"}):
+        retimed = learned.timetable_retiming(spark, data_dir).where("stop_id = 'B'")
+        assert_rows(retimed.select("proposed_arrival_time"), [("08:42:00",)] * 60)
+    assert sum(shares) == 60 and max(shares) <= 7
+
+
 def vehicles_needed(spans: list[tuple[int, int]]) -> int:
     return max(sum(start <= moment < end for start, end in spans) for moment, _ in spans)
 
