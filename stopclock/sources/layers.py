atomic_fact_commit: stop rereading batches and replaced base rows

Symptom: Committing two batches read 46.2 million rows, from 3.5 million facts and 2.7 million predictions.
Evidence: The predictions were scanned and sorted six times, three for each batch. Every read of an updated date scanned and shuffled its base twice, the second time for rows that were replaced anyway.
Fix: Reduce each batch once for both attempts and pick the failing write's half in one pass. Commit markers now say which layers replace rows, so a base is matched again only where it can win; old markers still read, but readers must be upgraded before writers.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1258 -> 1048 s, shuffle 5.81 -> 4.29 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 3.66 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 5038 -> 3824 s, shuffle 34.94 -> 25.73 GB, spill 5.38 -> 3.99 GB, read 26.77 -> 22.94 GB, longest task 40 -> 34 s, peak JVM execution memory of a task 1275 -> 1476 MB; with hot keys, at 1 GB of input CPU 1272 -> 995 s, shuffle 5.89 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 4.31 -> 3.75 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB.

@@ -33,11 +33,15 @@ class WriteConflict(RuntimeError):
 
 
 class Layer(NamedTuple):
-    """One partition's share of a batch's folder. Layers of a higher ``version`` are newer."""
+    """One partition's share of a batch's folder. Layers of a higher ``version`` are newer.
+
+    ``replaces`` is set if all of its rows are known to replace stored ones, whatever their age.
+    """
 
     version: int
     folder: str
     size: int
+    replaces: bool = False
 
 
 type Stacks = Mapping[str, Sequence[Layer]]
@@ -126,7 +130,7 @@ class LayeredTable:
                 raise WriteConflict(f"{self.path} has moved on to commit {last.version}")
             version = last.version + 1
             grown = {
-                name: [*last.stacks.get(name, ()), Layer(version, folder, size)]
+                name: [*last.stacks.get(name, ()), Layer(version, folder, size, not keep_newer)]
                 for name, size in sizes.items()
             }
             return Commit(version, {**last.stacks, **grown}, {**last.notes, **(notes or {})})
@@ -175,14 +179,15 @@ class LayeredTable:
             merged = dict(last.stacks)
             for name, old in stacks.items():
                 if set(old) <= set(merged[name]):
-                    new = Layer(seen.version, folder, sizes[name])
+                    replaces = all(layer.replaces for layer in old)
+                    new = Layer(seen.version, folder, sizes[name], replaces)
                     merged[name] = sorted({*merged[name], new} - set(old))
             return Commit(last.version + 1, merged, last.notes)
 
         self._publish(with_merged)
 
     def _resolved(self, stacks: Stacks) -> DataFrame:
-        settled, bases, recent = [], [], []
+        settled, bases, contested, recent = [], [], [], []
         for name, (oldest, *newer) in stacks.items():
             places = [(name, layer.folder) for layer in (oldest, *newer)]
             if not newer or not self._replace_by:
@@ -190,16 +195,21 @@ class LayeredTable:
             elif oldest.size > LARGE_BASE * sum(layer.size for layer in newer):
                 bases.append(places[0])
                 recent += places[1:]
+                # A base row can only win against a layer that keeps newer rows.
+                if not all(layer.replaces for layer in newer):
+                    contested.append(places[0])
             else:
                 recent += places
 
         parts = [self._scan(settled)] if settled else []
         if recent:
             rivals = self._scan(recent)
+            keys = rivals.select(self._replace_by)
             if bases:
-                base, keys = self._scan(bases), rivals.select(self._replace_by)
-                parts.append(base.join(keys, self._replace_by, "left_anti"))
-                rivals = rivals.unionByName(base.join(keys, self._replace_by, "left_semi"))
+                parts.append(self._scan(bases).join(keys, self._replace_by, "left_anti"))
+            if contested:
+                matched = self._scan(contested).join(keys, self._replace_by, "left_semi")
+                rivals = rivals.unionByName(matched)
             parts.append(self._winners(rivals, stacks))
         return reduce(DataFrame.unionByName, parts or [no_rows(self.spark, self._file_spec)])
 

@@ -1,5 +1,6 @@
 """Commits to a layered table: all or nothing, cheap, and safe beside other writers and readers."""
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from stopclock.ingest.flatten import flatten
 from stopclock.ingest.upsert import copy_facts, upsert_predictions
 from stopclock.schemas import FACTS, FEEDS, TableSpec
+from stopclock.session import overridden
 from stopclock.sources import layers
 from stopclock.sources.files import Location
 from stopclock.sources.layers import Layer, WriteConflict
@@ -36,6 +38,17 @@ def bytes_in(folder: str) -> int:
     return sum(path.stat().st_size for path in Path(folder).rglob("*.parquet"))
 
 
+def large_day(day) -> list[tuple]:
+    dice = Random(2)
+    return [(day, id, 5, dice.randbytes(50).hex()) for id in range(100, 600)]
+
+
+def scans_of(rows, layer: Layer, capsys) -> int:
+    with overridden(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        rows.explain()
+    return capsys.readouterr().out.count(f"layer={layer.folder}/")
+
+
 def test_mixed_batches_read_like_one_upsert_after_another_across_merges(warehouse, monkeypatch):
     monkeypatch.setattr(layers, "MAX_LAYERS", 3)
     dice, table = Random(1), opened(warehouse)
@@ -60,6 +73,37 @@ def test_mixed_batches_read_like_one_upsert_after_another_across_merges(warehous
     assert_rows(table.read(), before)
 
 
+def test_a_base_is_scanned_again_only_where_its_rows_can_win(spark, warehouse, capsys):
+    table, days = opened(warehouse), (MONDAY, TUESDAY)
+    for day in days:
+        table.commit(notes(spark, *large_day(day), (day, 1, 5, "stored")))
+        table.commit(notes(spark, (day, 1, 0, "older")), keep_newer=day == TUESDAY)
+    bases = [table.latest().stacks[f"day={day}"][0] for day in days]
+    assert [scans_of(table.read(), base, capsys) for base in bases] == [1, 2]
+    assert_rows(table.read().where("id = 1"), [(MONDAY, 1, 0, "older"), (TUESDAY, 1, 5, "stored")])
+
+
+def test_replacing_leaves_a_bases_null_keys_and_untouched_copies(spark, warehouse):
+    table = opened(warehouse)
+    kept = [*large_day(MONDAY), (MONDAY, None, 5, None), *[(MONDAY, 1, 5, "copy")] * 2]
+    table.commit(notes(spark, *kept, *[(MONDAY, 2, 5, "replaced")] * 2))
+    new = [(MONDAY, None, 0, "no id"), (MONDAY, 2, None, "")]
+    table.commit(notes(spark, *new, *new))
+    assert table.commit(notes(spark)) == []
+    assert_rows(table.read(), [*kept, *new])
+
+
+def test_markers_that_do_not_say_which_layers_replace_still_read_right(spark, warehouse):
+    table = opened(warehouse)
+    table.commit(notes(spark, *large_day(MONDAY), (MONDAY, 1, 5, "old"), (MONDAY, 2, 5, "kept")))
+    table.commit(notes(spark, (MONDAY, 1, 0, "new")))
+    table.commit(notes(spark, (MONDAY, 2, 0, "late")), keep_newer=True)
+    marker = max(Path(table.path, "commits").glob("*.json"))
+    stacks = {name: [layer[:3] for layer in stack] for name, stack in table.latest().stacks.items()}
+    marker.write_text(json.dumps([stacks, {}]))
+    assert_rows(opened(warehouse).read().where("id < 3").select("text"), [("new",), ("kept",)])
+
+
 def test_merging_rewrites_each_row_only_a_few_times_in_a_day_of_polls():
     stack, rewritten = [], 0
     for version in range(1440):
