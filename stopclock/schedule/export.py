@@ -3,19 +3,33 @@
 import logging
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.functions.parsing import format_clock
 from stopclock.functions.times import date_stamp, midnight_seconds, to_seconds
 from stopclock.operators.ordered import ordered_groups
-from stopclock.schemas import CALENDAR_DATES, RUN_KEY, RUN_ORDER, STOP_TIMES, TRIPS, TableSpec
+from stopclock.schemas import (
+    CALENDAR_DATES,
+    RUN_KEY,
+    RUN_ORDER,
+    STOP_TIMES,
+    TRIPS,
+    VISIT_KEY,
+    TableSpec,
+)
+from stopclock.session import overridden
 from stopclock.workspace import checkpoint, run_together, stage
 
 logger = logging.getLogger(__name__)
 
 LAST_CLOCK = 100 * 3600 - 1
 SERVICE_ADDED = 1
+REJECTED = "rejected"
+
+# With room for more open files than the calls have partitions, staging them needs no sort.
+UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 # CSV as GTFS has it: quotes are doubled, and spaces belong to their field.
 CSV_DIALECT = {
@@ -39,23 +53,29 @@ def export_operated_timetable(facts: DataFrame, folder: str) -> dict[str, int]:
         for time in ("predicted_arrival", "predicted_departure")
     )
     times = {"arrives": F.coalesce(arrives, leaves), "leaves": F.coalesce(leaves, arrives)}
-    judged = facts.withColumns(times).withColumn("reason", _rejection())
-    calls = stage(_in_trips(judged.where("reason IS NULL")), "calls")
-
-    stop_times = calls.where("reason IS NULL")
-    trips = stop_times.where("stop_sequence = 1").withColumn("trip_headsign", F.lit(""))
+    timed = facts.withColumns(times).select(*VISIT_KEY, "route_id", "direction_id", *times)
+    # The search for long runs, the trips and the count of rejects share one pass over the facts.
+    judged = timed.withColumn("reason", _rejection()).persist(StorageLevel.DISK_ONLY)
+    try:
+        calls = _staged_by_file(_in_trips(judged.where("reason IS NULL")))
+        lone = calls.where(F.col("file") == REJECTED)
+        reasons = judged.select("reason").union(lone.select("reason")).dropna()
+        rejected = checkpoint(reasons.groupBy("reason").count())
+    finally:
+        judged.unpersist()
+
+    stop_times = calls.where(F.col("file") == STOP_TIMES.name)
+    trips = calls.where(F.col("file") == TRIPS.name).withColumn("trip_headsign", F.lit(""))
     dates = trips.select(
         "service_id",
         F.col("service_id").alias("date"),
         F.lit(SERVICE_ADDED).alias("exception_type"),
     )
-    reasons = judged.select("reason").union(calls.select("reason")).dropna()
-    rejected = checkpoint(reasons.groupBy("reason").count())
     files = (STOP_TIMES, stop_times), (TRIPS, trips), (CALENDAR_DATES, dates.distinct())
     run_together(
         facts.sparkSession,
         *(partial(_write, rows.select(*file.columns), folder, file.name) for file, rows in files),
-        partial(_write, rejected, folder, "rejected"),
+        partial(_write, rejected, folder, REJECTED),
     )
     counts = dict(rejected.collect())
     logger.info("Exported a timetable to %s; facts rejected, by reason: %s", folder, counts)
@@ -116,5 +136,16 @@ def _in_trips(visits: DataFrame) -> DataFrame:
     )
 
 
+def _staged_by_file(calls: DataFrame) -> DataFrame:
+    """Stage each call under every ``file`` that it goes into, so that each reads only its own."""
+    files = (
+        F.when(F.col("reason").isNotNull(), F.lit([REJECTED]))
+        .when(F.col("stop_sequence") == 1, F.lit([TRIPS.name, STOP_TIMES.name]))
+        .otherwise(F.lit([STOP_TIMES.name]))
+    )
+    with overridden(calls.sparkSession, UNSORTED_WRITE):
+        return stage(calls.withColumn("file", F.explode(files)), "calls", "file")
+
+
 def _write(rows: DataFrame, folder: str, name: str) -> None:
     rows.write.options(**CSV_DIALECT).csv(f"{folder}/{name}", quoteAll=True)

@@ -1,9 +1,13 @@
 """The operated timetable as GTFS files."""
 
+from pyspark.sql import functions as F
+
+from stopclock.schedule import export
 from stopclock.schedule.checks import checked_rows, sound_rows
 from stopclock.schedule.export import export_operated_timetable, exported_stop_times, read_exported
 from stopclock.schedule.quality import clock_faults
 from stopclock.schemas import CALENDAR_DATES, FACTS, STOP_TIMES, TRIPS
+from stopclock.session import overridden
 from tests import brute_force
 from tests.builders import fact, frame, run
 from tests.comparison import assert_rows
@@ -44,3 +48,55 @@ def test_odd_ids_survive_and_the_files_pass_a_load(spark, tmp_path):
         assert_rows(text, [row for part in parts for row in brute_force.text_records(part, file)])
         assert checked_rows(text, file).dropna(subset="problem").isEmpty() and not text.isEmpty()
     assert clock_faults(sound_rows(text, STOP_TIMES)).isEmpty()
+
+
+def test_the_facts_are_read_once_and_not_kept(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda trip_id: reads.add(1) or trip_id, "string")
+    facts = frame(spark, FACTS, [*run("T1", [("A", 0), ("B", 1)]), fact("untimed")])
+    persisted = set(spark.sparkContext._jsc.getPersistentRDDs())
+    export_operated_timetable(facts.withColumn("trip_id", counted("trip_id")), str(tmp_path))
+    assert reads.value == 3
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= persisted
+
+
+def test_trips_and_dates_scan_only_the_first_calls(spark, tmp_path, monkeypatch):
+    scanned = {}
+
+    def count_scanned(rows, folder: str, name: str) -> None:
+        scans = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+        scanned[name] = scans.head().execute().count()
+
+    monkeypatch.setattr(export, "_write", count_scanned)
+    facts = frame(spark, FACTS, run("T1", [(stop_id, 0) for stop_id in "ABCDE"]))
+    with overridden(spark, {"spark.sql.parquet.enableVectorizedReader": "false"}):
+        export_operated_timetable(facts, str(tmp_path))
+    assert scanned == {"stop_times": 5, "trips": 1, "calendar_dates": 1, "rejected": 0}
+
+
+def test_null_ids_and_repeated_visits_are_exported_as_they_come(spark, tmp_path):
+    first, second = run("twice", [("A", 0), ("B", 0)])
+    facts = [
+        *run(None, [(None, 0), ("B", 0)], route_id=None),
+        *(first, first, second),
+        first | {"service_date": None},
+    ]
+    assert export_operated_timetable(frame(spark, FACTS, facts), str(tmp_path)) == {"no_times": 1}
+    exported = exported_stop_times(spark, str(tmp_path))
+    assert_rows(
+        exported.select("trip_id", "stop_sequence", "route_id", "stop_id"),
+        [
+            ("20241007", 1, None, None),
+            ("20241007", 2, None, "B"),
+            *[("20241007:twice", 1, "R1", "A")] * 4,
+            *[("20241007:twice", 3, "R1", "B")] * 2,
+        ],
+    )
+
+
+def test_no_facts_give_files_with_a_header_alone(spark, tmp_path):
+    assert export_operated_timetable(frame(spark, FACTS, []), str(tmp_path)) == {}
+    assert exported_stop_times(spark, str(tmp_path)).isEmpty()
+    for file in TRIPS, CALENDAR_DATES, STOP_TIMES:
+        (part,) = (tmp_path / file.name).glob("*.csv")
+        assert list(brute_force.text_records(part.read_bytes(), file)) == []
