schedule_row_counts: cut the fixed cost of each small file

Symptom: Loading and counting 8 MB of timetable zips cost 3,478 CPU seconds a GB.
Evidence: The cost followed the number of files, not their rows. Each of some 11,500 small CSV files became an Arrow batch of its own, and counting 132,926 stored rows took 2,382 listing tasks and 596 scan tasks.
Fix: Turn small files into records together, up to the size of one part, while still judging each alone. List and scan the stored tables in tasks that follow cores and bytes; stored_row_counts now computes its result when called.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1250 -> 889 s, shuffle 0.29 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 71 -> 72 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4482 -> 3495 s, shuffle 1.71 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 2.17 -> 2.17 GB, longest task 256 -> 220 s, peak JVM execution memory of a task 1242 -> 1242 MB; with hot keys, at 1 GB of input CPU 1162 -> 874 s, shuffle 0.28 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 68 -> 75 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -1,9 +1,10 @@
 """Replacing stored timetables. A file is checked first, so a bad one never costs the old table."""
 
 import logging
+from contextlib import AbstractContextManager
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stopclock.operators.ranking import latest_per_key
@@ -11,6 +12,7 @@ from stopclock.operators.sizing import sized
 from stopclock.schedule.checks import checked_rows
 from stopclock.schedule.downloads import DEFAULT_AGENCY, DOWNLOAD_ORDER, Downloads
 from stopclock.schemas import SCHEDULE_FILES, TableSpec
+from stopclock.session import overridden
 from stopclock.sources.tables import partitions_of
 from stopclock.sources.warehouse import Warehouse, agency_key
 from stopclock.workspace import checkpoint, run_together
@@ -68,27 +70,42 @@ def stored_row_counts(warehouse: Warehouse, downloads: Downloads) -> DataFrame:
 
     ``is_latest`` is false where a table is left over from an earlier download, or never came.
     """
+
+    def owners(file: TableSpec) -> DataFrame:
+        rows = warehouse.schedule(file).read()
+        return rows.select("agency_id", F.lit(file.name).alias("table_name"))
+
     agency_table = ["agency_id", "table_name"]
-    tables = (
-        warehouse.schedule(file).read().select("agency_id", F.lit(file.name).alias("table_name"))
-        for file in SCHEDULE_FILES
-    )
-    stored = reduce(DataFrame.unionByName, tables)
     expected = latest_per_key(downloads.editions, ["agency_id"], DOWNLOAD_ORDER).select(
         "agency_id",
         F.explode(F.lit([file.name for file in SCHEDULE_FILES])).alias("table_name"),
         F.col("archive_id").alias("last_archive_id"),
     )
-    return (
-        expected.join(_last_loaded(downloads), agency_table, "left")
-        .join(stored.groupBy(agency_table).count(), agency_table, "left")
-        .select(
-            *agency_table,
-            F.col("archive_id").alias("source_archive_id"),
-            F.zeroifnull("count").alias("row_count"),
-            F.col("archive_id").eqNullSafe(F.col("last_archive_id")).alias("is_latest"),
+    with _many_small_files(warehouse.spark):
+        stored = reduce(DataFrame.unionByName, map(owners, SCHEDULE_FILES))
+        return checkpoint(
+            expected.join(_last_loaded(downloads), agency_table, "left")
+            .join(stored.groupBy(agency_table).count(), agency_table, "left")
+            .select(
+                *agency_table,
+                F.col("archive_id").alias("source_archive_id"),
+                F.zeroifnull("count").alias("row_count"),
+                F.col("archive_id").eqNullSafe(F.col("last_archive_id")).alias("is_latest"),
+            )
         )
-    )
+
+
+def _many_small_files(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, the tasks of a read follow its bytes and the cores, not the agencies.
+
+    Spark would list each agency's folder in a task of its own, and reckon 4 MB more for each file.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+    return overridden(spark, settings)
 
 
 def _last_loaded(downloads: Downloads) -> DataFrame:

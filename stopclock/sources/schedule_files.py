@@ -17,6 +17,7 @@ import re
 import zipfile
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial, reduce
+from operator import itemgetter
 from typing import IO
 
 import numpy as np
@@ -158,28 +159,62 @@ def _parse(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         verdicts = batch.filter(batch["verdict"].is_valid()).to_pylist()
-        for part in batch.filter(batch["verdict"].is_null()).to_pylist():
-            try:
-                fields = _picked_fields(part["content"], columns[part["table_name"]])
-            except ValueError as error:
-                verdicts.append(part | {"verdict": MALFORMED, "detail": f"{error!s:.200}"})
-            else:
-                same = (pa.scalar(part.get(field.name), field.type) for field in list(schema)[:-1])
-                yield pa.record_batch([*(pa.repeat(v, len(fields)) for v in same), fields], schema)
+        for bundle in _bundles(batch.filter(batch["verdict"].is_null()).to_pylist()):
+            sound, tables = [], []
+            for part in bundle:
+                try:
+                    tables.append(_picked_fields(part["content"], columns[part["table_name"]]))
+                except ValueError as error:
+                    verdicts.append(part | {"verdict": MALFORMED, "detail": f"{error!s:.200}"})
+                else:
+                    sound.append(part)
+            if sound:
+                yield _record_batch(sound, tables, schema)
         yield pa.RecordBatch.from_pylist(verdicts, schema)
 
 
-def _picked_fields(content: bytes, wanted: Sequence[str]) -> pa.ListArray:
-    """The wanted fields of each record of a part; raises ``ValueError`` if it doesn't parse."""
+def _bundles(parts: Sequence[dict]) -> Iterator[list[dict]]:
+    """Parts of one table, up to ``PART_BYTES`` together; a larger part stays alone.
+
+    Most files are so small that a batch of their own would cost more than their records do.
+    """
+    bundle, size = [], 0
+    for part in sorted(parts, key=itemgetter("table_name")):
+        fits = size + len(part["content"]) <= PART_BYTES
+        if bundle and not (fits and part["table_name"] == bundle[0]["table_name"]):
+            yield bundle
+            bundle, size = [], 0
+        bundle.append(part)
+        size += len(part["content"])
+    if bundle:
+        yield bundle
+
+
+def _record_batch(
+    parts: Sequence[dict], tables: Sequence[pa.Table], schema: pa.Schema
+) -> pa.RecordBatch:
+    """One row for each record in ``tables``, which hold the picked fields of ``parts``."""
+    records = pa.concat_tables(tables)
+    count, width = records.shape
+    by_column = pa.concat_arrays([column.combine_chunks() for column in records.columns])
+    by_record = np.arange(count * width).reshape(width, -1).T.ravel()
+    values = pc.replace_substring(by_column.take(by_record), STAND_IN, b"\r")
+    bounds = np.arange(0, len(values) + 1, width, dtype=np.int32)
+    fields = pa.ListArray.from_arrays(bounds, values.cast(pa.string()))
+
+    part_numbers = np.repeat(np.arange(len(parts)), [len(table) for table in tables])
+    origins = pa.RecordBatch.from_pylist(parts, schema).drop_columns("fields").take(part_numbers)
+    return pa.record_batch([*origins.columns, fields], schema)
+
+
+def _picked_fields(content: bytes, wanted: Sequence[str]) -> pa.Table:
+    """The wanted columns of a part's records; raises ``ValueError`` if it doesn't parse."""
     table = _all_fields(content)
     header = [column[0].as_py() for column in table.columns]
     if missing := [name for name in wanted if name.encode() not in header]:
         raise ValueError(f"the header lacks {', '.join(missing)}")
-    picked = [table[header.index(name.encode())][1:].combine_chunks() for name in wanted]
-    by_record = np.arange(len(picked[0]) * len(wanted)).reshape(len(wanted), -1).T.ravel()
-    values = pc.replace_substring(pa.concat_arrays(picked).take(by_record), STAND_IN, b"\r")
-    bounds = np.arange(0, len(values) + 1, len(wanted), dtype=np.int32)
-    return pa.ListArray.from_arrays(bounds, values.cast(pa.string()))
+    picked = table.select([header.index(name.encode()) for name in wanted])
+    return picked.slice(1).rename_columns(wanted)
 
 
 def _all_fields(content: bytes) -> pa.Table:

@@ -6,14 +6,18 @@ from itertools import pairwise
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from stopclock.plans import timetables
 from stopclock.schedule.diff import COMPARED_FILES, changes_between_editions
 from stopclock.schedule.downloads import Downloads, scan_text
-from stopclock.schedule.refresh import load_text_rows, refresh_schedule
+from stopclock.schedule.refresh import load_text_rows, refresh_schedule, stored_row_counts
 from stopclock.schedule.timetable import Timetable
 from stopclock.schemas import ROUTES, SCHEDULE_ARCHIVES, SCHEDULE_FILES, STOPS, text_spec
+from stopclock.session import overridden
 from stopclock.sources import schedule_files
 from stopclock.sources.schedule_files import FOUND, MALFORMED, folder_records
 from stopclock.sources.schedule_zips import unpack_archives
@@ -118,6 +122,21 @@ def test_cutting_files_into_parts_changes_no_record_and_no_verdict(spark, monkey
     assert 50 < refused.count() < 150
 
 
+def test_small_files_share_a_batch_up_to_the_size_of_a_part(spark, monkeypatch):
+    small, large = (encoded(HEADER + "A,Quay,1,2\n" * count) for count in (1, 50))
+    monkeypatch.setattr(schedule_files, "PART_BYTES", 4 * len(small))
+    part_schema, record_schema = (
+        to_arrow_schema(StructType.fromDDL(ddl))
+        for ddl in (schedule_files.PART_SCHEMA, schedule_files.RECORD_SCHEMA)
+    )
+    contents = enumerate([*[small] * 10, large, small])
+    parts = [{"archive_id": id, "table_name": "stops", "content": text} for id, text in contents]
+    given = [pa.RecordBatch.from_pylist(parts, part_schema)]
+    batches = schedule_files._parse({"stops": list(STOPS.columns)}, record_schema, given)
+    ids = [batch["archive_id"].to_pylist() for batch in batches if len(batch)]
+    assert ids == [[0, 1, 2, 3], [4, 5, 6, 7], [8, 9], [10] * 50, [11]]
+
+
 @pytest.mark.parametrize("case", STOP_FILES)
 def test_unpacked_files_are_read_like_zipped_ones(spark, tmp_path, case):
     text, rows = STOP_FILES[case]
@@ -209,6 +228,52 @@ def test_an_older_download_replaces_a_newer_only_in_a_roll_back(spark, warehouse
     assert sorted(file.exists() for file in files) == [False] + [True] * 20
 
 
+def test_counting_stored_rows_takes_no_task_for_each_agency(spark, warehouse):
+    context, routes = spark.sparkContext, zipped({"routes.txt": TIMETABLE["routes.txt"]})
+    agencies = 40 + 6 * context.defaultParallelism
+    archives = archives_of(spark, *(download(id, routes, str(id)) for id in range(agencies)))
+    downloads = Downloads.from_archives(archives)
+    refresh_schedule(warehouse, downloads)
+
+    context.setLocalProperty("spark.jobGroup.id", "counting")
+    try:
+        with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+            counts = stored_row_counts(warehouse, downloads).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("counting"))
+    stages = map(tracker.getStageInfo, {id for job in jobs for id in job.stageIds})
+    assert 0 < sum(stage.numCompletedTasks for stage in stages if stage) < agencies
+    assert sum(row.row_count for row in counts) == agencies
+
+
+def test_stored_counts_with_null_agencies_repeated_downloads_and_empty_files(spark, warehouse):
+    # The stop file without its columns is made up for the test.
+    archives = archives_of(
+        spark,
+        edition(1, None),
+        *[edition(2, "twice")] * 2,
+        edition(3, "empty", stops=HEADER),
+        edition(4),
+        edition(5, stops="broken"),
+        download(6, None, ""),
+    )
+    downloads = Downloads.from_archives(archives)
+    refresh_schedule(warehouse, downloads)
+    assert_rows(
+        stored_row_counts(warehouse, downloads).where("table_name = 'stops'").drop("table_name"),
+        [
+            (None, None, 0, False),
+            ("twice", None, 0, False),
+            ("empty", 3, 0, True),
+            ("north", 4, 2, False),
+            ("", None, 0, False),
+        ],
+    )
+
+
 def test_text_rows_replace_the_table_only_if_all_are_sound(spark, warehouse, caplog):
     def load(*routes):
         rows = ({"route_id": route_id, "route_type": kind} for route_id, kind in routes)
