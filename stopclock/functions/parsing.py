@@ -47,4 +47,10 @@ def parse_clock(text: Column) -> Column:
 def format_clock(seconds: Column) -> Column:
     """Seconds from the start of the service date as HH:MM:SS."""
     parts = (F.floor(seconds / 3600), F.floor(seconds % 3600 / 60), F.floor(seconds % 60))
-    return F.when(seconds.isNotNull(), F.format_string("%02d:%02d:%02d", *parts))
+    return F.when(seconds.isNotNull(), F.concat_ws(":", *map(_two_digits, parts)))
+
+
+def _two_digits(number: Column) -> Column:
+    # Like %02d, but format_string parses its pattern anew for every row.
+    text = number.cast("string")
+    return F.when(number.between(0, 9), F.concat(F.lit("0"), text)).otherwise(text)

@@ -53,6 +53,14 @@ def test_clocks_are_written_past_midnight(spark):
     assert evaluate(spark, parsing.format_clock, expected, "int") == expected
 
 
+def test_odd_clocks_are_written_whole_and_without_a_formatter(spark):
+    expected = {35_999: "09:59:59", 36_610: "10:10:10", 360_000: "100:00:00", -61: "-1:-2:-1"}
+    assert evaluate(spark, parsing.format_clock, expected, "bigint") == expected
+    unknown = parsing.format_clock(F.lit(None).cast("int"))
+    assert rows_of(spark.range(1).select(unknown)) == [(None,)]
+    assert "format_string" not in str(unknown)
+
+
 def test_both_ends_of_the_window_are_on_time(spark):
     expected = {-61: False, -60: True, 0: True, 300: True, 301: False}
     assert evaluate(spark, is_on_time, expected, "int") == expected
